@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -39,6 +40,10 @@ class StoredTable:
     serial: str | None = None
 
 
+class MissingTableError(LookupError):
+    """A store has no table of the given name."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the store first. Nothing of this transaction became visible."""
 
@@ -63,7 +68,7 @@ class Snapshot:
 
     def describe(self, name: str) -> StoredTable:
         if name not in self._tables:
-            raise KeyError(f"There is no table {name} in {self._root.path}")
+            raise MissingTableError(f"There is no table {name} in {self._root.path}")
         layout = self._tables[name]["layout"]
         return StoredTable(**{**layout, "sort_by": tuple(layout["sort_by"])})
 
@@ -107,18 +112,17 @@ class Transaction(Snapshot):
 
     def create(self, table: StoredTable) -> None:
         """Add an empty table unless one of that name exists."""
-        if table.name not in self._tables:
-            self._set_folders(table, [])
+        self._tables.setdefault(table.name, _empty_entry(table))
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Make `rows` the whole table. Serial keys start again from 1."""
-        self._set_folders(table, self._write(table, rows, after=[]))
+        written = self._write(table, rows, first_key=1)
+        self._tables[table.name] = _empty_entry(table) | {"folders": written}
 
     def append(self, table: StoredTable, rows: DataFrame) -> list[str]:
         """Add rows without touching the stored ones. Returns the partitions that got rows."""
-        stored = self.folders(table)
-        written = self._write(table, rows, after=stored)
-        self._set_folders(table, stored + written)
+        written = self._write(table, rows, first_key=self._settle_last_key(table) + 1)
+        self._swap_folders(table, (), written)
         return _partitions_of(written)
 
     def replace_partitions(
@@ -128,23 +132,28 @@ class Transaction(Snapshot):
 
         Returns the partitions that got rows.
         """
-        stored = self.folders(table)
-        written = self._write(table, rows, after=stored)
-        replaced = {*map(str, partitions), *_partitions_of(written)}
-        kept = [folder for folder in stored if _partition_of(folder) not in replaced]
-        self._set_folders(table, kept + written)
+        written = self._write(table, rows, first_key=self._settle_last_key(table) + 1)
+        self._swap_folders(table, {*map(str, partitions), *_partitions_of(written)}, written)
         return _partitions_of(written)
 
-    def _write(self, table: StoredTable, rows: DataFrame, after: list[str]) -> list[str]:
+    def compact(self, table: StoredTable, max_writes: int = 1) -> None:
+        """Rewrite the partitions that consist of more than `max_writes` writes. No row changes."""
+        writes = Counter(map(_partition_of, self.folders(table)))
+        if scattered := {partition for partition, count in writes.items() if count > max_writes}:
+            self._settle_last_key(table)
+            rows = self.read(table, scattered)
+            rows = rows if table.partition_by else rows.hint("rebalance")
+            self._swap_folders(table, scattered, self._write(table, rows, first_key=None))
+
+    def _write(self, table: StoredTable, rows: DataFrame, first_key: int | None) -> list[str]:
         partitioning = [table.partition_by] if table.partition_by else []
         rows = rows.to(StructType.fromDDL(table.ddl))
         if partitioning:
             # Rebalancing splits a hot partition and merges small ones into evenly sized files.
             rows = rows.hint("rebalance", *partitioning)
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
-        if table.serial:
+        if table.serial and first_key:
             # Keys are drawn after the last shuffle, where a retried task can't collide with others.
-            first_key = self._greatest_key(table, after) + 1
             rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + first_key)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(partitioning).parquet(self._root.child(f"{table.name}/{write}"))
@@ -153,15 +162,19 @@ class Transaction(Snapshot):
         names = self._root.names(f"{table.name}/{write}/{table.partition_by}=*")
         return [f"{write}/{name}" for name in names]
 
-    def _greatest_key(self, table: StoredTable, folders: list[str]) -> int:
-        if not folders:
-            return 0
-        newest = [folder for folder in folders if _write_of(folder) == _write_of(folders[-1])]
-        greatest = self._read_folders(table, newest).agg(F.max(table.serial)).first()[0]
-        return greatest or self._greatest_key(table, folders[: -len(newest)])
+    def _settle_last_key(self, table: StoredTable) -> int:
+        """Note and return the greatest serial key so far. Only the newest write has to be read."""
+        self.create(table)
+        entry, folders = self._tables[table.name], self.folders(table)
+        if table.serial and folders:
+            newest = [folder for folder in folders if _write_of(folder) == _write_of(folders[-1])]
+            greatest = self._read_folders(table, newest).agg(F.max(table.serial)).first()[0]
+            entry["last_key"] = max(entry["last_key"], greatest or 0)
+        return entry["last_key"]
 
-    def _set_folders(self, table: StoredTable, folders: list[str]) -> None:
-        self._tables[table.name] = {"layout": asdict(table), "folders": folders}
+    def _swap_folders(self, table: StoredTable, dropped: Container[str], added: list[str]) -> None:
+        kept = [folder for folder in self.folders(table) if _partition_of(folder) not in dropped]
+        self._tables[table.name]["folders"] = kept + added
 
 
 class Store:
@@ -190,6 +203,20 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root.path} changed during the write") from error
 
+    def unused_writes(self) -> list[str]:
+        """The paths of the writes that the latest version doesn't use: superseded or never published.
+
+        Older snapshots and running jobs may still need them, so removing them is left to the
+        operator's retention policy.
+        """
+        snapshot, unused = self.snapshot(), []
+        for name in self.root.names("[^_.]*"):
+            known = name in snapshot.table_names
+            used = set(map(_write_of, snapshot.folders(snapshot.describe(name)) if known else ()))
+            writes = self.root.names(f"{name}/write=*")
+            unused += [self.root.child(f"{name}/{write}") for write in writes if write not in used]
+        return unused
+
     def _latest_manifest(self) -> tuple[int, dict[str, Any]]:
         latest = self._manifests.last_name("*.json")
         if latest is None:
@@ -202,6 +229,10 @@ def open_store(spark: SparkSession, path: str | None) -> Store:
     return Store(spark, path or scratch_folder(spark, "store"))
 
 
+def _empty_entry(table: StoredTable) -> dict[str, Any]:
+    return {"layout": asdict(table), "folders": [], "last_key": 0}
+
+
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
