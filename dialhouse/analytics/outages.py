@@ -134,6 +134,7 @@ def _usage_since(usage: DataFrame, windows: DataFrame, feeds: Feeds) -> DataFram
         .groupBy("cell_id", "subscriber_id", F.expr("event_ts AS start_ts"))
         .agg(*usage_volume())
     )
+    moments = materialize(moments, "ticketed-usage")
     last_events = moments.groupBy("cell_id", "subscriber_id").agg(
         F.expr("max(start_ts) AS start_ts"), F.expr("1L AS subscribers")
     )

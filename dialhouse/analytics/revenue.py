@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import month_start
 from dialhouse.functions.decimals import TOTAL, percentage, ratio, total
+from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import running_totals, top_per_group
 from dialhouse.sources.feeds import Feeds, read_feeds
+from dialhouse.sources.scratch import materialize
 from dialhouse.warehouse.accepted import dated_usage, join_known, lookup_known
 
 
@@ -102,16 +104,16 @@ def revenue_by_decile(feeds: Feeds) -> DataFrame:
         .groupBy("year", "amount")
         .agg(F.expr("count(*) AS holders"))
     )
+    amounts = materialize(amounts, "yearly-amounts")
     # Blocks follow the descending order, and each spans a thousandth of its amounts' magnitude.
     block = F.expr("floor(-1000 * signum(amount) * log1p(abs(amount)))")
     placed = running_totals(amounts, ["year"], block, [F.desc("amount")], {"through": "holders"})
-    year_sizes = amounts.groupBy("year").agg(F.expr("sum(holders) AS n"))
-    size_of_year = year_sizes.selectExpr("map_from_entries(collect_list((year, n)))").scalar()
+    year_sizes = materialize(amounts.groupBy("year").agg(F.expr("sum(holders) AS n")), "year-sizes")
     deciles = "explode(sequence(10 * (through - holders) div n + 1, 10 * (through - 1) div n + 1))"
     overlap = """least(through, (decile * n + 9) div 10)
                  - greatest(through - holders, ((decile - 1) * n + 9) div 10)"""
     return (
-        placed.withColumn("n", size_of_year[F.col("year")])
+        lookup(placed, year_sizes, "year")
         .selectExpr("*", f"{deciles} AS decile")
         .selectExpr("year", "int(decile) AS decile", "amount", f"{overlap} AS members")
         .where("members > 0")

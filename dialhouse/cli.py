@@ -44,8 +44,8 @@ def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the warehouse's keys, required columns and text lengths; fail on any violation."""
-    if violations := audit_warehouse(Star(Store(spark, options.warehouse).snapshot())).collect():
-        raise IntegrityError(sorted(violations))
+    if violations := audit_warehouse(spark, Star(Store(spark, options.warehouse).snapshot())):
+        raise IntegrityError(violations)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:

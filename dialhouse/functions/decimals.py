@@ -50,6 +50,19 @@ def counter_percentage(part: str, whole: str) -> Column:
     )
 
 
+def divide_amount(amount: str, divisor: int) -> Column:
+    """`ratio` to four places for an even, positive constant divisor, fast enough for every event.
+
+    Every tie lies on a whole ten-thousandth of the amount, so further digits can be cut off and the
+    rest divided as an integer. Only huge amounts need decimal division.
+    """
+    if divisor <= 0 or divisor % 2:
+        raise ValueError(f"The divisor must be even and positive, unlike {divisor}")
+    halves = f"try_cast(({amount}) * 10000 AS bigint) div {divisor // 2}"
+    exact = _rounded_quotient(amount, f"{divisor}BD", 4, 28)
+    return F.expr(f"coalesce(round(({halves}) * 0.00005, 4), {exact})")
+
+
 def _rounded_quotient(numerator: str, denominator: str, places: int, precision: int) -> str:
     # Spark's decimal division rounds by itself, which can push a value just short of a tie onto
     # it. Taking off the remainder first leaves a quotient that ends one digit after `places`.

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import day_of
 from dialhouse.functions.decimals import count_total, total
-from dialhouse.operators.frames import with_scalars
 from dialhouse.operators.lookup import lookup
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
@@ -81,20 +80,16 @@ def score_days(feeds: Feeds, alarm_score: float = 6.0) -> DataFrame:
     against themselves keeps an always busy gateway from being flagged for its size.
     """
     days = materialize(daily_behaviour(feeds), "subscriber-days")
-    logs = days.selectExpr("*", *(f"log1p(greatest({f}, 0)) AS log_{f}" for f in _FIGURES))
-    everybody = logs.selectExpr(
-        *(f"avg(log_{f}) AS mean_{f}" for f in _FIGURES),
-        *(f"avg(log_{f} * log_{f}) AS square_{f}" for f in _FIGURES),
-    )
-    scores = {
-        f"{signal}_score": F.greatest(F.lit(0.0), *map(_excess, figures))
+    excess = "(log_{0} - mean_{0}) / sqrt(square_{0} - mean_{0} * mean_{0} + {1}D)"
+    scores = [
+        f"greatest(0D, {', '.join(excess.format(f, _VARIANCE_FLOOR) for f in figures)}) AS {signal}_score"
         for signal, figures in SIGNALS.items()
-    }
-    combined = " + ".join(f"{name} * {name}" for name in scores)
+    ]
+    combined = " + ".join(f"{signal}_score * {signal}_score" for signal in SIGNALS)
     strongest = ", ".join(f"struct({signal}_score AS score, '{signal}' AS signal)" for signal in SIGNALS)
     return (
-        with_scalars(logs, everybody)
-        .select(*days.columns, *(score.alias(name) for name, score in scores.items()))
+        _with_norms(days)
+        .selectExpr(*days.columns, *scores)
         .selectExpr("*", f"sqrt({combined}) AS score")
         .selectExpr(
             "*",
@@ -109,10 +104,15 @@ def usage_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_days(read_feeds(spark, data_dir))
 
 
-def _excess(figure: str) -> Column:
-    """The z-score of a figure's logarithm against the subscriber's other days and the prior."""
-    value, own = f"log_{figure}", "OVER (PARTITION BY subscriber_id)"
-    weight = f"(count(*) {own} - 1 + {_PRIOR_DAYS})"
-    mean = f"((sum({value}) {own} - {value} + {_PRIOR_DAYS} * mean_{figure}) / {weight})"
-    squares = f"sum({value} * {value}) {own} - {value} * {value} + {_PRIOR_DAYS} * square_{figure}"
-    return F.expr(f"({value} - {mean}) / sqrt(({squares}) / {weight} - {mean} * {mean} + {_VARIANCE_FLOOR})")
+def _with_norms(days: DataFrame) -> DataFrame:
+    """Add each figure's logarithm, and its mean and mean square on the subscriber's other days."""
+    logs = days.selectExpr("*", *(f"log1p(greatest({f}, 0)) AS log_{f}" for f in _FIGURES))
+    moments = {f"mean_{f}": f"log_{f}" for f in _FIGURES}
+    moments |= {f"square_{f}": f"log_{f} * log_{f}" for f in _FIGURES}
+    everybody = logs.selectExpr(*(f"nvl(avg({value}), 0)" for value in moments.values())).first()
+    own = "OVER (PARTITION BY subscriber_id)"
+    norms = (
+        f"(sum({value}) {own} - {value} + {_PRIOR_DAYS * prior}D) / (count(*) {own} - 1 + {_PRIOR_DAYS})"
+        for value, prior in zip(moments.values(), everybody)
+    )
+    return logs.selectExpr("*", *(f"{norm} AS {name}" for name, norm in zip(moments, norms)))

@@ -36,7 +36,11 @@ def segment_subscribers(feeds: Feeds, clusters: int = 5, starts: int = 3) -> Dat
     assembler = VectorAssembler(inputCols=[*SERVICE_SHARES, "log_events"], outputCol="raw")
     raw = assembler.transform(profiles.withColumn("log_events", F.ln("events")))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    attempts = (KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster") for seed in range(starts))
+    # Only the row solver copes with fewer distinct points than clusters.
+    attempts = (
+        KMeans(k=clusters, seed=seed, tol=0.01, solver="row", predictionCol="cluster")
+        for seed in range(starts)
+    )
     models = run_together(profiles.sparkSession, (partial(kmeans.fit, scaled) for kmeans in attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(scaled).select(*profiles.columns, "cluster")

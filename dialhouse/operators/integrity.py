@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from dialhouse.functions.labels import is_filled
 from dialhouse.operators.frames import union_all
+from dialhouse.operators.lookup import lookup
 from dialhouse.schema import Table
+from dialhouse.sources.scratch import materialize
 
 
 class Tables(Protocol):
@@ -23,30 +25,43 @@ class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
-def repeated_keys(
-    tables: Tables, keys: Mapping[str, Sequence[str]], compare_rows: bool = True
-) -> DataFrame:
+def repeated_keys(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """The non-empty key values that stand in more than one row of their table.
 
     `keys` lists the columns of each table that should each be unique. Returns table_name,
-    column_name, key_value and row_count. `compare_rows` shuffles whole rows rather than keys, and
-    adds distinct_rows: 1 for plain repeats, more for a conflict.
+    column_name, key_value and row_count.
     """
+    return (
+        union_all(column_values(tables[name], name, columns) for name, columns in keys.items())
+        .where(is_filled("value"))
+        .groupBy("table_name", "column_name", F.expr("value AS key_value"))
+        .agg(F.expr("count(*) AS row_count"))
+        .where("row_count > 1")
+    )
 
-    def key_values(name: str, columns: Sequence[str]) -> DataFrame:
-        rows = tables[name]
-        if compare_rows:
-            rows = rows.groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
-        return column_values(rows, name, columns, "copies" if compare_rows else "1L AS copies")
 
-    repeated = (
-        union_all(key_values(name, columns) for name, columns in keys.items())
-        .where(is_filled("value"))
-        .groupBy("table_name", "column_name", F.col("value").alias("key_value"))
+def compare_repeats(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """`repeated_keys` with the distinct_rows of each: 1 for plain repeats, more for a conflict.
+
+    Keys alone are shuffled to find the repeats, and whole rows are only compared for those.
+    """
+    repeated = materialize(repeated_keys(tables, keys), "repeated-keys")
+
+    def variants(name: str, column: str) -> DataFrame:
+        values = repeated.where(f"table_name = '{name}' AND column_name = '{column}'").select("key_value")
+        rows = tables[name].withColumn("key_value", F.col(column).cast("string"))
+        return (
+            lookup(rows, values, "key_value")
+            .groupBy(rows.columns)
+            .agg(F.expr("count(*) AS copies"))
+            .selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "key_value", "copies")
+        )
+
+    return (
+        union_all(variants(name, column) for name, columns in keys.items() for column in columns)
+        .groupBy("table_name", "column_name", "key_value")
         .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
-        .where("row_count > 1")
     )
-    return repeated if compare_rows else repeated.drop("distinct_rows")
 
 
 def foreign_keys(children: Iterable[Table], parents: Iterable[Table]) -> dict[str, list[str]]:
@@ -160,9 +175,7 @@ def measure_columns(
     return summary.selectExpr(f"'{table_name}' AS table_name", "inline(per_column)")
 
 
-def column_values(rows: DataFrame, table_name: str, columns: Sequence[str], *kept: str) -> DataFrame:
-    """Unpivot columns into table_name, column_name and value, which is text, and `kept`."""
-    pairs = ", ".join(
-        f"struct('{column}' AS column_name, CAST({column} AS string) AS value)" for column in columns
-    )
-    return rows.selectExpr(f"'{table_name}' AS table_name", f"inline(array({pairs}))", *kept)
+def column_values(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Unpivot columns into table_name, column_name and value, which is text."""
+    pairs = ", ".join(f"struct('{name}' AS column_name, string({name}) AS value)" for name in columns)
+    return rows.selectExpr(f"'{table_name}' AS table_name", f"inline(array({pairs}))")

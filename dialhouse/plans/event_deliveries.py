@@ -16,7 +16,7 @@ from dialhouse.session import run_together
 from dialhouse.sources.csv_records import invalid_records, parse_records, valid_records
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialized
-from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction, open_store
+from dialhouse.sources.store import Snapshot, Store, Transaction, open_store
 from dialhouse.warehouse.calendar import (
     build_dim_date,
     build_dim_time,
@@ -26,12 +26,15 @@ from dialhouse.warehouse.calendar import (
     span_of_calendar,
 )
 from dialhouse.warehouse.facts import build_fact, rejected_events, screen_events
-from dialhouse.warehouse.layout import Star, delivery_log, invalid_records_of, rejected_rows, stored
-
-
-def released_rows(fact: Fact) -> StoredTable:
-    """The log of events that were loaded after a stay in the fact's quarantine."""
-    return StoredTable(f"released_{fact.feed.name}", f"{fact.feed.ddl}, record_id bigint")
+from dialhouse.warehouse.layout import (
+    Star,
+    applied_days_mark,
+    delivery_log,
+    invalid_records_of,
+    rejected_rows,
+    released_rows,
+    stored,
+)
 
 
 def append_records(transaction: Transaction, fact: Fact, records: DataFrame) -> None:
@@ -71,12 +74,12 @@ def append_deliveries(transaction: Transaction, fact: Fact, records: DataFrame)
 
     The store remembers the applied days together with the rows, so no rerun applies one twice.
     """
-    applied = transaction.marks.get(f"deliveries/{fact.feed.name}", [])
+    applied = transaction.marks.get(applied_days_mark(fact), [])
     records = records.where(F.col("feed") == fact.feed.name)
     pending = [day for day in delivery_days(records) if str(day) not in applied]
     if pending:
         append_records(transaction, fact, records.where(F.col("delivered_on").isin(pending)))
-        transaction.marks[f"deliveries/{fact.feed.name}"] = sorted([*applied, *map(str, pending)])
+        transaction.marks[applied_days_mark(fact)] = sorted([*applied, *map(str, pending)])
     return pending
 
 

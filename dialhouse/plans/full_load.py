@@ -4,37 +4,41 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.decimals import total
-from dialhouse.operators.frames import literal_rows, union_all
+from dialhouse.operators.frames import union_all
 from dialhouse.plans.staging import stage_feed_folder
 from dialhouse.plans.star_load import Progress, load_dimensions, load_star
 from dialhouse.plans.views import publish_views, summarize_views
-from dialhouse.schema import DIM_CHANNEL, FACTS, STAR, Table
+from dialhouse.schema import DIM_CHANNEL, DIMENSIONS, FACTS, STAR, Table
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.sources.store import Store, StoredTable, open_store
-from dialhouse.warehouse.checks import audit_warehouse
-from dialhouse.warehouse.layout import Star, rejected_rows, stored
+from dialhouse.sources.store import Snapshot, Store, Transaction, open_store
+from dialhouse.warehouse.checks import Violation, audit_warehouse
+from dialhouse.warehouse.layout import (
+    Star,
+    applied_days_mark,
+    delivery_log,
+    invalid_records_of,
+    rejected_rows,
+    released_rows,
+    stored,
+)
 
 log = logging.getLogger(__name__)
 
-LOAD_VIOLATIONS = StoredTable(
-    "load_violations", "rule string, table_name string, column_name string, violations bigint"
-)
-
 # Broken keys would make joins lose or double rows, so they stop even a load that isn't strict.
 _FATAL_RULES = ("unique", "foreign_key")
 
 # Events quarantined for these reasons break a rule on a column, and so count as violations.
-_VIOLATING_REASONS = [
-    {"reason": "no_amount", "rule": "not_null", "column_name": "amount"},
-    {"reason": "ratio_overflow", "rule": "range", "column_name": "success_ratio, drop_ratio"},
-]
+_VIOLATING_REASONS = {
+    "no_amount": ("not_null", "amount"),
+    "ratio_overflow": ("range", "success_ratio or drop_ratio"),
+}
 
 
 @dataclass(frozen=True)
@@ -42,15 +46,15 @@ class LoadReport:
     """The rows in each of the twelve tables after a load, and the rules that they break."""
 
     row_counts: dict[str, int]
-    violations: list[Row]
+    violations: list[Violation]
 
 
 class IntegrityError(ValueError):
     """A load broke constraints and was not published."""
 
-    def __init__(self, violations: list[Row]):
+    def __init__(self, violations: list[Violation]):
         self.violations = violations
-        super().__init__("; ".join(map(_describe_violation, violations)))
+        super().__init__("; ".join(map(str, violations)))
 
 
 def create_tables(store: Store) -> None:
@@ -83,27 +87,49 @@ def refresh_warehouse(
     Missing required values and overlong text are reported, and with `strict` fail the load.
     """
     with store.transaction() as transaction:
-        transaction.clear()
+        _forget_deliveries(transaction)
         load_star(transaction, feeds, progress=progress)
         star = Star(transaction)
-
-        def audit() -> list[Row]:
-            quarantines = {fact.name: transaction.read(rejected_rows(fact)) for fact in FACTS}
-            found = audit_warehouse(star).unionByName(_quarantined_violations(quarantines))
-            transaction.replace(LOAD_VIOLATIONS, found)
-            return sorted(transaction.read(LOAD_VIOLATIONS).collect())
-
-        violations, counts = run_together(store.spark, [audit, count_rows(star).collect])
-        if fatal := [row for row in violations if strict or row.rule in _FATAL_RULES]:
+        in_tables, in_quarantine, counts = run_together(
+            store.spark,
+            [
+                lambda: audit_warehouse(store.spark, star),
+                lambda: _quarantined_violations(transaction),
+                lambda: count_rows(star).collect(),
+            ],
+        )
+        report = LoadReport(dict(counts), sorted(in_tables + in_quarantine))
+        if fatal := [found for found in report.violations if strict or found.rule in _FATAL_RULES]:
             raise IntegrityError(fatal)
+        transaction.marks["last_load"] = asdict(report)
     publish_views(star)
-    report = LoadReport(dict(counts), violations)
-    for violation in violations:
-        log.warning("%s", _describe_violation(violation))
-    log.info("Loaded %s", ", ".join(f"{f.name}: {report.row_counts[f.name]}" for f in FACTS))
+    for violation in report.violations:
+        log.warning("%s", violation)
+    log.info("Loaded %s", ", ".join(f"{fact.name}: {report.row_counts[fact.name]}" for fact in FACTS))
     return report
 
 
+def reconcile_load(snapshot: Snapshot, feeds: Feeds) -> DataFrame:
+    """Each feed's rows and total beside those of the stored fact and its quarantine.
+
+    After a full load these are the figures that `facts.reconcile` predicts from the feeds alone.
+    """
+    parts = union_all(
+        rows.select(
+            F.lit(fact.name).alias("table_name"),
+            F.expr(f"count(*) AS {part}_rows"),
+            total(fact.measure).alias(f"{part}_total"),
+        )
+        for fact in FACTS
+        for part, rows in (
+            ("staged", feeds[fact.feed.name]),
+            ("loaded", snapshot[fact.name]),
+            ("rejected", snapshot.read(rejected_rows(fact))),
+        )
+    )
+    return parts.groupBy("table_name").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
+
+
 def count_rows(star: Star, tables: Iterable[Table] = STAR) -> DataFrame:
     """The table_name and row_count of stored tables."""
     return union_all(
@@ -157,22 +183,28 @@ def publish_bi_views(spark: SparkSession, data_dir: str, target: str | None = No
 
 def warehouse_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse and list the constraints that would have failed a strict load."""
-    store = open_store(spark, target)
-    refresh_warehouse(store, read_feeds(spark, data_dir))
-    return store.snapshot().read(LOAD_VIOLATIONS)
+    report = refresh_warehouse(open_store(spark, target), read_feeds(spark, data_dir))
+    columns = "rule string, table_name string, column_name string, row_count bigint"
+    return spark.createDataFrame([tuple(violation) for violation in report.violations], columns)
 
 
-def _quarantined_violations(quarantines: dict[str, DataFrame]) -> DataFrame:
-    reasons = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "reason") for name, rows in quarantines.items()
-    )
-    return (
-        reasons.groupBy("table_name", "reason")
-        .agg(F.expr("count(*) AS violations"))
-        .join(literal_rows(reasons.sparkSession, _VIOLATING_REASONS), "reason")
-        .drop("reason")
-    )
+def _forget_deliveries(transaction: Transaction) -> None:
+    for dimension in DIMENSIONS:
+        transaction.drop(delivery_log(dimension))
+        transaction.drop(invalid_records_of(dimension.feed))
+    for fact in FACTS:
+        transaction.drop(released_rows(fact))
+        transaction.drop(invalid_records_of(fact.feed))
+        transaction.marks.pop(applied_days_mark(fact), None)
 
 
-def _describe_violation(row: Row) -> str:
-    return f"{row.table_name} ({row.column_name}) breaks {row.rule} in {row.violations} rows"
+def _quarantined_violations(snapshot: Snapshot) -> list[Violation]:
+    reasons = union_all(
+        snapshot.read(rejected_rows(fact)).selectExpr(f"'{fact.name}' AS fact", "reason") for fact in FACTS
+    )
+    violations = []
+    for fact, reason, row_count in reasons.groupBy("fact", "reason").count().collect():
+        if reason in _VIOLATING_REASONS:
+            rule, column = _VIOLATING_REASONS[reason]
+            violations.append(Violation(rule, fact, column, row_count))
+    return violations

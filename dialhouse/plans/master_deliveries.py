@@ -6,6 +6,7 @@ row overwrites its member. What each delivery said is kept in a log beside the d
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -25,6 +26,7 @@ from dialhouse.schema import (
     DIM_TARIFF,
     Dimension,
 )
+from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction, open_store
@@ -36,6 +38,8 @@ from dialhouse.warehouse.dimensions import (
 )
 from dialhouse.warehouse.layout import delivery_log, stored
 
+log = logging.getLogger(__name__)
+
 SUBSCRIBER_KEYS = StoredTable(
     "subscriber_keys", "subscriber_id string, subscriber_key int, first_delivery date"
 )
@@ -54,15 +58,21 @@ def apply_deliveries(transaction: Transaction, dimension: Dimension, delivered:
     accepted row. That row is taken from the log, so a delivery that comes twice changes nothing and
     one that comes late doesn't undo a newer one. `rejected_codes` lists the codes left out.
     """
-    log = delivery_log(dimension)
-    days = transaction.replace_partitions(log, settle_deliveries(delivered, dimension.feed))
+    history = delivery_log(dimension)
+    days = transaction.replace_partitions(history, settle_deliveries(delivered, dimension.feed))
     if not days:
         return
-    since = [day for day in transaction.partitions(log) if day >= days[0]]
-    accepted = transaction.read(log, since).where("NOT conflicting")
+    since = [day for day in transaction.partitions(history) if day >= days[0]]
+    accepted = transaction.read(history, since).where("NOT conflicting")
+    steps = [
+        lambda: materialize(latest_per_key(accepted, [dimension.code], ["delivered_on"]), "latest"),
+        lambda: transaction.read(history, days).where("conflicting").count(),
+    ]
     if dimension.has_place:
-        add_places(transaction, [accepted])
-    latest = materialize(latest_per_key(accepted, [dimension.code], ["delivered_on"]), "latest")
+        steps.append(lambda: add_places(transaction, [accepted]))
+    latest, rejected, *_ = run_together(transaction.spark, steps)
+    if rejected:
+        log.warning("%s: %d code(s) rejected for differing rows; see %s", dimension.name, rejected, history.name)
     current, dim_geo = transaction.read(stored(dimension)), transaction.read(stored(DIM_GEO))
     transaction.replace(stored(dimension), upsert_dimension(dimension, current, latest, dim_geo))
 

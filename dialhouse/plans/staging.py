@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from dialhouse.sources.scratch import materialize, scratch_folder
 from dialhouse.sources.store import StoredTable, Transaction, open_store
 from dialhouse.warehouse.layout import INVALID_RECORDS_DDL, invalid_records_of
 
+log = logging.getLogger(__name__)
+
 INVALID_RECORDS = StoredTable("invalid_records", INVALID_RECORDS_DDL)
 
 
@@ -69,6 +72,8 @@ def accept_records(
         raise InvalidRecordsError(
             f"{first.file_name}, record {first.record_no}: {first.reason} {first.column_name or ''}"
         )
+    if deliveries:
+        log.warning("%s: invalid records on %s; see %s", feed.name, ", ".join(deliveries), quarantine.name)
     return valid_records(parsed)
 
 

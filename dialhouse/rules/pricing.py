@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import PERIOD_END, PERIOD_START, month_key
-from dialhouse.functions.decimals import TOTAL, ratio
+from dialhouse.functions.decimals import TOTAL, divide_amount
 from dialhouse.operators.lookup import lookup
 from dialhouse.rules.lifetime import LIFETIME, live_months
 from dialhouse.sources.feeds import Feeds, read_feeds
@@ -87,7 +87,7 @@ def price_usage(feeds: Feeds, factors: PriceFactors = STANDARD_FACTORS) -> DataF
     by_the_second = "CAST(coalesce(call_duration_sec, 0) * voice_rate AS decimal(28,4))"
     by_the_megabyte = "CAST(coalesce(traffic_mb, 0) * data_rate AS decimal(34,8))"
     price = (
-        F.when(F.expr("service_code = 'VOICE'"), ratio(f"{by_the_second} * voice_factor", "60BD"))
+        F.when(F.expr("service_code = 'VOICE'"), divide_amount(f"{by_the_second} * voice_factor", 60))
         .when(F.expr("service_code = 'SMS'"), _rounded("coalesce(units, 0) * sms_rate"))
         .when(F.expr("service_code = 'DATA'"), _rounded(f"{by_the_megabyte} * data_factor"))
     )

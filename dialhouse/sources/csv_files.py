@@ -7,18 +7,20 @@ field is null and a quoted one is empty text. Inner quotes are doubled and nothi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dialhouse.operators.ordered import running_totals
 from dialhouse.schema import Field, Table
 from dialhouse.sources.csv_values import typed_value_sql
 from dialhouse.sources.files import Folder
 
-# Files larger than this on average are read in several pieces where that is safe.
+# Files larger than this are read in several pieces.
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
 # Other names under which senders deliver a feed.
 _FILE_ALIASES = {"usage_events": ("usage",)}
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READING = {
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -27,6 +29,7 @@ _READING = {
     "nullValue": "\ufdd0\ufdd1\ufdd2",
 }
 _WRITING = {
+    "header": True,
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
@@ -35,6 +38,7 @@ _WRITING = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_UNPAIRED_QUOTE = """(octet_length(value) - octet_length(replace(value, '"', ''))) & 1 = 1"""
 _EXPORT = "export-"
 _COMPLETE = "_complete-"
 
@@ -60,10 +64,15 @@ def read_feed(
     A malformed record or a value outside its type fails the job. Overlong text is kept.
     """
     path = _current_export(spark, path)
-    large = Folder(spark, path).mean_file_bytes() > split_above_bytes
-    whole_files = not large or _has_quoted_line_breaks(spark, path)
+    options = _DIALECT | _READING
     as_text = ", ".join(f"{name} string" for name in feed.columns)
-    fields = spark.read.options(**_DIALECT, **_READING).csv(path, as_text, multiLine=whole_files)
+    files = spark.read.format("binaryFile").load(path).select("length")
+    small = files.where(f"length > {split_above_bytes}").isEmpty()
+    if small or spark.read.text(path).where(_UNPAIRED_QUOTE).isEmpty():
+        fields = spark.read.options(**options).csv(path, as_text, header=True, multiLine=small)
+    else:
+        parsed = F.from_csv("record", as_text, options)
+        fields = _stitched_records(spark, path).select(F.inline(F.array(parsed)))
     return fields.selectExpr(*(f"{_checked(feed, field)} AS {field.name}" for field in feed.fields))
 
 
@@ -91,9 +100,29 @@ def _current_export(spark: SparkSession, path: str) -> str:
     return folder.path
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
-    return not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
+def _stitched_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each `record` after the header of files that are too large for one task, yet have line breaks.
+
+    Spark's own multi-line reader can't split a file. But a record that spans lines runs from one
+    line with an unpaired quote to the next, so a running count of those tells which lines to join.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS piece",
+        "monotonically_increasing_id() AS position",
+        f"int({_UNPAIRED_QUOTE}) AS unpaired",
+    )
+    counts = {"line_no": "1", "unpaired_so_far": "unpaired"}
+    lines = running_totals(lines, ["file"], F.col("piece"), ["position"], counts).where("line_no > 1")
+    complete = "unpaired = 0 AND unpaired_so_far & 1 = 0"
+    stitched = (
+        lines.where(f"NOT ({complete})")
+        .groupBy("file", F.expr("(unpaired_so_far + 1) div 2"))
+        .agg(F.expr(r"array_join(sort_array(collect_list((line_no, value))).value, '\n') AS value"))
+    )
+    records = lines.where(complete).select("value").unionByName(stitched.select("value"))
+    return records.selectExpr(r"trim(TRAILING '\r' FROM value) AS record").where("record <> ''")
 
 
 def _checked(feed: Table, field: Field) -> str:

@@ -21,11 +21,7 @@ _RAW_FIELDS = rf"""
     CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ',')
          WHEN raw_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
          THEN regexp_extract_all(concat(raw_text, ','), r'({_FIELD}),', 1) END"""
-_FIELD_TEXTS = f"""
-    transform({_RAW_FIELDS}, field ->
-        IF(startswith(field, '"'),
-           replace(substring(field, 2, length(field) - 2), '""', '"'),
-           IF(field = '', NULL, field)))"""
+_MOST_FIELDS = max(len(feed.fields) for feed in FEEDS.values())
 
 
 def parse_records(records: DataFrame, feed: Table) -> DataFrame:
@@ -34,12 +30,12 @@ def parse_records(records: DataFrame, feed: Table) -> DataFrame:
     Adds the feed's columns, and the `reason` and `column_name` of `diagnose_records`. The feed's
     columns only count where `reason` is null.
     """
-    values = [
-        f"{typed_value_sql(f'get(fields, {position})', field.type)} AS {field.name}"
-        for position, field in enumerate(feed.fields)
-    ]
-    diagnosed = _with_fault(records.where(F.col("feed") == feed.name), _first_fault(feed))
-    return diagnosed.selectExpr(*FEED_RECORDS.columns, *values, "reason", "column_name")
+    names = [f"value_{position}" for position in range(len(feed.fields))]
+    typed = _split(records.where(F.col("feed") == feed.name)).selectExpr(
+        "*", *(f"{value} AS {name}" for value, name in zip(_typed_values(feed), names))
+    )
+    values = [f"{name} AS {column}" for name, column in zip(names, feed.columns)]
+    return _conclude(typed, values, _first_fault(feed, names))
 
 
 def diagnose_records(records: DataFrame) -> DataFrame:
@@ -48,9 +44,10 @@ def diagnose_records(records: DataFrame) -> DataFrame:
     Adds a `reason`, null for a valid record: 'unknown_feed', 'bad_quoting' or 'field_count', or
     else 'too_long' or 'bad_value' for the leftmost faulty field, which `column_name` then names.
     """
-    by_feed = " ".join(f"WHEN '{name}' THEN {_first_fault(feed)}" for name, feed in FEEDS.items())
-    fault = f"CASE feed {by_feed} ELSE {_fault('unknown_feed')} END"
-    return _with_fault(records, fault).drop("fields")
+    by_feed = " ".join(
+        f"WHEN '{name}' THEN {_first_fault(feed, _typed_values(feed))}" for name, feed in FEEDS.items()
+    )
+    return _conclude(_split(records), [], f"CASE feed {by_feed} ELSE {_fault('unknown_feed')} END")
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -61,28 +58,39 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL")
 
 
-def _with_fault(records: DataFrame, fault: str) -> DataFrame:
-    # Exploding a one-element array computes a value once. As a plain column it would be copied
-    # into every later filter and computed again for each use.
-    return (
-        records.where("record_no <> 1")
-        .selectExpr("*", f"explode(array({_FIELD_TEXTS})) AS fields")
-        .selectExpr("*", f"inline(array({fault}))")
-    )
+def _split(records: DataFrame) -> DataFrame:
+    """Add the raw `fields`, and text_0, text_1 and so on: unquoted, and null if unquoted and empty."""
+
+    def text(field: str) -> str:
+        unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+        return f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} <> '' THEN {field} END"""
+
+    texts = (f"{text(f'get(fields, {position})')} AS text_{position}" for position in range(_MOST_FIELDS))
+    return records.where("record_no <> 1").selectExpr("*", f"{_RAW_FIELDS} AS fields").selectExpr("*", *texts)
+
+
+def _typed_values(feed: Table) -> list[str]:
+    return [typed_value_sql(f"text_{position}", field.type) for position, field in enumerate(feed.fields)]
+
+
+def _conclude(split: DataFrame, values: list[str], fault: str) -> DataFrame:
+    # Exploding a one-element array computes the outcome once. As plain columns, the whole parse
+    # would be copied into every later filter and repeated for each use.
+    outcome = f"inline(array(struct({', '.join([*values, f'{fault} AS fault'])})))"
+    return split.selectExpr(*FEED_RECORDS.columns, outcome).select("*", "fault.*").drop("fault")
 
 
-def _first_fault(feed: Table) -> str:
+def _first_fault(feed: Table, values: list[str]) -> str:
     rules = [
         ("fields IS NULL", _fault("bad_quoting")),
         (f"size(fields) <> {len(feed.fields)}", _fault("field_count")),
     ]
-    for position, field in enumerate(feed.fields):
-        text = f"get(fields, {position})"
+    for position, (field, value) in enumerate(zip(feed.fields, values)):
+        text = f"text_{position}"
         if field.type == "string":
             rules.append((f"length({text}) > {field.max_length}", _fault("too_long", field.name)))
         else:
-            unreadable = f"{text} IS NOT NULL AND {typed_value_sql(text, field.type)} IS NULL"
-            rules.append((unreadable, _fault("bad_value", field.name)))
+            rules.append((f"{text} IS NOT NULL AND {value} IS NULL", _fault("bad_value", field.name)))
     branches = " ".join(f"WHEN {condition} THEN {fault}" for condition, fault in rules)
     return f"CASE {branches} ELSE {_fault(None)} END"
 

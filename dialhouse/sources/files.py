@@ -31,11 +31,6 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def mean_file_bytes(self) -> int:
-        """The mean size of the non-hidden files at this path, which may itself be a file."""
-        summary = self._files.getContentSummary(self._locate(""))
-        return summary.getLength() // max(len(self._matches("[^_.]*")), 1)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

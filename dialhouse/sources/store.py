@@ -105,10 +105,9 @@ class Transaction(Snapshot):
     Rows are matched to a table's columns by name, and absent columns are null.
     """
 
-    def clear(self) -> None:
-        """Start from an empty store, without tables or marks."""
-        self._tables.clear()
-        self.marks.clear()
+    def drop(self, table: StoredTable) -> None:
+        """Take a table out of the store, if it is there. Its files stay for earlier snapshots."""
+        self._tables.pop(table.name, None)
 
     def create(self, table: StoredTable) -> None:
         """Add an empty table unless one of that name exists."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dialhouse.operators.integrity import (
     Tables,
     broken_values,
     column_values,
+    compare_repeats,
     length_measures,
     measure_columns,
     null_counts,
@@ -31,6 +34,7 @@ from dialhouse.schema import (
     Dimension,
     Fact,
 )
+from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import lookup_known
 from dialhouse.warehouse.facts import CALL_RATIOS, PERCENT_OVERFLOW, with_call_ratios
@@ -43,22 +47,37 @@ UNIQUE_COLUMNS = {
 PARENT_TABLES = (DIM_DATE, DIM_TIME, DIM_GEO, *DIMENSIONS)
 
 
-def audit_warehouse(star: Tables) -> DataFrame:
-    """Check every declared constraint of the twelve tables. A sound warehouse gives no rows.
+class Violation(NamedTuple):
+    """A rule that a column breaks, and in how many rows."""
+
+    rule: str
+    table_name: str
+    column_name: str
+    row_count: int
+
+    def __str__(self) -> str:
+        return f"{self.table_name}.{self.column_name} breaks {self.rule} in {self.row_count} row(s)"
+
 
-    Returns the `rule` ('unique', 'foreign_key', 'not_null' or 'max_length'), table_name,
-    column_name and the number of rows in violation.
+def audit_warehouse(spark: SparkSession, star: Tables) -> list[Violation]:
+    """Check every declared constraint of the twelve tables. A sound warehouse breaks none.
+
+    The rules are 'unique', 'foreign_key', 'not_null' and 'max_length'. `repeated_keys` and `orphans`
+    list the values behind the first two.
     """
-    by_value = {
-        "unique": repeated_keys(star, UNIQUE_COLUMNS, compare_rows=False),
-        "foreign_key": orphans(star, STAR, PARENT_TABLES),
-    }
-    broken_keys = (
-        union_all(found.withColumn("rule", F.lit(rule)) for rule, found in by_value.items())
-        .groupBy("rule", "table_name", "column_name")
-        .agg(F.expr("sum(row_count) AS violations"))
+
+    def by_column(rule: str, values: DataFrame) -> DataFrame:
+        return values.groupBy(F.lit(rule), "table_name", "column_name").agg(F.sum("row_count"))
+
+    findings = run_together(
+        spark,
+        [
+            lambda: by_column("unique", repeated_keys(star, UNIQUE_COLUMNS)).collect(),
+            lambda: by_column("foreign_key", orphans(star, STAR, PARENT_TABLES)).collect(),
+            lambda: broken_values(star, STAR).collect(),
+        ],
     )
-    return broken_keys.unionByName(broken_values(star, STAR))
+    return sorted(Violation(*row) for rows in findings for row in rows)
 
 
 def profile_feeds(feeds: Feeds) -> DataFrame:
@@ -88,7 +107,7 @@ def profile_feeds(feeds: Feeds) -> DataFrame:
 def repeated_feed_keys(feeds: Feeds) -> DataFrame:
     """The business codes and row ids that occur more than once in their feed."""
     keys = {name: [feed.key] for name, feed in FEEDS.items()}
-    return repeated_keys(feeds, keys).drop("column_name")
+    return compare_repeats(feeds, keys).drop("column_name")
 
 
 def unknown_codes(feeds: Feeds) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from dialhouse.schema import FEED_RECORDS, Dimension, Fact, Table
@@ -35,6 +37,16 @@ def rejected_rows(fact: Fact) -> StoredTable:
     return StoredTable(f"rejected_{fact.feed.name}", ddl)
 
 
+def released_rows(fact: Fact) -> StoredTable:
+    """The log of events that were loaded after a stay in the fact's quarantine."""
+    return StoredTable(f"released_{fact.feed.name}", f"{fact.feed.ddl}, record_id bigint")
+
+
+def applied_days_mark(fact: Fact) -> str:
+    """The store's mark that lists the deliveries appended to a fact."""
+    return f"deliveries/{fact.feed.name}"
+
+
 def invalid_records_of(feed: Table) -> StoredTable:
     """The quarantine of a feed's delivered records that couldn't be parsed."""
     return StoredTable(f"invalid_{feed.name}", INVALID_RECORDS_DDL, partition_by="delivered_on")
@@ -47,17 +59,17 @@ def delivery_log(dimension: Dimension) -> StoredTable:
 
 
 class Star:
-    """The twelve tables of a snapshot by name, with their declared columns only."""
+    """The twelve tables of a snapshot by name, with their declared columns only.
+
+    Each table is opened once, and goes on showing the rows that it had then.
+    """
 
     def __init__(self, snapshot: Snapshot):
-        self._snapshot = snapshot
-        self._opened: dict[str, DataFrame] = {}
+        self._open = cache(snapshot.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.with_storage_columns(name).drop(*STORAGE_COLUMNS)
 
     def with_storage_columns(self, name: str) -> DataFrame:
         """The table as stored. Filters on a fact's month_key skip whole partitions."""
-        if name not in self._opened:
-            self._opened[name] = self._snapshot[name]
-        return self._opened[name]
+        return self._open(name)

@@ -79,14 +79,17 @@ def test_a_wrong_field_count_in_a_file_fails(spark, tmp_path, line):
         read_feed(spark, str(tmp_path / "channels.csv"), CHANNELS).collect()
 
 
-@pytest.mark.parametrize("name", ["plain, quoted", "with a\nline break"])
-def test_a_large_file_reads_the_same_in_pieces(spark, tmp_path, name):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("names", [["plain, quoted"] * 400, tricky_texts(400)[1:] + ["long\n" * 900]])
+def test_a_large_file_is_read_in_pieces_with_or_without_line_breaks(spark, tmp_path, names, line_end):
     file = tmp_path / "channels.csv"
-    file.write_text("header\n" + "".join(f'P{number},"{name}",\n' for number in range(500)))
+    lines = ['P{},"{}",'.format(number, name.replace('"', '""')) for number, name in enumerate(names)]
+    file.write_bytes(line_end.join(["header", *lines, ""]).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     rows = read_feed(session, str(file), CHANNELS, split_above_bytes=1000)
-    assert rows_of(rows) == bag((f"P{number}", name, None) for number in range(500))
+    assert rows_of(rows) == bag((f"P{number}", name, None) for number, name in enumerate(names))
+    assert rows.rdd.getNumPartitions() > 1
 
 
 def test_a_feed_is_found_under_its_short_name_or_reported_missing(spark, tmp_path):

@@ -157,7 +157,7 @@ def test_the_daily_update_leaves_a_sound_warehouse_and_can_be_repeated(spark, ma
         apply_all_deliveries(store, deliveries)
         counts = dict(count_rows(Star(store.snapshot())).collect())
         assert counts == {name: count + added.get(name, 1) for name, count in ROW_COUNTS.items()}
-    assert audit_warehouse(Star(store.snapshot())).isEmpty()
+    assert audit_warehouse(spark, Star(store.snapshot())) == []
     assert spark.table("fact_usage").count() == counts["fact_usage"]
 
 

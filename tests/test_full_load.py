@@ -1,15 +1,29 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dialhouse.plans.full_load import IntegrityError, count_rows, load_warehouse, yearly_fact_totals
+from dialhouse.operators.integrity import foreign_keys
+from dialhouse.plans.full_load import (
+    IntegrityError,
+    count_rows,
+    load_warehouse,
+    reconcile_load,
+    warehouse_audit,
+    yearly_fact_totals,
+)
 from dialhouse.plans.staging import export_feed_folder, stage_feed_folder
 from dialhouse.plans.views import publish_views
 from dialhouse.schema import FACT_USAGE, FACTS, FEEDS, STAR
-from dialhouse.operators.integrity import foreign_keys
 from dialhouse.sources.csv_files import MissingFeedError
-from dialhouse.sources.feeds import read_feeds
+from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.store import Store
-from dialhouse.warehouse.checks import PARENT_TABLES, UNIQUE_COLUMNS, audit_warehouse, profile_feeds
+from dialhouse.warehouse.checks import (
+    PARENT_TABLES,
+    UNIQUE_COLUMNS,
+    audit_warehouse,
+    check_not_null,
+    profile_feeds,
+)
+from dialhouse.warehouse.facts import reconcile
 from dialhouse.warehouse.layout import Star, rejected_rows
 from dialhouse.warehouse.mart_inputs import FromStar
 from dialhouse.warehouse.marts import earliest_churn, latest_network, sorted_revenue_report
@@ -85,6 +99,19 @@ def test_rejected_events_are_quarantined_whole(example):
     ]
 
 
+def test_the_stored_load_reconciles_as_the_feeds_predict(example):
+    staged = Feeds(lambda name: example.spark.table(f"staged_{name}"))
+    predicted = reconcile(staged)
+    assert rows_of(reconcile_load(example, staged), *predicted.columns) == rows_of(predicted)
+    assert "fact_usage,6,4,2,20.0101,2.0101,18.0000" in text_rows(predicted)
+
+
+def test_the_audit_query_agrees_with_the_check_of_the_feeds(spark, awkward_dir):
+    nulls = warehouse_audit(spark, awkward_dir).where("rule = 'not_null'").drop("rule")
+    predicted = check_not_null(spark, awkward_dir).where("NOT passed")
+    assert rows_of(nulls) == rows_of(predicted, "table_name", "column_name", "null_rows")
+
+
 def test_audit_covers_all_declared_keys_and_finds_each_planted_fault(example):
     assert sum(map(len, UNIQUE_COLUMNS.values())) == 12 + 5
     assert sum(map(len, foreign_keys(STAR, PARENT_TABLES).values())) == 17
@@ -93,7 +120,7 @@ def test_audit_covers_all_declared_keys_and_finds_each_planted_fault(example):
     star["dim_geo"] = star["dim_geo"].where("city IS NOT NULL")
     star["fact_billing"] = star["fact_billing"].withColumn("amount", F.lit(None))
     star["fact_payment"] = star["fact_payment"].withColumn("status", F.lit("x" * 31))
-    assert rows_of(audit_warehouse(star)) == bag(
+    assert bag(audit_warehouse(example.spark, star)) == bag(
         [
             ("unique", "dim_channel", "channel_key", 2),
             ("unique", "dim_channel", "channel_code", 2),

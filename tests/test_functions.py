@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from dialhouse.functions import calendar
-from dialhouse.functions.decimals import counter_percentage, percentage, ratio, total
+from dialhouse.functions.decimals import counter_percentage, divide_amount, percentage, ratio, total
 from dialhouse.functions.labels import clean_place, is_filled, or_unknown
 from tests.support import text_rows
 
@@ -38,6 +38,14 @@ def test_counter_percentage_is_exact_over_the_whole_range(spark):
         assert percent == rounded(Fraction(100 * part, whole), 2)
 
 
+def test_divide_amount_is_exact_beside_ties_and_beyond_64_bits(spark):
+    sizes = ["0", "0.003", "0.0029999999", "0.0030000001", "59.997", "922337203685477.5807", "1E+22"]
+    amounts = [(sign * Decimal(size),) for size in sizes for sign in (1, -1)]
+    frame = spark.createDataFrame(amounts, "amount decimal(38,10)")
+    for amount, quotient in frame.select("amount", divide_amount("amount", 60)).collect():
+        assert quotient == rounded(Fraction(amount) / 60, 4)
+
+
 def test_quotients_without_a_usable_denominator_are_null(spark):
     frame = spark.createDataFrame([(1, 0), (1, None), (None, 2), (1, -2)], "n bigint, d bigint")
     quotients = frame.select(ratio("n", "d"), percentage("n", "d"), counter_percentage("n", "d"))
