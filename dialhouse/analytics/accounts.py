@@ -13,18 +13,16 @@ from dialhouse.functions.labels import or_unknown
 from dialhouse.operators.frames import union_all
 from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import asof_join
+from dialhouse.rules.money import FAILED, IS_ADJUSTMENT, IS_DISCOUNT, IS_FEE, SUCCEEDED
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_charges, dated_payments, join_known, lookup_known
 
-SUCCEEDED = "status = 'SUCCESS'"
-FAILED = "status = 'FAILED'"
-
 # The billing mart's amount columns and the charges that each one sums.
 CHARGE_KINDS = {
-    "fees": "charge_type = 'monthly_fee'",
-    "discounts": "charge_type = 'discount'",
-    "adjustments": "charge_type = 'adjustment'",
-    "other_charges": "(charge_type IN ('monthly_fee', 'discount', 'adjustment')) IS NOT TRUE",
+    "fees": IS_FEE,
+    "discounts": IS_DISCOUNT,
+    "adjustments": IS_ADJUSTMENT,
+    "other_charges": f"({IS_FEE} OR {IS_DISCOUNT} OR {IS_ADJUSTMENT}) IS NOT TRUE",
     "net_amount": "true",
 }
 

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialhouse.analytics.usage import summed_volume, usage_volume
 from dialhouse.functions.calendar import PERIOD_END, PERIOD_START, month_start
 from dialhouse.functions.decimals import TOTAL, total
 from dialhouse.functions.labels import is_filled
 from dialhouse.operators.frames import union_all
 from dialhouse.rules.lifetime import LIFETIME, live_months
-from dialhouse.rules.pricing import MONTHLY_FEE, STANDARD_FACTORS, PriceFactors, price_usage
+from dialhouse.rules.money import IS_FEE
+from dialhouse.rules.pricing import STANDARD_FACTORS, PriceFactors, price_usage, with_list_fee
 from dialhouse.schema import USAGE_EVENTS, EventFeed
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_charges, dated_usage, join_known, lookup_known
@@ -45,7 +47,7 @@ def audit_fees(feeds: Feeds, first_day: date = PERIOD_START, last_day: date = PE
     due = live_months(feeds.members("subscribers", *LIFETIME), first_day, last_day)
     charged = (
         dated_charges(feeds)
-        .where(F.col("charge_type") == MONTHLY_FEE)
+        .where(IS_FEE)
         .select("subscriber_id", month_start("op_ts").alias("month_start"), "amount")
         .where(F.col("month_start").between(first_day, last_day))
     )
@@ -100,6 +102,49 @@ def usage_outside_lifetimes(feeds: Feeds) -> DataFrame:
     )
 
 
+def compare_fees_with_list(
+    feeds: Feeds, factors: PriceFactors = STANDARD_FACTORS, tolerance_pct: int = 10
+) -> DataFrame:
+    """Billed monthly fees against the list fee of the tariff that they name, by month and tariff.
+
+    stray_fees counts those off by more than the tolerance. Too much and too little are summed apart,
+    over all fees, since they would cancel out in the difference.
+    """
+    fees = lookup_known(dated_charges(feeds).where(IS_FEE), feeds, "tariffs", "monthly_fee")
+    billed = lookup_known(fees.where("monthly_fee IS NOT NULL"), feeds, "subscribers", "segment")
+    return (
+        with_list_fee(billed.withColumn("month_start", month_start("op_ts")), factors)
+        .groupBy("month_start", "tariff_code")
+        .agg(
+            F.expr("count(*) AS fees"),
+            F.expr(f"count_if(100 * abs(amount - list_fee) > {tolerance_pct} * abs(list_fee)) AS stray_fees"),
+            total("amount").alias("billed"),
+            total("list_fee").alias("listed"),
+            total("amount - list_fee", where="amount > list_fee").alias("overbilled"),
+            total("list_fee - amount", where="amount < list_fee").alias("underbilled"),
+        )
+    )
+
+
+def usage_outside_validity(feeds: Feeds) -> DataFrame:
+    """Usage on a tariff that was 'not_yet_valid' or 'expired' that day, by month and tariff.
+
+    Both end days are valid, and a missing one leaves that side open.
+    """
+    cause = """CASE WHEN date(event_ts) < valid_from THEN 'not_yet_valid'
+                    WHEN date(event_ts) > valid_to THEN 'expired' END"""
+    group = ["month_start", "tariff_code", "cause"]
+    per_subscriber = (
+        lookup_known(dated_usage(feeds), feeds, "tariffs", "valid_from", "valid_to")
+        .withColumns({"cause": F.expr(cause), "month_start": month_start("event_ts")})
+        .where("cause IS NOT NULL")
+        .groupBy(*group, "subscriber_id")
+        .agg(*usage_volume())
+    )
+    known = join_known(per_subscriber, feeds, "subscribers")
+    return known.groupBy(group).agg(F.expr("count(*) AS subscribers"), *summed_volume())
+
+
 def dedup_usage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce re-sent and corrected usage to one row per event, so revenue isn't counted twice."""
     return deduplicate_events(read_feeds(spark, data_dir)[USAGE_EVENTS.name], USAGE_EVENTS)
@@ -118,3 +163,13 @@ def rating_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_usage_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the traffic and revenue recorded outside subscribers' lifetimes."""
     return usage_outside_lifetimes(read_feeds(spark, data_dir))
+
+
+def fee_amount_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much billed monthly fees stray from the price list."""
+    return compare_fees_with_list(read_feeds(spark, data_dir))
+
+
+def invalid_tariff_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find usage charged on tariffs outside their validity, which the loads accept unchecked."""
+    return usage_outside_validity(read_feeds(spark, data_dir))

@@ -62,7 +62,9 @@ def cluster_cells(feeds: Feeds, min_moves: int = 5) -> DataFrame:
     return (
         feeds.members("cell_sites")
         .join(components, "cell_id", "left")
-        .selectExpr("cell_id", "coalesce(component, cell_id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
+        .selectExpr(
+            "cell_id", "coalesce(component, cell_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
+        )
     )
 
 

@@ -17,7 +17,7 @@ from dialhouse.functions.calendar import (
     each_month,
     second_number,
 )
-from dialhouse.functions.decimals import TOTAL, count_total, percentage
+from dialhouse.functions.decimals import TOTAL, percentage
 from dialhouse.operators.frames import union_all, with_scalars
 from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import running_totals
@@ -141,7 +141,7 @@ def _usage_since(usage: DataFrame, windows: DataFrame, feeds: Feeds) -> DataFram
     timeline = (
         union_all([moments, last_events, windows])
         .groupBy("cell_id", "start_ts")
-        .agg(F.expr("max(end_ts) AS end_ts"), count_total("subscribers").alias("subscribers"), *summed_volume())
+        .agg(F.expr("max(end_ts) AS end_ts"), F.expr("count(subscribers) AS subscribers"), *summed_volume())
     )
     days_ago = F.expr("-unix_date(date(start_ts))")
     figures = {figure: figure for figure in _IMPACT}

@@ -1,4 +1,4 @@
-"""Single subscribers: their history, their totals and whether they have gone quiet."""
+"""Single subscribers: their history, their totals, their numbers and whether they have gone quiet."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialhouse.analytics.accounts import FAILED, SUCCEEDED
 from dialhouse.functions.calendar import PERIOD_END
 from dialhouse.functions.decimals import count_total, total
+from dialhouse.functions.labels import is_filled
 from dialhouse.operators.frames import union_all
 from dialhouse.operators.lookup import lookup
 from dialhouse.rules.lifetime import LIFETIME, is_live
+from dialhouse.rules.money import FAILED, SUCCEEDED
 from dialhouse.schema import SUBSCRIBERS
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_charges, dated_payments, dated_usage
@@ -111,6 +112,30 @@ def find_dormant(feeds: Feeds, as_of: date = PERIOD_END, min_idle_days: int = 90
     )
 
 
+def find_shared_numbers(feeds: Feeds) -> DataFrame:
+    """The periods in which several subscribers were live on one msisdn, and how many `holders`.
+
+    last_day is null while the clash lasts. Lifetimes become a count of arrivals and departures per
+    day, so a placeholder number on countless subscribers yields no pairs and sorts only its days.
+    """
+    lifetimes = feeds.members("subscribers", "msisdn", *LIFETIME)
+    by_day = Window.partitionBy("msisdn").orderBy("first_day")
+    return (
+        lifetimes.where(is_filled("msisdn") & is_live("activation_date"))
+        .selectExpr("msisdn", "stack(2, activation_date, 1, deactivation_date + 1, -1) AS (first_day, step)")
+        .groupBy("msisdn", "first_day")
+        .agg(F.expr("sum(step) AS step"))
+        .where("first_day IS NOT NULL AND step <> 0")
+        .select(
+            "msisdn",
+            "first_day",
+            (F.lead("first_day").over(by_day) - 1).alias("last_day"),
+            F.sum("step").over(by_day).alias("holders"),
+        )
+        .where("holders > 1")
+    )
+
+
 def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of each subscriber's type, segment and status, which the dimension overwrites."""
     return dated_versions(read_feeds(spark, data_dir))
@@ -124,3 +149,8 @@ def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silent churn: subscribers still live at the period's end but idle for ninety days."""
     return find_dormant(read_feeds(spark, data_dir))
+
+
+def shared_phone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find phone numbers that were given out again while their holder was still live."""
+    return find_shared_numbers(read_feeds(spark, data_dir))

@@ -49,7 +49,11 @@ def split_sessions(feeds: Feeds, idle_seconds: int = 1800) -> DataFrame:
         .withColumn("after_break", gap > F.expr(f"INTERVAL {idle_seconds} SECONDS"))
         .withColumn("session", F.count_if("after_break").over(in_order))
         .groupBy("subscriber_id", "session")
-        .agg(F.expr("min(first_ts) AS session_start"), F.expr("max(last_ts) AS session_end"), *summed_volume())
+        .agg(
+            F.expr("min(first_ts) AS session_start"),
+            F.expr("max(last_ts) AS session_end"),
+            *summed_volume(),
+        )
         .drop("session")
     )
 

@@ -7,16 +7,18 @@ import importlib
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.plans.daily_update import apply_all_deliveries
 from dialhouse.plans.full_load import IntegrityError, count_rows, create_tables, load_warehouse
-from dialhouse.plans.views import publish_views
+from dialhouse.plans.views import publish_store
 from dialhouse.schema import FACTS
 from dialhouse.session import build_session
 from dialhouse.sources.csv_files import MissingFeedError
 from dialhouse.sources.feeds import read_feeds
 from dialhouse.sources.store import ConcurrentWriteError, MissingTableError, Store
+from dialhouse.streaming.jobs import STREAM_JOBS, follow_landing_folder
 from dialhouse.warehouse.checks import audit_warehouse
 from dialhouse.warehouse.layout import Star
 
@@ -42,6 +44,13 @@ def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     count_rows(Star(store.snapshot())).show()
 
 
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job on the files that land in a folder, with master tables from data_dir."""
+    masters, store = read_feeds(spark, options.data_dir), Store(spark, options.store)
+    query = follow_landing_folder(options.job, options.landing_dir, masters, store, options.interval)
+    query.awaitTermination()
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the warehouse's keys, required columns and text lengths; fail on any violation."""
     if violations := audit_warehouse(spark, Star(Store(spark, options.warehouse).snapshot())):
@@ -50,7 +59,7 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files that appends leave, and list the folders that are no longer used."""
-    store = Store(spark, options.warehouse)
+    store = Store(spark, options.store)
     with store.transaction() as transaction:
         for name in transaction.table_names:
             transaction.compact(transaction.describe(name), options.max_writes)
@@ -58,8 +67,8 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a Spark SQL query on the warehouse's tables and mart views."""
-    publish_views(Star(Store(spark, options.warehouse).snapshot()))
+    """Run a Spark SQL query on a store's tables and, if it is a warehouse, its mart views."""
+    publish_store(Store(spark, options.store).snapshot())
     _emit(spark.sql(options.query), options)
 
 
@@ -84,11 +93,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="publish nothing if any constraint is violated"
     )
     add(deliver, "data_dir", "warehouse")
+    streaming = add(stream, "landing_dir", "data_dir", "store")
+    streaming.add_argument("job", choices=STREAM_JOBS)
+    streaming.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
     add(check, "warehouse")
-    add(compact, "warehouse").add_argument(
+    add(compact, "store").add_argument(
         "--max-writes", type=int, default=8, help="leave partitions of up to this many writes alone"
     )
-    for querying, query_type in ((add(sql, "warehouse"), str), (add(report, "data_dir"), _find_query)):
+    for querying, query_type in ((add(sql, "store"), str), (add(report, "data_dir"), _find_query)):
         querying.add_argument("query", type=query_type)
         querying.add_argument("--output", help="write all rows to this new Parquet folder")
         querying.add_argument("--rows", type=int, default=20, help="rows to show without --output")
@@ -104,6 +116,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except (MissingFeedError, MissingTableError, IntegrityError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
+    except (AnalysisException, SparkRuntimeException) as error:
+        # These report a bad query or bad input. Their first line says what, the rest is Spark's plan.
+        log.error("%s", str(error).strip().splitlines()[0])
+        return 1
     return 0
 
 

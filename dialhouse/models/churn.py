@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialhouse.analytics.accounts import CHARGE_KINDS, FAILED, SUCCEEDED
 from dialhouse.functions.calendar import midnight, month_start, months_from, shift_months
 from dialhouse.models.learning import learn_probability
 from dialhouse.operators.frames import union_all
 from dialhouse.rules.lifetime import LIFETIME, is_live
+from dialhouse.rules.money import FAILED, IS_DISCOUNT, SUCCEEDED
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_charges, dated_payments, dated_usage
 
@@ -103,7 +103,7 @@ def _monthly_activity(feeds: Feeds, before: date) -> DataFrame:
                 "subscriber_id",
                 "op_ts AS moment",
                 "double(amount) AS billed",
-                f"int({CHARGE_KINDS['discounts']}) AS discounts",
+                f"int({IS_DISCOUNT}) AS discounts",
             ),
             dated_payments(feeds).selectExpr(
                 "subscriber_id",

@@ -53,7 +53,9 @@ def daily_behaviour(feeds: Feeds) -> DataFrame:
         count_total("night_events").alias("night_events"),
     ]
     other_regions = (
-        Window.partitionBy("subscriber_id", "date").orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("subscriber_id", "date")
+        .orderBy("region")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     days = (
         on_cells.repartition("subscriber_id", "date")

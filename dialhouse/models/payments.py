@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialhouse.analytics.accounts import FAILED, SUCCEEDED
 from dialhouse.functions.calendar import hour_number, midnight
 from dialhouse.models.learning import learn_probability
+from dialhouse.rules.money import FAILED, SUCCEEDED
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_payments, lookup_known
 

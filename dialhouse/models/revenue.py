@@ -13,7 +13,7 @@ from dialhouse.functions.decimals import total
 from dialhouse.functions.labels import or_unknown
 from dialhouse.operators.frames import union_all
 from dialhouse.operators.graph import propagate
-from dialhouse.rules.pricing import MONTHLY_FEE
+from dialhouse.rules.money import IS_FEE
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.warehouse.accepted import dated_charges, join_known, lookup_known
@@ -71,8 +71,9 @@ def project_tariff_mix(feeds: Feeds, year: int = PERIOD_END.year, months: int =
     A Markov chain with the year's month-to-month switching rates, read from the monthly fees. Those
     without a fee next month leave for good, nobody joins, and a tariff without history keeps all.
     """
-    in_year = (F.col("op_ts") >= midnight(date(year, 1, 1))) & (F.col("op_ts") < midnight(date(year + 1, 1, 1)))
-    fees = dated_charges(feeds).where(in_year & (F.col("charge_type") == MONTHLY_FEE))
+    begins, ends = midnight(date(year, 1, 1)), midnight(date(year + 1, 1, 1))
+    in_year = (F.col("op_ts") >= begins) & (F.col("op_ts") < ends)
+    fees = dated_charges(feeds).where(IS_FEE).where(in_year)
     held = monthly_tariffs(lookup_known(fees, feeds, "tariffs"), "op_ts", "amount")
     next_month = Window.partitionBy("subscriber_id").orderBy(F.month("month_start")).rangeBetween(1, 1)
     switches = (

@@ -88,7 +88,8 @@ def _calendar_effects(hourly: DataFrame, first_day: date) -> DataFrame:
     if level is None:
         return hours.selectExpr("hour_start", "0D AS fitted")
     terms = [f"datediff(hour_start, DATE '{first_day}') / 365D"]
-    terms += [f"double({part} = {value})" for part, values in _CALENDAR_CATEGORIES.items() for value in values]
+    for part, values in _CALENDAR_CATEGORIES.items():
+        terms += [f"double({part} = {value})" for value in values]
     hours = materialize(hours, "network-hours")
     hours = hours.withColumn("features", array_to_vector(F.expr(f"array({', '.join(terms)})")))
     regression = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")

@@ -17,10 +17,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialhouse.analytics.accounts import CHARGE_KINDS
 from dialhouse.functions.calendar import PERIOD_END, PERIOD_START, month_start
 from dialhouse.operators.frames import union_all
 from dialhouse.rules.lifetime import LIFETIME, live_months
+from dialhouse.rules.money import IS_DISCOUNT
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_charges, dated_usage
 
@@ -53,7 +53,7 @@ def subscriber_month_panel(feeds: Feeds, first_day: date, last_day: date, retent
     )
     discounts = (
         dated_charges(feeds)
-        .where(CHARGE_KINDS["discounts"])
+        .where(IS_DISCOUNT)
         .select("subscriber_id", month_start("op_ts").alias("month_start"), "amount")
     )
     activity = (

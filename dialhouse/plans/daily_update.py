@@ -11,11 +11,11 @@ from dialhouse.plans.full_load import count_rows
 from dialhouse.plans.master_deliveries import apply_csv_deliveries, apply_deliveries
 from dialhouse.plans.star_load import load_star
 from dialhouse.plans.views import publish_views
-from dialhouse.schema import DIM_SUBSCRIBER, DIMENSIONS, FACTS
+from dialhouse.schema import DIM_CELL_SITE, DIM_SUBSCRIBER, DIMENSIONS, FACTS
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.sources.store import Store, open_store
-from dialhouse.warehouse.layout import Star
+from dialhouse.sources.store import MissingTableError, Store, open_store
+from dialhouse.warehouse.layout import Star, holds_star
 
 
 def apply_all_deliveries(store: Store, deliveries: Feeds) -> None:
@@ -26,11 +26,17 @@ def apply_all_deliveries(store: Store, deliveries: Feeds) -> None:
     """
     records = deliveries["feed_records"]
     with store.transaction() as transaction:
-        for dimension in DIMENSIONS:
-            if dimension is DIM_SUBSCRIBER:
-                apply_deliveries(transaction, dimension, deliveries["subscriber_updates"])
-            else:
-                apply_csv_deliveries(transaction, dimension, records)
+        if not holds_star(transaction):
+            raise MissingTableError(f"There is no warehouse in {store.root.path}; load one first")
+
+        def apply_located() -> None:
+            # Both add to dim_geo, so one has to follow the other.
+            apply_deliveries(transaction, DIM_SUBSCRIBER, deliveries["subscriber_updates"])
+            apply_csv_deliveries(transaction, DIM_CELL_SITE, records)
+
+        apply_csv = partial(apply_csv_deliveries, transaction, records=records)
+        others = [partial(apply_csv, dimension) for dimension in DIMENSIONS if not dimension.has_place]
+        run_together(store.spark, [apply_located, *others])
         run_together(store.spark, (partial(replay_quarantine, transaction, fact) for fact in FACTS))
         for fact in FACTS:
             append_deliveries(transaction, fact, records)

@@ -72,7 +72,7 @@ def apply_deliveries(transaction: Transaction, dimension: Dimension, delivered:
         steps.append(lambda: add_places(transaction, [accepted]))
     latest, rejected, *_ = run_together(transaction.spark, steps)
     if rejected:
-        log.warning("%s: %d code(s) rejected for differing rows; see %s", dimension.name, rejected, history.name)
+        log.warning("%d code(s) rejected for differing rows; see table %s", rejected, history.name)
     current, dim_geo = transaction.read(stored(dimension)), transaction.read(stored(DIM_GEO))
     transaction.replace(stored(dimension), upsert_dimension(dimension, current, latest, dim_geo))
 

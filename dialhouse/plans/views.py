@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dialhouse.functions.decimals import total
 from dialhouse.operators.frames import union_all
 from dialhouse.schema import STAR
-from dialhouse.warehouse.layout import Star
+from dialhouse.sources.store import Snapshot
+from dialhouse.warehouse.layout import Star, holds_star
 from dialhouse.warehouse.mart_inputs import FromStar
 from dialhouse.warehouse.marts import churn_mart, network_mart, revenue_mart
 
@@ -35,6 +36,16 @@ def publish_views(star: Star, all_sessions: bool = False) -> None:
             rows.createOrReplaceTempView(name)
 
 
+def publish_store(snapshot: Snapshot) -> None:
+    """Give every table of a store a view, quarantines and logs too, plus the marts if it has a star."""
+    others = set(snapshot.table_names)
+    if holds_star(snapshot):
+        publish_views(Star(snapshot))
+        others -= {table.name for table in STAR}
+    for name in others:
+        snapshot[name].createOrReplaceTempView(name)
+
+
 def summarize_views(spark: SparkSession) -> DataFrame:
     """Query each published mart by name for its row_count and headline total."""
     return union_all(

@@ -15,11 +15,10 @@ from dialhouse.functions.calendar import PERIOD_END, PERIOD_START, month_key
 from dialhouse.functions.decimals import TOTAL, divide_amount
 from dialhouse.operators.lookup import lookup
 from dialhouse.rules.lifetime import LIFETIME, live_months
+from dialhouse.rules.money import MONTHLY_FEE
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_usage, lookup_known
 
-MONTHLY_FEE = "monthly_fee"
-
 # Factors are this narrow so that a rate times a measure times three of them is exact in 38 digits.
 _FACTOR = "decimal(3,2)"
 
@@ -105,6 +104,13 @@ def latest_tariffs(feeds: Feeds) -> DataFrame:
     )
 
 
+def with_list_fee(months: DataFrame, factors: PriceFactors = STANDARD_FACTORS) -> DataFrame:
+    """Add list_fee to rows with a month_start, a subscriber's segment and a tariff's monthly_fee."""
+    by_segment = _factor(F.col("segment"), factors.fee_by_segment)
+    by_year = _factor(F.year("month_start"), factors.voice_and_fee_by_year)
+    return months.withColumn("list_fee", F.round(F.col("monthly_fee") * by_segment * by_year, 4).cast(TOTAL))
+
+
 def run_monthly_fees(
     feeds: Feeds,
     subscriptions: DataFrame,
@@ -119,19 +125,9 @@ def run_monthly_fees(
     """
     fees = lookup(subscriptions, feeds.members("tariffs", "monthly_fee"), "tariff_code", "left")
     subscribers = feeds.members("subscribers", "segment", *LIFETIME)
-    factor = _factor(F.col("segment"), factors.fee_by_segment) * _factor(
-        F.year("month_start"), factors.voice_and_fee_by_year
-    )
-    return (
-        live_months(subscribers.join(fees, "subscriber_id", "left"), first_day, last_day)
-        .withColumn("factor", factor)
-        .select(
-            "subscriber_id",
-            "month_start",
-            "tariff_code",
-            _rounded("monthly_fee * factor").alias("amount"),
-            F.lit(MONTHLY_FEE).alias("charge_type"),
-        )
+    months = live_months(subscribers.join(fees, "subscriber_id", "left"), first_day, last_day)
+    return with_list_fee(months, factors).selectExpr(
+        "subscriber_id", "month_start", "tariff_code", "list_fee AS amount", f"'{MONTHLY_FEE}' AS charge_type"
     )
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialhouse.analytics.accounts import SUCCEEDED
 from dialhouse.functions.calendar import hour_number, month_key
+from dialhouse.operators.frames import union_all
 from dialhouse.operators.lookup import prefilter
 from dialhouse.plans.stored_marts import months_of
-from dialhouse.rules.pricing import MONTHLY_FEE
-from dialhouse.schema import AMOUNT, PAYMENTS
+from dialhouse.rules.money import IS_FEE, SUCCEEDED
+from dialhouse.schema import AMOUNT, BILLING, PAYMENTS
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds
 from dialhouse.sources.scratch import materialized
@@ -72,15 +72,17 @@ def start_fee_payment_match(
     Either side may arrive first. A pair is appended by the batch that brings the later of its rows.
     """
     streams = masters.replace(billing=billing, payments=payments)
-    fees = (
-        dated_charges(streams)
-        .where(F.col("charge_type") == MONTHLY_FEE)
-        .selectExpr("true AS is_fee", "subscriber_id", "billing_id AS row_id", "op_ts AS moment", "amount")
-    )
-    successes = (
-        dated_payments(streams)
-        .where(SUCCEEDED)
-        .selectExpr("false AS is_fee", "subscriber_id", "payment_id AS row_id", "payment_ts AS moment", "amount")
+    fees = dated_charges(streams).where(IS_FEE)
+    successes = dated_payments(streams).where(SUCCEEDED)
+    both = union_all(
+        rows.selectExpr(
+            f"{feed is BILLING} AS is_fee",
+            "subscriber_id",
+            f"{feed.key} AS row_id",
+            f"{feed.time} AS moment",
+            "amount",
+        )
+        for feed, rows in ((BILLING, fees), (PAYMENTS, successes))
     )
 
     def match(transaction: Transaction, batch: DataFrame) -> None:
@@ -98,7 +100,7 @@ def start_fee_payment_match(
                 ],
             )
 
-    return start_job("fee_payment_match", fees.unionByName(successes), store, match, interval)
+    return start_job("fee_payment_match", both, store, match, interval)
 
 
 def _pair_up(fee_source: DataFrame, payment_source: DataFrame, within_hours: int) -> DataFrame:

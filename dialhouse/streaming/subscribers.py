@@ -22,6 +22,7 @@ LIVE_SUBSCRIBERS = StoredTable(
     sort_by=("subscriber_id",),
 )
 _BUCKETS_MARK = "buckets/live_subscribers"
+_SUBSCRIBERS_PER_BUCKET = 250_000
 
 
 def start_subscriber_upsert(
@@ -30,20 +31,17 @@ def start_subscriber_upsert(
     """Keep one current row per subscriber, starting from the master table.
 
     The latest delivery wins, then the greatest update_id, in whatever order updates arrive. The table
-    has as many hash buckets as its first session had shuffle partitions, and a batch rewrites only
-    the buckets that it touches.
+    is split into hash buckets, and a batch rewrites only the buckets that it touches.
     """
     with store.transaction() as transaction:
-        is_new = _BUCKETS_MARK not in transaction.marks
-        partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = transaction.marks.setdefault(_BUCKETS_MARK, partitions)
-        bucket = F.expr(f"int(pmod(xxhash64(subscriber_id), {buckets}))")
-        if is_new:
+        if _BUCKETS_MARK not in transaction.marks:
+            buckets = masters["subscribers"].count() // _SUBSCRIBERS_PER_BUCKET + 2
+            transaction.marks[_BUCKETS_MARK] = buckets
             subscribers = masters.members("subscribers", *SUBSCRIBERS.columns[1:])
-            transaction.replace(LIVE_SUBSCRIBERS, subscribers.withColumn("bucket", bucket))
+            transaction.replace(LIVE_SUBSCRIBERS, _with_bucket(subscribers, transaction))
 
     def upsert(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(_winners(batch).withColumn("bucket", bucket), "updates") as arrived:
+        with materialized(_with_bucket(_winners(batch), transaction), "updates") as arrived:
             touched = [number for (number,) in arrived.select("bucket").distinct().collect()]
             codes = arrived.select("subscriber_id")
             contested = transaction.read(LIVE_SUBSCRIBERS, touched).join(codes, "subscriber_id")
@@ -61,3 +59,8 @@ def current_subscribers(snapshot: Snapshot) -> DataFrame:
 
 def _winners(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["subscriber_id"], ["delivered_on", "update_id"])
+
+
+def _with_bucket(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    buckets = snapshot.marks[_BUCKETS_MARK]
+    return rows.withColumn("bucket", F.expr(f"int(pmod(xxhash64(subscriber_id), {buckets}))"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialhouse.functions.decimals import count_total
+from dialhouse.functions.decimals import count_total, percentage
 from dialhouse.operators.frames import literal_rows, union_all
 from dialhouse.operators.integrity import (
     Tables,
@@ -35,6 +35,7 @@ from dialhouse.schema import (
     Fact,
 )
 from dialhouse.session import run_together
+from dialhouse.sources.csv_records import diagnose_records
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import lookup_known
 from dialhouse.warehouse.facts import CALL_RATIOS, PERCENT_OVERFLOW, with_call_ratios
@@ -145,6 +146,28 @@ def values_out_of_range(feeds: Feeds) -> DataFrame:
     return union_all(counts)
 
 
+def grade_deliveries(records: DataFrame) -> DataFrame:
+    """Count each delivery's files and records, the invalid ones, and those that repeat another."""
+    delivery = ["feed", "delivered_on"]
+    files = records.groupBy(delivery).agg(F.expr("count(DISTINCT file_name) AS files"))
+    texts = (
+        diagnose_records(records)
+        .groupBy(*delivery, F.expr("unhex(sha2(raw_text, 256))"), "reason")
+        .agg(F.expr("count(*) AS copies"))
+    )
+    return (
+        union_all([files, texts])
+        .groupBy(delivery)
+        .agg(
+            count_total("files").alias("files"),
+            count_total("copies").alias("records"),
+            count_total("copies", where="reason IS NOT NULL").alias("invalid_records"),
+            count_total("copies - 1").alias("repeated_records"),
+        )
+        .withColumn("invalid_pct", percentage("invalid_records", "records", precision=7))
+    )
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report repeated codes and row ids, telling plain repeats from conflicts."""
     return repeated_feed_keys(read_feeds(spark, data_dir))
@@ -165,6 +188,11 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return values_out_of_range(read_feeds(spark, data_dir))
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each delivery of CSV records, to show which sender went wrong on which day."""
+    return grade_deliveries(read_feeds(spark, data_dir)["feed_records"])
+
+
 def _required_from_feed(table: Dimension | Fact) -> list[str]:
     """The required columns that a load copies from the feed without filtering on them."""
     return [f.name for f in table.fields if f.required and f.name in table.feed.columns[1:]]

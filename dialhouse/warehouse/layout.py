@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from dialhouse.schema import FEED_RECORDS, Dimension, Fact, Table
+from dialhouse.schema import FEED_RECORDS, STAR, Dimension, Fact, Table
 from dialhouse.sources.store import Snapshot, StoredTable
 
 # Delivered records that aren't valid CSV for their feed, as they came.
@@ -58,6 +58,11 @@ def delivery_log(dimension: Dimension) -> StoredTable:
     return StoredTable(f"delivered_{dimension.feed.name}", ddl, partition_by="delivered_on")
 
 
+def holds_star(snapshot: Snapshot) -> bool:
+    """Whether a store has all twelve tables."""
+    return {table.name for table in STAR} <= set(snapshot.table_names)
+
+
 class Star:
     """The twelve tables of a snapshot by name, with their declared columns only.
 

@@ -48,7 +48,7 @@ def awkward_tables(seed=11):
 
     def moment():
         exact = pick(ANCHORS) + timedelta(seconds=pick(OFFSET_SECONDS))
-        return pick([exact] * 12 + [exact + timedelta(microseconds=1), exact - timedelta(microseconds=1), None])
+        return pick([exact] * 12 + [exact + timedelta.resolution, exact - timedelta.resolution, None])
 
     def amount():
         return pick(AMOUNTS * 8 + ["99999999999999.9999"])
@@ -156,7 +156,9 @@ def awkward_tables(seed=11):
             "raw_text": pick([",".join(fields)] * 50 + [""]),
         }
 
-    updates = with_copies([makers["subscribers"]() | {"delivered_on": pick(DELIVERY_DAYS)} for _ in range(120)])
+    updates = with_copies(
+        [makers["subscribers"]() | {"delivered_on": pick(DELIVERY_DAYS)} for _ in range(120)]
+    )
     delivered = with_copies([record(name) for name in [*FEEDS] * 25 + ["usage_events"] * 250])
     events = {"usage_events": 1500, "billing": 400, "payments": 400, "network_kpi": 900}
     return {

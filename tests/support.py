@@ -71,9 +71,10 @@ def rows_of(frame, *columns):
     return bag((frame.select(*columns) if columns else frame).collect())
 
 
-def text_rows(frame):
-    """A frame's rows in order, each as comma-separated text."""
-    return [",".join("NULL" if value is None else str(value) for value in row) for row in frame.collect()]
+def text_rows(frame, *columns):
+    """A frame's rows in order, or some of their columns, each as comma-separated text."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return [",".join("NULL" if value is None else str(value) for value in row) for row in rows]
 
 
 def assert_matches_sql(table, data_dir, statement):

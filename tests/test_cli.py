@@ -1,25 +1,37 @@
 import pytest
 
 from dialhouse.cli import main
+from tests.support import write_table
 from tests.worked_example import write_feed_folder
 
 
 def test_load_check_query_and_compact_a_warehouse(spark, tmp_path, capsys, caplog):
-    warehouse, feed_dir = str(tmp_path / "warehouse"), write_feed_folder(tmp_path / "feeds", channels=["DESK,,"])
+    warehouse = str(tmp_path / "warehouse")
+    feed_dir = write_feed_folder(tmp_path / "feeds", channels=["DESK,,"])
     assert main(["check", warehouse], spark) == 1 and "There is no table" in caplog.text
     assert main(["load", str(tmp_path), warehouse], spark) == 1 and "subscribers is missing" in caplog.text
     assert main(["create", warehouse], spark) == main(["check", warehouse], spark) == 0
     assert main(["load", feed_dir, warehouse], spark) == 0
     assert "fact_usage: 4\nfact_billing: 2\n" in capsys.readouterr().out
-    assert main(["check", warehouse], spark) == 1 and "dim_channel.channel_name breaks not_null" in caplog.text
+    assert main(["check", warehouse], spark) == 1
+    assert "dim_channel.channel_name breaks not_null" in caplog.text
     assert main(["compact", warehouse], spark) == 0
     assert main(["sql", warehouse, "SELECT max(churn_rate_pct) FROM v_churn_monthly"], spark) == 0
     assert "66.6667" in capsys.readouterr().out
 
 
+def test_a_stream_catches_up_and_its_table_can_be_queried(spark, tmp_path, capsys):
+    (tmp_path / "payments").mkdir()
+    write_table(tmp_path / "payments" / "1.parquet", "payments", [{"payment_id": "P1"}] * 3)
+    store = str(tmp_path / "store")
+    assert main(["stream", str(tmp_path), str(tmp_path), store, "payment_dedup"], spark) == 0
+    assert main(["sql", store, "SELECT payment_id FROM distinct_payments"], spark) == 0
+    assert capsys.readouterr().out.count("P1") == 1
+
+
 def test_a_report_is_written_whole(spark, sample_dir, tmp_path):
-    output = str(tmp_path / "coverage")
-    assert main(["report", sample_dir, "warehouse.calendar.calendar_coverage", "--output", output], spark) == 0
+    output, query = str(tmp_path / "coverage"), "warehouse.calendar.calendar_coverage"
+    assert main(["report", sample_dir, query, "--output", output], spark) == 0
     assert spark.read.parquet(output).count() == 7
 
 

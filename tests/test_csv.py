@@ -120,7 +120,8 @@ def test_records_get_the_first_reason_that_applies(make_feeds):
     }
     for column, values in bad_values.items():
         verdicts |= {usage_line(**{column: value}): ("bad_value", column) for value in values}
-    delivered = records("usage_events", "2027-01-04", *verdicts) + records("Usage", "2027-01-04", "x", first_id=99)
+    delivered = records("usage_events", "2027-01-04", *verdicts)
+    delivered += records("Usage", "2027-01-04", "x", first_id=99)
     diagnosed = diagnose_records(make_feeds(feed_records=delivered)["feed_records"]).collect()
     assert {row.raw_text: (row.reason, row.column_name) for row in diagnosed} == verdicts | {
         "x": ("unknown_feed", None)
@@ -143,5 +144,6 @@ def test_invalid_records_are_quarantined_or_fail_a_strict_run(make_feeds, store)
             assert accept_records(transaction, delivered["feed_records"], USAGE_EVENTS).count() == 1
     quarantine = store.snapshot().read(invalid_records_of(USAGE_EVENTS))
     assert rows_of(quarantine, "record_no", "raw_text", "reason") == bag([(3, "oops", "field_count")])
-    with pytest.raises(InvalidRecordsError, match="record 3: field_count"), store.transaction() as transaction:
-        accept_records(transaction, delivered["feed_records"], USAGE_EVENTS, strict=True)
+    with pytest.raises(InvalidRecordsError, match="record 3: field_count"):
+        with store.transaction() as transaction:
+            accept_records(transaction, delivered["feed_records"], USAGE_EVENTS, strict=True)

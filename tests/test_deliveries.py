@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from dialhouse.plans.daily_update import apply_all_deliveries, warehouse_daily_update
 from dialhouse.plans.event_deliveries import append_deliveries, apply_subscribers_and_replay
 from dialhouse.plans.full_load import count_rows, load_warehouse
@@ -14,7 +16,7 @@ from dialhouse.plans.master_deliveries import (
 from dialhouse.plans.star_load import load_dimensions, load_star
 from dialhouse.plans.stored_marts import REVENUE_MART, add_usage_to_mart, restate_revenue, stored_revenue_mart
 from dialhouse.schema import DIM_SUBSCRIBER, FACT_USAGE
-from dialhouse.sources.store import Store
+from dialhouse.sources.store import MissingTableError, Store
 from dialhouse.warehouse.checks import audit_warehouse
 from dialhouse.warehouse.layout import Star
 from dialhouse.warehouse.mart_inputs import FromFeeds
@@ -98,8 +100,8 @@ def test_a_delivery_is_appended_once_and_extends_the_calendar(spark, make_feeds,
     assert set(loaded.inputFiles()) < set(tables["fact_usage"].inputFiles())
     assert tables["dim_date"].count() == (date(2027, 1, 4) - date(2022, 12, 30)).days + 1
     assert rows_of(tables["dim_time"], "time_key") == bag([(80000,), (100000,), (235900,)])
-    assert text_rows(tables["rejected_usage_events"].select("event_id", "reason")) == ["U3,unknown_subscriber"]
-    assert text_rows(tables["invalid_usage_events"].select("raw_text", "reason")) == ["oops,field_count"]
+    assert text_rows(tables["rejected_usage_events"], "event_id", "reason") == ["U3,unknown_subscriber"]
+    assert text_rows(tables["invalid_usage_events"], "raw_text", "reason") == ["oops,field_count"]
 
 
 def test_quarantined_usage_is_released_once(make_feeds, store):
@@ -150,6 +152,8 @@ def test_the_daily_update_leaves_a_sound_warehouse_and_can_be_repeated(spark, ma
             for record in records(feed, "2024-03-04", line, first_id=10 * position)
         ],
     )
+    with pytest.raises(MissingTableError):
+        apply_all_deliveries(store, deliveries)
     load_warehouse(spark, write_feed_folder(tmp_path / "feeds"), store.root.path)
     added = {"dim_date": 2, "dim_tariff": 0, "dim_channel": 0}
     added |= {"fact_usage": 2, "fact_payment": 0, "fact_network_kpi": 2}

@@ -181,7 +181,8 @@ def test_staged_feeds_have_the_profile_of_the_tables_that_were_exported(spark, a
         assert spark.table(f"staged_{name}").count() == len(rows)
         for column, values in zip(feed.columns, zip(*rows)):
             values = [v.replace(microsecond=0) if v and column.endswith("_ts") else v for v in values]
-            expected.append((name, column, len(rows), values.count(None), values.count(""), len({*values} - {None})))
+            counts = (len(values), values.count(None), values.count(""), len({*values} - {None}))
+            expected.append((name, column, *counts))
     assert rows_of(profile_feeds(staged)) == bag(expected)
 
 

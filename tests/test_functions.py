@@ -105,9 +105,9 @@ def test_shift_months_crosses_years():
 
 def test_labels_keep_empty_and_padded_text_apart_from_null(spark):
     frame = spark.createDataFrame([(None,), ("",), (" ",)], "code string")
-    assert text_rows(frame.select(is_filled("code"), or_unknown("code"))) == ["False,UNKNOWN", "False,", "True, "]
+    assert text_rows(frame, is_filled("code"), or_unknown("code")) == ["False,UNKNOWN", "False,", "True, "]
 
 
 def test_a_place_needs_a_country(spark):
-    frame = spark.createDataFrame([("A", "", "c"), ("", "r", "c")], "country string, region string, city string")
+    frame = spark.createDataFrame([("A", "", "c"), ("", "r", "c")], ["country", "region", "city"])
     assert text_rows(frame.withColumns(clean_place())) == ["A,NULL,c", "NULL,NULL,NULL"]

@@ -89,12 +89,11 @@ def test_tariff_mix_matches_stepping_the_chain_by_hand(outcome):
            ORDER BY op_ts, tariff_code""",
     )[1]
     held = {(who, month): code for who, month, code in fees if code in tariffs}
-    next_of = {
-        tariff: [held.get((who, month + 1)) for (who, month), code in held.items() if code == tariff and month < 12]
-        or [tariff]
-        for tariff in tariffs
-    }
-    mix = {tariff: [code for (_, month), code in held.items() if month == 12].count(tariff) for tariff in tariffs}
+    next_of, mix = {}, {}
+    for tariff in tariffs:
+        months = [(who, month) for (who, month), code in held.items() if code == tariff]
+        next_of[tariff] = [held.get((who, month + 1)) for who, month in months if month < 12] or [tariff]
+        mix[tariff] = sum(month == 12 for _, month in months)
     expected = {}
     for months_ahead in range(13):
         expected |= {(tariff, months_ahead): count for tariff, count in mix.items()}

@@ -60,12 +60,16 @@ def test_models_cover_the_right_rows_with_finite_values(on_odd_input, query):
 def test_uplift_adds_up_on_odd_input(on_odd_input):
     for row in on_odd_input[1][promotion_uplift].result().to_pylist():
         if row["treated"]:
-            assert row["observed"] == pytest.approx(row["expected"] + row["uplift"], abs=1e-9 * row["expected"])
+            assert row["uplift"] == pytest.approx(row["observed"] - row["expected"], abs=1e-6)
 
 
 @pytest.mark.parametrize(
     ("query", "label", "least_area"),
-    [(churn_prediction, "churned", 0.72), (payment_failure_risk, "failed", 0.70), (outage_detection, "in_outage", 0.85)],
+    [
+        (churn_prediction, "churned", 0.72),
+        (payment_failure_risk, "failed", 0.70),
+        (outage_detection, "in_outage", 0.85),
+    ],
 )
 def test_classifiers_rank_held_out_cases_well(held_out, query, label, least_area):
     scored = held_out(query)
@@ -139,7 +143,8 @@ def test_the_future_does_not_leak_into_a_model(spark, awkward_dir, model, column
         name: feeds[name].withColumn(column, F.expr(f"IF({condition}, {value}, {column})"))
         for name, (column, condition, value) in changes.items()
     }
-    first, second = (model(f).select(columns).orderBy(columns).collect() for f in (feeds, feeds.replace(**changed)))
+    first = model(feeds).select(columns).orderBy(columns).collect()
+    second = model(feeds.replace(**changed)).select(columns).orderBy(columns).collect()
     assert first and [row[:-1] for row in first] == [row[:-1] for row in second]
     assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second], rel=1e-7)
 
@@ -190,7 +195,8 @@ def test_uplift_recovers_planted_effects_despite_trend_season_and_targeting(make
             megabytes *= 1.25 if month == discount_month and code in heavy_users else 1
             events.append(usage(code, f"{month} 10:00:00", traffic_mb=megabytes, revenue_amount=1))
     feeds = make_feeds(
-        subscribers=[subscriber(c, deactivation_date="2025-10-15" if c in codes[:6] else None) for c in codes],
+        subscribers=[subscriber(code, deactivation_date="2025-10-15") for code in codes[:6]]
+        + [subscriber(code) for code in codes[6:]],
         services=SERVICES,
         usage_events=events,
         billing=[

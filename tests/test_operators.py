@@ -25,7 +25,10 @@ def skewed_rows(spark):
 
 
 def moments(draw, count):
-    return [START + timedelta(seconds=draw.randrange(400), microseconds=draw.choice([0, 0, 1])) for _ in range(count)]
+    return [
+        START + timedelta(seconds=draw.randrange(400), microseconds=draw.choice([0, 0, 1]))
+        for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -132,7 +135,7 @@ def test_upsert_overwrites_with_null_and_keeps_keys_and_absent_members(spark):
 
 
 def test_latest_per_key_ranks_null_lowest(spark):
-    rows = spark.createDataFrame([("A", None, "z"), ("A", 1, "a"), ("B", None, "b")], "k string, n int, v string")
+    rows = spark.createDataFrame([("A", None, "z"), ("A", 1, "a"), ("B", None, "b")], ["k", "n", "v"])
     assert rows_of(latest_per_key(rows, ["k"], ["n"])) == bag([("A", 1, "a"), ("B", None, "b")])
 
 

@@ -38,7 +38,8 @@ def test_the_revenue_mart_reads_five_columns_and_shuffles_usage_once_summed(spar
     (columns,) = re.findall(r"FileScan parquet \[(event_ts[^\]]*)\]", plan)
     assert re.sub(r"#\d+", "", columns) == "event_ts,subscriber_id,tariff_code,service_code,revenue_amount"
     assert re.search(r"PushedFilters: \[[^\n]*IsNotNull\(event_ts\)", plan)
-    assert len(re.findall(r"Exchange hashpartitioning\(month_key[^\n]*subscriber_key[^\n]*\n.*partial_sum", plan)) == 1
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(month_key.*subscriber_key.*\n(.*)", plan)
+    assert "partial_sum" in shuffled
 
 
 def test_the_latest_rows_are_found_without_a_full_sort(spark, sample_dir):

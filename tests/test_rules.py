@@ -54,8 +54,9 @@ def test_a_factor_that_would_lose_precision_is_refused():
 
 
 def test_fees_are_due_for_months_begun_live(make_feeds):
+    lifetime = {"activation_date": "2024-11-02", "deactivation_date": "2025-01-01"}
     feeds = make_feeds(
-        subscribers=[subscriber("S1", segment="Youth", activation_date="2024-11-02", deactivation_date="2025-01-01")],
+        subscribers=[subscriber("S1", segment="Youth", **lifetime)],
         tariffs=[TARIFF],
         usage_events=[usage("S1", f"2024-12-0{day} 10:00:00", tariff_code=f"T{day}") for day in (1, 2)],
     )
@@ -81,7 +82,8 @@ def test_churn_can_exceed_the_opening_base(make_feeds):
 
 def test_a_mean_percentage_is_rounded_only_once(make_feeds):
     measured = {"cell_id": "C1", "kpi_ts": "2024-01-01 00:00:00", "call_attempts": 10000, "call_drops": 0}
-    feeds = make_feeds(cell_sites=[{"cell_id": "C1"}], network_kpi=[measured] * 200 + [measured | {"call_drops": 1}])
+    rows = [measured] * 200 + [measured | {"call_drops": 1}]
+    feeds = make_feeds(cell_sites=[{"cell_id": "C1"}], network_kpi=rows)
     assert text_rows(marts.network_mart(FromFeeds(feeds))) == ["2024-01-01,NULL,NULL,0.0000,NULL,0.0000"]
 
 

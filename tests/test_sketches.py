@@ -49,7 +49,8 @@ def test_percentiles_are_values_at_nearly_the_right_position(spark, data_dir):
     for row in estimates:
         values, n = sorted(groups[row[:2]]), row.value_count
         for name, quantile in sketches.QUANTILES.items():
-            assert row[name] in [v for at, v in enumerate(values, 1) if abs(at - quantile * n) <= 0.002 * n + 1]
+            near = [value for at, value in enumerate(values, 1) if abs(at - quantile * n) <= 0.002 * n + 1]
+            assert row[name] in near
 
 
 def test_heavy_subscribers_are_all_found_and_light_ones_left_out(spark, data_dir):
@@ -74,7 +75,7 @@ def test_bounds_hold_once_the_sketches_are_full(spark):
         f"CAST(id * 7919 % {count} + 1 AS decimal(18,4)) AS traffic_mb",
     )
     feeds = Feeds.of(dict.fromkeys(["usage_events", "subscribers", "services"], usage))
-    heavy = {row.subscriber_id: row.approx_events for row in sketches.estimate_heavy_subscribers(feeds).collect()}
+    heavy = dict(row[1:3] for row in sketches.estimate_heavy_subscribers(feeds).collect())
     assert heavy == pytest.approx({"gateway": count / 3, "heavy": count * 0.002}, abs=0.001 * count)
     percentiles = sketches.estimate_percentiles(feeds).first()
     for name, quantile in sketches.QUANTILES.items():

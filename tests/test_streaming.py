@@ -83,7 +83,8 @@ def test_records_stream_into_the_fact_and_its_quarantines(arrive, masters, store
     line = "U1,2027-01-04 10:15:30,S1,T9,DATA,C1,,1.5,,2"
     arrive(start_fact_append, feed_records=records("usage_events", "2027-01-04", line, "oops"))
     later = records("usage_events", "2027-01-05", line, line.replace("S1", "S9"), first_id=10)
-    tables = arrive(start_fact_append, feed_records=later + records("billing", "2027-01-05", "x", first_id=20))
+    later += records("billing", "2027-01-05", "x", first_id=20)
+    tables = arrive(start_fact_append, feed_records=later)
     assert lines(appended_facts(tables)) == [
         f"{record_id},20270104,101500,S1,NULL,DATA,C1,0,1.5000,0.0000,2.0000" for record_id in (11, 2)
     ]
@@ -110,7 +111,8 @@ def test_the_network_mart_averages_rows_not_batches(arrive, masters):
 
 def test_late_measurements_withdraw_alerts_even_across_a_month_border(arrive, masters):
     start = partial(start_cell_alerts, masters=masters)
-    assert arrive(start, network_kpi=[measurement("2024-02-01 00:30:00", 100, 89)])["cell_alerts"].count() == 3
+    tables = arrive(start, network_kpi=[measurement("2024-02-01 00:30:00", 100, 89)])
+    assert tables["cell_alerts"].count() == 3
     tables = arrive(start, network_kpi=[measurement("2024-01-31 23:00:00", 100, 91)])
     assert lines(tables["cell_alerts"]) == ["C1,2024-02-01 00:00:00,100,89,89.00"]
 
@@ -132,7 +134,8 @@ def test_an_older_subscriber_update_never_overwrites_a_newer_one(arrive, masters
         return subscriber(code, update_id=update_id, delivered_on=f"2027-01-0{day}", segment=segment)
 
     start = partial(start_subscriber_upsert, masters=masters)
-    arrive(start, subscriber_updates=[update("S1", 1, 6, None), update("S3", 2, 5, "a"), update("", 3, 5, "x")])
+    first = [update("S1", 1, 6, None), update("S3", 2, 5, "a"), update("", 3, 5, "x")]
+    arrive(start, subscriber_updates=first)
     tables = arrive(start, subscriber_updates=[update("S1", 9, 4, "old"), update("S3", 4, 5, "")])
     assert lines(current_subscribers(tables).select("subscriber_id", "update_id", "segment")) == [
         "S1,1,NULL",
@@ -155,11 +158,13 @@ def test_repeated_payments_are_removed_however_late_and_corrections_stay(arrive)
 
 
 def test_fees_and_payments_pair_up_whichever_arrives_first(arrive, masters):
+    account = {"subscriber_id": "S1", "amount": 1}
+
     def fee(name, moment):
-        return {"billing_id": name, "op_ts": moment, "subscriber_id": "S1", "amount": 1, "charge_type": "monthly_fee"}
+        return {"billing_id": name, "op_ts": moment, "charge_type": "monthly_fee", **account}
 
     def payment(name, moment):
-        return {"payment_id": name, "payment_ts": moment, "subscriber_id": "S1", "amount": 1, "status": "SUCCESS"}
+        return {"payment_id": name, "payment_ts": moment, "status": "SUCCESS", **account}
 
     start = partial(start_fee_payment_match, masters=masters)
     arrive(start, billing=[fee("B1", "2024-12-25 12:00:00")], payments=[payment("P1", "2025-01-08 12:00:00")])
