@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialhouse.functions.decimals import count_total
 from dialhouse.operators.frames import union_all
 from dialhouse.operators.graph import connected_components, pagerank
-from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import with_previous
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
@@ -23,7 +22,7 @@ def count_moves(feeds: Feeds, within_seconds: int = 1800) -> DataFrame:
     """
     usage = dated_usage(feeds)
     located = lookup_known(usage, feeds, "cell_sites")
-    known = lookup(located, feeds.codes("subscribers"), "subscriber_id", "left_semi", keys_from=usage)
+    known = lookup_known(located, feeds, "subscribers", keys_from=usage)
     visits = known.select("subscriber_id", "event_ts", "cell_id").distinct()
     return (
         with_previous(visits, "subscriber_id", "event_ts", ["cell_id"], within_seconds)

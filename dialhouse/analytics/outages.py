@@ -130,7 +130,7 @@ def _usage_since(usage: DataFrame, windows: DataFrame, feeds: Feeds) -> DataFram
     """
     on_cells = lookup(usage, windows.select("cell_id"), "cell_id", "left_semi")
     moments = (
-        lookup_known(on_cells, feeds, "subscribers")
+        lookup_known(on_cells, feeds, "subscribers", keys_from=usage)
         .groupBy("cell_id", "subscriber_id", F.expr("event_ts AS start_ts"))
         .agg(*usage_volume())
     )

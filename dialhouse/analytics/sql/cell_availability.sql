@@ -17,7 +17,7 @@ stretches AS (
     FROM (SELECT *, unnest([opens, closes]) AS moment, unnest([1, -1]) AS change FROM pieces)
     WINDOW in_order AS (PARTITION BY cell_id, month_start ORDER BY moment)
 )
-SELECT cell_id, month_start, coalesce(sum(length) FILTER (open_tickets > 0), 0) AS down_seconds,
+SELECT cell_id, month_start, coalesce(sum(length) FILTER (open_tickets > 0), 0)::BIGINT AS down_seconds,
        ((2000000 * (seconds - down_seconds) + seconds) // (2 * seconds))::BIGINT * 0.0001
            AS availability_pct
 FROM cell_months LEFT JOIN stretches USING (cell_id, month_start)

@@ -1,4 +1,4 @@
-SELECT cell_id, date, hour AS busy_hour, traffic AS busy_traffic_mb, attempts AS busy_attempts,
+SELECT cell_id, date, hour AS busy_hour, traffic AS busy_traffic_mb, attempts::BIGINT AS busy_attempts,
        sum(traffic) OVER cell_day AS day_traffic_mb, count(*) OVER cell_day AS measured_hours
 FROM (
     SELECT cell_id, kpi_ts::DATE AS date, hour(kpi_ts) AS hour,

@@ -5,7 +5,7 @@ WITH bad AS (
     HAVING 10 * successes < 9 * attempts
 )
 SELECT cell_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS hours,
-       sum(attempts) AS attempts, sum(successes) AS successes, bool_or(ticketed) AS ticketed
+       sum(attempts)::BIGINT AS attempts, sum(successes)::BIGINT AS successes, bool_or(ticketed) AS ticketed
 FROM (
     SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY cell_id ORDER BY hour_start)) AS run,
            EXISTS (SELECT 1 FROM cell_outages o

@@ -1,5 +1,5 @@
 SELECT s.subscriber_id, s.segment, count(u.event_ts) AS events, min(event_ts) AS first_use,
-       max(event_ts) AS last_use, coalesce(sum(call_duration_sec), 0) AS call_seconds,
+       max(event_ts) AS last_use, coalesce(sum(call_duration_sec), 0)::BIGINT AS call_seconds,
        coalesce(sum(traffic), 0) AS traffic_mb, coalesce(sum(revenue), 0) AS revenue,
        (SELECT cell_id FROM accepted_usage c JOIN known_cells USING (cell_id)
         WHERE c.subscriber_id = s.subscriber_id

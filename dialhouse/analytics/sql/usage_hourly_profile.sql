@@ -5,7 +5,7 @@ FROM (
     FROM (
         SELECT service_code, isodow(day) >= 6 AS is_weekend, hour(event_ts) AS hour,
                count(*) AS events, count(DISTINCT subscriber_id) AS subscribers,
-               sum(coalesce(call_duration_sec, 0)) AS call_seconds, sum(traffic) AS traffic_mb
+               sum(coalesce(call_duration_sec, 0))::BIGINT AS call_seconds, sum(traffic) AS traffic_mb
         FROM accepted_usage GROUP BY ALL
     )
 )

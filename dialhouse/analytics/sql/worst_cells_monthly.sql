@@ -1,7 +1,7 @@
 SELECT month_start, technology,
        row_number() OVER (PARTITION BY month_start, technology ORDER BY drop_pct DESC, cell_id)
            AS position,
-       cell_id, attempts, drops, drop_pct
+       cell_id, attempts::BIGINT AS attempts, drops::BIGINT AS drops, drop_pct
 FROM (
     SELECT date_trunc('month', kpi_ts)::DATE AS month_start, technology, cell_id,
            sum(call_attempts) AS attempts, sum(call_drops) AS drops,
