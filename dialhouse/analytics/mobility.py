@@ -20,9 +20,8 @@ def count_moves(feeds: Feeds, within_seconds: int = 1800) -> DataFrame:
     A move is a pair of consecutive events of one subscriber, close in time, on different known
     cells. Events at the same time are taken in the order of their cell ids.
     """
-    usage = dated_usage(feeds)
-    located = lookup_known(usage, feeds, "cell_sites")
-    known = lookup_known(located, feeds, "subscribers", keys_from=usage)
+    located = lookup_known(dated_usage(feeds), feeds, "cell_sites")
+    known = lookup_known(located, feeds, "subscribers")
     visits = known.select("subscriber_id", "event_ts", "cell_id").distinct()
     return (
         with_previous(visits, "subscriber_id", "event_ts", ["cell_id"], within_seconds)

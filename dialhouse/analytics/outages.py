@@ -23,7 +23,7 @@ from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import running_totals
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
-from dialhouse.warehouse.accepted import dated_usage, join_known, lookup_known
+from dialhouse.warehouse.accepted import dated_usage, lookup_known
 
 _WINDOW = ["cell_id", "start_ts", "end_ts"]
 _IMPACT = {"events": "bigint", "subscribers": "bigint", "traffic_mb": TOTAL, "revenue": TOTAL}
@@ -73,7 +73,7 @@ def usage_during_tickets(feeds: Feeds) -> DataFrame:
     Both ends are included, and an event counts in every ticket that covers it. Tickets with the same
     window are worked out once.
     """
-    usage = dated_usage(feeds)
+    usage = lookup_known(dated_usage(feeds), feeds, "subscribers")
     # Cutting tickets to the period with usage closes the open ones and bounds the very long ones.
     period = feeds["usage_events"].selectExpr("min(event_ts) AS first_ts", "max(event_ts) AS last_ts")
     tickets = with_scalars(feeds["cell_outages"], period).selectExpr(
@@ -88,12 +88,12 @@ def usage_during_tickets(feeds: Feeds) -> DataFrame:
     windows = valid.select(*_WINDOW, "ongoing").distinct()
     impact = union_all(
         [
-            _usage_in_windows(usage, windows.where("NOT ongoing"), feeds),
-            _usage_since(usage, windows.where("ongoing"), feeds),
+            _usage_in_windows(usage, windows.where("NOT ongoing")),
+            _usage_since(usage, windows.where("ongoing")),
         ]
     )
     figures = (f"CAST(coalesce({name}, 0) AS {kind}) AS {name}" for name, kind in _IMPACT.items())
-    return tickets.join(impact, _WINDOW, "left").selectExpr("outage_id", "cell_id", *figures)
+    return lookup(tickets, impact, _WINDOW, "left").selectExpr("outage_id", "cell_id", *figures)
 
 
 def cell_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_during_tickets(read_feeds(spark, data_dir))
 
 
-def _usage_in_windows(usage: DataFrame, windows: DataFrame, feeds: Feeds) -> DataFrame:
+def _usage_in_windows(usage: DataFrame, windows: DataFrame) -> DataFrame:
     """A range join by way of an equi-join: an event meets only its cell's tickets of that day."""
     days = materialize(windows.select(*_WINDOW, each_day("start_ts", "end_ts").alias("day")), "ticket-days")
     per_subscriber = (
@@ -115,22 +115,17 @@ def _usage_in_windows(usage: DataFrame, windows: DataFrame, feeds: Feeds) -> Dat
         .groupBy(*_WINDOW, "subscriber_id")
         .agg(*usage_volume())
     )
-    return (
-        join_known(per_subscriber, feeds, "subscribers")
-        .groupBy(_WINDOW)
-        .agg(F.expr("count(*) AS subscribers"), *summed_volume())
-    )
+    return per_subscriber.groupBy(_WINDOW).agg(F.expr("count(*) AS subscribers"), *summed_volume())
 
 
-def _usage_since(usage: DataFrame, windows: DataFrame, feeds: Feeds) -> DataFrame:
+def _usage_since(usage: DataFrame, windows: DataFrame) -> DataFrame:
     """Ongoing tickets pile up over the years, so they aren't paired with events at all.
 
     Totals run backwards in time, with each subscriber counted at their last event on the cell, and
     each ticket reads them off at its start.
     """
-    on_cells = lookup(usage, windows.select("cell_id"), "cell_id", "left_semi")
     moments = (
-        lookup_known(on_cells, feeds, "subscribers", keys_from=usage)
+        lookup(usage, windows.select("cell_id"), "cell_id", "left_semi")
         .groupBy("cell_id", "subscriber_id", F.expr("event_ts AS start_ts"))
         .agg(*usage_volume())
     )

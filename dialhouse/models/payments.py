@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import hour_number, midnight
 from dialhouse.models.learning import learn_probability
+from dialhouse.operators.lookup import lookup
 from dialhouse.rules.money import FAILED, SUCCEEDED
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.warehouse.accepted import dated_payments, lookup_known
+from dialhouse.warehouse.accepted import dated_payments, join_known
 
 FIRST_SCORED_DAY = date(2026, 7, 1)
 
@@ -37,9 +38,9 @@ def score_payments(feeds: Feeds, first_scored_day: date = FIRST_SCORED_DAY) -> D
         .where(f"{SUCCEEDED} OR {FAILED}")
         .withColumns({"failed": F.expr(FAILED), "hour": hour_number("payment_ts")})
     )
+    payers = join_known(_payer_history(attempts), feeds, "subscribers", "customer_type", "segment")
     examples = (
-        lookup_known(attempts, feeds, "subscribers", "customer_type", "segment")
-        .join(_payer_history(attempts), ["subscriber_id", "hour"])
+        lookup(attempts, payers, ["subscriber_id", "hour"])
         .withColumn("training", F.col("payment_ts") < midnight(first_scored_day))
         .selectExpr(
             "payment_id",

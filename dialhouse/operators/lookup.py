@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialhouse.sources.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.dialhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
@@ -45,6 +47,26 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def keep_matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A semi join for keys that nearly all match.
+
+    If the table is too large to broadcast, the few keys that it lacks are looked up in its place.
+    Finding those shuffles only distinct keys, and the rows themselves usually needn't move.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, key, "left_semi")
+    return lookup(rows.where(F.isnotnull(key)), _absent_keys(rows, table, key), key, "left_anti")
+
+
+def mark_matching(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:
+    """Like `keep_matching`, but keep all rows and add `mark`: true for a match, otherwise null."""
+    if fits_broadcast(table):
+        return lookup(rows, table.selectExpr(key, f"true AS {mark}").distinct(), key, "left")
+    absent = _absent_keys(rows, table, key).selectExpr(key, f"false AS {mark}")
+    matched = F.expr(f"IF({key} IS NOT NULL AND {mark} IS NULL, true, NULL)")
+    return lookup(rows, absent, key, "left").withColumn(mark, matched)
+
+
 def prefilter(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Leave out the history rows whose keys a batch lacks, if that is possible without a shuffle.
 
@@ -81,6 +103,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {item: pieces for item, pieces in needed.items() if pieces > 1}
 
 
+def _absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    used, present = rows.select(key).distinct(), table.select(key).distinct()
+    return materialize(used.join(present, key, "left_anti").hint("rebalance"), "absent-keys")
+
+
 def _pieces(hot: dict[int, int], keys: Sequence[str]) -> Column:
     hashes = ", ".join(f"{item}L" for item in hot)
     entries = ", ".join(f"{item}L, {pieces}" for item, pieces in hot.items())

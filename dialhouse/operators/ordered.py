@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import second_number
+from dialhouse.operators.lookup import lookup
 
 # A time block is this many times as long as the reach, so this share of rows is copied.
 _REACHES_PER_BLOCK = 8
@@ -114,7 +115,7 @@ def asof_join(
         .select(key, time, _within_reach("match", time, reach_seconds).alias("match"))
         .where("match IS NOT NULL")
     )
-    return rows.join(matches, [key, time], "left")
+    return lookup(rows, matches, [key, time], "left")
 
 
 def _time_block(time: str, reach_seconds: int, shift_seconds: int = 0) -> Column:

@@ -15,7 +15,7 @@ from dialhouse.schema import DIM_DATE, DIM_SUBSCRIBER, DIM_TIME, FACT_USAGE, Fac
 from dialhouse.session import run_together
 from dialhouse.sources.csv_records import invalid_records, parse_records, valid_records
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.sources.scratch import materialized
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, Transaction, open_store
 from dialhouse.warehouse.calendar import (
     build_dim_date,
@@ -44,29 +44,29 @@ def append_records(transaction: Transaction, fact: Fact, records: DataFrame) ->
     invalid records and rejected events go to their quarantines.
     """
     star = Star(transaction)
-    with materialized(parse_records(records, fact.feed), "parsed") as parsed:
-        events = valid_records(parsed).select(*fact.feed.columns, "record_id")
-        batch = Feeds.of({fact.feed.name: events})
-
-        def extend_dates() -> None:
-            calendar = span_of_calendar(transaction.read(stored(DIM_DATE)))
-            span = overall_span(union_all([calendar, column_spans(batch, [fact.feed.name])]))
-            transaction.replace(stored(DIM_DATE), build_dim_date(span))
-
-        def extend_times() -> None:
-            times = union_all([transaction.read(stored(DIM_TIME)), observed_times(batch, [fact.feed])])
-            transaction.replace(stored(DIM_TIME), build_dim_time(times))
-
-        run_together(
-            transaction.spark,
-            [
-                lambda: transaction.append(stored(fact), build_fact(fact, events, star)),
-                lambda: transaction.append(rejected_rows(fact), rejected_events(fact, events, star)),
-                lambda: transaction.append(invalid_records_of(fact.feed), invalid_records(parsed)),
-                extend_dates,
-                extend_times,
-            ],
-        )
+    parsed = materialize(parse_records(records, fact.feed), "parsed")
+    events = valid_records(parsed).select(*fact.feed.columns, "record_id")
+    batch = Feeds.of({fact.feed.name: events})
+
+    def extend_dates() -> None:
+        calendar = span_of_calendar(transaction.read(stored(DIM_DATE)))
+        span = overall_span(union_all([calendar, column_spans(batch, [fact.feed.name])]))
+        transaction.replace(stored(DIM_DATE), build_dim_date(span))
+
+    def extend_times() -> None:
+        times = union_all([transaction.read(stored(DIM_TIME)), observed_times(batch, [fact.feed])])
+        transaction.replace(stored(DIM_TIME), build_dim_time(times))
+
+    run_together(
+        transaction.spark,
+        [
+            lambda: transaction.append(stored(fact), build_fact(fact, events, star)),
+            lambda: transaction.append(rejected_rows(fact), rejected_events(fact, events, star)),
+            lambda: transaction.append(invalid_records_of(fact.feed), invalid_records(parsed)),
+            extend_dates,
+            extend_times,
+        ],
+    )
 
 
 def append_deliveries(transaction: Transaction, fact: Fact, records: DataFrame) -> list[date]:
@@ -103,18 +103,18 @@ def replay_quarantine(transaction: Transaction, fact: Fact) -> None:
     """
     star = Star(transaction)
     waiting = transaction.read(rejected_rows(fact)).drop("reason")
-    with materialized(screen_events(fact, waiting, star), "screened") as screened:
-        released = screened.where("reason IS NULL").drop("reason")
-        if released.isEmpty():
-            return
-        run_together(
-            transaction.spark,
-            [
-                lambda: transaction.append(stored(fact), build_fact(fact, released, star)),
-                lambda: transaction.append(released_rows(fact), released),
-                lambda: transaction.replace(rejected_rows(fact), screened.where("reason IS NOT NULL")),
-            ],
-        )
+    screened = materialize(screen_events(fact, waiting, star), "screened")
+    released = screened.where("reason IS NULL").drop("reason")
+    if released.isEmpty():
+        return
+    run_together(
+        transaction.spark,
+        [
+            lambda: transaction.append(stored(fact), build_fact(fact, released, star)),
+            lambda: transaction.append(released_rows(fact), released),
+            lambda: transaction.replace(rejected_rows(fact), screened.where("reason IS NOT NULL")),
+        ],
+    )
 
 
 def apply_subscribers_and_replay(store: Store, updates: DataFrame) -> None:

@@ -17,7 +17,7 @@ from dialhouse.schema import USAGE_EVENTS
 from dialhouse.session import run_together
 from dialhouse.sources.csv_records import parse_records, valid_records
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.sources.scratch import materialized
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction, open_store
 from dialhouse.warehouse.mart_inputs import FromFeeds
 from dialhouse.warehouse.marts import (
@@ -63,33 +63,33 @@ def months_of(rows: DataFrame) -> list[int]:
 def add_usage_to_mart(transaction: Transaction, feeds: Feeds) -> None:
     """Add the usage in `feeds` to the stored revenue mart, as if all were computed afresh."""
     member = [*REVENUE_GROUP, "subscriber_key"]
-    with materialized(revenue_per_subscriber(FromFeeds(feeds)), "revenue") as arrived:
-        months = months_of(arrived)
-        counted = prefilter(transaction.read(COUNTED_SUBSCRIBERS, months), arrived, member)
-        newcomers = arrived.select(member).join(counted, member, "left_anti")
-        parts = [
-            transaction.read(REVENUE_MART, months),
-            arrived.selectExpr(
-                *REVENUE_GROUP, "revenue AS total_revenue", f"{transaction.version + 1} AS revision"
-            ),
-            newcomers.selectExpr(*REVENUE_GROUP, "1L AS active_subscribers"),
-        ]
-        restated = (
-            union_all(parts)
-            .groupBy(REVENUE_GROUP)
-            .agg(
-                count_total("active_subscribers").alias("active_subscribers"),
-                total("total_revenue").alias("total_revenue"),
-                F.expr("max(revision) AS revision"),
-            )
-        )
-        run_together(
-            transaction.spark,
-            [
-                lambda: transaction.replace_partitions(REVENUE_MART, restated),
-                lambda: transaction.append(COUNTED_SUBSCRIBERS, newcomers),
-            ],
+    arrived = materialize(revenue_per_subscriber(FromFeeds(feeds)), "revenue")
+    months = months_of(arrived)
+    counted = prefilter(transaction.read(COUNTED_SUBSCRIBERS, months), arrived, member)
+    newcomers = arrived.select(member).join(counted, member, "left_anti")
+    parts = [
+        transaction.read(REVENUE_MART, months),
+        arrived.selectExpr(
+            *REVENUE_GROUP, "revenue AS total_revenue", f"{transaction.version + 1} AS revision"
+        ),
+        newcomers.selectExpr(*REVENUE_GROUP, "1L AS active_subscribers"),
+    ]
+    restated = (
+        union_all(parts)
+        .groupBy(REVENUE_GROUP)
+        .agg(
+            count_total("active_subscribers").alias("active_subscribers"),
+            total("total_revenue").alias("total_revenue"),
+            F.expr("max(revision) AS revision"),
         )
+    )
+    run_together(
+        transaction.spark,
+        [
+            lambda: transaction.replace_partitions(REVENUE_MART, restated),
+            lambda: transaction.append(COUNTED_SUBSCRIBERS, newcomers),
+        ],
+    )
 
 
 def add_measurements_to_mart(transaction: Transaction, feeds: Feeds) -> None:
@@ -98,9 +98,9 @@ def add_measurements_to_mart(transaction: Transaction, feeds: Feeds) -> None:
     def add_up(sums: DataFrame) -> DataFrame:
         return add_up_network_sums(sums).withColumn("month_key", month_key("date"))
 
-    with materialized(add_up(network_sums(FromFeeds(feeds))), "network") as arrived:
-        earlier = transaction.read(NETWORK_MART, months_of(arrived))
-        transaction.replace_partitions(NETWORK_MART, add_up(earlier.unionByName(arrived)))
+    arrived = materialize(add_up(network_sums(FromFeeds(feeds))), "network")
+    earlier = transaction.read(NETWORK_MART, months_of(arrived))
+    transaction.replace_partitions(NETWORK_MART, add_up(earlier.unionByName(arrived)))
 
 
 def stored_revenue_mart(snapshot: Snapshot) -> DataFrame:

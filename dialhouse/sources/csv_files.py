@@ -1,35 +1,34 @@
 """CSV feed files.
 
-Files are UTF-8 with one header line, which is skipped: columns bind by position. An unquoted empty
-field is null and a quoted one is empty text. Inner quotes are doubled and nothing is trimmed.
+Files are UTF-8 with LF or CRLF line ends. The first line is a header and is skipped unread: columns
+bind by position. An unquoted empty field is null and a quoted one is empty text. Inner quotes are
+doubled, quoted fields may hold line breaks, and nothing is trimmed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialhouse.operators.frames import union_all
 from dialhouse.operators.ordered import running_totals
 from dialhouse.schema import Field, Table
-from dialhouse.sources.csv_values import typed_value_sql
+from dialhouse.sources.csv_values import typed_value_sql, well_quoted_sql
 from dialhouse.sources.files import Folder
 
-# Files larger than this are read in several pieces.
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-
 # Other names under which senders deliver a feed.
 _FILE_ALIASES = {"usage_events": ("usage",)}
 
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READING = {
     "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
     # Spark only tells quoted empty text from null if null is spelled as something else. These are
     # Unicode non-characters, which no feed contains.
     "nullValue": "\ufdd0\ufdd1\ufdd2",
 }
 _WRITING = {
     "header": True,
+    "maxRecordsPerFile": 2_000_000,
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
@@ -38,7 +37,6 @@ _WRITING = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_UNPAIRED_QUOTE = """(octet_length(value) - octet_length(replace(value, '"', ''))) & 1 = 1"""
 _EXPORT = "export-"
 _COMPLETE = "_complete-"
 
@@ -56,23 +54,23 @@ def locate_feed(spark: SparkSession, feed_dir: str, feed: Table) -> str:
     raise MissingFeedError(f"Feed {feed.name} is missing: no {feed.name}.csv in {feed_dir}")
 
 
-def read_feed(
-    spark: SparkSession, path: str, feed: Table, split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, feed: Table) -> DataFrame:
     """Read a file, a folder of files or the output of `write_feed` with the feed's declared types.
 
     A malformed record or a value outside its type fails the job. Overlong text is kept.
+
+    Spark's multi-line reader gives each file to one task and lets a stray quote swallow the rows
+    after it, so it only reads our own exports. Other files are read by lines, in pieces.
     """
-    path = _current_export(spark, path)
     options = _DIALECT | _READING
     as_text = ", ".join(f"{name} string" for name in feed.columns)
-    files = spark.read.format("binaryFile").load(path).select("length")
-    small = files.where(f"length > {split_above_bytes}").isEmpty()
-    if small or spark.read.text(path).where(_UNPAIRED_QUOTE).isEmpty():
-        fields = spark.read.options(**options).csv(path, as_text, header=True, multiLine=small)
+    if export := _current_export(spark, path):
+        fields = spark.read.options(**options).csv(export, as_text, header=True, multiLine=True)
+    elif _each_line_is_a_record(spark, path):
+        fields = spark.read.options(**options).csv(path, as_text, header=True)
     else:
         parsed = F.from_csv("record", as_text, options)
-        fields = _stitched_records(spark, path).select(F.inline(F.array(parsed)))
+        fields = _stitched_records(spark, path, feed).select(F.inline(F.array(parsed)))
     return fields.selectExpr(*(f"{_checked(feed, field)} AS {field.name}" for field in feed.fields))
 
 
@@ -91,38 +89,48 @@ def write_feed(rows: DataFrame, path: str, feed: Table) -> str:
     return folder.child(export)
 
 
-def _current_export(spark: SparkSession, path: str) -> str:
+def _current_export(spark: SparkSession, path: str) -> str | None:
     folder = Folder(spark, path)
     if marker := folder.last_name(f"{_COMPLETE}*"):
         return folder.child(marker.removeprefix(_COMPLETE))
     if folder.has(f"{_EXPORT}{1:06d}"):
         raise MissingFeedError(f"No export to {path} has completed")
-    return folder.path
+    return None
+
 
+def _each_line_is_a_record(spark: SparkSession, path: str) -> bool:
+    return spark.read.text(path).where(f"trim(value) = '' OR NOT {well_quoted_sql('value')}").isEmpty()
 
-def _stitched_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each `record` after the header of files that are too large for one task, yet have line breaks.
 
-    Spark's own multi-line reader can't split a file. But a record that spans lines runs from one
-    line with an unpaired quote to the next, so a running count of those tells which lines to join.
+def _stitched_records(spark: SparkSession, path: str, feed: Table) -> DataFrame:
+    """Each `record` after the header, put together from its lines.
+
+    A record that spans lines runs from one line with an unpaired quote to the next, so a running
+    count of those tells which lines belong together, even across the pieces of a file.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS piece",
         "monotonically_increasing_id() AS position",
-        f"int({_UNPAIRED_QUOTE}) AS unpaired",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) & 1 AS unpaired""",
     )
-    counts = {"line_no": "1", "unpaired_so_far": "unpaired"}
-    lines = running_totals(lines, ["file"], F.col("piece"), ["position"], counts).where("line_no > 1")
+    line_no = F.row_number().over(Window.partitionBy("file", "piece").orderBy("position"))
+    body = lines.withColumn("line_no", line_no).where("piece > 0 OR line_no > 1")
+    body = running_totals(body, ["file"], F.col("piece"), ["position"], {"unpaired_so_far": "unpaired"})
     complete = "unpaired = 0 AND unpaired_so_far & 1 = 0"
     stitched = (
-        lines.where(f"NOT ({complete})")
+        body.where(f"NOT ({complete})")
         .groupBy("file", F.expr("(unpaired_so_far + 1) div 2"))
-        .agg(F.expr(r"array_join(sort_array(collect_list((line_no, value))).value, '\n') AS value"))
+        .agg(F.expr(r"array_join(sort_array(collect_list((piece, line_no, value))).value, '\n') AS value"))
+    )
+    complaint = f"concat('{feed.name} has a record with bad quoting: ', left(text, 200))"
+    return (
+        union_all([body.where(complete), stitched])
+        .selectExpr(r"trim(TRAILING '\r' FROM value) AS text")
+        .where("text <> ''")
+        .selectExpr(f"IF({well_quoted_sql('text')}, text, raise_error({complaint})) AS record")
     )
-    records = lines.where(complete).select("value").unionByName(stitched.select("value"))
-    return records.selectExpr(r"trim(TRAILING '\r' FROM value) AS record").where("record <> ''")
 
 
 def _checked(feed: Table, field: Field) -> str:

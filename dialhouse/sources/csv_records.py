@@ -10,17 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.schema import FEED_RECORDS, FEEDS, Table
-from dialhouse.sources.csv_values import typed_value_sql
-
-# A field is wholly quoted with inner quotes doubled, or free of quotes and commas. Possessive
-# quantifiers keep matching linear in the length of the record.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+from dialhouse.sources.csv_values import FIELD, typed_value_sql, well_quoted_sql
 
 # The fields as they are written, or null if the record's quoting is broken.
-_RAW_FIELDS = rf"""
+_RAW_FIELDS = f"""
     CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ',')
-         WHEN raw_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
-         THEN regexp_extract_all(concat(raw_text, ','), r'({_FIELD}),', 1) END"""
+         WHEN {well_quoted_sql("raw_text")} THEN regexp_extract_all(raw_text || ',', r'({FIELD}),', 1) END"""
 _MOST_FIELDS = max(len(feed.fields) for feed in FEEDS.values())
 
 

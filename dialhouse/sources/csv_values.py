@@ -1,9 +1,13 @@
-"""The spelling of typed values in the CSV feeds."""
+"""The spelling of fields and typed values in the CSV feeds."""
 
 from __future__ import annotations
 
 from dialhouse.schema import AMOUNT, WALL_CLOCK
 
+# A field is wholly quoted with inner quotes doubled, or free of quotes and commas. Possessive
+# quantifiers keep matching linear in the length of the record.
+FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INTEGER = "[+-]?[0-9]+"
 
@@ -19,6 +23,11 @@ _SPELLINGS = {
 }
 
 
+def well_quoted_sql(record: str) -> str:
+    """SQL for whether a record's text is nothing but comma-separated fields."""
+    return rf"""(NOT contains({record}, '"') OR {record} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z')"""
+
+
 def typed_value_sql(text: str, data_type: str) -> str:
     """SQL for a field's text as a value of its type, or null if it doesn't spell one."""
     if data_type == "string":

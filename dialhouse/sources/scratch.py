@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from dialhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors share.
@@ -29,29 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder, removed again when the application ends."""
-    return TemporaryFolder(spark, shared_folder(spark), label).path
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    This cuts the lineage durably and, unlike a checkpoint, gives later joins the true size.
-    """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    """A new, empty folder in the shared folder. It lasts as long as the application or the scope."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize` for the length of a `with` block, so long-running jobs leave no litter."""
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), label)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a `with` block at its end, as endless jobs have to."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
     try:
-        yield _write_and_read(rows, folder.path)
+        yield
     finally:
-        folder.remove()
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a `scratch_folder` and read them back.
+
+    This cuts the lineage durably and, unlike a checkpoint, gives later joins the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

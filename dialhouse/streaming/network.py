@@ -13,7 +13,7 @@ from dialhouse.plans.stored_marts import add_measurements_to_mart, months_of
 from dialhouse.rules.quality import IS_POOR, call_totals
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds
-from dialhouse.sources.scratch import materialized
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Store, StoredTable, Transaction
 from dialhouse.streaming.runner import replace_rows, start_job
 from dialhouse.warehouse.accepted import call_measurements, join_known
@@ -67,25 +67,25 @@ def start_cell_alerts(
             .agg(*call_totals())
             .withColumn("month_key", month_key("window_start"))
         )
-        with materialized(join_known(sums, masters, "cell_sites"), "windows") as arrived:
-            months = months_of(arrived)
-            earlier = prefilter(transaction.read(CELL_WINDOWS, months), arrived, _WINDOW)
-            touched = arrived.select(_WINDOW)
-            alerts = (
-                earlier.unionByName(arrived)
-                .groupBy(_WINDOW)
-                .agg(F.expr("sum(attempts) AS attempts"), F.expr("sum(successes) AS successes"))
-                .where(f"attempts >= {min_attempts} AND {IS_POOR}")
-                .join(touched, _WINDOW)
-                .withColumn("success_pct", percentage("successes", "attempts", places=2, precision=26))
-            )
-            run_together(
-                transaction.spark,
-                [
-                    lambda: transaction.append(CELL_WINDOWS, arrived),
-                    lambda: replace_rows(transaction, CELL_ALERTS, months, touched, alerts),
-                ],
-            )
+        arrived = materialize(join_known(sums, masters, "cell_sites"), "windows")
+        months = months_of(arrived)
+        earlier = prefilter(transaction.read(CELL_WINDOWS, months), arrived, _WINDOW)
+        touched = arrived.select(_WINDOW)
+        alerts = (
+            earlier.unionByName(arrived)
+            .groupBy(_WINDOW)
+            .agg(F.expr("sum(attempts) AS attempts"), F.expr("sum(successes) AS successes"))
+            .where(f"attempts >= {min_attempts} AND {IS_POOR}")
+            .join(touched, _WINDOW)
+            .withColumn("success_pct", percentage("successes", "attempts", places=2, precision=26))
+        )
+        run_together(
+            transaction.spark,
+            [
+                lambda: transaction.append(CELL_WINDOWS, arrived),
+                lambda: replace_rows(transaction, CELL_ALERTS, months, touched, alerts),
+            ],
+        )
 
     needed = measurements.select("kpi_ts", "cell_id", "call_attempts", "call_successes")
     return start_job("cell_alerts", needed, store, update, interval)

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialhouse.functions.calendar import hour_number, month_key
 from dialhouse.operators.frames import union_all
-from dialhouse.operators.lookup import prefilter
+from dialhouse.operators.lookup import lookup, prefilter
 from dialhouse.plans.stored_marts import months_of
 from dialhouse.rules.money import IS_FEE, SUCCEEDED
 from dialhouse.schema import AMOUNT, BILLING, PAYMENTS
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds
-from dialhouse.sources.scratch import materialized
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Store, StoredTable, Transaction
 from dialhouse.streaming.runner import start_job
 from dialhouse.warehouse.accepted import dated_charges, dated_payments, lookup_known
@@ -51,10 +51,10 @@ def start_payment_dedup(payments: DataFrame, store: Store, interval: str | None
     month = F.coalesce(month_key("payment_ts"), F.lit(0)).alias("month_key")
 
     def append_new(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(batch.distinct().select(whole_row, month), "payments") as arrived:
-            passed = transaction.read(DISTINCT_PAYMENTS, months_of(arrived)).select(whole_row)
-            new = arrived.join(prefilter(passed, arrived, ["payment"]), "payment", "left_anti")
-            transaction.append(DISTINCT_PAYMENTS, new.select("payment.*", "month_key"))
+        arrived = materialize(batch.distinct().select(whole_row, month), "payments")
+        passed = transaction.read(DISTINCT_PAYMENTS, months_of(arrived)).select(whole_row)
+        new = arrived.join(prefilter(passed, arrived, ["payment"]), "payment", "left_anti")
+        transaction.append(DISTINCT_PAYMENTS, new.select("payment.*", "month_key"))
 
     return start_job("payment_dedup", payments, store, append_new, interval)
 
@@ -87,18 +87,18 @@ def start_fee_payment_match(
 
     def match(transaction: Transaction, batch: DataFrame) -> None:
         known = lookup_known(batch, masters, "subscribers").withColumn("month_key", month_key("moment"))
-        with materialized(known, "fees-and-payments") as arrived:
-            nearby = transaction.read(FEES_AND_PAYMENTS, _months_around(months_of(arrived), within_hours))
-            earlier = prefilter(nearby, arrived, ["subscriber_id"])
-            of_new_fees = _pair_up(arrived, earlier.unionByName(arrived), within_hours)
-            of_old_fees = _pair_up(earlier, arrived, within_hours)
-            run_together(
-                transaction.spark,
-                [
-                    lambda: transaction.append(FEES_AND_PAYMENTS, arrived),
-                    lambda: transaction.append(FEE_PAYMENT_PAIRS, of_new_fees.unionByName(of_old_fees)),
-                ],
-            )
+        arrived = materialize(known, "fees-and-payments")
+        nearby = transaction.read(FEES_AND_PAYMENTS, _months_around(months_of(arrived), within_hours))
+        earlier = prefilter(nearby, arrived, ["subscriber_id"])
+        of_new_fees = _pair_up(arrived, earlier.unionByName(arrived), within_hours)
+        of_old_fees = _pair_up(earlier, arrived, within_hours)
+        run_together(
+            transaction.spark,
+            [
+                lambda: transaction.append(FEES_AND_PAYMENTS, arrived),
+                lambda: transaction.append(FEE_PAYMENT_PAIRS, of_new_fees.unionByName(of_old_fees)),
+            ],
+        )
 
     return start_job("fee_payment_match", both, store, match, interval)
 
@@ -120,7 +120,7 @@ def _pair_up(fee_source: DataFrame, payment_source: DataFrame, within_hours: int
         .withColumn("period", period("payment_ts"))
     )
     in_window = f"payment_ts BETWEEN op_ts AND op_ts + INTERVAL {within_hours} HOURS"
-    return fees.join(payments, ["subscriber_id", "period"]).where(in_window)
+    return lookup(payments, fees, ["subscriber_id", "period"]).where(in_window)
 
 
 def _months_around(months: list[int], hours: int) -> set[int]:

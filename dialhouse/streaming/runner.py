@@ -3,6 +3,8 @@
 Feeds deliver rows months late and none may be dropped, so no watermark could ever evict state. The
 jobs therefore keep their memory in month-partitioned tables rather than in the executors, and a
 batch reads only the months that it touches.
+
+Master tables given as `Feeds` are opened once, so a job sees changes to them when it is next started.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialhouse.schema import INPUT_TABLES
+from dialhouse.sources.scratch import scratch_scope
 from dialhouse.sources.store import Store, StoredTable, Transaction
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -45,7 +48,7 @@ def start_job(
     mark = f"streams/{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as transaction:
+        with scratch_scope(), store.transaction() as transaction:
             if batch_id > transaction.marks.get(mark, -1):
                 apply_batch(transaction, batch)
                 transaction.marks[mark] = batch_id

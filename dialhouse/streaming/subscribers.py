@@ -10,7 +10,7 @@ from dialhouse.functions.labels import is_filled
 from dialhouse.operators.keys import latest_per_key
 from dialhouse.schema import SUBSCRIBER_UPDATES, SUBSCRIBERS
 from dialhouse.sources.feeds import Feeds
-from dialhouse.sources.scratch import materialized
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction
 from dialhouse.streaming.runner import replace_rows, start_job
 
@@ -41,12 +41,12 @@ def start_subscriber_upsert(
             transaction.replace(LIVE_SUBSCRIBERS, _with_bucket(subscribers, transaction))
 
     def upsert(transaction: Transaction, batch: DataFrame) -> None:
-        with materialized(_with_bucket(_winners(batch), transaction), "updates") as arrived:
-            touched = [number for (number,) in arrived.select("bucket").distinct().collect()]
-            codes = arrived.select("subscriber_id")
-            contested = transaction.read(LIVE_SUBSCRIBERS, touched).join(codes, "subscriber_id")
-            winners = _winners(contested.unionByName(arrived))
-            replace_rows(transaction, LIVE_SUBSCRIBERS, touched, codes, winners)
+        arrived = materialize(_with_bucket(_winners(batch), transaction), "updates")
+        touched = [number for (number,) in arrived.select("bucket").distinct().collect()]
+        codes = arrived.select("subscriber_id")
+        contested = transaction.read(LIVE_SUBSCRIBERS, touched).join(codes, "subscriber_id")
+        winners = _winners(contested.unionByName(arrived))
+        replace_rows(transaction, LIVE_SUBSCRIBERS, touched, codes, winners)
 
     identified = updates.where(is_filled("subscriber_id"))
     return start_job("subscriber_upsert", identified, store, upsert, interval)

@@ -15,7 +15,7 @@ from dialhouse.plans.event_deliveries import append_records
 from dialhouse.plans.stored_marts import add_usage_to_mart
 from dialhouse.schema import FACT_USAGE, Fact
 from dialhouse.sources.feeds import Feeds
-from dialhouse.sources.scratch import materialized
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction
 from dialhouse.streaming.runner import replace_rows, start_job
 from dialhouse.warehouse.accepted import dated_usage, lookup_known
@@ -43,7 +43,8 @@ def start_fact_append(
 ) -> StreamingQuery:
     """Parse arriving CSV records and append them to a fact of a store that has its dimensions.
 
-    Invalid records and rejected events are quarantined with a reason, in the same transaction.
+    Invalid records and rejected events are quarantined with a reason, in the same transaction. This
+    job replaces `append_deliveries` for its feed: neither knows what the other has appended.
     """
     own_records = records.where(F.col("feed") == fact.feed.name)
 
@@ -92,12 +93,12 @@ def start_data_cap_alerts(
             .groupBy("subscriber_id", "event_ts", month_key("event_ts").alias("month_key"))
             .agg(total("traffic_mb").alias("traffic_mb"))
         )
-        with materialized(traffic, "traffic") as arrived:
-            months = transaction.append(DATA_TRAFFIC, arrived)
-            touched = arrived.select(subscriber_month).distinct()
-            history = prefilter(transaction.read(DATA_TRAFFIC, months), arrived, subscriber_month)
-            found = level_crossings(history, touched, levels_mb)
-            replace_rows(transaction, DATA_CAP_ALERTS, months, touched, found)
+        arrived = materialize(traffic, "traffic")
+        months = transaction.append(DATA_TRAFFIC, arrived)
+        touched = arrived.select(subscriber_month).distinct()
+        history = prefilter(transaction.read(DATA_TRAFFIC, months), arrived, subscriber_month)
+        found = level_crossings(history, touched, levels_mb)
+        replace_rows(transaction, DATA_CAP_ALERTS, months, touched, found)
 
     needed = data.select("event_ts", "subscriber_id", "service_code", "traffic_mb")
     return start_job("data_cap_alerts", needed, store, update, interval)

@@ -9,19 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dialhouse.operators.lookup import lookup
+from dialhouse.operators.lookup import keep_matching, lookup
 from dialhouse.schema import FEEDS
 from dialhouse.sources.feeds import Feeds
 
 
-def lookup_known(
-    rows: DataFrame, feeds: Feeds, master: str, *attributes: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def lookup_known(rows: DataFrame, feeds: Feeds, master: str, *attributes: str) -> DataFrame:
     """Keep the event rows whose code is in a master table, adding some of its attributes."""
     code = FEEDS[master].key
     if attributes:
-        return lookup(rows, feeds.members(master, *attributes), code, "inner", keys_from)
-    return lookup(rows, feeds.codes(master), code, "left_semi", keys_from)
+        return lookup(rows, feeds.members(master, *attributes), code)
+    return keep_matching(rows, feeds.codes(master), code)
 
 
 def join_known(summary: DataFrame, feeds: Feeds, master: str, *attributes: str) -> DataFrame:

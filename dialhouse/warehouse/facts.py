@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import date_key, month_key, time_key
 from dialhouse.functions.decimals import counter_percentage, total
 from dialhouse.operators.frames import union_all
 from dialhouse.operators.integrity import Tables
-from dialhouse.operators.lookup import lookup
-from dialhouse.schema import FACT_NETWORK_KPI, FACTS, Dimension, Fact
+from dialhouse.operators.lookup import lookup, mark_matching
+from dialhouse.schema import FACT_NETWORK_KPI, FACTS, Fact
 from dialhouse.sources.feeds import Feeds, read_feeds
 
 # The percentages of call attempts that the network fact derives, and the counter behind each.
@@ -49,14 +49,22 @@ def build_fact(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
             derived[field.name] = F.expr(f"coalesce({field.name}, {field.default})")
         elif field.name in CALL_RATIOS:
             derived[field.name] = F.expr(f"try_cast({field.name} AS {field.type})")
-    screened = _screen(fact, events, dimensions, fact.dimensions)
-    return screened.where("reason IS NULL").drop("reason").withColumns(derived)
+    keyed = events
+    for dimension in fact.dimensions:
+        members = dimensions[dimension.name].select(dimension.code, dimension.key)
+        keyed = lookup(keyed, members, dimension.code, "left", keys_from=events)
+    return _with_reason(fact, keyed).where("reason IS NULL").drop("reason").withColumns(derived)
 
 
 def screen_events(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
-    """Add to every event the first `reason` that keeps it out of the fact, or null."""
-    screened = _screen(fact, events, dimensions, fact.required_dimensions)
-    return screened.select(*events.columns, "reason")
+    """Add to every event the first `reason` that keeps it out of the fact, or null.
+
+    This needs only the dimensions' codes: a mark that a code is known stands in for its key.
+    """
+    marked = events
+    for dimension in fact.required_dimensions:
+        marked = mark_matching(marked, dimensions[dimension.name], dimension.code, dimension.key)
+    return _with_reason(fact, marked).select(*events.columns, "reason")
 
 
 def rejected_events(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
@@ -78,13 +86,8 @@ def with_business_codes(fact: Fact, rows: DataFrame, dimensions: Tables) -> Data
 
 
 def stand_in_dimensions(fact: Fact, feeds: Feeds) -> Tables:
-    """Enough of the dimensions to screen events without a warehouse: codes as their own keys."""
-    return {
-        dimension.name: feeds.members(dimension.feed.name).selectExpr(
-            dimension.code, f"{dimension.code} AS {dimension.key}"
-        )
-        for dimension in fact.required_dimensions
-    }
+    """Enough of the dimensions to screen events without a warehouse: the master tables' codes."""
+    return {dimension.name: feeds.codes(dimension.feed.name) for dimension in fact.required_dimensions}
 
 
 def reconcile(feeds: Feeds, facts: Iterable[Fact] = FACTS) -> DataFrame:
@@ -110,19 +113,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_feeds(spark, data_dir))
 
 
-def _screen(
-    fact: Fact, events: DataFrame, dimensions: Tables, looked_up: Iterable[Dimension]
-) -> DataFrame:
-    rows = events
-    for dimension in looked_up:
-        members = dimensions[dimension.name].select(dimension.code, dimension.key)
-        rows = lookup(rows, members, dimension.code, "left", keys_from=events)
-    if fact is FACT_NETWORK_KPI:
-        rows = with_call_ratios(rows)
-    return rows.withColumn("reason", _rejection_reason(fact))
-
-
-def _rejection_reason(fact: Fact) -> Column:
+def _with_reason(fact: Fact, rows: DataFrame) -> DataFrame:
     rules = {"no_timestamp": f"{fact.feed.time} IS NULL"}
     for dimension in fact.required_dimensions:
         rules[f"unknown_{dimension.key.removesuffix('_key')}"] = f"{dimension.key} IS NULL"
@@ -130,6 +121,7 @@ def _rejection_reason(fact: Fact) -> Column:
         if field.required and field.name in fact.feed.columns:
             rules[f"no_{field.name}"] = f"{field.name} IS NULL"
     if fact is FACT_NETWORK_KPI:
+        rows = with_call_ratios(rows)
         rules["ratio_overflow"] = RATIO_OVERFLOWS
     branches = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in rules.items())
-    return F.expr(f"CASE {branches} END")
+    return rows.withColumn("reason", F.expr(f"CASE {branches} END"))

@@ -87,11 +87,25 @@ def test_a_large_file_is_read_in_pieces_with_or_without_line_breaks(spark, tmp_p
     file.write_bytes(line_end.join(["header", *lines, ""]).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    rows = read_feed(session, str(file), CHANNELS, split_above_bytes=1000)
+    rows = read_feed(session, str(file), CHANNELS)
     assert rows_of(rows) == bag((f"P{number}", name, None) for number, name in enumerate(names))
     assert rows.rdd.getNumPartitions() > 1
 
 
+@pytest.mark.parametrize("header", ["", " ", 'un"paired', '"open,', 'a"b,"c'])
+def test_the_header_is_skipped_whatever_it_holds(spark, tmp_path, header):
+    (tmp_path / "channels.csv").write_bytes(f'{header}\nP1,"a",b\r\nP2,a,b\n'.encode())
+    rows = read_feed(spark, str(tmp_path / "channels.csv"), CHANNELS)
+    assert rows_of(rows) == bag([("P1", "a", "b"), ("P2", "a", "b")])
+
+
+@pytest.mark.parametrize("line", ['P1,a,"b', 'P1,a"b,c', 'P1,"a"b,c'])
+def test_bad_quoting_in_a_file_fails_instead_of_swallowing_rows(spark, tmp_path, line):
+    (tmp_path / "channels.csv").write_text(f"header\n{line}\nP2,a,b\n")
+    with pytest.raises(Exception, match="channels has a record with bad quoting: P1"):
+        read_feed(spark, str(tmp_path / "channels.csv"), CHANNELS).collect()
+
+
 def test_a_feed_is_found_under_its_short_name_or_reported_missing(spark, tmp_path):
     (tmp_path / "usage.csv").write_text("header\n")
     assert locate_feed(spark, str(tmp_path), USAGE_EVENTS).endswith("/usage.csv")

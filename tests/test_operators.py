@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from dialhouse.operators.integrity import with_defaults
 from dialhouse.operators.keys import latest_per_key, new_members, number_rows, upsert
-from dialhouse.operators.lookup import fits_broadcast, hot_keys, lookup, prefilter
+from dialhouse.operators.lookup import (
+    fits_broadcast,
+    hot_keys,
+    keep_matching,
+    lookup,
+    mark_matching,
+    prefilter,
+)
 from dialhouse.operators.ordered import asof_join, running_totals, top_per_group, with_previous
 from dialhouse.schema import TARIFFS, USAGE_EVENTS
 from dialhouse.sources.scratch import materialize
@@ -38,8 +45,8 @@ def test_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_tasks(shuffling_spark):
-    session = shuffling_spark.newSession()
+def test_lookup_spreads_a_hot_key_over_tasks(spark):
+    session = spark.newSession()
     session.conf.set("spark.dialhouse.broadcastLimitBytes", "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -50,6 +57,19 @@ def test_lookup_spreads_a_hot_key_over_tasks(shuffling_spark):
     assert len({row.task for row in tasks if row.key == 7}) >= 4
 
 
+@pytest.mark.parametrize("limit", [-1, 20_000, 10**7], ids=["shuffled", "absent-keys", "broadcast"])
+def test_matching_equals_a_semi_join_at_any_broadcast_limit(spark, limit):
+    session = spark.newSession()
+    session.conf.set("spark.dialhouse.broadcastLimitBytes", limit)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, table = skewed_rows(session), session.range(10, 20_000).selectExpr("id div 2 AS key")
+    expected = rows_of(rows.join(table, "key", "left_semi"))
+    kept, marked = keep_matching(rows, table, "key"), mark_matching(rows, table, "key", "known")
+    assert rows_of(kept) == rows_of(marked.where("known"), "key", "id") == expected
+    assert marked.where("known IS NULL").count() == rows.count() - expected.total()
+    assert ("Exchange hashpartitioning" in executed_plan(kept)) == (limit < 0)
+
+
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, shuffling_spark):
     assert fits_broadcast(materialize(spark.range(10), "small").distinct())
     assert not fits_broadcast(spark.range(10**9))

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from dialhouse.sources.scratch import materialized, scratch_folder, shared_folder
+from dialhouse.session import run_together
+from dialhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from dialhouse.sources.store import ConcurrentWriteError, MissingTableError, Store, StoredTable
 from tests.support import bag, rows_of
 
@@ -97,13 +98,14 @@ def test_serial_keys_stay_unique_and_unchanged_through_appends_and_compaction(sp
     assert store.snapshot().read(EVENTS).first().row_key == 1
 
 
-def test_scratch_lies_in_the_checkpoint_folder_and_is_cleaned_up(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert Path(scratch_folder(spark, "kept")).parent == Path(shared)
-    with materialized(spark.range(3), "passing") as rows:
-        assert ids(rows) == [0, 1, 2]
-        assert len(list(Path(shared).glob("passing-*"))) == 1
-    assert not list(Path(shared).glob("passing-*"))
+def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
+    shared, kept = Path(spark.conf.get("spark.checkpoint.dir")), Path(scratch_folder(spark, "kept"))
+    with scratch_scope():
+        tables = run_together(spark, [lambda: materialize(spark.range(3), "passing")] * 2)
+        assert [ids(rows) for rows in tables] == [[0, 1, 2]] * 2
+        assert len(list(shared.glob("passing-*"))) == 2
+    assert not list(shared.glob("passing-*"))
+    assert kept.exists() and kept.parent == shared
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
