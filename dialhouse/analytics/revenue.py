@@ -37,8 +37,8 @@ def roll_up_revenue(feeds: Feeds) -> DataFrame:
         .agg(F.expr("count(*) AS events"), total("revenue_amount").alias("revenue"))
         .repartition("subscriber_id")
     )
-    periods = """inline(array(('month', month), ('quarter', trunc(month, 'quarter') AS month),
-                              ('year', trunc(month, 'year') AS month), ('total', date(NULL) AS month)))"""
+    periods = """stack(4, 'month', month, 'quarter', trunc(month, 'quarter'),
+                          'year', trunc(month, 'year'), 'total', NULL)"""
     level = ["grain", "period_start", "all_groups", "service_group"]
     sums = [F.expr("sum(events) AS events"), total("revenue").alias("revenue")]
     return (

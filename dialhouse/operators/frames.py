@@ -15,9 +15,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[dict[str, Any]]) -> DataFrame:
-    """A few constant rows as part of the plan, with no Python worker involved."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+def literal_rows(spark: SparkSession, rows: Sequence[dict[str, Any]], **types: str) -> DataFrame:
+    """A few constant rows as part of the plan. Arrow `types` are needed if there may be no rows."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(types) if types else None))
 
 
 def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.sources.scratch import materialize
@@ -15,7 +14,6 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 # A hot key is cut into pieces of about a quarter of an even shuffle partition.
 _PIECES_PER_PARTITION = 4
-_MOST_PIECES = 100_000
 
 
 def lookup(
@@ -28,22 +26,21 @@ def lookup(
     """Equi-join `rows` to `table`; `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
     A table whose files are within the broadcast limit is broadcast. Otherwise both sides are
-    shuffled, and the hot keys of `rows` are spread over several tasks. Finding them takes a pass
-    over the key columns; `keys_from` may offer a cheaper source of the same keys.
+    shuffled, and the hot keys of `rows` are spread over several tasks. Finding them takes a count
+    by the key columns; `keys_from` may offer a cheaper source of the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if how in ("left_semi", "left_anti"):
         table = table.select(keys).distinct()
-    hot = hot_keys(rows if keys_from is None else keys_from, keys)
-    if not hot:
+    hot = materialize(hot_keys(rows if keys_from is None else keys_from, keys), "hot-keys")
+    if hot.isEmpty():
         return rows.join(table, keys, how)
-    pieces = _pieces(hot, keys)
     # The input partition spreads even exact copies, and unlike a random number it sends a row to
     # the same place when a lost task runs again.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted = _with_salt(rows, hot, keys, "pmod(spark_partition_id(), _pieces)")
+    copied = _with_salt(table, hot, keys, "explode(sequence(0, _pieces - 1))")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -89,18 +86,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return sum(sizes) <= int(setting)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would overload a task, each with the pieces it needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that would overload a task, each with the number of `_pieces` that it needs.
 
-    A frequent-items sketch finds them without a shuffle of the rows. Their number is bounded by
-    the number of shuffle partitions.
+    A hot key holds more than one piece's share of the rows, so whatever the data, there are fewer of
+    them than pieces: a small multiple of the shuffle partitions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = min(partitions * _PIECES_PER_PARTITION, _MOST_PIECES)
-    sketch = f"approx_top_k({_hash(keys)}, {all_pieces}, {10 * all_pieces})"
-    row_count, frequent = rows.selectExpr("count(*)", sketch).first()
-    needed = {item: math.ceil(count * all_pieces / row_count) for item, count in frequent}
-    return {item: pieces for item, pieces in needed.items() if pieces > 1}
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
+    pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).cast("int")
+    return counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1").hint("rebalance")
 
 
 def _absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -108,11 +104,8 @@ def _absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return materialize(used.join(present, key, "left_anti").hint("rebalance"), "absent-keys")
 
 
-def _pieces(hot: dict[int, int], keys: Sequence[str]) -> Column:
-    hashes = ", ".join(f"{item}L" for item in hot)
-    entries = ", ".join(f"{item}L, {pieces}" for item, pieces in hot.items())
-    return F.expr(f"IF({_hash(keys)} IN ({hashes}), map({entries})[{_hash(keys)}], 1)")
-
-
-def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def _with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    pieces = hot.selectExpr(*(f"{key} AS _hot_{key}" for key in keys), "_pieces")
+    same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+    marked = rows.join(F.broadcast(pieces), same_key, "left").fillna(1, ["_pieces"])
+    return marked.select(*rows.columns, F.expr(f"{salt} AS _salt"))

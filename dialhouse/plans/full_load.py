@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.decimals import total
-from dialhouse.operators.frames import union_all
+from dialhouse.operators.frames import literal_rows, union_all
 from dialhouse.plans.staging import stage_feed_folder
 from dialhouse.plans.star_load import Progress, load_dimensions, load_star
 from dialhouse.plans.views import publish_views, summarize_views
@@ -184,8 +184,9 @@ def publish_bi_views(spark: SparkSession, data_dir: str, target: str | None = No
 def warehouse_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse and list the constraints that would have failed a strict load."""
     report = refresh_warehouse(open_store(spark, target), read_feeds(spark, data_dir))
-    columns = "rule string, table_name string, column_name string, row_count bigint"
-    return spark.createDataFrame([tuple(violation) for violation in report.violations], columns)
+    rows = [violation._asdict() for violation in report.violations]
+    types = {"rule": "string", "table_name": "string", "column_name": "string", "row_count": "int64"}
+    return literal_rows(spark, rows, **types)
 
 
 def _forget_deliveries(transaction: Transaction) -> None:

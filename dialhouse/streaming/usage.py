@@ -12,8 +12,9 @@ from dialhouse.functions.calendar import day_of, month_key, month_start
 from dialhouse.functions.decimals import TOTAL, total
 from dialhouse.operators.lookup import prefilter
 from dialhouse.plans.event_deliveries import append_records
-from dialhouse.plans.stored_marts import add_usage_to_mart
+from dialhouse.plans.stored_marts import add_usage_to_mart, months_of
 from dialhouse.schema import FACT_USAGE, Fact
+from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction
@@ -94,11 +95,16 @@ def start_data_cap_alerts(
             .agg(total("traffic_mb").alias("traffic_mb"))
         )
         arrived = materialize(traffic, "traffic")
-        months = transaction.append(DATA_TRAFFIC, arrived)
-        touched = arrived.select(subscriber_month).distinct()
-        history = prefilter(transaction.read(DATA_TRAFFIC, months), arrived, subscriber_month)
-        found = level_crossings(history, touched, levels_mb)
-        replace_rows(transaction, DATA_CAP_ALERTS, months, touched, found)
+        months, touched = months_of(arrived), arrived.select(subscriber_month).distinct()
+        earlier = prefilter(transaction.read(DATA_TRAFFIC, months), touched, subscriber_month)
+        found = level_crossings(earlier.unionByName(arrived), touched, levels_mb)
+        run_together(
+            transaction.spark,
+            [
+                lambda: transaction.append(DATA_TRAFFIC, arrived),
+                lambda: replace_rows(transaction, DATA_CAP_ALERTS, months, touched, found),
+            ],
+        )
 
     needed = data.select("event_ts", "subscriber_id", "service_code", "traffic_mb")
     return start_job("data_cap_alerts", needed, store, update, interval)

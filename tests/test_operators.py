@@ -41,7 +41,7 @@ def moments(draw, count):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     rows = skewed_rows(shuffling_spark)
-    table = shuffling_spark.range(600).selectExpr("id div 2 AS key", "id AS value")
+    table = shuffling_spark.range(600).selectExpr("int(id div 2) AS key", "id AS value")
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
@@ -51,7 +51,7 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = skewed_rows(session)
-    assert len(hot_keys(rows, ["key"])) == 2
+    assert dict(hot_keys(rows, ["key"]).collect()) == {7: 11, None: 4}
     joined = lookup(rows, session.range(500).selectExpr("id AS key"), "key", "left")
     tasks = joined.select(F.spark_partition_id().alias("task"), "key").collect()
     assert len({row.task for row in tasks if row.key == 7}) >= 4

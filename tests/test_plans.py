@@ -27,9 +27,10 @@ RANGE_AND_ORDER_QUERIES = [
 
 
 @pytest.mark.parametrize("query", RANGE_AND_ORDER_QUERIES, ids=lambda query: query.__name__)
-def test_no_nested_loop_python_forced_broadcast_or_global_window(shuffling_spark, awkward_dir, query):
+def test_no_nested_loop_python_unbounded_broadcast_or_global_window(shuffling_spark, awkward_dir, query):
     plan = query(shuffling_spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|BroadcastExchange", plan)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
+    assert all("_hot_" in join for join in re.findall("BroadcastHashJoin.*", plan))
     assert not re.search(r"Sort [^\n]*\n[^\n]*Exchange SinglePartition", plan)
 
 
