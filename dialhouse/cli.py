@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dialhouse", description="A mobile operator's warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, *paths: str) -> argparse.ArgumentParser:
+    def add(command: Callable[..., None], *paths: str) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         for path in paths:
@@ -123,7 +123,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _find_query(name: str):
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.rpartition(".")
     try:
         return getattr(importlib.import_module(f"dialhouse.{module}"), function)

@@ -1,7 +1,7 @@
 """Constraint checks for tables that, like Parquet, enforce none.
 
 Each check takes tables by name, such as the feeds or a stored warehouse, with their declarations.
-The rows of all tables go through one aggregation, so a check is one job however many it covers.
+The rows of all tables go through one aggregation rather than one per table or constraint.
 """
 
 from __future__ import annotations

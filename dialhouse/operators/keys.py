@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialhouse.operators.frames import literal_rows, union_all
-
-# With 32-bit keys, this many hash buckets hold at most about half a million members each.
-_BUCKETS = 4096
+from dialhouse.session import work_pieces
 
 
 def number_rows(members: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """Give n members, which differ in their `identity` columns, the keys 1 to n.
 
     Members are numbered within hash buckets, side by side, and only the buckets' sizes are collected
-    to place them one after another. The keys depend on nothing but the set of members, so computing
-    them again after a lost executor gives the same ones.
+    to place them one after another. The keys don't depend on the order or partitioning of the rows,
+    so computing them again after a lost executor gives the same ones.
     """
-    bucketed = members.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(_BUCKETS)))
+    spark = members.sparkSession
+    buckets = work_pieces(spark)
+    bucketed = members.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets = accumulate((sizes.get(bucket, 0) for bucket in range(_BUCKETS - 1)), initial=0)
-    starts = literal_rows(members.sparkSession, [{"_bucket": b, "_before": n} for b, n in enumerate(offsets)])
+    offsets = accumulate((sizes.get(bucket, 0) for bucket in range(buckets - 1)), initial=0)
+    starts = literal_rows(spark, [{"_bucket": bucket, "_before": n} for bucket, n in enumerate(offsets)])
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
     return bucketed.join(F.broadcast(starts), "_bucket").select(
         (F.col("_before") + position).cast("int").alias(key), *members.columns

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialhouse.session import work_pieces
 from dialhouse.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.dialhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
-# A hot key is cut into pieces of about a quarter of an even shuffle partition.
-_PIECES_PER_PARTITION = 4
-
 
 def lookup(
     rows: DataFrame,
@@ -92,10 +90,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A hot key holds more than one piece's share of the rows, so whatever the data, there are fewer of
     them than pieces: a small multiple of the shuffle partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
-    pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).cast("int")
+    pieces = F.ceil(share * work_pieces(rows.sparkSession)).cast("int")
     return counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1").hint("rebalance")
 
 

@@ -34,6 +34,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def work_pieces(spark: SparkSession) -> int:
+    """How many pieces to cut work into, so that hashing them fills the shuffle partitions evenly."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -60,7 +60,8 @@ def test_models_cover_the_right_rows_with_finite_values(on_odd_input, query):
 def test_uplift_adds_up_on_odd_input(on_odd_input):
     for row in on_odd_input[1][promotion_uplift].result().to_pylist():
         if row["treated"]:
-            assert row["uplift"] == pytest.approx(row["observed"] - row["expected"], abs=1e-6)
+            size = abs(row["observed"]) + abs(row["expected"])
+            assert row["uplift"] == pytest.approx(row["observed"] - row["expected"], abs=1e-12 * size)
 
 
 @pytest.mark.parametrize(

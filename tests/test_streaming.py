@@ -10,6 +10,7 @@ from dialhouse.plans.star_load import load_dimensions
 from dialhouse.plans.stored_marts import stored_network_mart, stored_revenue_mart
 from dialhouse.schema import FACT_USAGE
 from dialhouse.sources.store import StoredTable
+from dialhouse.streaming.jobs import STREAM_JOBS, follow_landing_folder
 from dialhouse.streaming.network import start_cell_alerts, start_network_mart
 from dialhouse.streaming.payments import start_fee_payment_match, start_payment_dedup
 from dialhouse.streaming.runner import read_arrivals, start_job
@@ -77,6 +78,29 @@ def test_a_batch_is_applied_once_whether_the_job_dies_before_or_after_publishing
     assert lines(arrive(start, payments=[{"payment_id": "P3"}])["seen"]) == ["P1", "P2", "P3"]
 
 
+def test_a_running_job_takes_files_as_they_land_and_leaves_no_scratch(spark, store, tmp_path):
+    landing, shared = tmp_path / "landing", Path(spark.conf.get("spark.checkpoint.dir"))
+    landing.mkdir()
+    scratch_before = set(shared.iterdir())
+    query = start_payment_dedup(read_arrivals(spark, str(landing), "payments"), store, interval="1 second")
+    try:
+        for number in range(2):
+            write_table(tmp_path / "sent", "payments", [{"payment_id": "P0"}, {"payment_id": f"P{number}"}])
+            (tmp_path / "sent").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            assert store.snapshot()["distinct_payments"].count() == number + 1
+    finally:
+        query.stop()
+    assert set(shared.iterdir()) == scratch_before
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_each_named_job_starts_before_anything_has_landed(masters, store, tmp_path, name):
+    for table in STREAM_JOBS[name].tables:
+        (tmp_path / table).mkdir()
+    assert follow_landing_folder(name, str(tmp_path), masters, store).awaitTermination(120)
+
+
 def test_records_stream_into_the_fact_and_its_quarantines(arrive, masters, store):
     with store.transaction() as transaction:
         load_dimensions(transaction, masters, FACT_USAGE.dimensions)
