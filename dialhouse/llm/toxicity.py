@@ -21,6 +21,8 @@ _STEM_LETTERS = 4
 _BIAS = -6.0
 # The likelihood-ratio statistic that chance exceeds once in a hundred times.
 _MIN_EVIDENCE = 6.63
+# A term with this much evidence is doubted as if one more clean document had it; stronger ones far less.
+_DOUBTED_EVIDENCE = 35.0
 _MIN_BACKGROUND = 1e-4
 _STEPS = 400
 _TERM_COUNTS = pa.schema({"term": pa.string(), "toxic": pa.float64(), "docs": pa.int64()})
@@ -33,9 +35,10 @@ _VERDICT = "score double, offending array<struct<start bigint, length bigint, sc
 class ToxicityModel:
     """Weights of words and of stems (ending in `*`), and the hazard of toxicity that no term shows.
 
-    A sentence's score is logistic in the weights of its distinct terms, rescaled so that it is exactly
-    0 without any; mere length therefore never makes a document toxic. A document's score is the
-    noisy-or of its sentences and the background: the chance that at least one of them is toxic.
+    A word counts as the first of the terms that fits it. A sentence's score is logistic in the weights
+    of its distinct terms, rescaled so that it is exactly 0 without any; mere length therefore never makes
+    a document toxic. A document's score is the noisy-or of its sentences and the background: the chance
+    that at least one of them is toxic.
     """
 
     terms: list[str]
@@ -48,14 +51,15 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_terms: int = 5_000,
-    penalty: float = 0.5,
+    penalty: float = 0.05,
 ) -> ToxicityModel:
     """Learn from `labels.toxic`, which says of a document only whether any sentence in it is toxic.
 
     At most `max_examples` labelled documents are used, picked by a hash of their id, and copies of a
     text count once. Spark finds the `max_terms` terms most associated with toxic documents and reduces
     each example to their occurrences. Only those reach the optimiser, which maximises the noisy-or
-    likelihood less `penalty` times the sum of the weights.
+    likelihood. Its `penalty` on each term's squared hazard makes terms that occur together share the
+    blame, so that each is still recognised alone.
 
     Labels other than 0 and 1 and null ids are ignored, and several labels for one id or text are
     averaged. Without both toxic and clean examples the model has no terms, and scores by its background.
@@ -65,10 +69,10 @@ def fit_toxicity(
         sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "sample")
         texts = join_stored(docs.select(doc_id(), "text"), sample, "doc_id").select(whole_text(), "label")
         examples = materialize(texts.groupBy("text").agg(F.expr("avg(label) AS label")), "toxicity-examples")
-        terms = _select_terms(examples, max_terms)
-        bags = _reduce_to_hits(examples, terms).toArrow()
-    weights, background = _maximise_likelihood(bags, len(terms), penalty)
-    return ToxicityModel([terms[i] for i in np.flatnonzero(weights)], weights[weights > 0], background)
+        evidence = _select_terms(examples, max_terms)
+        bags = _reduce_to_hits(examples, list(evidence)).toArrow()
+    doubts = np.square(_DOUBTED_EVIDENCE / np.fromiter(evidence.values(), float))
+    return ToxicityModel(list(evidence), *_maximise_likelihood(bags, doubts, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.3) -> DataFrame:
@@ -112,11 +116,11 @@ class _Sentences:
         self.bounds = np.append(0, np.flatnonzero(ends) + 1)
         self.rows = np.searchsorted(self.words.text_bounds, self.bounds[:-1], "right") - 1
         terms = _Terms(self.words)
-        known = pc.index_in(terms.distinct, pa.array(lexicon, pa.string())).fill_null(-1).to_numpy()
-        found = known[terms.numbers]
-        kinds, positions = np.nonzero(found >= 0)
+        ranks = pc.index_in(terms.distinct, pa.array(lexicon, pa.string())).fill_null(len(lexicon))
+        found = ranks.to_numpy()[terms.numbers].min(axis=0)
+        positions = np.flatnonzero(found < len(lexicon))
         sentences = np.searchsorted(self.bounds, self.words.starts[positions], "right") - 1
-        self.hit_sentences, self.hit_terms = _distinct_pairs(sentences, found[kinds, positions])
+        self.hit_sentences, self.hit_terms = _distinct_pairs(sentences, found[positions])
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start in its text and the length, both in characters, of each of some sentences."""
@@ -136,7 +140,7 @@ def _hazards(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits) - np.logaddexp(0, _BIAS)
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The terms that are commoner in toxic examples, by the likelihood ratio of their document counts."""
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -148,7 +152,8 @@ def _select_terms(examples: DataFrame, max_terms: int) -> list[str]:
             yield {"term": terms.distinct, "toxic": toxic, "docs": np.bincount(numbers)}
 
     def log_likelihood(toxic: Column, docs: Column) -> Column:
-        return sum(F.when(part > 1e-9, part * F.log(part / docs)).otherwise(0) for part in (toxic, docs - toxic))
+        parts = (toxic, docs - toxic)
+        return sum(F.when(part > 1e-9, part * F.log(part / docs)).otherwise(0) for part in parts)
 
     all_toxic, all_docs = map(F.lit, examples.selectExpr("coalesce(sum(label), 0)", "count(*)").first())
     toxic, docs = F.col("toxic"), F.col("docs")
@@ -162,7 +167,7 @@ def _select_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
     )
-    return [row.term for row in best.limit(max_terms).collect()]
+    return dict(best.select("term", "evidence").limit(max_terms).collect())
 
 
 def _reduce_to_hits(examples: DataFrame, terms: list[str]) -> DataFrame:
@@ -176,8 +181,9 @@ def _reduce_to_hits(examples: DataFrame, terms: list[str]) -> DataFrame:
     return map_batches(examples, reduce, _BAGS)
 
 
-def _maximise_likelihood(bags: pa.Table, term_count: int, penalty: float) -> tuple[np.ndarray, float]:
+def _maximise_likelihood(bags: pa.Table, doubts: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Non-negative term weights and the background hazard, by projected gradient ascent with Adam."""
+    term_count = len(doubts)
     if not bags.num_rows:
         return np.zeros(term_count), _MIN_BACKGROUND
     labels, hits = bags["label"].to_numpy(), bags["hits"].combine_chunks()
@@ -192,10 +198,12 @@ def _maximise_likelihood(bags: pa.Table, term_count: int, penalty: float) -> tup
         hazards = background + np.bincount(sentence_docs, _hazards(logits), len(labels))
         by_hazard = labels / -np.expm1(-hazards) - 1
         by_logit = by_hazard[sentence_docs] / (1 + np.exp(-logits))
-        by_weight = np.bincount(hit_terms, by_logit[hit_sentences], term_count) - penalty
+        alone = _BIAS + parameters[:-1]
+        prior = (doubts + 2 * penalty * _hazards(alone)) / (1 + np.exp(-alone))
+        by_weight = np.bincount(hit_terms, by_logit[hit_sentences], term_count) - prior
         return np.append(by_weight, background * by_hazard.sum())
 
-    # Every term starts at even odds; clean documents and the penalty then wear the needless ones down.
+    # Every term starts at even odds; clean documents and the prior then wear the needless ones down.
     parameters = np.append(np.full(term_count, -_BIAS), np.log(0.01))
     lowest = np.append(np.zeros(term_count), np.log(_MIN_BACKGROUND))
     momentum, spread = np.zeros(term_count + 1), np.zeros(term_count + 1)
