@@ -90,12 +90,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     items = materialize(_prepare_items(benchmark, matching), "benchmark-items")
     texts = docs.select(row_key(), "doc_id", "text")
     alignments = materialize(_align(texts, items), "alignments")
+    found = "transform(sequence(0, hit.reach - 1), at -> get(tokens, at + hit.shift)) AS found"
+    excerpts = f"transform(alignments, hit -> struct(hit.item_key, hit.shift, hit.starts, {found}))"
     aligned = (
         join_stored(texts, alignments, "row_key")
         .select("row_key", "doc_id", "alignments", _lowered(tokens_of(F.col("text"))).alias("tokens"))
-        .select("row_key", "doc_id", "tokens", F.inline("alignments"))
-        .withColumn("found", F.expr("transform(sequence(0, reach - 1), at -> get(tokens, at + shift))"))
-        .drop("tokens")
+        .selectExpr("row_key", "doc_id", f"inline({excerpts}) AS (item_key, shift, starts, found)")
     )
     item_keys = alignments.select(F.inline("alignments"))
     checked = _check_slots(lookup(aligned, items, "item_key", keys_from=item_keys), matching)

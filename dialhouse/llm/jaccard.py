@@ -148,11 +148,11 @@ def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("max(reach) AS most_reach"),
         F.expr("min(struct(size - n_shared, set_id)).set_id AS centre"),
     )
-    holders = materialize(holders.where("holders > 1 AND least_size <= most_reach").drop("holders"), "holders")
+    holders = holders.where("holders > 1 AND least_size <= most_reach").drop("holders")
     # Bands are a little wider than similar sets can differ, so rounding can't put those two bands apart.
     band = f"floor(log({1.01 * denominator / numerator}D, size))"
     members = (
-        lookup(postings, holders, "shingle")
+        lookup(postings, materialize(holders, "holders"), "shingle")
         .where("reach >= least_size AND size <= most_reach")
         .select("centre", "set_id", "size")
         .distinct()

@@ -81,10 +81,8 @@ def remove_repeated_chunks(
     repeats = _find_repeats(docs, chunking)
     joined = join_stored(keyed(docs), repeats, "row_key", "left")
     joined = joined.withColumn("lines", F.expr("IF(spans IS NULL, NULL, split(row.text, '\n'))"))
-    remaining = """
-        array_join(flatten(zip_with(
-            array_prepend(spans.stop, 0), array_append(spans.start, size(lines)),
-            (start, stop) -> slice(lines, start + 1, stop - start))), '\n')"""
+    gaps = "array_prepend(spans.stop, 0), array_append(spans.start, size(lines))"
+    remaining = f"array_join(flatten(zip_with({gaps}, (start, stop) -> {_lines('start', 'stop')})), '\n')"
     cleaned = joined.selectExpr("row", "spans", f"IF(spans IS NULL, row.text, {remaining}) AS text")
     if drop_emptied:
         cleaned = cleaned.where(F.isnull("spans") | F.col("text").rlike(r"\S"))
@@ -103,12 +101,11 @@ def _find_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
     suspects = lookup(chunks, repeated, "hash", "left_semi").groupBy("row_key")
     suspects = materialize(suspects.agg(F.expr("collect_set(struct(start, stop)) AS spans")), "suspects")
-    content = "array_join(slice(lines, span.start + 1, span.stop - span.start), '\n')"
+    content = f"array_join({_lines('span.start', 'span.stop')}, '\n') AS content"
     contents = (
         join_stored(docs.select(row_key(), "doc_id", "text"), suspects, "row_key")
         .selectExpr("doc_id", "row_key", "spans", "split(text, '\n') AS lines")
-        .selectExpr("doc_id", "row_key", "lines", "explode(spans) AS span")
-        .withColumn("content", F.expr(content))
+        .selectExpr("doc_id", "row_key", f"inline(transform(spans, span -> struct(span AS span, {content})))")
     )
     firsts = contents.groupBy("content").agg(F.expr("min(struct(doc_id, row_key, span)) AS first"))
     kept = firsts.select("first.*").groupBy("row_key").agg(F.expr("collect_list(span) AS kept"))
@@ -118,6 +115,11 @@ def _find_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return materialize(repeats.where("size(spans) > 0"), "repeats")
 
 
+def _lines(start: str, stop: str) -> str:
+    """SQL for a range of `lines`. Inside a lambda, `slice` would copy all of them for each range."""
+    return f"IF({start} < {stop}, transform(sequence({start}, {stop} - 1), at -> lines[at]), array())"
+
+
 def _hash_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     def chunks_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         for key, text in as_tuples(batch):

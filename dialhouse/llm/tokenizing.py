@@ -43,7 +43,8 @@ class TextEncoder:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.flatten().dictionary_encode()
             word_ids = pa.array(self._encode_words(distinct.dictionary.to_pylist()), pa.binary())
-            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(distinct.indices)), b"")
+            by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(distinct.indices))
+            ids = pc.binary_join(by_text, b"")
         else:
             ids = pa.array(self._ask_tokenizer(texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
