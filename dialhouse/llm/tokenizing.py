@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from itertools import islice
 from pathlib import Path
@@ -13,9 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " It's  a\tb\r\n\nnaïve, \x0b12 3\x0c... ! New York "
+# A plain word is letters of Latin-1, which no normalisation combines, and perhaps some punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]{{0,3}})")
 
 
 class TextEncoder:
@@ -29,52 +35,81 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text("utf-8")
         # A worker keeps its copy of a broadcast value between tasks, and with it the tokenizer and cache.
-        self._worker = spark.sparkContext.broadcast({"definition": definition, "cache": {}})
-        tokenizer = _load(definition)
-        self.id_type = np.min_scalar_type(max(tokenizer.get_vocab_size() - 1, end_id))
-        self._end = np.array([end_id], self.id_type).tobytes()
-        probes = [_SPACING_PROBE, *_SPACING_PROBE.split()]
-        whole, *words = tokenizer.encode_batch(probes, add_special_tokens=False)
-        self.by_word = whole.ids == [token for word in words for token in word.ids]
+        self._worker = spark.sparkContext.broadcast({"definition": definition})
+        vocabulary = _Vocabulary(definition, end_id)
+        self.id_type = vocabulary.id_type
+        self._end_id = end_id
+        whole, *words = vocabulary.encode_texts([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        self.by_word = whole == b"".join(words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and then the end id, as the bytes of an array of `id_type`."""
+        worker = self._worker.value
+        if "vocabulary" not in worker:
+            worker["vocabulary"] = _Vocabulary(worker["definition"], self._end_id)
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.flatten().dictionary_encode()
-            word_ids = pa.array(self._encode_words(distinct.dictionary.to_pylist()), pa.binary())
-            by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(distinct.indices))
-            ids = pc.binary_join(by_text, b"")
+            word_ids = worker["vocabulary"].encode_words(distinct.dictionary.to_numpy(False).tolist())
+            in_order = pa.array(word_ids, pa.binary()).take(distinct.indices)
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, in_order), b"")
         else:
-            ids = pa.array(self._ask_tokenizer(texts.to_pylist()), pa.binary())
-        return pc.binary_join_element_wise(ids, self._end, b"")
+            ids = pa.array(worker["vocabulary"].encode_texts(texts.to_pylist()), pa.binary())
+        return pc.binary_join_element_wise(ids, np.array(self._end_id, self.id_type).tobytes(), b"")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        cache = self._worker.value["cache"]
-        encoded = list(map(cache.get, words))
+
+class _Vocabulary:
+    """A tokenizer that gives ids as bytes, with a cache of words.
+
+    Most of its time on a word goes into normalising and splitting. If probes show that it spells a
+    plain word's letters one by one and splits only the punctuation off, those go straight to its model.
+    """
+
+    def __init__(self, definition: str, end_id: int):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size() - 1, end_id))
+        self._model, self._type_code = self._tokenizer.model, self.id_type.char
+        self._cache: dict[str, bytes] = {"": b""}
+        self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
+        probes = [_LETTERS, _LETTERS[::-1], *(f"Word{mark}" for mark in [*_PUNCTUATION, "...", "?!"])]
+        self._takes_plain_words = list(map(self._encode_plain, probes)) == self.encode_texts(probes)
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        encoded = list(map(self._cache.get, words))
         missing = [position for position, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             positions = missing[first : first + _WORDS_PER_CALL]
-            new_words = [words[position] for position in positions]
-            new_ids = self._ask_tokenizer(new_words)
-            for position, ids in zip(positions, new_ids):
-                encoded[position] = ids
+            new = dict.fromkeys(words[position] for position in positions)
+            if self._takes_plain_words:
+                new = dict(zip(new, map(self._encode_plain, new)))
+            others = [word for word, ids in new.items() if ids is None]
+            new.update(zip(others, self.encode_texts(others)))
+            for position in positions:
+                encoded[position] = new[words[position]]
             # Common words come early, so a full cache simply stays as it is.
-            cache.update(islice(zip(new_words, new_ids), _CACHED_WORDS - len(cache)))
+            self._cache.update(islice(new.items(), max(_CACHED_WORDS - len(self._cache), 0)))
         return encoded
 
-    def _ask_tokenizer(self, texts: list[str]) -> list[bytes]:
-        worker, code = self._worker.value, self.id_type.char
-        if "tokenizer" not in worker:
-            worker["tokenizer"] = _load(worker["definition"])
-        encodings = worker["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
-
-
-def _load(definition: str) -> Tokenizer:
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def _encode_plain(self, word: str) -> bytes | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        letters, marks = plain.groups()
+        if marks not in self._cache:
+            (self._cache[marks],) = self.encode_texts([marks])
+        if (ids := self._cache.get(letters)) is None:
+            tokens = self._model.tokenize(letters.translate(self._spelling))
+            ids = array(self._type_code, [token.id for token in tokens]).tobytes()
+        return ids + self._cache[marks]
+
+    def _spell(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
