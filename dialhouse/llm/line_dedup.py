@@ -23,41 +23,46 @@ _CHUNKS = pa.schema({"row_key": pa.string(), "start": pa.int32(), "stop": pa.int
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks of lines end, and which of them may be removed. Blank lines don't count.
+    """Where chunks of lines end. Blank lines don't count.
 
-    A chunk with `min_lines` ends after one line in `boundary_odds`, picked by a rolling hash of the
-    last lines, and at `max_lines` at the latest. Text inserted before it therefore moves only the
-    nearest boundaries. A line of more than `paragraph_words` words is an unwrapped paragraph and
-    forms a chunk by itself. Other single lines, and chunks under `min_bytes`, are never removed.
+    A chunk with `min_lines` and `min_bytes` ends after one line in `boundary_odds`, picked by a rolling
+    hash of the last lines, and at `max_lines` at the latest. Text inserted before it therefore moves only
+    the nearest boundaries. A line of more than `paragraph_words` words is an unwrapped paragraph and
+    forms a chunk by itself. Lines too few for a chunk, before a paragraph or at the end, form one more
+    together with their neighbour. So a short line only goes with its context, and a copy leaves no scraps.
     """
 
     min_lines: int = 2
+    min_bytes: int = 40
     boundary_odds: int = 2
     max_lines: int = 16
     paragraph_words: int = 50
-    min_bytes: int = 40
 
-    def split(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
-        """The start and stop line of each chunk that has enough lines or is a paragraph."""
-        chunk: list[int] = []
-        rolling = 0
+    def split(self, lines: list[bytes]) -> list[tuple[int, int]]:
+        """The start and stop line of each chunk."""
+        chunks: list[tuple[int, int]] = []
+        pending: list[int] = []
+        rolling = pending_bytes = 0
         for number, line in enumerate(lines):
             words = len(line.split(None, self.paragraph_words))
             if not words:
                 continue
             rolling = ((rolling << _ROLL_BITS) + xxh3_64_intdigest(line)) & _HASH_MASK
             is_paragraph = words > self.paragraph_words
-            if not is_paragraph:
-                chunk.append(number)
-            at_boundary = (rolling >> _ROLL_BITS) % self.boundary_odds == 0 or len(chunk) >= self.max_lines
-            if len(chunk) >= self.min_lines and (at_boundary or is_paragraph):
-                yield chunk[0], chunk[-1] + 1
-                chunk = []
-            if is_paragraph:
-                yield number, number + 1
-                chunk = []
-        if len(chunk) >= self.min_lines:
-            yield chunk[0], chunk[-1] + 1
+            if is_paragraph and pending:
+                chunks.append((number, number + 1))
+            pending.append(number)
+            pending_bytes += len(line)
+            is_enough = len(pending) >= self.min_lines and pending_bytes >= self.min_bytes
+            at_boundary = (rolling >> _ROLL_BITS) % self.boundary_odds == 0 or len(pending) >= self.max_lines
+            if is_paragraph or (is_enough and at_boundary):
+                chunks.append((pending[0], number + 1))
+                pending, pending_bytes = [], 0
+        if pending and chunks:
+            chunks.append((chunks[-1][0], pending[-1] + 1))
+        if pending and is_enough:
+            chunks.append((pending[0], pending[-1] + 1))
+        return chunks
 
 
 def remove_repeated_chunks(
@@ -73,10 +78,11 @@ def remove_repeated_chunks(
     Repeats within one document count too. Both counts are combined before their shuffle, so a chunk
     that is everywhere overloads no task.
 
-    `spans_column` lists the removed lines as start and stop, from 0, and replaces any column of that
-    name. `n_chars`, if there is one, follows a changed text; other columns pass through. With
+    `spans_column` lists the removed runs of lines as start and stop, from 0, and replaces any column of
+    that name. `n_chars`, if there is one, follows a changed text; other columns pass through. With
     `drop_emptied`, documents of which only white space is left go. Null and empty texts stay as they
-    are, long ones are chunked whole, and rows equal in id and text are one document and fare alike.
+    are, long ones are chunked whole, and rows equal in id and text are one document and fare alike. An
+    empty table stays empty.
     """
     repeats = _find_repeats(docs, chunking)
     joined = join_stored(keyed(docs), repeats, "row_key", "left")
@@ -110,9 +116,18 @@ def _find_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     firsts = contents.groupBy("content").agg(F.expr("min(struct(doc_id, row_key, span)) AS first"))
     kept = firsts.select("first.*").groupBy("row_key").agg(F.expr("collect_list(span) AS kept"))
     repeats = suspects.join(kept, "row_key", "left").selectExpr(
-        "row_key", "sort_array(array_except(spans, coalesce(kept, array()))) AS spans"
+        "row_key", "array_except(spans, coalesce(kept, array())) AS spans"
     )
-    return materialize(repeats.where("size(spans) > 0"), "repeats")
+    return materialize(_merge_spans(repeats.where("size(spans) > 0")), "repeats")
+
+
+def _merge_spans(repeats: DataFrame) -> DataFrame:
+    """Join the spans that overlap or touch. Sorted starts and stops part wherever a start passes a stop."""
+    starts = "filter(starts, (start, at) -> at = 0 OR start > stops[at - 1])"
+    stops = "filter(stops, (stop, at) -> at = size(stops) - 1 OR starts[at + 1] > stop)"
+    ends = repeats.withColumns({"starts": F.sort_array("spans.start"), "stops": F.sort_array("spans.stop")})
+    merged = f"zip_with({starts}, {stops}, (start, stop) -> struct(start AS start, stop AS stop))"
+    return ends.selectExpr("row_key", f"{merged} AS spans")
 
 
 def _lines(start: str, stop: str) -> str:

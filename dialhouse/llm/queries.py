@@ -75,9 +75,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the chunks of lines that stand earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     lines = "aggregate(removed, 0L, (lines, span) -> lines + span.stop - span.start)"
-    return cleaned.selectExpr(
-        "doc_id", "text", "bigint(size(removed)) AS removed_chunks", f"{lines} AS removed_lines", "removed"
-    )
+    return cleaned.selectExpr("doc_id", "text", f"{lines} AS removed_lines", "removed")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
