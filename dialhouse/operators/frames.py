@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +21,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[dict[str, Any]], **types: s
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(types) if types else None))
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """A frame with these columns that Spark knows to be empty."""
+    return spark.range(0).select().to(StructType.fromDDL(ddl)).limit(0)
+
+
 def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame, such as a global aggregate, to every row."""
     values = single_row.selectExpr("struct(*)").scalar()

@@ -6,6 +6,7 @@ executor cost no more than the current pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,43 +14,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.operators.frames import union_all
-from dialhouse.operators.lookup import lookup
+from dialhouse.operators.lookup import lookup, repeated_lookup
 from dialhouse.sources.scratch import materialize
 
 _STEPS_PER_PASS = 10
 _POINTER_JUMPS = 3
 
+EdgeJoin = Callable[[DataFrame], DataFrame]
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration didn't reach its tolerance."""
+
 
 def propagate(start: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
     """Move mass along weighted edges, and return node, step and mass for steps 0 to `steps`.
 
     `start` gives the mass of every node. In each step the `share` of a `source` node's mass goes to
-    the `target`. Both are read in every step and should be stored tables. A node that nothing
-    reaches in a step has no row for it.
+    the `target`. `transitions` should be a stored table. A node that nothing reaches in a step has no
+    row for it.
     """
-    # An edge from each node to itself carries the earlier steps along, so the plan is one chain.
-    edges = union_all(
-        [
-            transitions.selectExpr("source AS node", "target", "share", "true AS moves"),
-            start.selectExpr("node", "node AS target", "1D AS share", "false AS moves"),
-        ]
-    )
-    destination = [F.expr("target AS node"), F.expr("IF(moves, 0, age + 1) AS age")]
-    arriving = F.expr("sum(mass * share) AS mass")
-    trail = start.selectExpr("node", "0 AS age", "double(mass) AS mass")
-    for _ in range(steps):
-        trail = trail.join(edges, "node").where("age = 0 OR NOT moves").groupBy(destination).agg(arriving)
-    return trail.selectExpr("node", f"{steps} - age AS step", "mass")
+    with repeated_lookup(transitions.select("source", "target", "share"), "source") as along_edges:
+        return _walk(start, along_edges, steps)
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_passes: int = 50
 ) -> DataFrame:
     """The PageRank `score` of each `node`, for edges with a source, a target and a weight.
 
     Scores add up to 1, and a walker on a node without edges jumps anywhere. They are proportional
     to the solution of rank = 1 + damping x inflow(rank). The loop keeps each node's residual in that
-    equation, whose largest value bounds the relative error of every rank.
+    equation, whose largest value bounds the relative error of every rank. If that is still above the
+    tolerance after `max_passes` of ten steps, `ConvergenceError` is raised.
     """
     outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
     transitions = lookup(edges, outgoing, "source").selectExpr(
@@ -57,10 +54,13 @@ def pagerank(
     )
     transitions = materialize(transitions, "transitions")
     state = materialize(nodes.selectExpr("node", "0D AS rank", "1D AS residual"), "ranks")
-    largest_residual = 1.0
-    while largest_residual > tolerance:
-        state, largest_residual = _improve_ranks(state, transitions)
-    return state.select("node", (F.col("rank") / state.agg(F.sum("rank")).scalar()).alias("score"))
+    with repeated_lookup(transitions, "source") as along_edges:
+        for _ in range(max_passes):
+            state, largest_residual = _improve_ranks(state, along_edges)
+            if largest_residual <= tolerance:
+                all_ranks = state.agg(F.sum("rank")).scalar()
+                return state.select("node", (F.col("rank") / all_ranks).alias("score"))
+    raise ConvergenceError(f"PageRank didn't reach a tolerance of {tolerance} in {max_passes} passes")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -89,13 +89,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(members, components, "leader").drop("leader")
 
 
-def _improve_ranks(state: DataFrame, transitions: DataFrame) -> tuple[DataFrame, float]:
+def _walk(start: DataFrame, along_edges: EdgeJoin, steps: int) -> DataFrame:
+    """Each step joins only the step before it to the edges, and is stored."""
+    trail = [start.selectExpr("node", "0 AS step", "double(mass) AS mass")]
+    for step in range(1, steps + 1):
+        moved = along_edges(trail[-1].selectExpr("node AS source", "mass")).groupBy(F.expr("target AS node"))
+        arrived = moved.agg(F.lit(step).alias("step"), F.expr("sum(mass * share) AS mass"))
+        trail.append(materialize(arrived, "step"))
+    return union_all(trail)
+
+
+def _improve_ranks(state: DataFrame, along_edges: EdgeJoin) -> tuple[DataFrame, float]:
     """Push the residuals several steps along the edges and add the steps to the ranks.
 
     Power iteration adds each step once. Weights fitted by least squares (reduced rank
     extrapolation) usually leave far less residual for the same joins; the better of the two is kept.
     """
-    trail = propagate(state.selectExpr("node", "residual AS mass"), transitions, _STEPS_PER_PASS)
+    trail = _walk(state.selectExpr("node", "residual AS mass"), along_edges, _STEPS_PER_PASS)
     steps = (
         union_all([trail, state.select("node", "rank")])
         .groupBy("node")

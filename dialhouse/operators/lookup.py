@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,15 @@ from dialhouse.sources.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.dialhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+# A source of keys may say in this column how many rows each of its own stands for.
+ROW_COUNT = "_rows"
+
+_FILTER_WORDS = 1 << 20
+_MAX_PUSHED_VALUES = 200
+# Parquet skips by each value of a list up to this length, and only by the range of a longer one.
+_VALUES_PER_LIST = 10
+_EVERY_SALT = "explode(sequence(0, _pieces - 1))"
+
 
 def lookup(
     rows: DataFrame,
@@ -38,8 +50,26 @@ def lookup(
     # The input partition spreads even exact copies, and unlike a random number it sends a row to
     # the same place when a lost task runs again.
     salted = _with_salt(rows, hot, keys, "pmod(spark_partition_id(), _pieces)")
-    copied = _with_salt(table, hot, keys, "explode(sequence(0, _pieces - 1))")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(_with_salt(table, hot, keys, _EVERY_SALT), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, *keys: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` of stored, distinct rows in one table after another, as a loop needs it.
+
+    The rows are salted, partitioned and sorted once, so each join moves only the other table.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: table.join(F.broadcast(rows), list(keys))
+        return
+    hot, on = materialize(hot_keys(rows, keys), "hot-keys"), [*keys, "_salt"]
+    salted = _with_salt(rows, hot, keys, f"pmod(hash({', '.join(rows.columns)}), _pieces)")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = salted.repartition(partitions, *on).sortWithinPartitions(on).persist()
+    try:
+        yield lambda table: salted.join(_with_salt(table, hot, keys, _EVERY_SALT), on).drop("_salt")
+    finally:
+        salted.unpersist()
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -53,34 +83,63 @@ def keep_matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows.where(F.isnotnull(key)), _absent_keys(rows, table, key), key, "left_anti")
 
 
-def mark_matching(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:
+def mark_matching(
+    rows: DataFrame, table: DataFrame, key: str, mark: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Like `keep_matching`, but keep all rows and add `mark`: true for a match, otherwise null."""
-    if fits_broadcast(table):
-        return lookup(rows, table.selectExpr(key, f"true AS {mark}").distinct(), key, "left")
-    absent = _absent_keys(rows, table, key).selectExpr(key, f"false AS {mark}")
+    present = table.selectExpr(key, f"true AS {mark}").distinct()
+    if fits_broadcast(present):
+        return lookup(rows, present, key, "left")
+    keys_from = rows if keys_from is None else keys_from
+    absent = _absent_keys(keys_from, table, key).selectExpr(key, f"false AS {mark}")
     matched = F.expr(f"IF({key} IS NOT NULL AND {mark} IS NULL, true, NULL)")
-    return lookup(rows, absent, key, "left").withColumn(mark, matched)
+    return lookup(rows, absent, key, "left", keys_from).withColumn(mark, matched)
 
 
 def prefilter(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Leave out the history rows whose keys a batch lacks, if that is possible without a shuffle.
+    """Leave out, without shuffling the history, its rows whose keys a stored batch lacks.
 
-    Ahead of an outer or anti join from a small batch, which Spark can't broadcast, this spares the
-    shuffle of the history. Other rows may remain, so the join itself is still needed.
+    Ahead of an outer or anti join from a small batch, which Spark can't broadcast, this spares most of
+    the history's shuffle. If the batch has few values of the first key, they are pushed into the scan,
+    which then skips the rest of files sorted by that key. A batch too large to broadcast is replaced by
+    a bitmap of fixed size. Other rows may remain, so the join itself is still needed.
     """
-    if not fits_broadcast(batch):
-        return history
-    return history.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
+    values = batch.select(on[0]).distinct().take(_MAX_PUSHED_VALUES + 1)
+    history = skip_other_values(history, on[0], [value for (value,) in values])
+    if fits_broadcast(batch.select(*on)):
+        return history.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
+    return bitmap_filter(history, batch, on)
+
+
+def bitmap_filter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose keys a table may have, by a broadcast bitmap of their hashes that has a fixed size."""
+    hashed = f"xxhash64({', '.join(on)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_FILTER_WORDS})"), f"1L << int({hashed} & 63)"
+    bitmap = table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = (word == F.col("_word")) & F.expr(f"_bits & ({bit}) <> 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def skip_other_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """If the values are few, have the scan skip the pages without them. Many values filter nothing."""
+    if len(values) > _MAX_PUSHED_VALUES:
+        return rows
+    lists = (values[first : first + _VALUES_PER_LIST] for first in range(0, len(values), _VALUES_PER_LIST))
+    return rows.where(reduce(or_, map(F.col(column).isin, lists), F.lit(False)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all the files that a table is derived from are within the broadcast limit.
+    """Whether the files that a table is derived from are within the broadcast limit.
 
-    Sources of unknown size never fit. Materialize a table first if it multiplies its input.
+    Files count by the share of their columns that the table can have kept. Sources of unknown size
+    never fit. Materialize a table first if it multiplies its input.
     """
     setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    leaves, width = table._jdf.queryExecution().analyzed().collectLeaves(), len(table.columns)
+    sizes = (
+        int(str(leaf.stats().sizeInBytes())) * width / max(leaf.output().size(), width)
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )
     return sum(sizes) <= int(setting)
 
 
@@ -90,8 +149,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A hot key holds more than one piece's share of the rows, so whatever the data, there are fewer of
     them than pieces: a small multiple of the shuffle partitions.
     """
-    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
+    counts = rows.groupBy(*keys).agg(F.sum(ROW_COUNT if ROW_COUNT in rows.columns else F.lit(1)).alias("_n"))
+    share = F.try_divide("_n", counts.agg(F.sum("_n")).scalar())
     pieces = F.ceil(share * work_pieces(rows.sparkSession)).cast("int")
     return counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1").hint("rebalance")
 

@@ -1,15 +1,18 @@
 """Graph algorithms and the queries built on them, against dense linear algebra and flood fill."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dialhouse.analytics.mobility import cell_clusters, cell_mobility_rank, count_moves
 from dialhouse.models.revenue import tariff_mix_projection
 from dialhouse.operators.frames import literal_rows
-from dialhouse.operators.graph import connected_components, pagerank
-from tests.support import bag, rows_of, run_all, run_sql, sql_beside
+from dialhouse.operators.graph import ConvergenceError, connected_components, pagerank
+from dialhouse.operators.lookup import repeated_lookup
+from tests.support import bag, executed_plan, rows_of, run_all, run_sql, sql_beside
 
 
 def solve_pagerank(nodes, edges):
@@ -52,6 +55,22 @@ def test_pagerank_converges_on_a_cycle_a_hub_a_dead_end_and_a_loner(spark):
     assert dict(scores.collect()) == pytest.approx(solve_pagerank(range(32), edges), rel=1e-7)
 
 
+def test_pagerank_raises_if_it_does_not_converge(spark):
+    chain = spark.range(60).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    with pytest.raises(ConvergenceError):
+        pagerank(spark.range(61).selectExpr("id AS node"), chain, max_passes=1)
+
+
+def test_a_hubs_edges_are_spread_once_and_stay_in_place_for_each_step(shuffling_spark):
+    edges = shuffling_spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS source", "id AS target")
+    with repeated_lookup(edges, "source") as along_edges:
+        joined = along_edges(shuffling_spark.range(3000).selectExpr("id AS source"))
+        plan = executed_plan(joined)
+        assert not re.search(r"Exchange.*\n(.*(Filter|TableCache).*\n)*.*InMemoryTableScan", plan)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row[1] for row in tasks) == 3000 and max(row[1] for row in tasks) < 800
+
+
 def test_components_of_a_long_chain_a_star_and_stray_links(spark):
     draw = random.Random(5)
     links = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2001, 2700)]

@@ -77,9 +77,10 @@ def test_only_tables_of_a_known_small_size_are_broadcast(spark, shuffling_spark)
     assert not fits_broadcast(shuffling_spark.range(10))
 
 
-def test_prefilter_narrows_history_only_by_a_small_batch(spark):
+def test_prefilter_narrows_history_even_by_a_batch_too_large_to_broadcast(spark, shuffling_spark):
     assert prefilter(spark.range(10), spark.range(3), ["id"]).count() == 3
-    assert prefilter(spark.range(10), spark.range(5, 10**9), ["id"]).count() == 10
+    narrowed = prefilter(shuffling_spark.range(100_000), shuffling_spark.range(5000), ["id"])
+    assert narrowed.where("id < 5000").count() == 5000 and narrowed.count() < 5100
 
 
 def test_running_totals_carry_across_blocks(spark):
