@@ -17,7 +17,7 @@ from dialhouse.sources.csv_records import (
     valid_records,
 )
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.sources.scratch import materialize, scratch_folder
+from dialhouse.sources.scratch import scratch_folder
 from dialhouse.sources.store import StoredTable, Transaction, open_store
 from dialhouse.warehouse.layout import INVALID_RECORDS_DDL, invalid_records_of
 
@@ -39,7 +39,7 @@ def stage_feed_folder(spark: SparkSession, feed_dir: str) -> Feeds:
     paths = {name: locate_feed(spark, feed_dir, feed) for name, feed in FEEDS.items()}
 
     def stage(name: str) -> DataFrame:
-        staged = materialize(read_feed(spark, paths[name], FEEDS[name]), f"staged-{name}")
+        staged = read_feed(spark, paths[name], FEEDS[name])
         staged.createOrReplaceTempView(f"staged_{name}")
         return staged
 

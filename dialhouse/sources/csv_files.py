@@ -11,22 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialhouse.operators.frames import union_all
+from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import running_totals
-from dialhouse.schema import Field, Table
-from dialhouse.sources.csv_values import typed_value_sql, well_quoted_sql
+from dialhouse.schema import Table
+from dialhouse.sources.csv_records import parse_text
+from dialhouse.sources.csv_values import well_quoted_sql
 from dialhouse.sources.files import Folder
+from dialhouse.sources.scratch import materialize
 
 # Other names under which senders deliver a feed.
 _FILE_ALIASES = {"usage_events": ("usage",)}
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_READING = {
-    "mode": "FAILFAST",
-    # Spark only tells quoted empty text from null if null is spelled as something else. These are
-    # Unicode non-characters, which no feed contains.
-    "nullValue": "\ufdd0\ufdd1\ufdd2",
-}
 _WRITING = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": True,
     "maxRecordsPerFile": 2_000_000,
     "nullValue": "",
@@ -37,14 +36,18 @@ _WRITING = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_EXPORT = "export-"
-_COMPLETE = "_complete-"
+_PIECE = ["file", "piece"]
+_WITHOUT_LINE_END = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
 class MissingFeedError(FileNotFoundError):
     """A feed folder lacks the file of a feed."""
 
 
+class MalformedFeedError(ValueError):
+    """A feed can't be read without losing or inventing something. The message says where."""
+
+
 def locate_feed(spark: SparkSession, feed_dir: str, feed: Table) -> str:
     """The path of `<feed>.csv` in a feed folder."""
     folder = Folder(spark, feed_dir)
@@ -55,87 +58,130 @@ def locate_feed(spark: SparkSession, feed_dir: str, feed: Table) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, feed: Table) -> DataFrame:
-    """Read a file, a folder of files or the output of `write_feed` with the feed's declared types.
-
-    A malformed record or a value outside its type fails the job. Overlong text is kept.
-
-    Spark's multi-line reader gives each file to one task and lets a stray quote swallow the rows
-    after it, so it only reads our own exports. Other files are read by lines, in pieces.
-    """
-    options = _DIALECT | _READING
-    as_text = ", ".join(f"{name} string" for name in feed.columns)
-    if export := _current_export(spark, path):
-        fields = spark.read.options(**options).csv(export, as_text, header=True, multiLine=True)
-    elif _each_line_is_a_record(spark, path):
-        fields = spark.read.options(**options).csv(path, as_text, header=True)
-    else:
-        parsed = F.from_csv("record", as_text, options)
-        fields = _stitched_records(spark, path, feed).select(F.inline(F.array(parsed)))
-    return fields.selectExpr(*(f"{_checked(feed, field)} AS {field.name}" for field in feed.fields))
-
-
-def write_feed(rows: DataFrame, path: str, feed: Table) -> str:
-    """Write rows as a feed, replacing what `read_feed` finds at `path`. Returns the files' folder.
-
-    Each export has its own numbered subfolder and takes over only once it is complete, so a failed
-    export, or one that reads from the same path, can't damage the one before it.
-    """
-    folder = Folder(rows.sparkSession, path)
-    previous = folder.last_name(f"{_EXPORT}*")
-    number = int(previous.removeprefix(_EXPORT)) + 1 if previous else 1
-    export = f"{_EXPORT}{number:06d}"
-    rows.select(feed.columns).write.options(**_DIALECT, **_WRITING).csv(folder.child(export))
-    folder.publish_text(f"{_COMPLETE}{export}", "")
-    return folder.child(export)
-
+    """Stage a file, or all files under a folder, with the feed's declared types.
 
-def _current_export(spark: SparkSession, path: str) -> str | None:
-    folder = Folder(spark, path)
-    if marker := folder.last_name(f"{_COMPLETE}*"):
-        return folder.child(marker.removeprefix(_COMPLETE))
-    if folder.has(f"{_EXPORT}{1:06d}"):
-        raise MissingFeedError(f"No export to {path} has completed")
-    return None
+    A malformed or blank record, or a value outside its type, raises `MalformedFeedError` with its file
+    and line. Overlong text is kept.
 
-
-def _each_line_is_a_record(spark: SparkSession, path: str) -> bool:
-    return spark.read.text(path).where(f"trim(value) = '' OR NOT {well_quoted_sql('value')}").isEmpty()
-
-
-def _stitched_records(spark: SparkSession, path: str, feed: Table) -> DataFrame:
-    """Each `record` after the header, put together from its lines.
-
-    A record that spans lines runs from one line with an unpaired quote to the next, so a running
-    count of those tells which lines belong together, even across the pieces of a file.
+    The files are read once, in pieces, and every line is parsed where it is and stored in the shared
+    folder. Only the lines that are no record by themselves are shuffled, to be checked and put together.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
+    if hidden := Folder(spark, path).names("[_.]*.csv"):
+        raise MalformedFeedError(f"Spark would skip {path}/{hidden[0]} because of its name")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value AS line",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS position",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) & 1 AS unpaired""",
+        "monotonically_increasing_id() AS line_id",
     )
-    line_no = F.row_number().over(Window.partitionBy("file", "piece").orderBy("position"))
-    body = lines.withColumn("line_no", line_no).where("piece > 0 OR line_no > 1")
-    body = running_totals(body, ["file"], F.col("piece"), ["position"], {"unpaired_so_far": "unpaired"})
-    complete = "unpaired = 0 AND unpaired_so_far & 1 = 0"
-    stitched = (
-        body.where(f"NOT ({complete})")
-        .groupBy("file", F.expr("(unpaired_so_far + 1) div 2"))
-        .agg(F.expr(r"array_join(sort_array(collect_list((piece, line_no, value))).value, '\n') AS value"))
+    parsed = _parse(lines, feed).withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
+    parsed = materialize(parsed, f"staged-{feed.name}")
+    pieces = parsed.groupBy(_PIECE).agg(
+        F.expr("min(line_id) AS first_id"),
+        F.expr("count(*) AS lines"),
+        F.expr("count(reason) AS irregular"),
+        F.expr("min(line_id) <=> min(IF(reason IS NULL, line_id, NULL)) AS starts_regular"),
     )
-    complaint = f"concat('{feed.name} has a record with bad quoting: ', left(text, 200))"
-    return (
-        union_all([body.where(complete), stitched])
-        .selectExpr(r"trim(TRAILING '\r' FROM value) AS text")
-        .where("text <> ''")
-        .selectExpr(f"IF({well_quoted_sql('text')}, text, raise_error({complaint})) AS record")
+    irregular_lines, regular_headers = pieces.selectExpr(
+        "sum(irregular) - count_if(piece = 0 AND NOT starts_regular)", "any(piece = 0 AND starts_regular)"
+    ).first()
+    rows, no_records, stitched = parsed.where("reason IS NULL"), [], []
+    if regular_headers:
+        no_records.append(pieces.where("piece = 0").selectExpr("first_id AS line_id"))
+    if irregular_lines:
+        parts = _lines_of_long_records(_number_lines(parsed, pieces), lines, feed)
+        no_records.append(parts.where("reason IS NULL").select("line_id"))
+        stitched.append(_stitch(parts, feed))
+    if no_records and not (skipped := materialize(union_all(no_records), "no-records")).isEmpty():
+        rows = lookup(rows, skipped, "line_id", "left_anti", keys_from=skipped)
+    return union_all(part.select(feed.columns) for part in [rows, *stitched])
+
+
+def write_feed(rows: DataFrame, path: str, feed: Table) -> None:
+    """Write rows as CSV files into a folder, in place of those that this run exported there before.
+
+    The new files are complete before the earlier ones go, so a failed export, or one that reads from
+    the same folder, does no harm. A folder with anything else in it, also an export of an earlier run,
+    raises `FileExistsError`: its files aren't ours to remove, and adding to them would double rows.
+    """
+    folder = Folder(rows.sparkSession, path)
+    earlier = folder.names("[^_.]*")
+    if foreign := [name for name in earlier if not folder.is_own(name)]:
+        raise FileExistsError(f"{folder.child(foreign[0])} isn't from this run; export to an empty folder")
+    draft = folder.new_name("_draft-")
+    try:
+        rows.select(feed.columns).write.options(**_WRITING).csv(folder.child(draft))
+        for name in earlier:
+            folder.remove_own(name)
+        for name in folder.names(f"{draft}/part-*"):
+            folder.rename_own(f"{draft}/{name}", name)
+    finally:
+        folder.remove_own(draft)
+
+
+def _parse(lines: DataFrame, feed: Table) -> DataFrame:
+    records = lines.withColumn("raw_text", F.expr(_WITHOUT_LINE_END))
+    return parse_text(records, feed, lines.columns, check_lengths=False)
+
+
+def _number_lines(parsed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The lines after each header, with their `line_no` in the file."""
+    so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("piece"))
+    shifts = pieces.select(*_PIECE, (so_far - F.expr("lines + first_id - 1")).alias("shift"))
+    numbered = lookup(parsed, materialize(shifts, "pieces"), _PIECE, keys_from=pieces).selectExpr(
+        *_PIECE, "line_id", "line_id + shift AS line_no", "line", "reason", "column_name"
     )
+    return numbered.where("line_no > 1")
+
 
+def _lines_of_long_records(numbered: DataFrame, lines: DataFrame, feed: Table) -> DataFrame:
+    """The lines of the records that have several, each with the `record` that it is part of.
 
-def _checked(feed: Table, field: Field) -> str:
-    if field.type == "string":
-        return field.name
-    complaint = f"concat('{feed.name}.{field.name} is no valid {field.type}: ', {field.name})"
-    value = f"coalesce({typed_value_sql(field.name, field.type)}, raise_error({complaint}))"
-    return f"IF({field.name} IS NULL, NULL, {value})"
+    Such a record runs from one line with an unpaired quote to the next. Knowing whether a line starts
+    and ends inside quotes is enough to check it, so a stray quote fails before any text is gathered.
+    """
+    unpaired = """(octet_length(line) - octet_length(replace(line, '"', ''))) & 1"""
+    irregular = numbered.where("reason IS NOT NULL").withColumn("unpaired", F.expr(unpaired))
+    parts = running_totals(irregular, ["file"], F.col("piece"), ["line_no"], {"quotes": "unpaired"})
+    parts = materialize(parts.withColumn("record", F.expr("(quotes + 1) div 2")), "irregular-lines")
+    starts_inside, ends_inside = "(quotes - unpaired) & 1 = 1", "quotes & 1 = 1"
+    closed = f"""IF({starts_inside}, '"', '') || IF({ends_inside}, line || '"', {_WITHOUT_LINE_END})"""
+    commas = """sum(length(regexp_replace(closed, '"[^"]*+"|[^",]++', '')))"""
+    verdict = f"""CASE WHEN sum(unpaired) < 2 OR NOT every({well_quoted_sql("closed")}) THEN 'bad_quoting'
+                       WHEN {commas} <> {len(feed.fields) - 1} THEN 'field_count' END"""
+    records = (
+        parts.where(f"{starts_inside} OR {ends_inside}")
+        .withColumn("closed", F.expr(closed))
+        .groupBy("file", "record")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr("max(line_no) AS last_line"),
+            F.expr("count(*) AS lines"),
+            F.expr(f"{verdict} AS reason"),
+        )
+    )
+    _refuse_faults(union_all([records, parts.where(f"NOT ({starts_inside} OR {ends_inside})")]), feed)
+    with_gaps = records.where("lines <= last_line - line_no")
+    if with_gaps.isEmpty():
+        return parts
+    # Some quoted text looks like a whole record. Such lines weren't kept as text, so they are read again.
+    spanned = with_gaps.selectExpr("file", "record", "explode(sequence(line_no, last_line)) AS line_no")
+    lookalikes = lookup(numbered.where("reason IS NULL"), materialize(spanned, "spans"), ["file", "line_no"])
+    lookalikes = materialize(lookalikes.drop("line"), "lookalikes")
+    recovered = lookup(lines.select("line_id", "line"), lookalikes, "line_id", keys_from=lookalikes)
+    return materialize(union_all([parts, recovered]), "irregular-lines")
+
+
+def _stitch(parts: DataFrame, feed: Table) -> DataFrame:
+    text = F.expr(r"array_join(sort_array(collect_list((line_no, line))).line, '\n') AS line")
+    records = parts.groupBy("file", "record").agg(F.expr("min(line_no) AS line_no"), text)
+    stitched = materialize(_parse(records, feed).drop("line"), "long-records")
+    _refuse_faults(stitched, feed)
+    return stitched
+
+
+def _refuse_faults(records: DataFrame, feed: Table) -> None:
+    faults = records.where("reason IS NOT NULL").select("file", "line_no", "reason", "column_name")
+    if fault := faults.orderBy("file", "line_no").first():
+        subject = f"{feed.name}.{fault.column_name}" if fault.column_name else feed.name
+        raise MalformedFeedError(f"{subject}: {fault.reason} in line {fault.line_no} of {fault.file}")

@@ -6,6 +6,8 @@ records are split and typed here with column expressions, which report each faul
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from dialhouse.sources.csv_values import FIELD, typed_value_sql, well_quoted_sql
 _RAW_FIELDS = f"""
     CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ',')
          WHEN {well_quoted_sql("raw_text")} THEN regexp_extract_all(raw_text || ',', r'({FIELD}),', 1) END"""
+_NO_HEADER = "record_no <> 1"
 _MOST_FIELDS = max(len(feed.fields) for feed in FEEDS.values())
 
 
@@ -25,12 +28,16 @@ def parse_records(records: DataFrame, feed: Table) -> DataFrame:
     Adds the feed's columns, and the `reason` and `column_name` of `diagnose_records`. The feed's
     columns only count where `reason` is null.
     """
+    own = records.where(F.col("feed") == feed.name).where(_NO_HEADER)
+    return parse_text(own, feed, FEED_RECORDS.columns)
+
+
+def parse_text(rows: DataFrame, feed: Table, keep: Sequence[str], check_lengths: bool = True) -> DataFrame:
+    """`parse_records` for any rows with a `raw_text`, of whose columns those in `keep` stay."""
     names = [f"value_{position}" for position in range(len(feed.fields))]
-    typed = _split(records.where(F.col("feed") == feed.name)).selectExpr(
-        "*", *(f"{value} AS {name}" for value, name in zip(_typed_values(feed), names))
-    )
+    typed = _split(rows).selectExpr("*", *map("{} AS {}".format, _typed_values(feed), names))
     values = [f"{name} AS {column}" for name, column in zip(names, feed.columns)]
-    return _conclude(typed, values, _first_fault(feed, names))
+    return _conclude(typed, keep, values, _first_fault(feed, names, check_lengths))
 
 
 def diagnose_records(records: DataFrame) -> DataFrame:
@@ -42,7 +49,8 @@ def diagnose_records(records: DataFrame) -> DataFrame:
     by_feed = " ".join(
         f"WHEN '{name}' THEN {_first_fault(feed, _typed_values(feed))}" for name, feed in FEEDS.items()
     )
-    return _conclude(_split(records), [], f"CASE feed {by_feed} ELSE {_fault('unknown_feed')} END")
+    fault = f"CASE feed {by_feed} ELSE {_fault('unknown_feed')} END"
+    return _conclude(_split(records.where(_NO_HEADER)), FEED_RECORDS.columns, [], fault)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -61,31 +69,31 @@ def _split(records: DataFrame) -> DataFrame:
         return f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} <> '' THEN {field} END"""
 
     texts = (f"{text(f'get(fields, {position})')} AS text_{position}" for position in range(_MOST_FIELDS))
-    return records.where("record_no <> 1").selectExpr("*", f"{_RAW_FIELDS} AS fields").selectExpr("*", *texts)
+    return records.selectExpr("*", f"{_RAW_FIELDS} AS fields").selectExpr("*", *texts)
 
 
 def _typed_values(feed: Table) -> list[str]:
     return [typed_value_sql(f"text_{position}", field.type) for position, field in enumerate(feed.fields)]
 
 
-def _conclude(split: DataFrame, values: list[str], fault: str) -> DataFrame:
+def _conclude(split: DataFrame, keep: Sequence[str], values: list[str], fault: str) -> DataFrame:
     # Exploding a one-element array computes the outcome once. As plain columns, the whole parse
     # would be copied into every later filter and repeated for each use.
     outcome = f"inline(array(struct({', '.join([*values, f'{fault} AS fault'])})))"
-    return split.selectExpr(*FEED_RECORDS.columns, outcome).select("*", "fault.*").drop("fault")
+    return split.selectExpr(*keep, outcome).select("*", "fault.*").drop("fault")
 
 
-def _first_fault(feed: Table, values: list[str]) -> str:
+def _first_fault(feed: Table, values: list[str], check_lengths: bool = True) -> str:
     rules = [
         ("fields IS NULL", _fault("bad_quoting")),
         (f"size(fields) <> {len(feed.fields)}", _fault("field_count")),
     ]
     for position, (field, value) in enumerate(zip(feed.fields, values)):
         text = f"text_{position}"
-        if field.type == "string":
-            rules.append((f"length({text}) > {field.max_length}", _fault("too_long", field.name)))
-        else:
+        if field.type != "string":
             rules.append((f"{text} IS NOT NULL AND {value} IS NULL", _fault("bad_value", field.name)))
+        elif check_lengths:
+            rules.append((f"length({text}) > {field.max_length}", _fault("too_long", field.name)))
     branches = " ".join(f"WHEN {condition} THEN {fault}" for condition, fault in rules)
     return f"CASE {branches} ELSE {_fault(None)} END"
 

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The paths that this process has made. No others are ever removed.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -15,6 +18,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that means the same in other applications."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
@@ -31,6 +39,40 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def modified(self, pattern: str = "*") -> dict[str, float]:
+        """When each matching entry was last written, in seconds on the file system's clock."""
+        entries = self._matches(pattern)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
+    def new_name(self, prefix: str) -> str:
+        """A unique name for something that this process is about to make, and may `remove_own` later."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _made_here.add(self.child(name))
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether this process made an entry, or the folder that it lies in."""
+        return bool({self.child(name), self.child(name).rpartition("/")[0]} & _made_here)
+
+    def remove_own(self, name: str) -> None:
+        if not self.is_own(name):
+            raise PermissionError(f"{self.child(name)} wasn't made by this run")
+        self._files.delete(self._locate(name), True)
+        _made_here.discard(self.child(name))
+
+    def rename_own(self, name: str, new_name: str) -> None:
+        """Move something that this process made to a name that is still free."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.child(name)} wasn't made by this run")
+        if self.has(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(self.child(new_name))
+        _made_here.discard(self.child(name))
+        _made_here.add(self.child(new_name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -38,16 +80,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, content: str) -> None:
-        """Make a new file appear with all of its content at once. Fails if the name is taken."""
-        draft = self._locate(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, content: str) -> None:
+        stream = self._files.create(self._locate(name), self.is_own(name))
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(self.child(name))
+
+    def publish_text(self, name: str, content: str) -> None:
+        """Make a new file appear with all of its content at once. Fails if the name is taken."""
+        draft = self.new_name(".draft-")
+        self.write_text(draft, content)
+        self.rename_own(draft, name)
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._locate(pattern)) or []

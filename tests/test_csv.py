@@ -3,14 +3,21 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from dialhouse.plans.staging import InvalidRecordsError, accept_records
 from dialhouse.schema import BILLING, CHANNELS, TARIFFS, USAGE_EVENTS
-from dialhouse.sources.csv_files import MissingFeedError, locate_feed, read_feed, write_feed
+from dialhouse.sources import csv_files
+from dialhouse.sources.csv_files import (
+    MalformedFeedError,
+    MissingFeedError,
+    locate_feed,
+    read_feed,
+    write_feed,
+)
 from dialhouse.sources.csv_records import diagnose_records, parse_records
+from dialhouse.sources.scratch import materialize
 from dialhouse.warehouse.layout import invalid_records_of
 from tests.support import bag, records, rows_of
 
@@ -39,8 +46,8 @@ def test_export_reads_back_without_loss(spark, make_feeds, tmp_path):
 
 def test_export_is_written_in_the_feed_dialect(make_feeds, tmp_path):
     row = {"billing_id": "", "op_ts": "2024-03-10 02:30:01.999", "amount": 5, "description": ' a "b", c'}
-    folder = write_feed(make_feeds(billing=[row])["billing"].coalesce(1), str(tmp_path), BILLING)
-    (file,) = Path(folder).glob("*.csv")
+    write_feed(make_feeds(billing=[row])["billing"].coalesce(1), str(tmp_path), BILLING)
+    (file,) = tmp_path.glob("*.csv")
     assert file.read_text().splitlines() == [
         ",".join(BILLING.columns),
         '"",2024-03-10 02:30:01,,,5.0000,," a ""b"", c"',
@@ -57,6 +64,29 @@ def test_export_replaces_the_one_it_reads_from_and_survives_a_failed_one(spark,
     assert rows_of(read_feed(spark, path, BILLING), "billing_id") == bag([("B2",)])
 
 
+def test_any_csv_reader_sees_only_the_latest_export(spark, make_feeds, tmp_path):
+    for codes in (["B1", "B2", "B3"], ["B4"]):
+        billing = make_feeds(billing=[{"billing_id": code} for code in codes])["billing"]
+        write_feed(billing, str(tmp_path), BILLING)
+    for recursive in (False, True):
+        plain = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive)
+        assert rows_of(plain, "billing_id") == bag([("B4",)])
+
+
+def test_files_beside_an_export_are_read_and_never_removed(spark, make_feeds, tmp_path):
+    channels = make_feeds(channels=[{"channel_code": "P1"}])["channels"]
+    write_feed(channels, str(tmp_path), CHANNELS)
+    (tmp_path / "later").mkdir()
+    for name in ("P2.csv", "later/P3.csv"):
+        (tmp_path / name).write_text(f"header\n{name[-6:-4]},,\n")
+    with pytest.raises(FileExistsError, match="P2.csv"):
+        write_feed(channels, str(tmp_path), CHANNELS)
+    assert sorted(row[0] for row in read_feed(spark, str(tmp_path), CHANNELS).collect()) == ["P1", "P2", "P3"]
+    (tmp_path / "_P4.csv").write_text("header\nP4,,\n")
+    with pytest.raises(MalformedFeedError, match="_P4.csv"):
+        read_feed(spark, str(tmp_path), CHANNELS)
+
+
 def test_file_columns_bind_by_position_with_declared_types(spark, tmp_path):
     file = tmp_path / "tariffs.csv"
     file.write_bytes('﻿any,header\r\nT1,"",,t,2024-02-29,\r\nT2," x ",ё,FALSE,,\r\n'.encode())
@@ -68,14 +98,14 @@ def test_file_columns_bind_by_position_with_declared_types(spark, tmp_path):
 @pytest.mark.parametrize("line", ["T1,a,b,yes,,", "T1,a,b,t,2024,", "T1,a,b,t,2023-02-29,", 'T1,a,b,"",,'])
 def test_a_bad_value_in_a_file_fails_and_names_its_column(spark, tmp_path, line):
     (tmp_path / "tariffs.csv").write_text(f"header\n{line}\n")
-    with pytest.raises(Exception, match="tariffs.(is_active|valid_from) is no valid"):
+    with pytest.raises(MalformedFeedError, match="tariffs.(is_active|valid_from): bad_value in line 2"):
         read_feed(spark, str(tmp_path / "tariffs.csv"), TARIFFS).collect()
 
 
-@pytest.mark.parametrize("line", ["P1,a", "P1,a,b,c"])
+@pytest.mark.parametrize("line", ["P1,a", "P1,a,b,c", "", "\r", 'P1,"a\nb"'])
 def test_a_wrong_field_count_in_a_file_fails(spark, tmp_path, line):
     (tmp_path / "channels.csv").write_text(f"header\n{line}\n")
-    with pytest.raises(Exception, match="P1,a"):
+    with pytest.raises(MalformedFeedError, match="field_count in line 2 of .*channels.csv"):
         read_feed(spark, str(tmp_path / "channels.csv"), CHANNELS).collect()
 
 
@@ -102,10 +132,40 @@ def test_the_header_is_skipped_whatever_it_holds(spark, tmp_path, header):
 @pytest.mark.parametrize("line", ['P1,a,"b', 'P1,a"b,c', 'P1,"a"b,c'])
 def test_bad_quoting_in_a_file_fails_instead_of_swallowing_rows(spark, tmp_path, line):
     (tmp_path / "channels.csv").write_text(f"header\n{line}\nP2,a,b\n")
-    with pytest.raises(Exception, match="channels has a record with bad quoting: P1"):
+    with pytest.raises(MalformedFeedError, match="channels: bad_quoting in line 2 of .*channels.csv"):
         read_feed(spark, str(tmp_path / "channels.csv"), CHANNELS).collect()
 
 
+def test_quoted_text_that_looks_like_records_stays_text(spark, tmp_path):
+    name = "first\n" + "P7,a,b\n" * 300 + 'P8,"",\r\nlast'
+    (tmp_path / "channels.csv").write_bytes(f'code,name,type\nP1,"{name}",x\nP2,a,b\n'.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    rows = read_feed(session, str(tmp_path / "channels.csv"), CHANNELS)
+    assert rows_of(rows) == bag([("P1", name.replace('""', '"'), "x"), ("P2", "a", "b")])
+
+
+def test_one_scan_sets_only_irregular_lines_aside_and_a_stray_quote_fails_early(spark, tmp_path, monkeypatch):
+    file, steps = tmp_path / "channels.csv", {}
+
+    def recording(rows, label):
+        stored = materialize(rows, label)
+        steps[label] = (file.as_uri() in rows.inputFiles(), stored.count())
+        return stored
+
+    monkeypatch.setattr(csv_files, "materialize", recording)
+    body = "P2,a,b\n" * 5000 + 'P3,"two\nlines",c\n'
+    file.write_text(f"header\n{body}")
+    assert file.as_uri() not in read_feed(spark, str(file), CHANNELS).inputFiles()
+    assert steps.pop("staged-channels") == (True, 5003)
+    assert all(not reads_file and row_count <= 2 for reads_file, row_count in steps.values())
+    steps.clear()
+    file.write_text(f'header\nP0,a,b\nP1,a,"stray\n{body}')
+    with pytest.raises(MalformedFeedError, match="bad_quoting in line 3 of"):
+        read_feed(spark, str(file), CHANNELS)
+    assert "long-records" not in steps and steps["irregular-lines"] == (False, 3)
+
+
 def test_a_feed_is_found_under_its_short_name_or_reported_missing(spark, tmp_path):
     (tmp_path / "usage.csv").write_text("header\n")
     assert locate_feed(spark, str(tmp_path), USAGE_EVENTS).endswith("/usage.csv")
