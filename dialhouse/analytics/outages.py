@@ -15,9 +15,10 @@ from dialhouse.functions.calendar import (
     day_of,
     each_day,
     each_month,
+    hour_number,
     second_number,
 )
-from dialhouse.functions.decimals import TOTAL, percentage
+from dialhouse.functions.decimals import TOTAL, count_total, percentage
 from dialhouse.operators.frames import union_all, with_scalars
 from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import running_totals
@@ -27,6 +28,7 @@ from dialhouse.warehouse.accepted import dated_usage, lookup_known
 
 _WINDOW = ["cell_id", "start_ts", "end_ts"]
 _IMPACT = {"events": "bigint", "subscribers": "bigint", "traffic_mb": TOTAL, "revenue": TOTAL}
+_SLOTS_PER_BLOCK = 4096
 
 
 def monthly_availability(
@@ -70,10 +72,10 @@ def monthly_availability(
 def usage_during_tickets(feeds: Feeds) -> DataFrame:
     """The events, distinct subscribers, traffic and revenue on its cell during each ticket.
 
-    Both ends are included, and an event counts in every ticket that covers it. Tickets with the same
-    window are worked out once.
+    Both ends are included, and an event counts in every ticket that covers it. Events are never paired
+    with tickets. The borders of a cell's tickets cut its time into numbered slots, usage is reduced to
+    one visit per subscriber and slot, and each ticket reads running totals off at its two borders.
     """
-    usage = lookup_known(dated_usage(feeds), feeds, "subscribers")
     # Cutting tickets to the period with usage closes the open ones and bounds the very long ones.
     period = feeds["usage_events"].selectExpr("min(event_ts) AS first_ts", "max(event_ts) AS last_ts")
     tickets = with_scalars(feeds["cell_outages"], period).selectExpr(
@@ -81,17 +83,18 @@ def usage_during_tickets(feeds: Feeds) -> DataFrame:
         "cell_id",
         "IF(start_ts < first_ts, first_ts, start_ts) AS start_ts",
         "IF(end_ts < last_ts, end_ts, last_ts) AS end_ts",
-        "(end_ts < last_ts) IS NOT TRUE AS ongoing",
     )
     tickets = materialize(tickets, "tickets")
     valid = lookup_known(tickets.where("start_ts <= end_ts"), feeds, "cell_sites")
-    windows = valid.select(*_WINDOW, "ongoing").distinct()
-    impact = union_all(
-        [
-            _usage_in_windows(usage, windows.where("NOT ongoing")),
-            _usage_since(usage, windows.where("ongoing")),
-        ]
+    windows = valid.select(_WINDOW).distinct()
+    borders = windows.selectExpr(
+        *_WINDOW, "stack(2, start_ts, -1, end_ts + INTERVAL 1 MICROSECOND, 1) AS (moment, sign)"
     )
+    timeline = _number_slots(lookup_known(dated_usage(feeds), feeds, "subscribers"), windows, borders)
+    slots = timeline.where("subscriber_id IS NULL").select("cell_id", "moment", "slot")
+    borders = materialize(lookup(borders, slots, ["cell_id", "moment"]), "borders")
+    visits = timeline.where("subscriber_id IS NOT NULL").groupBy("cell_id", "subscriber_id", "slot")
+    impact = _totals_between_borders(visits.agg(*summed_volume()), borders)
     figures = (f"CAST(coalesce({name}, 0) AS {kind}) AS {name}" for name, kind in _IMPACT.items())
     return lookup(tickets, impact, _WINDOW, "left").selectExpr("outage_id", "cell_id", *figures)
 
@@ -106,39 +109,55 @@ def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_during_tickets(read_feeds(spark, data_dir))
 
 
-def _usage_in_windows(usage: DataFrame, windows: DataFrame) -> DataFrame:
-    """A range join by way of an equi-join: an event meets only its cell's tickets of that day."""
-    days = materialize(windows.select(*_WINDOW, each_day("start_ts", "end_ts").alias("day")), "ticket-days")
-    per_subscriber = (
-        lookup(usage.withColumn("day", day_of("event_ts")), days, ["cell_id", "day"])
-        .where("event_ts BETWEEN start_ts AND end_ts")
-        .groupBy(*_WINDOW, "subscriber_id")
+def _number_slots(usage: DataFrame, windows: DataFrame, borders: DataFrame) -> DataFrame:
+    """The usage of ticketed days and the distinct borders, each with the `slot`: the borders up to it."""
+    spans = windows.groupBy("cell_id", day_of("start_ts").alias("first")).agg(F.expr("max(end_ts) AS last"))
+    days = materialize(spans.select("cell_id", each_day("first", "last").alias("day")).distinct(), "days")
+    moments = (
+        lookup(usage.withColumn("day", day_of("event_ts")), days, ["cell_id", "day"], "left_semi")
+        .groupBy("cell_id", "subscriber_id", F.expr("event_ts AS moment"))
         .agg(*usage_volume())
     )
-    return per_subscriber.groupBy(_WINDOW).agg(F.expr("count(*) AS subscribers"), *summed_volume())
+    timeline = materialize(union_all([moments, borders.select("cell_id", "moment").distinct()]), "moments")
+    in_order, is_border = ["moment", "subscriber_id"], {"slot": "int(subscriber_id IS NULL)"}
+    numbered = running_totals(timeline, ["cell_id"], hour_number("moment"), in_order, is_border)
+    return materialize(numbered, "slots")
 
 
-def _usage_since(usage: DataFrame, windows: DataFrame) -> DataFrame:
-    """Ongoing tickets pile up over the years, so they aren't paired with events at all.
+def _totals_between_borders(visits: DataFrame, borders: DataFrame) -> DataFrame:
+    """The `_IMPACT` of each window: its running totals just before its end less those before its start.
 
-    Totals run backwards in time, with each subscriber counted at their last event on the cell, and
-    each ticket reads them off at its start.
+    A subscriber counts at their first visit in a window, which is one whose previous visit lies in a slot
+    below the window's first. As in a Fenwick tree, "below" splits into a few ranges of slots, one for each
+    bit of that number. Each range has its own running total, so the work is visits x log(tickets).
     """
-    moments = (
-        lookup(usage, windows.select("cell_id"), "cell_id", "left_semi")
-        .groupBy("cell_id", "subscriber_id", F.expr("event_ts AS start_ts"))
-        .agg(*usage_volume())
+    earlier = Window.partitionBy("cell_id", "subscriber_id").orderBy("slot")
+    visits = visits.withColumn("previous", F.lag("slot", default=0).over(earlier))
+    counted = visits.selectExpr("cell_id", "slot", "1L AS subscribers", _ranges("previous", "slot", bit=0))
+    firsts = borders.where("sign < 0").selectExpr(*_WINDOW, "slot AS opens")
+    ranged = borders.join(firsts, _WINDOW).selectExpr(*borders.columns, _ranges("opens", "opens", bit=1))
+    # The other figures simply add up, under the range 0.
+    probes = union_all([ranged, borders.withColumn("range", F.lit(0))])
+    total_key = ["cell_id", "range"]
+    changes = (
+        union_all([counted, visits.withColumn("range", F.lit(0)), probes.select(*total_key, "slot")])
+        .groupBy(*total_key, "slot")
+        .agg(count_total("subscribers").alias("subscribers"), *summed_volume())
     )
-    moments = materialize(moments, "ticketed-usage")
-    last_events = moments.groupBy("cell_id", "subscriber_id").agg(
-        F.expr("max(start_ts) AS start_ts"), F.expr("1L AS subscribers")
-    )
-    timeline = (
-        union_all([moments, last_events, windows])
-        .groupBy("cell_id", "start_ts")
-        .agg(F.expr("max(end_ts) AS end_ts"), F.expr("count(subscribers) AS subscribers"), *summed_volume())
+    through = {f"{name}_through": name for name in _IMPACT}
+    block = F.expr(f"slot div {_SLOTS_PER_BLOCK}")
+    totals = running_totals(materialize(changes, "changes"), total_key, block, ["slot"], through)
+    return (
+        lookup(probes, totals, [*total_key, "slot"])
+        .groupBy(_WINDOW)
+        .agg(*(F.expr(f"sum(sign * ({name}_through - {name})) AS {name}") for name in _IMPACT))
     )
-    days_ago = F.expr("-unix_date(date(start_ts))")
-    figures = {figure: figure for figure in _IMPACT}
-    totals = running_totals(timeline, ["cell_id"], days_ago, [F.desc("start_ts")], figures)
-    return totals.where("end_ts IS NOT NULL")
+
+
+def _ranges(slot: str, bound: str, bit: int) -> str:
+    """SQL for a `range` per digit of `bound` at which a slot has this bit, named by its higher digits.
+
+    One slot is below another exactly if the first's ranges for 0 and the second's for 1 have one in common.
+    """
+    digits = f"filter(sequence(1, length(bin({bound}))), digit -> getbit({slot}, digit - 1) = {bit})"
+    return f"explode(transform({digits}, digit -> shiftright({slot}, digit) * 64 + digit)) AS range"
