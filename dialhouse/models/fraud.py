@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import day_of
-from dialhouse.functions.decimals import count_total, total
+from dialhouse.functions.decimals import count_total, percentage, total
 from dialhouse.operators.lookup import lookup
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
@@ -101,6 +101,32 @@ def score_days(feeds: Feeds, alarm_score: float = 6.0) -> DataFrame:
     )
 
 
+def review_alarms(feeds: Feeds, scored: DataFrame) -> DataFrame:
+    """Count the subscriber-days of each kind of confirmed fraud, those with usage and those with an alarm.
+
+    `scored` comes from `score_days`. Days without a case form the row that isn't `confirmed`, whose
+    alarm_pct is the rate of false or uninvestigated alarms. Cases without a subscriber or date are ignored.
+    """
+    cases = feeds["fraud_cases"].where("subscriber_id <> '' AND fraud_date IS NOT NULL")
+    cases = cases.selectExpr("subscriber_id", "fraud_date AS date", "kind", "true AS confirmed").distinct()
+    return (
+        scored.join(cases, ["subscriber_id", "date"], "full")
+        .groupBy(F.expr("confirmed IS TRUE AS confirmed"), "kind")
+        .agg(
+            F.expr("count(*) AS days"),
+            F.expr("count(score) AS days_with_usage"),
+            F.expr("count_if(suspicious) AS alarms"),
+        )
+        .withColumn("alarm_pct", percentage("alarms", "days", precision=7))
+    )
+
+
+def fraud_alarm_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each kind of confirmed fraud the scoring catches, and how often it cries wolf."""
+    feeds = read_feeds(spark, data_dir)
+    return review_alarms(feeds, score_days(feeds))
+
+
 def usage_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score subscriber-days for unusual volume, timing and movement that suggest fraud."""
     return score_days(read_feeds(spark, data_dir))

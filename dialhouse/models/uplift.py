@@ -7,21 +7,24 @@ from their month before in the same proportion as comparable untreated ones:
 - A discount's controls are the subscribers who got none in that month.
 
 Comparisons are made within segments. The estimates are causal as far as those trends would have been
-parallel, and their standard errors take subscriber-months to be independent.
+parallel. Discounts are compared within a month, so their standard errors come from the spread between
+subscribers. The promotion is also exposed to whatever moves a whole month, so its error is at least
+the spread of the same estimate over the months in which nothing happened.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dialhouse.functions.calendar import PERIOD_END, PERIOD_START, month_start
+from dialhouse.functions.calendar import PERIOD_END, PERIOD_START, month_start, shift_months
 from dialhouse.operators.frames import union_all
 from dialhouse.rules.lifetime import LIFETIME, live_months
 from dialhouse.rules.money import IS_DISCOUNT
 from dialhouse.sources.feeds import Feeds, read_feeds
+from dialhouse.sources.scratch import materialize
 from dialhouse.warehouse.accepted import dated_charges, dated_usage
 
 PROMOTION_MONTH = date(2025, 4, 1)
@@ -35,6 +38,16 @@ USAGE_METRICS = {
 }
 _Z_95 = 1.96
 
+# Sums over units from which a stratum's estimate and variance follow.
+_SUMS = {
+    "n": "1L",
+    "before": "before",
+    "after": "after",
+    "before_squared": "before * before",
+    "after_squared": "after * after",
+    "product": "before * after",
+}
+
 
 def subscriber_month_panel(feeds: Feeds, first_day: date, last_day: date, retention_months: int) -> DataFrame:
     """One row per subscriber and month that it began live, as it did the month before.
@@ -82,34 +95,68 @@ def estimate_uplift(
     `treated` and `controls` count the subscriber-months compared. Treated ones whose segment has no
     controls to learn a trend from are counted as `unmatched`. `significant` is at the 95% level.
     """
-    promotion = f"DATE '{promotion_month}'"
-    in_season = f"month(month_start) = month({promotion})"
-    interventions = f"""stack(2,
-        'data_promotion', {promotion}, IF({in_season}, month_start = {promotion}, NULL),
-        'billing_discount', month_start, discounted) AS (intervention, period, is_treated)"""
+    sums = sum_outcomes(subscriber_month_panel(feeds, first_day, last_day, retention_months))
+    promotion = promotion_effects(sums, promotion_month).where(F.col("month_start") == promotion_month)
+    return union_all(
+        effects.select(F.lit(name).alias("intervention"), "*")
+        for name, effects in (
+            ("data_promotion", promotion.drop("month_start")),
+            ("billing_discount", _compare_within_months(sums, "discounted")),
+        )
+    )
+
+
+def compare_with_holdout(
+    feeds: Feeds, promotion_month: date = PROMOTION_MONTH, retention_months: int = 3
+) -> DataFrame:
+    """The promotion's effect on each metric against the accounts that were kept out of it at random.
+
+    Both groups live through the same month, so neither the season nor a shock is mistaken for an
+    effect. The columns are those of `estimate_uplift`.
+    """
+    held_out = feeds.replace(subscribers=feeds["holdout_subscribers"], usage_events=feeds["holdout_usage"])
+    period = shift_months(promotion_month, -1), shift_months(promotion_month, retention_months)
+    panel = union_all(
+        subscriber_month_panel(group, *period, retention_months).withColumn("promoted", F.lit(group is feeds))
+        for group in (feeds, held_out)
+    )
+    sums = sum_outcomes(panel.where(F.col("month_start") == promotion_month), "promoted")
+    return _compare_within_months(sums, "promoted")
+
+
+def sum_outcomes(panel: DataFrame, treatment: str = "discounted") -> DataFrame:
+    """Store a panel's sums by metric, month_start, segment and a boolean `treatment`."""
     outcomes = [f"'{metric}', {metric}_before, {metric}" for metric in USAGE_METRICS]
     outcomes.append("'retained', 1D, retained")
-    units = (
-        subscriber_month_panel(feeds, first_day, last_day, retention_months)
-        .selectExpr("*", interventions)
-        .where("is_treated IS NOT NULL")
-        .selectExpr("*", f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (metric, before, after)")
+    sums = (
+        panel.selectExpr("*", f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (metric, before, after)")
         .where("after IS NOT NULL")
+        .groupBy("metric", "month_start", "segment", treatment)
+        .agg(*(F.expr(f"sum({addend}) AS {name}") for name, addend in _SUMS.items()))
     )
-    return (
-        _compare_within_strata(units, ["intervention", "metric", "period", "segment"])
-        .groupBy("intervention", "metric")
-        .agg(
-            F.expr("sum(IF(expected IS NULL, 0, treated)) AS treated"),
-            F.expr("sum(IF(expected IS NULL, treated, 0)) AS unmatched"),
-            F.expr("sum(IF(expected IS NULL, 0, controls)) AS controls"),
-            F.expr("sum(IF(expected IS NULL, NULL, observed)) AS observed"),
-            F.expr("sum(expected) AS expected"),
-            F.expr("sum(observed - expected) AS uplift"),
-            F.expr("try_divide(100 * sum(observed - expected), sum(expected)) AS uplift_pct"),
-            F.expr("sqrt(sum(variance)) AS standard_error"),
-        )
-        .withColumn("significant", F.expr(f"abs(uplift) > {_Z_95} * standard_error"))
+    return materialize(sums, "outcome-sums")
+
+
+def promotion_effects(sums: DataFrame, promotion_month: date) -> DataFrame:
+    """The effect that each month_start shows on each metric, as if it had had the promotion.
+
+    All months but the promotion's and the next, which starts from it, serve as controls and placebos.
+    A month is judged by the placebos of the other calendar months, which share no controls with it.
+    """
+    plain = ~F.col("month_start").isin(promotion_month, shift_months(promotion_month, 1))
+    months = sums.groupBy("metric", "month_start", "segment").agg(*(F.sum(s).alias(s) for s in _SUMS))
+    season = Window.partitionBy("metric", "segment", F.month("month_start")).orderBy(F.year("month_start"))
+    controls = {f"control_{name}": _sum_of_others(F.when(plain, F.col(name)), season) for name in _SUMS}
+    by_season = Window.partitionBy("metric").orderBy(F.month("month_start"))
+    miss = F.when(plain, F.expr("pow(uplift_pct / 100, 2)"))
+    return _conclude(
+        _compare(months.withColumns(controls), "metric", "month_start")
+        .withColumn("placebos", _sum_of_others(F.isnotnull(miss).cast("int"), by_season))
+        .withColumn("spread", F.sqrt(F.try_divide(_sum_of_others(miss, by_season), "placebos")))
+        .withColumn("standard_error", F.expr("greatest(standard_error, spread * abs(expected))"))
+        # Student's quantile to first order. Months of one season share controls, so two count as one.
+        .withColumn("critical", F.expr(f"{_Z_95} + coalesce(try_divide(2.4, placebos / 2), 0)"))
+        .drop("placebos", "spread")
     )
 
 
@@ -118,27 +165,49 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_uplift(read_feeds(spark, data_dir))
 
 
-def _compare_within_strata(units: DataFrame, stratum: list[str]) -> DataFrame:
-    """The treated units' observed and expected total in each stratum, and the gap's variance."""
-    moments = """struct(count(*) AS n, sum(before) AS before, sum(after) AS after,
-        var_pop(before) AS var_before, var_pop(after) AS var_after, covar_pop(before, after) AS covar)"""
+def promotion_holdout_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the data promotion against its randomly chosen control group."""
+    return compare_with_holdout(read_feeds(spark, data_dir))
+
+
+def _compare_within_months(sums: DataFrame, treatment: str) -> DataFrame:
+    arms = sums.groupBy("metric", "month_start", "segment").agg(
+        *(F.expr(f"sum(IF({treatment}, {name}, NULL)) AS {name}") for name in _SUMS),
+        *(F.expr(f"sum(IF({treatment}, NULL, {name})) AS control_{name}") for name in _SUMS),
+    )
+    return _conclude(_compare(arms.where("n > 0"), "metric").withColumn("critical", F.lit(_Z_95)))
+
+
+def _sum_of_others(addend: Column, ordered: WindowSpec) -> Column:
+    """The sum over a window's rows that differ from this one in the value that it is ordered by."""
+    sides = ((Window.unboundedPreceding, -1), (1, Window.unboundedFollowing))
+    return sum(F.coalesce(F.sum(addend).over(ordered.rangeBetween(*side)), F.lit(0)) for side in sides)
+
+
+def _compare(arms: DataFrame, *groups: str) -> DataFrame:
+    """Add up strata that have the `_SUMS` of their treated units and, prefixed, of their controls."""
 
     def spread(arm: str) -> str:
-        return f"{arm}.n * abs({arm}.var_after - 2 * trend * {arm}.covar + trend * trend * {arm}.var_before)"
+        return f"abs({arm}after_squared - 2 * trend * {arm}product + trend * trend * {arm}before_squared)"
 
+    about_mean = f"abs({spread('')} - pow(after - trend * before, 2) / n)"
+    variance = f"{about_mean} + pow(try_divide(before, control_before), 2) * {spread('control_')}"
     return (
-        units.groupBy(*stratum, "is_treated")
-        .agg(F.expr(f"{moments} AS arm"))
-        .groupBy(stratum)
-        .agg(F.expr("max(IF(is_treated, arm, NULL)) AS t"), F.expr("max(IF(is_treated, NULL, arm)) AS c"))
-        .where("t IS NOT NULL")
-        .withColumn("trend", F.expr("IF(c.before > 0, c.after / c.before, NULL)"))
-        .selectExpr(
-            *stratum,
-            "t.n AS treated",
-            "c.n AS controls",
-            "t.after AS observed",
-            "t.before * trend AS expected",
-            f"{spread('t')} + pow(try_divide(t.before, c.before), 2) * {spread('c')} AS variance",
+        arms.withColumn("trend", F.expr("IF(control_before > 0, control_after / control_before, NULL)"))
+        .groupBy(*groups)
+        .agg(
+            F.expr("sum(IF(trend IS NULL, 0, n)) AS treated"),
+            F.expr("sum(IF(trend IS NULL, n, 0)) AS unmatched"),
+            F.expr("sum(IF(trend IS NULL, 0, control_n)) AS controls"),
+            F.expr("sum(IF(trend IS NULL, NULL, after)) AS observed"),
+            F.expr("sum(before * trend) AS expected"),
+            F.expr("sum(after - before * trend) AS uplift"),
+            F.expr("try_divide(100 * sum(after - before * trend), sum(before * trend)) AS uplift_pct"),
+            F.expr(f"sqrt(sum({variance})) AS standard_error"),
         )
     )
+
+
+def _conclude(effects: DataFrame) -> DataFrame:
+    significant = F.expr("abs(uplift) > critical * standard_error")
+    return effects.withColumn("significant", significant).drop("critical")

@@ -231,8 +231,24 @@ CELL_OUTAGES = Table(
         Field("cause", "string"),
     ),
 )
+
+# Tables that only the models are measured with: confirmed fraud, and the promotion's control group.
+FRAUD_CASES = Table(
+    "fraud_cases",
+    (
+        Field("case_id", "bigint"),
+        Field("subscriber_id", "string"),
+        Field("fraud_date", "date"),
+        Field("kind", "string"),
+    ),
+)
+HOLDOUT = (
+    Table("holdout_subscribers", SUBSCRIBERS.fields),
+    Table("holdout_usage", (Field("usage_id", "bigint"), *USAGE_EVENTS.fields[1:])),
+)
 INPUT_TABLES = FEEDS | {
-    table.name: table for table in (PRICED_TARIFFS, SUBSCRIBER_UPDATES, FEED_RECORDS, CELL_OUTAGES)
+    table.name: table
+    for table in (PRICED_TARIFFS, SUBSCRIBER_UPDATES, FEED_RECORDS, CELL_OUTAGES, FRAUD_CASES, *HOLDOUT)
 }
 
 # The star schema: eight dimensions and four facts.

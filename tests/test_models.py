@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import shift_months
 from dialhouse.models.churn import churn_prediction, predict_churn
-from dialhouse.models.fraud import score_days, usage_fraud_scoring
+from dialhouse.models.fraud import review_alarms, score_days, usage_fraud_scoring
 from dialhouse.models.outages import detect_outages, outage_detection
 from dialhouse.models.payments import payment_failure_risk, score_payments
 from dialhouse.models.revenue import forecast_revenue, revenue_forecast
 from dialhouse.models.segments import segment_subscribers, subscriber_clusters
 from dialhouse.models.traffic import cell_traffic_forecast, forecast_traffic
-from dialhouse.models.uplift import estimate_uplift, promotion_uplift
+from dialhouse.models.uplift import (
+    USAGE_METRICS,
+    compare_with_holdout,
+    estimate_uplift,
+    promotion_effects,
+    promotion_uplift,
+    sum_outcomes,
+)
+from dialhouse.operators.frames import literal_rows, union_all
 from dialhouse.sources.feeds import read_feeds
 from tests.support import SERVICES, assert_matches_sql, run_all, run_sql, sql_beside, subscriber, usage
 
@@ -177,8 +185,17 @@ def test_fraud_scores_single_out_planted_days_but_not_a_steady_gateway(make_feed
         services=SERVICES,
         cell_sites=[{"cell_id": f"C{n}", "country": "A", "region": f"R{n % 2}"} for n in range(10)],
         usage_events=events,
+        fraud_cases=[
+            {"subscriber_id": code, "fraud_date": day, "kind": "volume_abuse"}
+            for code, day in [("S1", "2026-01-10")] * 2 + [("S4", "2026-01-10"), ("S4", "2025-01-01")]
+        ],
     )
-    alarms = score_days(feeds).where("suspicious").orderBy("subscriber_id").collect()
+    scored = score_days(feeds)
+    assert [row[:5] for row in review_alarms(feeds, scored).orderBy("confirmed").collect()] == [
+        (False, None, 21 * 40 - 2, 21 * 40 - 2, 2),
+        (True, "volume_abuse", 3, 2, 1),
+    ]
+    alarms = scored.where("suspicious").orderBy("subscriber_id").collect()
     assert [(row.subscriber_id, row.date.day, row.main_signal) for row in alarms] == [
         ("S1", 10, "volume"),
         ("S2", 20, "timing"),
@@ -209,3 +226,43 @@ def test_uplift_recovers_planted_effects_despite_trend_season_and_targeting(make
     planted = {("data_promotion", "data_mb"): 50, ("billing_discount", "data_mb"): 25}
     planted["billing_discount", "retained"] = 25
     assert len(effects) == 10 and effects == pytest.approx(dict.fromkeys(effects, 0) | planted)
+
+
+def test_a_holdout_separates_the_promotion_from_a_shock_in_the_same_month(make_feeds):
+    def group(prefix, april_factor):
+        codes = [f"{prefix}{number}" for number in range(1, 9)]
+        events = [
+            usage(code, f"2025-{month}-15 10:00:00", traffic_mb=int(code[1]) * factor)
+            for code in codes
+            for month, factor in (("03", 10), ("04", april_factor))
+        ]
+        return list(map(subscriber, codes)), events
+
+    tables = ("subscribers", "usage_events", "holdout_subscribers", "holdout_usage")
+    feeds = make_feeds(services=SERVICES, **dict(zip(tables, (*group("S", 30), *group("H", 20)))))
+    effects = {row.metric: (row.uplift_pct, row.significant) for row in compare_with_holdout(feeds).collect()}
+    assert effects["data_mb"] == (50, True) and effects["events"] == effects["retained"] == (0, False)
+
+
+def test_shocks_to_whole_months_raise_few_false_alarms_but_a_promotion_stands_out(spark):
+    draw, promotion = np.random.default_rng(4), date(2025, 4, 1)
+    months = [shift_months(date(2024, 1, 1), offset) for offset in range(36)]
+
+    def simulate(world):
+        shocks = draw.lognormal(0, 0.06, (36, 1, 4))
+        shocks[months.index(promotion)] *= 1.6
+        values = (shocks * draw.lognormal(3, 0.05, (36, 30, 4))).tolist()
+        panel = [
+            {"month_start": months[at], "segment": "Mass", "discounted": False, "retained": 1.0}
+            | dict(zip(USAGE_METRICS, values[at][unit]))
+            | {f"{metric}_before": value for metric, value in zip(USAGE_METRICS, values[at - 1][unit])}
+            for at in range(1, 36)
+            for unit in range(30)
+        ]
+        sums = sum_outcomes(literal_rows(spark, panel)).where("metric <> 'retained'")
+        return sums.withColumn("metric", F.concat("metric", F.lit(str(world))))
+
+    effects = promotion_effects(union_all(map(simulate, range(8))), promotion).collect()
+    placebos = [row.significant for row in effects if row.month_start.month not in (4, 5)]
+    assert all(row.significant for row in effects if row.month_start == promotion)
+    assert 0.02 < np.mean(placebos) < 0.08
