@@ -6,24 +6,41 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from dialhouse.plans.backfill import reload_days
+from dialhouse.plans.catalog import register_in_catalog, update_catalog
 from dialhouse.plans.daily_update import apply_all_deliveries
 from dialhouse.plans.full_load import IntegrityError, count_rows, create_tables, load_warehouse
+from dialhouse.plans.retention import unused_folders
 from dialhouse.plans.views import publish_store
-from dialhouse.schema import FACTS
+from dialhouse.schema import FACTS, FEEDS
 from dialhouse.session import build_session
-from dialhouse.sources.csv_files import MissingFeedError
-from dialhouse.sources.feeds import read_feeds
-from dialhouse.sources.store import ConcurrentWriteError, MissingTableError, Store
+from dialhouse.sources.csv_files import MalformedFeedError, MissingFeedError, locate_feed, read_feed
+from dialhouse.sources.feeds import Feeds, read_feeds
+from dialhouse.sources.lease import ConcurrentWriteError
+from dialhouse.sources.store import MissingTableError, Store
 from dialhouse.streaming.jobs import STREAM_JOBS, follow_landing_folder
+from dialhouse.streaming.runner import CheckpointMismatchError
+from dialhouse.streaming.subscribers import SUBSCRIBER_BASE, current_subscribers
 from dialhouse.warehouse.checks import audit_warehouse
 from dialhouse.warehouse.layout import Star
 
 log = logging.getLogger("dialhouse")
 
+# Failures whose message tells the user all that they need.
+_EXPECTED_ERRORS = (
+    CheckpointMismatchError,
+    ConcurrentWriteError,
+    IntegrityError,
+    MalformedFeedError,
+    MissingFeedError,
+    MissingTableError,
+)
+
 
 def create(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the twelve tables where they are absent."""
@@ -39,11 +56,25 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply the subscriber_updates and feed_records tables of a folder to the warehouse."""
-    store = Store(spark, options.warehouse)
+    store = Store(spark, options.warehouse, options.wait)
     apply_all_deliveries(store, read_feeds(spark, options.data_dir))
     count_rows(Star(store.snapshot())).show()
 
 
+def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the facts from first_day to last_day by those in a folder of the four CSV event feeds."""
+
+    def stage(name: str) -> DataFrame:
+        return read_feed(spark, locate_feed(spark, options.feed_dir, FEEDS[name]), FEEDS[name])
+
+    reload_days(Store(spark, options.warehouse), Feeds(stage), options.first_day, options.last_day)
+
+
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the tables and marts permanent views in a database of the catalog."""
+    register_in_catalog(Store(spark, options.warehouse), options.database)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder, with master tables from data_dir."""
     masters, store = read_feeds(spark, options.data_dir), Store(spark, options.store)
@@ -63,12 +94,16 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     with store.transaction() as transaction:
         for name in transaction.table_names:
             transaction.compact(transaction.describe(name), options.max_writes)
-    print(*store.unused_writes(), sep="\n")
+    update_catalog(store.snapshot())
+    print(*map(store.root.child, unused_folders(store)), sep="\n")
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a Spark SQL query on a store's tables and, if it is a warehouse, its mart views."""
-    publish_store(Store(spark, options.store).snapshot())
+    snapshot = Store(spark, options.store).snapshot()
+    publish_store(snapshot)
+    if SUBSCRIBER_BASE.name in snapshot.table_names:
+        current_subscribers(snapshot).createOrReplaceTempView("current_subscribers")
     _emit(spark.sql(options.query), options)
 
 
@@ -92,7 +127,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, "feed_dir", "warehouse").add_argument(
         "--strict", action="store_true", help="publish nothing if any constraint is violated"
     )
-    add(deliver, "data_dir", "warehouse")
+    add(deliver, "data_dir", "warehouse").add_argument(
+        "--wait", type=float, default=0, help="seconds to wait for another writer, such as a stream's batch"
+    )
+    reloading = add(backfill, "feed_dir", "warehouse")
+    for day in ("first_day", "last_day"):
+        reloading.add_argument(day, type=date.fromisoformat)
+    add(register, "warehouse", "database")
     streaming = add(stream, "landing_dir", "data_dir", "store")
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
@@ -113,7 +154,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.command(spark or build_session(), options)
-    except (MissingFeedError, MissingTableError, IntegrityError, ConcurrentWriteError) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     except (AnalysisException, SparkRuntimeException) as error:

@@ -44,7 +44,11 @@ def month_key(moment: str) -> Column:
 
 def date_from_key(key: str) -> Column:
     """The date that the number YYYYMMDD stands for."""
-    return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
+    return F.expr(date_from_key_sql(key))
+
+
+def date_from_key_sql(key: str) -> str:
+    return f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)"
 
 
 def time_key(moment: str, grain: str) -> Column:

@@ -27,12 +27,12 @@ def count_total(count: str, where: str | None = None) -> Column:
 
 def ratio(numerator: str, denominator: str, places: int = 4, precision: int = 28) -> Column:
     """The quotient, rounded once to at most five `places`. Null for a zero denominator."""
-    return F.expr(_rounded_quotient(numerator, denominator, places, precision))
+    return F.expr(quotient_sql(numerator, denominator, places, precision))
 
 
 def percentage(part: str, whole: str, places: int = 4, precision: int = 28) -> Column:
     """100 x part / whole, rounded once. Null unless `whole` is positive."""
-    quotient = _rounded_quotient(f"100BD * ({part})", whole, places, precision)
+    quotient = quotient_sql(f"100BD * ({part})", whole, places, precision)
     return F.expr(f"IF(({whole}) > 0, {quotient}, NULL)")
 
 
@@ -46,7 +46,7 @@ def counter_percentage(part: str, whole: str) -> Column:
         f"""CASE WHEN {whole} <= 0 THEN NULL
                  WHEN {whole} < {_SMALL_COUNT} AND {part} < {_SMALL_COUNT}
                       AND {part} > -{_SMALL_COUNT} THEN {hundredths} * 0.01
-                 ELSE {_rounded_quotient(f"100BD * {part}", whole, 2, 23)} END"""
+                 ELSE {quotient_sql(f"100BD * {part}", whole, 2, 23)} END"""
     )
 
 
@@ -59,11 +59,12 @@ def divide_amount(amount: str, divisor: int) -> Column:
     if divisor <= 0 or divisor % 2:
         raise ValueError(f"The divisor must be even and positive, unlike {divisor}")
     halves = f"try_cast(({amount}) * 10000 AS bigint) div {divisor // 2}"
-    exact = _rounded_quotient(amount, f"{divisor}BD", 4, 28)
+    exact = quotient_sql(amount, f"{divisor}BD", 4, 28)
     return F.expr(f"coalesce(round(({halves}) * 0.00005, 4), {exact})")
 
 
-def _rounded_quotient(numerator: str, denominator: str, places: int, precision: int) -> str:
+def quotient_sql(numerator: str, denominator: str, places: int, precision: int) -> str:
+    """`ratio` as SQL text."""
     # Spark's decimal division rounds by itself, which can push a value just short of a tie onto
     # it. Taking off the remainder first leaves a quotient that ends one digit after `places`.
     divisor = f"nullif({denominator}, 0)"

@@ -40,6 +40,17 @@ def repeated_keys(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFram
     )
 
 
+def tables_with_repeats(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
+    """The table_name of each table in whose whole-number key column a value stands twice.
+
+    This is exact, but keys travel as bitmaps, so dense ones shrink a thousandfold before the shuffle.
+    """
+    values = union_all(column_values(tables[name], name, [key], "bigint") for name, key in keys.items())
+    repeats = "count(value) > bitmap_count(bitmap_construct_agg(bitmap_bit_position(value)))"
+    buckets = values.groupBy("table_name", F.bitmap_bucket_number("value"))
+    return buckets.agg(F.expr(repeats).alias("repeats")).where("repeats").select("table_name").distinct()
+
+
 def compare_repeats(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """`repeated_keys` with the distinct_rows of each: 1 for plain repeats, more for a conflict.
 
@@ -80,18 +91,19 @@ def orphans(tables: Tables, children: Sequence[Table], parents: Sequence[Table])
     Returns table_name, column_name, code and row_count. Values are counted before they are looked
     up, so a hot one reaches the join as a single row.
     """
+    kind = "string" if any(parent.fields[0].type == "string" for parent in parents) else "bigint"
     used = union_all(
-        column_values(tables[name], name, columns)
+        column_values(tables[name], name, columns, kind)
         for name, columns in foreign_keys(children, parents).items()
     )
-    known = union_all(column_values(tables[p.name], p.name, [p.key]) for p in parents)
-    known = known.where(is_filled("value")).select("column_name", "value").distinct()
+    known = union_all(column_values(tables[p.name], p.name, [p.key], kind) for p in parents)
+    known = known.where("string(value) <> ''").select("column_name", "value").distinct()
     return (
         used.where("value IS NOT NULL")
         .groupBy("table_name", "column_name", "value")
         .agg(F.expr("count(*) AS row_count"))
         .join(known, ["column_name", "value"], "left_anti")
-        .selectExpr("table_name", "column_name", "value AS code", "row_count")
+        .selectExpr("table_name", "column_name", "string(value) AS code", "row_count")
     )
 
 
@@ -175,7 +187,9 @@ def measure_columns(
     return summary.selectExpr(f"'{table_name}' AS table_name", "inline(per_column)")
 
 
-def column_values(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Unpivot columns into table_name, column_name and value, which is text."""
-    pairs = ", ".join(f"struct('{name}' AS column_name, string({name}) AS value)" for name in columns)
+def column_values(
+    rows: DataFrame, table_name: str, columns: Sequence[str], kind: str = "string"
+) -> DataFrame:
+    """Unpivot columns into table_name, column_name and value, which has the type `kind`."""
+    pairs = ", ".join(f"struct('{name}' AS column_name, {kind}({name}) AS value)" for name in columns)
     return rows.selectExpr(f"'{table_name}' AS table_name", f"inline(array({pairs}))")

@@ -5,42 +5,50 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialhouse.plans.event_deliveries import append_deliveries, replay_quarantine
 from dialhouse.plans.full_load import count_rows
-from dialhouse.plans.master_deliveries import apply_csv_deliveries, apply_deliveries
+from dialhouse.plans.master_deliveries import apply_csv_deliveries, apply_deliveries, changed_deliveries
 from dialhouse.plans.star_load import load_star
-from dialhouse.plans.views import publish_views
-from dialhouse.schema import DIM_CELL_SITE, DIM_SUBSCRIBER, DIMENSIONS, FACTS
+from dialhouse.plans.views import publish_changes
+from dialhouse.schema import DIM_CELL_SITE, DIM_SUBSCRIBER, DIMENSIONS, FACTS, Dimension
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
-from dialhouse.sources.store import MissingTableError, Store, open_store
-from dialhouse.warehouse.layout import Star, holds_star
+from dialhouse.sources.store import Store, open_store
+from dialhouse.warehouse.layout import Star, require_star
 
 
 def apply_all_deliveries(store: Store, deliveries: Feeds) -> None:
     """Apply subscriber_updates and feed_records to a loaded warehouse, and publish its views.
 
     Master data comes first, so that it can release quarantined events and is there for the new
-    ones. Everything is published together, and deliveries that were applied before change nothing.
+    ones. Everything is published together, and a run with nothing new writes nothing. A delivery of
+    master data must be offered whole, and is applied again if it has changed; events may come in parts.
     """
     records = deliveries["feed_records"]
     with store.transaction() as transaction:
-        if not holds_star(transaction):
-            raise MissingTableError(f"There is no warehouse in {store.root.path}; load one first")
-
-        def apply_located() -> None:
-            # Both add to dim_geo, so one has to follow the other.
-            apply_deliveries(transaction, DIM_SUBSCRIBER, deliveries["subscriber_updates"])
-            apply_csv_deliveries(transaction, DIM_CELL_SITE, records)
-
-        apply_csv = partial(apply_csv_deliveries, transaction, records=records)
-        others = [partial(apply_csv, dimension) for dimension in DIMENSIONS if not dimension.has_place]
-        run_together(store.spark, [apply_located, *others])
-        run_together(store.spark, (partial(replay_quarantine, transaction, fact) for fact in FACTS))
+        require_star(transaction)
+        updated: set[Dimension] = set()
+
+        def update(*dimensions: Dimension) -> None:
+            for dimension in dimensions:
+                if dimension is DIM_SUBSCRIBER:
+                    apply, offered = apply_deliveries, deliveries["subscriber_updates"]
+                else:
+                    apply, offered = apply_csv_deliveries, records.where(F.col("feed") == dimension.feed.name)
+                if days := changed_deliveries(transaction, dimension, offered):
+                    apply(transaction, dimension, offered.where(F.col("delivered_on").isin(days)))
+                    updated.add(dimension)
+
+        # Subscribers and cells both add to dim_geo, so one has to follow the other.
+        others = (partial(update, dimension) for dimension in DIMENSIONS if not dimension.has_place)
+        run_together(store.spark, [partial(update, DIM_SUBSCRIBER, DIM_CELL_SITE), *others])
+        waiting = [fact for fact in FACTS if updated.intersection(fact.required_dimensions)]
+        run_together(store.spark, (partial(replay_quarantine, transaction, fact) for fact in waiting))
         for fact in FACTS:
             append_deliveries(transaction, fact, records)
-    publish_views(Star(store.snapshot()))
+    publish_changes(store)
 
 
 def warehouse_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:

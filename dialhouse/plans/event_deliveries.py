@@ -8,27 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.decimals import total
-from dialhouse.operators.frames import union_all
+from dialhouse.operators.lookup import lookup
 from dialhouse.plans.master_deliveries import apply_deliveries, delivery_days
-from dialhouse.plans.star_load import load_star
-from dialhouse.schema import DIM_DATE, DIM_SUBSCRIBER, DIM_TIME, FACT_USAGE, Fact
+from dialhouse.plans.star_load import extend_calendar, load_star
+from dialhouse.schema import DIM_SUBSCRIBER, FACT_USAGE, Fact
 from dialhouse.session import run_together
 from dialhouse.sources.csv_records import invalid_records, parse_records, valid_records
-from dialhouse.sources.feeds import Feeds, read_feeds
+from dialhouse.sources.feeds import read_feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, Transaction, open_store
-from dialhouse.warehouse.calendar import (
-    build_dim_date,
-    build_dim_time,
-    column_spans,
-    observed_times,
-    overall_span,
-    span_of_calendar,
-)
-from dialhouse.warehouse.facts import build_fact, rejected_events, screen_events
+from dialhouse.warehouse.facts import build_fact, rejected_events, screen_events, tally_events
 from dialhouse.warehouse.layout import (
     Star,
-    applied_days_mark,
+    applied_records,
     delivery_log,
     invalid_records_of,
     rejected_rows,
@@ -37,50 +29,31 @@ from dialhouse.warehouse.layout import (
 )
 
 
-def append_records(transaction: Transaction, fact: Fact, records: DataFrame) -> None:
-    """Append raw CSV records to a stored fact, each to the month of its event however late it is.
+def append_deliveries(transaction: Transaction, fact: Fact, records: DataFrame) -> list[date]:
+    """Append those raw CSV records of a fact's feed that are new, and return their delivery days.
 
-    Stored rows and their keys stay untouched. The calendar is extended to cover the new events, and
-    invalid records and rejected events go to their quarantines.
+    The ids of applied records are published together with the rows. Each record is therefore applied
+    once, whichever job offers it and however a delivery is split over files and runs. Events go to their
+    own month however late they are, and stored rows keep their keys. The calendar is extended to cover
+    them, and invalid records and rejected events go to their quarantines.
     """
+    new, days = _new_records(transaction, fact, records.where(F.col("feed") == fact.feed.name))
+    if not days:
+        return []
     star = Star(transaction)
-    parsed = materialize(parse_records(records, fact.feed), "parsed")
+    parsed = materialize(parse_records(new, fact.feed), "parsed")
     events = valid_records(parsed).select(*fact.feed.columns, "record_id")
-    batch = Feeds.of({fact.feed.name: events})
-
-    def extend_dates() -> None:
-        calendar = span_of_calendar(transaction.read(stored(DIM_DATE)))
-        span = overall_span(union_all([calendar, column_spans(batch, [fact.feed.name])]))
-        transaction.replace(stored(DIM_DATE), build_dim_date(span))
-
-    def extend_times() -> None:
-        times = union_all([transaction.read(stored(DIM_TIME)), observed_times(batch, [fact.feed])])
-        transaction.replace(stored(DIM_TIME), build_dim_time(times))
-
     run_together(
         transaction.spark,
         [
             lambda: transaction.append(stored(fact), build_fact(fact, events, star)),
             lambda: transaction.append(rejected_rows(fact), rejected_events(fact, events, star)),
             lambda: transaction.append(invalid_records_of(fact.feed), invalid_records(parsed)),
-            extend_dates,
-            extend_times,
+            lambda: transaction.append(applied_records(fact), new),
+            lambda: extend_calendar(transaction, materialize(tally_events(fact, events), "tally")),
         ],
     )
-
-
-def append_deliveries(transaction: Transaction, fact: Fact, records: DataFrame) -> list[date]:
-    """Append those whole deliveries of the fact's feed that are new, and return their days.
-
-    The store remembers the applied days together with the rows, so no rerun applies one twice.
-    """
-    applied = transaction.marks.get(applied_days_mark(fact), [])
-    records = records.where(F.col("feed") == fact.feed.name)
-    pending = [day for day in delivery_days(records) if str(day) not in applied]
-    if pending:
-        append_records(transaction, fact, records.where(F.col("delivered_on").isin(pending)))
-        transaction.marks[applied_days_mark(fact)] = sorted([*applied, *map(str, pending)])
-    return pending
+    return days
 
 
 def daily_usage_totals(snapshot: Snapshot) -> DataFrame:
@@ -99,12 +72,13 @@ def daily_usage_totals(snapshot: Snapshot) -> DataFrame:
 def replay_quarantine(transaction: Transaction, fact: Fact) -> None:
     """Move into the fact the quarantined events that the present dimensions accept.
 
-    Rows leave the quarantine in the transaction that loads them, so each is released only once.
+    Rows leave the quarantine in the transaction that loads them, so each is released only once. Only
+    the released rows are staged, and the quarantine is rewritten only if there are any.
     """
     star = Star(transaction)
     waiting = transaction.read(rejected_rows(fact)).drop("reason")
-    screened = materialize(screen_events(fact, waiting, star), "screened")
-    released = screened.where("reason IS NULL").drop("reason")
+    screened = screen_events(fact, waiting, star)
+    released = materialize(screened.where("reason IS NULL").drop("reason"), "released")
     if released.isEmpty():
         return
     run_together(
@@ -152,3 +126,18 @@ def replay_rejected_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         load_star(transaction, feeds, [FACT_USAGE])
     apply_subscribers_and_replay(store, feeds["subscriber_updates"])
     return released_usage_by_subscriber(store.snapshot())
+
+
+def _new_records(snapshot: Snapshot, fact: Fact, records: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The records that were never applied, each once, and their days. Only ids move to find them."""
+    offered = records.groupBy("record_id", "delivered_on").agg(F.expr("count(*) AS copies"))
+    offered = materialize(offered, "offered-ids")
+    days, first, last, most_copies = offered.selectExpr(
+        "collect_set(delivered_on)", "min(record_id)", "max(record_id)", "max(copies)"
+    ).first()
+    applied = snapshot.read(applied_records(fact), days).where(F.col("record_id").between(first, last))
+    if not applied.isEmpty():
+        new = materialize(offered.join(applied, "record_id", "left_anti"), "new-ids")
+        days = delivery_days(new)
+        records = lookup(records.where(F.col("delivered_on").isin(days)), new, "record_id", "left_semi", new)
+    return (records.dropDuplicates(["record_id"]) if days and most_copies > 1 else records), sorted(days)

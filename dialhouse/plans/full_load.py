@@ -5,23 +5,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.decimals import total
-from dialhouse.operators.frames import literal_rows, union_all
+from dialhouse.operators.frames import literal_rows, no_rows, union_all
 from dialhouse.plans.staging import stage_feed_folder
 from dialhouse.plans.star_load import Progress, load_dimensions, load_star
-from dialhouse.plans.views import publish_views, summarize_views
-from dialhouse.schema import DIM_CHANNEL, DIMENSIONS, FACTS, STAR, Table
+from dialhouse.plans.views import daily_totals, publish_changes, publish_views, summarize_views
+from dialhouse.schema import CHANNELS, DIM_CHANNEL, DIMENSIONS, FACTS, STAR, TARIFFS, Table
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.store import Snapshot, Store, Transaction, open_store
 from dialhouse.warehouse.checks import Violation, audit_warehouse
 from dialhouse.warehouse.layout import (
     Star,
-    applied_days_mark,
+    applied_records,
+    deliveries_mark,
     delivery_log,
     invalid_records_of,
     rejected_rows,
@@ -31,8 +33,15 @@ from dialhouse.warehouse.layout import (
 
 log = logging.getLogger(__name__)
 
-# Broken keys would make joins lose or double rows, so they stop even a load that isn't strict.
-_FATAL_RULES = ("unique", "foreign_key")
+# The periods that `warehouse_period_query` asks about: first and last day, or a year.
+STANDARD_PERIODS = {
+    "day": (date(2026, 12, 30), date(2026, 12, 30)),
+    "range": (date(2025, 3, 20), date(2025, 4, 9)),
+    "year": 2024,
+}
+
+# These mean that rows were lost or doubled, or would be by joins, and stop even a load that isn't strict.
+_FATAL_RULES = ("unique", "foreign_key", "balance")
 
 # Events quarantined for these reasons break a rule on a column, and so count as violations.
 _VIOLATING_REASONS = {
@@ -84,25 +93,27 @@ def refresh_warehouse(
     tables are published together: if the load stops or fails, readers keep the last complete
     warehouse, and running it again needs no clean-up.
 
-    Missing required values and overlong text are reported, and with `strict` fail the load.
+    Missing required values and overlong text are reported, and with `strict` fail the load. It
+    always fails if a fact's stored and quarantined rows don't add up to its feed.
     """
     with store.transaction() as transaction:
         _forget_deliveries(transaction)
         load_star(transaction, feeds, progress=progress)
         star = Star(transaction)
-        in_tables, in_quarantine, counts = run_together(
+        in_tables, in_quarantine, unbalanced, counts = run_together(
             store.spark,
             [
                 lambda: audit_warehouse(store.spark, star),
                 lambda: _quarantined_violations(transaction),
+                lambda: _unbalanced_facts(transaction, feeds),
                 lambda: count_rows(star).collect(),
             ],
         )
-        report = LoadReport(dict(counts), sorted(in_tables + in_quarantine))
+        report = LoadReport(dict(counts), sorted(in_tables + in_quarantine + unbalanced))
         if fatal := [found for found in report.violations if strict or found.rule in _FATAL_RULES]:
             raise IntegrityError(fatal)
         transaction.marks["last_load"] = asdict(report)
-    publish_views(star)
+    publish_changes(store)
     for violation in report.violations:
         log.warning("%s", violation)
     log.info("Loaded %s", ", ".join(f"{fact.name}: {report.row_counts[fact.name]}" for fact in FACTS))
@@ -110,10 +121,7 @@ def refresh_warehouse(
 
 
 def reconcile_load(snapshot: Snapshot, feeds: Feeds) -> DataFrame:
-    """Each feed's rows and total beside those of the stored fact and its quarantine.
-
-    After a full load these are the figures that `facts.reconcile` predicts from the feeds alone.
-    """
+    """Each feed's rows and total beside those of the stored fact and its quarantine."""
     parts = union_all(
         rows.select(
             F.lit(fact.name).alias("table_name"),
@@ -127,7 +135,8 @@ def reconcile_load(snapshot: Snapshot, feeds: Feeds) -> DataFrame:
             ("rejected", snapshot.read(rejected_rows(fact))),
         )
     )
-    return parts.groupBy("table_name").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
+    figures = [f"{part}_{kind}" for kind in ("rows", "total") for part in ("staged", "loaded", "rejected")]
+    return parts.groupBy("table_name").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def count_rows(star: Star, tables: Iterable[Table] = STAR) -> DataFrame:
@@ -181,6 +190,25 @@ def publish_bi_views(spark: SparkSession, data_dir: str, target: str | None = No
     return summarize_views(spark)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts, then count and sum what was stored and quarantined against what was staged."""
+    feeds, store = read_feeds(spark, data_dir), open_store(spark, None)
+    # Tariffs and channels decide nothing about whether an event loads.
+    unneeded = {feed.name: no_rows(spark, feed.ddl) for feed in (TARIFFS, CHANNELS)}
+    with store.transaction() as transaction:
+        load_star(transaction, feeds.replace(**unneeded))
+    return reconcile_load(store.snapshot(), feeds)
+
+
+def warehouse_period_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, and total its facts by date over each of the `STANDARD_PERIODS`."""
+    refresh_warehouse(open_store(spark, None), read_feeds(spark, data_dir))
+    return union_all(
+        daily_totals(spark, period).select(F.lit(name).alias("period"), "*")
+        for name, period in STANDARD_PERIODS.items()
+    )
+
+
 def warehouse_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse and list the constraints that would have failed a strict load."""
     report = refresh_warehouse(open_store(spark, target), read_feeds(spark, data_dir))
@@ -193,10 +221,23 @@ def _forget_deliveries(transaction: Transaction) -> None:
     for dimension in DIMENSIONS:
         transaction.drop(delivery_log(dimension))
         transaction.drop(invalid_records_of(dimension.feed))
+        transaction.marks.pop(deliveries_mark(dimension), None)
     for fact in FACTS:
         transaction.drop(released_rows(fact))
         transaction.drop(invalid_records_of(fact.feed))
-        transaction.marks.pop(applied_days_mark(fact), None)
+        transaction.drop(applied_records(fact))
+
+
+def _unbalanced_facts(snapshot: Snapshot, feeds: Feeds) -> list[Violation]:
+    gaps = reconcile_load(snapshot, feeds).selectExpr(
+        "table_name", *(f"abs(staged_{kind} - loaded_{kind} - rejected_{kind})" for kind in ("rows", "total"))
+    )
+    measures = {fact.name: fact.measure for fact in FACTS}
+    return [
+        Violation("balance", name, measures[name], row_gap)
+        for name, row_gap, total_gap in gaps.collect()
+        if row_gap or total_gap
+    ]
 
 
 def _quarantined_violations(snapshot: Snapshot) -> list[Violation]:

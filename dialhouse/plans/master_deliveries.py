@@ -36,7 +36,7 @@ from dialhouse.warehouse.dimensions import (
     upsert_dimension,
     with_place_names,
 )
-from dialhouse.warehouse.layout import delivery_log, stored
+from dialhouse.warehouse.layout import deliveries_mark, delivery_log, stored
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +82,17 @@ def apply_csv_deliveries(transaction: Transaction, dimension: Dimension, records
     apply_deliveries(transaction, dimension, accept_records(transaction, records, dimension.feed))
 
 
+def changed_deliveries(transaction: Transaction, dimension: Dimension, offered: DataFrame) -> list[date]:
+    """The days whose offered rows differ from those last applied. The caller must apply these."""
+    row_hash = f"CAST(xxhash64(to_json(struct({', '.join(offered.columns)}))) AS decimal(20))"
+    by_day = offered.groupBy("delivered_on").agg(F.expr(f"concat(count(*), ':', sum({row_hash}))"))
+    applied = transaction.marks.get(deliveries_mark(dimension), {})
+    changed = {day: digest for day, digest in by_day.collect() if applied.get(str(day)) != digest}
+    if changed:
+        transaction.marks[deliveries_mark(dimension)] = applied | {str(day): changed[day] for day in changed}
+    return sorted(changed)
+
+
 def rejected_codes(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     """The codes that a delivery didn't change because it had differing rows for them."""
     conflicts = snapshot.read(delivery_log(dimension)).where("conflicting")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.operators.frames import union_all
+from dialhouse.operators.lookup import fits_broadcast
 from dialhouse.schema import (
     DIM_DATE,
     DIM_GEO,
@@ -24,19 +25,23 @@ from dialhouse.schema import (
 )
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds, read_feeds
+from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Transaction, open_store
 from dialhouse.warehouse.calendar import (
+    DATED_COLUMNS,
     build_dim_date,
     build_dim_time,
     column_spans,
     observed_times,
     overall_span,
+    span_of_calendar,
 )
 from dialhouse.warehouse.dimensions import build_dim_geo, build_dimension
 from dialhouse.warehouse.facts import (
     build_fact,
     rejected_events,
     stand_in_dimensions,
+    tally_events,
     with_business_codes,
 )
 from dialhouse.warehouse.layout import Star, rejected_rows, stored
@@ -77,28 +82,47 @@ def load_star(
     """Write facts with the dimensions that they refer to, and quarantine the events left out.
 
     Facts look their keys up in the written dimensions. Independent tables are written side by side.
+    However large the dimensions, each feed is read three times: to tally, to load and to quarantine.
     """
     write = partial(_write, transaction, progress)
     dimensions = [d for d in DIMENSIONS if any(d in fact.dimensions for fact in facts)]
-    star = Star(transaction)
+    large = [d for d in dimensions if not fits_broadcast(feeds[d.feed.name])]
+    star, tallies = Star(transaction), {}
+
+    def tally(fact: Fact) -> None:
+        codes = [dimension.code for dimension in fact.dimensions if dimension in large]
+        tallies[fact] = materialize(tally_events(fact, feeds[fact.feed.name], codes), "tally")
 
     def load_dates() -> None:
-        spans = column_spans(feeds, (table.feed.name for table in (*dimensions, *facts)))
-        write(DIM_DATE, build_dim_date(overall_span(spans)))
+        lifetimes = [column_spans(feeds, [d.feed.name]) for d in dimensions if d.feed.name in DATED_COLUMNS]
+        write(DIM_DATE, build_dim_date(overall_span(union_all([*tallies.values(), *lifetimes]))))
 
     def load_times() -> None:
-        write(DIM_TIME, build_dim_time(observed_times(feeds, (fact.feed for fact in facts))))
+        write(DIM_TIME, build_dim_time(union_all(tallies.values())))
 
     def load_fact(fact: Fact) -> None:
-        write(fact, build_fact(fact, feeds[fact.feed.name], star))
+        write(fact, build_fact(fact, feeds[fact.feed.name], star, tallies[fact]))
 
     def quarantine(fact: Fact) -> None:
-        transaction.replace(rejected_rows(fact), rejected_events(fact, feeds[fact.feed.name], star))
+        rejected = rejected_events(fact, feeds[fact.feed.name], star, tallies[fact])
+        transaction.replace(rejected_rows(fact), rejected)
 
     load_members = partial(load_dimensions, transaction, feeds, dimensions, progress)
-    run_together(transaction.spark, [load_members, load_dates, load_times])
+    run_together(transaction.spark, [load_members, *(partial(tally, fact) for fact in facts)])
+    per_fact = (partial(step, fact) for step in (load_fact, quarantine) for fact in facts)
+    run_together(transaction.spark, [*per_fact, load_dates, load_times])
+
+
+def extend_calendar(transaction: Transaction, tally: DataFrame) -> None:
+    """Make dim_date and dim_time cover the events of a stored `tally_events` as well."""
+    dates, times = stored(DIM_DATE), stored(DIM_TIME)
+    span = overall_span(union_all([span_of_calendar(transaction.read(dates)), tally]))
     run_together(
-        transaction.spark, (partial(step, fact) for step in (load_fact, quarantine) for fact in facts)
+        transaction.spark,
+        [
+            lambda: transaction.replace(dates, build_dim_date(span)),
+            lambda: transaction.replace(times, build_dim_time(union_all([transaction.read(times), tally]))),
+        ],
     )
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialhouse.functions.calendar import date_from_key
 from dialhouse.functions.decimals import total
 from dialhouse.operators.frames import union_all
-from dialhouse.schema import STAR
-from dialhouse.sources.store import Snapshot
+from dialhouse.plans.catalog import update_catalog
+from dialhouse.schema import FACTS, STAR
+from dialhouse.sources.store import Snapshot, Store
 from dialhouse.warehouse.layout import Star, holds_star
 from dialhouse.warehouse.mart_inputs import FromStar
 from dialhouse.warehouse.marts import churn_mart, network_mart, revenue_mart
@@ -27,7 +31,7 @@ def publish_views(star: Star, all_sessions: bool = False) -> None:
     The views show one snapshot, so they stay consistent with each other while a load runs. With
     `all_sessions` they go to the `global_temp` database, which the application's sessions share.
     """
-    views = {table.name: star[table.name] for table in STAR}
+    views = {table.name: star.published(table) for table in STAR}
     views |= {name: mart(FromStar(star)) for name, mart, _ in MART_VIEWS}
     for name, rows in views.items():
         if all_sessions:
@@ -36,6 +40,13 @@ def publish_views(star: Star, all_sessions: bool = False) -> None:
             rows.createOrReplaceTempView(name)
 
 
+def publish_changes(store: Store) -> None:
+    """After a job has changed the warehouse, point this session's views and the catalog's at it."""
+    snapshot = store.snapshot()
+    update_catalog(snapshot)
+    publish_views(Star(snapshot))
+
+
 def publish_store(snapshot: Snapshot) -> None:
     """Give every table of a store a view, quarantines and logs too, plus the marts if it has a star."""
     others = set(snapshot.table_names)
@@ -46,6 +57,32 @@ def publish_store(snapshot: Snapshot) -> None:
         snapshot[name].createOrReplaceTempView(name)
 
 
+def daily_totals(spark: SparkSession, period: tuple[date, date] | int) -> DataFrame:
+    """Each published fact's and the network mart's row_count and total by date, for one period.
+
+    The period is a year, or a first and last day. Only its months are read.
+    """
+    network = spark.table("v_network_daily")
+    if isinstance(period, int):
+        days = spark.table("dim_date").where(F.col("year") == period).select("date_key")
+        facts = {fact: spark.table(fact.name).join(days, "date_key") for fact in FACTS}
+        network = network.where(F.year("date") == period)
+    else:
+        in_period = F.col("date_key").between(*(int(day.strftime("%Y%m%d")) for day in period))
+        facts = {fact: spark.table(fact.name).where(in_period) for fact in FACTS}
+        network = network.where(F.col("date").between(*period))
+    sources = [
+        (fact.name, rows.withColumn("date", date_from_key("date_key")), fact.measure)
+        for fact, rows in facts.items()
+    ]
+    return union_all(
+        rows.groupBy(F.lit(name).alias("source"), "date").agg(
+            F.expr("count(*) AS row_count"), total(measure).alias("total")
+        )
+        for name, rows, measure in [*sources, ("v_network_daily", network, "traffic_mb")]
+    )
+
+
 def summarize_views(spark: SparkSession) -> DataFrame:
     """Query each published mart by name for its row_count and headline total."""
     return union_all(

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and a numbered manifest lists the folders that make up each
 table. Readers follow the newest manifest, so a job that stops midway publishes nothing and can
-simply be run again. Nothing is overwritten or deleted::
+simply be run again. Nothing is overwritten, and only `plans.retention` removes anything::
 
     <root>/_manifests/0000000002.json
     <root>/fact_usage/write=w3f9c.../month_key=202401/part-....parquet
@@ -11,9 +11,8 @@ simply be run again. Nothing is overwritten or deleted::
 from __future__ import annotations
 
 import json
-import uuid
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -22,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialhouse.operators.frames import no_rows
 from dialhouse.sources.files import Folder
+from dialhouse.sources.lease import ConcurrentWriteError, sole_writer
 from dialhouse.sources.scratch import scratch_folder
 
 
@@ -30,7 +31,7 @@ from dialhouse.sources.scratch import scratch_folder
 class StoredTable:
     """The columns and layout of a stored table.
 
-    `serial` names a bigint column that writes fill with unique keys, rising from write to write.
+    `serial` names a bigint column whose nulls a write fills with unique keys, above all earlier ones.
     """
 
     name: str
@@ -44,10 +45,6 @@ class MissingTableError(LookupError):
     """A store has no table of the given name."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published to the store first. Nothing of this transaction became visible."""
-
-
 class Snapshot:
     """All tables of a store at one version. `marks` holds the jobs' progress notes."""
 
@@ -55,7 +52,7 @@ class Snapshot:
         self.spark = spark
         self.version = version
         self.marks: dict[str, Any] = manifest["marks"]
-        self._root = root
+        self.root = root
         self._tables: dict[str, dict[str, Any]] = manifest["tables"]
 
     @property
@@ -68,7 +65,7 @@ class Snapshot:
 
     def describe(self, name: str) -> StoredTable:
         if name not in self._tables:
-            raise MissingTableError(f"There is no table {name} in {self._root.path}")
+            raise MissingTableError(f"There is no table {name} in {self.root.path}")
         layout = self._tables[name]["layout"]
         return StoredTable(**{**layout, "sort_by": tuple(layout["sort_by"])})
 
@@ -93,8 +90,8 @@ class Snapshot:
 
     def _read_folders(self, table: StoredTable, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select().to(StructType.fromDDL(table.ddl)).limit(0)
-        base = self._root.child(table.name)
+            return no_rows(self.spark, table.ddl)
+        base = self.root.child(table.name)
         reader = self.spark.read.schema(table.ddl).option("basePath", base)
         return reader.load([f"{base}/{folder}" for folder in folders], "parquet").drop("write")
 
@@ -135,12 +132,15 @@ class Transaction(Snapshot):
         self._swap_folders(table, {*map(str, partitions), *_partitions_of(written)}, written)
         return _partitions_of(written)
 
-    def compact(self, table: StoredTable, max_writes: int = 1) -> None:
-        """Rewrite the partitions that consist of more than `max_writes` writes. No row changes."""
+    def compact(
+        self, table: StoredTable, max_writes: int = 1, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the partitions that consist of more than `max_writes` writes, through `merge` if given."""
         writes = Counter(map(_partition_of, self.folders(table)))
         if scattered := {partition for partition, count in writes.items() if count > max_writes}:
             self._settle_last_key(table)
             rows = self.read(table, scattered)
+            rows = merge(rows) if merge else rows
             rows = rows if table.partition_by else rows.hint("rebalance")
             self._swap_folders(table, scattered, self._write(table, rows, first_key=None))
 
@@ -153,12 +153,13 @@ class Transaction(Snapshot):
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         if table.serial and first_key:
             # Keys are drawn after the last shuffle, where a retried task can't collide with others.
-            rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + first_key)
-        write = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(partitioning).parquet(self._root.child(f"{table.name}/{write}"))
+            drawn = F.monotonically_increasing_id() + first_key
+            rows = rows.withColumn(table.serial, F.coalesce(table.serial, drawn))
+        write = self.root.new_name(f"{table.name}/write=w").removeprefix(f"{table.name}/")
+        rows.write.partitionBy(partitioning).parquet(self.root.child(f"{table.name}/{write}"))
         if not partitioning:
             return [write]
-        names = self._root.names(f"{table.name}/{write}/{table.partition_by}=*")
+        names = self.root.names(f"{table.name}/{write}/{table.partition_by}=*")
         return [f"{write}/{name}" for name in names]
 
     def _settle_last_key(self, table: StoredTable) -> int:
@@ -177,50 +178,41 @@ class Transaction(Snapshot):
 
 
 class Store:
-    """A folder of tables with any number of readers and one writer at a time."""
+    """A folder of tables with any number of readers and one writer at a time.
+
+    A writer that finds another at work waits up to `wait_seconds`, and then fails before it has begun.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, wait_seconds: float = 0):
         self.spark = spark
         self.root = Folder(spark, path)
         self._manifests = Folder(spark, self.root.child("_manifests"))
+        self._leases = Folder(spark, self.root.child("_leases"))
+        self._wait_seconds = wait_seconds
 
-    def snapshot(self) -> Snapshot:
-        """The tables as last published. Later writes don't affect it."""
-        return Snapshot(self.spark, self.root, *self._latest_manifest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as last published, or at an earlier version. Later writes don't affect it."""
+        return Snapshot(self.spark, self.root, *self._manifest(version))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the `with` block together, unless it raises."""
-        transaction = Transaction(self.spark, self.root, *self._latest_manifest())
-        before = transaction.manifest()
-        yield transaction
-        if transaction.manifest() == before:
-            return
-        try:
-            name = f"{transaction.version + 1:010d}.json"
-            self._manifests.publish_text(name, transaction.manifest())
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root.path} changed during the write") from error
-
-    def unused_writes(self) -> list[str]:
-        """The paths of the writes that the latest version doesn't use: superseded or never published.
-
-        Older snapshots and running jobs may still need them, so removing them is left to the
-        operator's retention policy.
-        """
-        snapshot, unused = self.snapshot(), []
-        for name in self.root.names("[^_.]*"):
-            known = name in snapshot.table_names
-            used = set(map(_write_of, snapshot.folders(snapshot.describe(name)) if known else ()))
-            writes = self.root.names(f"{name}/write=*")
-            unused += [self.root.child(f"{name}/{write}") for write in writes if write not in used]
-        return unused
-
-    def _latest_manifest(self) -> tuple[int, dict[str, Any]]:
-        latest = self._manifests.last_name("*.json")
-        if latest is None:
+        with sole_writer(self._leases, self._wait_seconds):
+            transaction = Transaction(self.spark, self.root, *self._manifest())
+            before = transaction.manifest()
+            yield transaction
+            if transaction.manifest() == before:
+                return
+            try:
+                self._manifests.publish_text(_manifest_name(transaction.version + 1), transaction.manifest())
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.root.path} changed during the write") from error
+
+    def _manifest(self, version: int | None = None) -> tuple[int, dict[str, Any]]:
+        name = self._manifests.last_name("*.json") if version is None else _manifest_name(version)
+        if name is None:
             return 0, {"tables": {}, "marks": {}}
-        return int(latest.removesuffix(".json")), json.loads(self._manifests.read_text(latest))
+        return int(name.removesuffix(".json")), json.loads(self._manifests.read_text(name))
 
 
 def open_store(spark: SparkSession, path: str | None) -> Store:
@@ -228,6 +220,10 @@ def open_store(spark: SparkSession, path: str | None) -> Store:
     return Store(spark, path or scratch_folder(spark, "store"))
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _empty_entry(table: StoredTable) -> dict[str, Any]:
     return {"layout": asdict(table), "folders": [], "last_key": 0}
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialhouse.functions.calendar import month_key
+from dialhouse.functions.calendar import day_of, month_key
 from dialhouse.functions.decimals import percentage
+from dialhouse.operators.frames import union_all
 from dialhouse.operators.lookup import prefilter
 from dialhouse.plans.stored_marts import add_measurements_to_mart, months_of
 from dialhouse.rules.quality import IS_POOR, call_totals
@@ -15,16 +16,16 @@ from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Store, StoredTable, Transaction
-from dialhouse.streaming.runner import replace_rows, start_job
+from dialhouse.streaming.runner import remember, replace_rows, start_job
 from dialhouse.warehouse.accepted import call_measurements, join_known
 
-_WINDOW = ["cell_id", "window_start", "month_key"]
+_WINDOW = ["day", "cell_id", "window_start", "month_key"]
 _WINDOW_SUMS = "cell_id string, window_start timestamp_ntz, attempts bigint, successes bigint"
 
-# What each batch added to each window. A window's figures are the sum of its rows.
+# A window's figures are the sum of its rows, of which each batch since the last merge may have added one.
 CELL_WINDOWS = StoredTable(
     "cell_windows",
-    f"{_WINDOW_SUMS}, month_key int",
+    f"{_WINDOW_SUMS}, day date, month_key int",
     partition_by="month_key",
     sort_by=("window_start", "cell_id"),
 )
@@ -65,27 +66,28 @@ def start_cell_alerts(
             call_measurements(masters.replace(network_kpi=batch))
             .groupBy("cell_id", sliding["start"].alias("window_start"))
             .agg(*call_totals())
-            .withColumn("month_key", month_key("window_start"))
+            .withColumns({"day": day_of("window_start"), "month_key": month_key("window_start")})
         )
         arrived = materialize(join_known(sums, masters, "cell_sites"), "windows")
-        months = months_of(arrived)
-        earlier = prefilter(transaction.read(CELL_WINDOWS, months), arrived, _WINDOW)
-        touched = arrived.select(_WINDOW)
-        alerts = (
-            earlier.unionByName(arrived)
-            .groupBy(_WINDOW)
-            .agg(F.expr("sum(attempts) AS attempts"), F.expr("sum(successes) AS successes"))
-            .where(f"attempts >= {min_attempts} AND {IS_POOR}")
-            .join(touched, _WINDOW)
-            .withColumn("success_pct", percentage("successes", "attempts", places=2, precision=26))
-        )
+        earlier = prefilter(transaction.read(CELL_WINDOWS, months_of(arrived)), arrived, _WINDOW)
+        is_alert = F.expr(f"attempts >= {min_attempts} AND {IS_POOR}")
+        before = _add_up(earlier).join(arrived.select(_WINDOW), _WINDOW).withColumn("was_alert", is_alert)
+        judged = _add_up(union_all([before, arrived]), F.expr("any(was_alert) AS was_alert"))
+        changed = materialize(judged.where(is_alert | F.col("was_alert")).drop("day", "was_alert"), "alerts")
+        success = percentage("successes", "attempts", places=2, precision=26)
+        alerts = changed.where(is_alert).withColumn("success_pct", success)
         run_together(
             transaction.spark,
             [
-                lambda: transaction.append(CELL_WINDOWS, arrived),
-                lambda: replace_rows(transaction, CELL_ALERTS, months, touched, alerts),
+                lambda: remember(transaction, CELL_WINDOWS, arrived, _add_up),
+                lambda: replace_rows(transaction, CELL_ALERTS, changed.select(_WINDOW[1:]), alerts),
             ],
         )
 
     needed = measurements.select("kpi_ts", "cell_id", "call_attempts", "call_successes")
     return start_job("cell_alerts", needed, store, update, interval)
+
+
+def _add_up(windows: DataFrame, *more: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("attempts", "successes"))
+    return windows.groupBy(_WINDOW).agg(*sums, *more)

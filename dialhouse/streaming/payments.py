@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialhouse.functions.calendar import hour_number, month_key
+from dialhouse.functions.calendar import day_of, each_day, hour_number, month_key
 from dialhouse.operators.frames import union_all
-from dialhouse.operators.lookup import lookup, prefilter
+from dialhouse.operators.lookup import lookup, prefilter, skip_other_values
 from dialhouse.plans.stored_marts import months_of
 from dialhouse.rules.money import IS_FEE, SUCCEEDED
 from dialhouse.schema import AMOUNT, BILLING, PAYMENTS
@@ -19,19 +22,21 @@ from dialhouse.sources.store import Store, StoredTable, Transaction
 from dialhouse.streaming.runner import start_job
 from dialhouse.warehouse.accepted import dated_charges, dated_payments, lookup_known
 
-# Payments without a timestamp have month_key 0.
+# Payments without a timestamp are filed under this day.
+_UNDATED = "DATE '1900-01-01'"
+
 DISTINCT_PAYMENTS = StoredTable(
     "distinct_payments",
-    f"{PAYMENTS.ddl}, month_key int",
+    f"{PAYMENTS.ddl}, day date, month_key int",
     partition_by="month_key",
     sort_by=("payment_ts",),
 )
 FEES_AND_PAYMENTS = StoredTable(
     "fees_and_payments",
     f"""is_fee boolean, subscriber_id string, row_id string, moment timestamp_ntz, amount {AMOUNT},
-        month_key int""",
+        day date, month_key int""",
     partition_by="month_key",
-    sort_by=("is_fee", "subscriber_id"),
+    sort_by=("day", "subscriber_id"),
 )
 FEE_PAYMENT_PAIRS = StoredTable(
     "fee_payment_pairs",
@@ -43,18 +48,19 @@ FEE_PAYMENT_PAIRS = StoredTable(
 def start_payment_dedup(payments: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each distinct payment row once, however long after the original a repeat arrives.
 
-    The output doubles as the job's memory: a repeat can only be in the month of its own timestamp.
+    The output doubles as the job's memory: a repeat can only be on the day of its own timestamp.
     Rows that share an id but differ elsewhere are corrections and all pass.
     """
     # Structs compare null with null as equal, which is what telling a repeat needs.
     whole_row = F.struct(*PAYMENTS.columns).alias("payment")
-    month = F.coalesce(month_key("payment_ts"), F.lit(0)).alias("month_key")
+    day = F.expr(f"coalesce(date(payment_ts), {_UNDATED}) AS day")
 
     def append_new(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct().select(whole_row, month), "payments")
-        passed = transaction.read(DISTINCT_PAYMENTS, months_of(arrived)).select(whole_row)
-        new = arrived.join(prefilter(passed, arrived, ["payment"]), "payment", "left_anti")
-        transaction.append(DISTINCT_PAYMENTS, new.select("payment.*", "month_key"))
+        dated = batch.distinct().select(whole_row, day).withColumn("month_key", month_key("day"))
+        arrived = materialize(dated, "payments")
+        passed = transaction.read(DISTINCT_PAYMENTS, months_of(arrived)).select(whole_row, "day")
+        new = arrived.join(prefilter(passed, arrived, ["day", "payment"]), "payment", "left_anti")
+        transaction.append(DISTINCT_PAYMENTS, new.select("payment.*", "day", "month_key"))
 
     return start_job("payment_dedup", payments, store, append_new, interval)
 
@@ -86,10 +92,11 @@ def start_fee_payment_match(
     )
 
     def match(transaction: Transaction, batch: DataFrame) -> None:
-        known = lookup_known(batch, masters, "subscribers").withColumn("month_key", month_key("moment"))
-        arrived = materialize(known, "fees-and-payments")
-        nearby = transaction.read(FEES_AND_PAYMENTS, _months_around(months_of(arrived), within_hours))
-        earlier = prefilter(nearby, arrived, ["subscriber_id"])
+        known = lookup_known(batch, masters, "subscribers").withColumn("day", day_of("moment"))
+        arrived = materialize(known.withColumn("month_key", month_key("day")), "fees-and-payments")
+        days = _days_of_partners(arrived, within_hours)
+        nearby = transaction.read(FEES_AND_PAYMENTS, {100 * day.year + day.month for day in days})
+        earlier = prefilter(skip_other_values(nearby, "day", days), arrived, ["subscriber_id"])
         of_new_fees = _pair_up(arrived, earlier.unionByName(arrived), within_hours)
         of_old_fees = _pair_up(earlier, arrived, within_hours)
         run_together(
@@ -123,9 +130,8 @@ def _pair_up(fee_source: DataFrame, payment_source: DataFrame, within_hours: int
     return lookup(payments, fees, ["subscriber_id", "period"]).where(in_window)
 
 
-def _months_around(months: list[int], hours: int) -> set[int]:
-    """The month keys with any moment within `hours` of one of the given months."""
-    reach = hours // (28 * 24) + 1
-    counts = (month // 100 * 12 + month % 100 - 1 for month in months)
-    nearby = {count + offset for count in counts for offset in range(-reach, reach + 1)}
-    return {count // 12 * 100 + count % 12 + 1 for count in nearby}
+def _days_of_partners(arrived: DataFrame, hours: int) -> list[date]:
+    """The days on which the rows can have partners: after a fee, and before a payment."""
+    reach = ceil(hours / 24)
+    days = each_day(f"day - IF(is_fee, 0, {reach})", f"day + IF(is_fee, {reach}, 0)")
+    return [day for (day,) in arrived.select("day", "is_fee").distinct().select(days).distinct().collect()]

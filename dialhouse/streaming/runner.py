@@ -1,24 +1,35 @@
 """Running a stream into a store, each batch exactly once.
 
 Feeds deliver rows months late and none may be dropped, so no watermark could ever evict state. The
-jobs therefore keep their memory in month-partitioned tables rather than in the executors, and a
-batch reads only the months that it touches.
+jobs therefore keep their memory in tables rather than in the executors. Those are partitioned by month
+and sorted by day, and a batch pushes its own days into the scan, so it reads only what it touches.
+Batches append to their memory, which is merged once it has `MAX_WRITES` pieces.
 
 Master tables given as `Feeds` are opened once, so a job sees changes to them when it is next started.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import hashlib
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dialhouse.plans.catalog import update_catalog
+from dialhouse.plans.stored_marts import months_of
 from dialhouse.schema import INPUT_TABLES
+from dialhouse.sources.files import Folder
 from dialhouse.sources.scratch import scratch_scope
 from dialhouse.sources.store import Store, StoredTable, Transaction
 
 MAX_BATCH_BYTES = 64 * 1024**3
+MAX_WRITES = 16
+
+
+class CheckpointMismatchError(RuntimeError):
+    """A job's checkpoint and its store disagree about what has been applied."""
 
 
 def read_arrivals(
@@ -38,37 +49,71 @@ def start_job(
     store: Store,
     apply_batch: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
+    changes_warehouse: bool = False,
 ) -> StreamingQuery:
     """Apply each batch of a stream to a store, resuming where the job of this name left off.
 
     With an `interval` such as '1 minute' the job keeps running; without one it stops when it has
     caught up. A batch's number is published together with its writes, so a batch that Spark offers
-    again after a crash is recognized and not applied twice.
+    again after a crash is recognized and not applied twice. Batch numbers mean nothing to another
+    checkpoint, so a lost, older or newer one raises `CheckpointMismatchError` before anything is read.
+    A batch waits its turn behind the store's other writers.
     """
-    mark = f"streams/{name}"
+    mark, checkpoint = f"streams/{name}", Folder(store.spark, store.root.child(f"_streams/{name}"))
+    _verify_checkpoint(checkpoint, store.snapshot().marks.get(mark))
+    patient_store = Store(store.spark, store.root.path, wait_seconds=math.inf)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(), store.transaction() as transaction:
-            if batch_id > transaction.marks.get(mark, -1):
+        with scratch_scope(), patient_store.transaction() as transaction:
+            identity = _identify_batch(checkpoint, batch_id)
+            if transaction.marks.get(mark) != identity:
                 apply_batch(transaction, batch)
-                transaction.marks[mark] = batch_id
+                transaction.marks[mark] = identity
+        if changes_warehouse:
+            update_catalog(store.snapshot())
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", store.root.child(f"_streams/{name}"))
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )
 
 
-def replace_rows(
+def replace_rows(transaction: Transaction, table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
+    """Put `rows` in place of the stored rows that match `keys`. Only the keys' months are rewritten."""
+    if months := months_of(keys):
+        kept = transaction.read(table, months).join(keys, keys.columns, "left_anti")
+        transaction.replace_partitions(table, kept.unionByName(rows), months)
+    transaction.create(table)
+
+
+def remember(
     transaction: Transaction,
     table: StoredTable,
-    partitions: Sequence[int | str],
-    keys: DataFrame,
     rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Put `rows` in place of the stored rows that match `keys`. All lie within `partitions`."""
-    kept = transaction.read(table, partitions).join(keys, keys.columns, "left_anti")
-    transaction.replace_partitions(table, kept.unionByName(rows), partitions)
+    """Append changes to a table, and fold them with `merge` where `MAX_WRITES` have piled up."""
+    transaction.append(table, rows)
+    transaction.compact(table, MAX_WRITES, merge)
+
+
+def _identify_batch(checkpoint: Folder, batch_id: int) -> dict[str, int | str]:
+    """A batch's number and a digest of Spark's plan for it, which says what it reads and when it began."""
+    plan = checkpoint.read_text(f"offsets/{batch_id}") if checkpoint.has(f"offsets/{batch_id}") else ""
+    return {"batch": batch_id, "offsets": hashlib.sha256(plan.encode()).hexdigest()}
+
+
+def _verify_checkpoint(checkpoint: Folder, last_applied: dict | None) -> None:
+    batch_id = last_applied["batch"] if last_applied else -1
+    if last_applied and _identify_batch(checkpoint, batch_id) != last_applied:
+        problem = f"doesn't know batch {batch_id}, which the store has applied"
+    elif any(int(name) > batch_id for name in checkpoint.names("commits/[0-9]*")):
+        problem = "has finished batches that the store lacks"
+    else:
+        return
+    raise CheckpointMismatchError(
+        f"{checkpoint.path} {problem}. Restore both from one backup, or run the job into a new store."
+    )

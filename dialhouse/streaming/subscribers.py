@@ -3,64 +3,58 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialhouse.functions.labels import is_filled
 from dialhouse.operators.keys import latest_per_key
 from dialhouse.schema import SUBSCRIBER_UPDATES, SUBSCRIBERS
 from dialhouse.sources.feeds import Feeds
-from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction
-from dialhouse.streaming.runner import replace_rows, start_job
+from dialhouse.streaming.runner import remember, start_job
 
 # Each row keeps the delivery and id of the update that it came from, or nulls if from none.
-LIVE_SUBSCRIBERS = StoredTable(
-    "live_subscribers",
-    f"{SUBSCRIBER_UPDATES.ddl}, bucket int",
-    partition_by="bucket",
-    sort_by=("subscriber_id",),
-)
-_BUCKETS_MARK = "buckets/live_subscribers"
-_SUBSCRIBERS_PER_BUCKET = 250_000
+SUBSCRIBER_BASE = StoredTable("subscriber_base", SUBSCRIBER_UPDATES.ddl)
+SUBSCRIBER_CHANGES = StoredTable("subscriber_changes", SUBSCRIBER_UPDATES.ddl)
+_BASE_ROWS_MARK = "rows/subscriber_base"
 
 
 def start_subscriber_upsert(
-    updates: DataFrame, masters: Feeds, store: Store, interval: str | None = None
+    updates: DataFrame, masters: Feeds, store: Store, merge_share: float = 0.1, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one current row per subscriber, starting from the master table.
+    """Keep the `current_subscribers` up to date, starting from the master table.
 
-    The latest delivery wins, then the greatest update_id, in whatever order updates arrive. The table
-    is split into hash buckets, and a batch rewrites only the buckets that it touches.
+    The latest delivery wins, then the greatest update_id, in whatever order updates arrive. A batch
+    only appends its changes. They are merged into the base table once they reach `merge_share` of its
+    rows, so that in the long run an update costs a fixed number of rewritten rows.
     """
-    with store.transaction() as transaction:
-        if _BUCKETS_MARK not in transaction.marks:
-            buckets = masters["subscribers"].count() // _SUBSCRIBERS_PER_BUCKET + 2
-            transaction.marks[_BUCKETS_MARK] = buckets
-            subscribers = masters.members("subscribers", *SUBSCRIBERS.columns[1:])
-            transaction.replace(LIVE_SUBSCRIBERS, _with_bucket(subscribers, transaction))
+
+    def store_base(transaction: Transaction, subscribers: DataFrame) -> None:
+        transaction.replace(SUBSCRIBER_BASE, subscribers)
+        transaction.drop(SUBSCRIBER_CHANGES)
+        transaction.marks[_BASE_ROWS_MARK] = transaction.read(SUBSCRIBER_BASE).count()
 
     def upsert(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = materialize(_with_bucket(_winners(batch), transaction), "updates")
-        touched = [number for (number,) in arrived.select("bucket").distinct().collect()]
-        codes = arrived.select("subscriber_id")
-        contested = transaction.read(LIVE_SUBSCRIBERS, touched).join(codes, "subscriber_id")
-        winners = _winners(contested.unionByName(arrived))
-        replace_rows(transaction, LIVE_SUBSCRIBERS, touched, codes, winners)
+        remember(transaction, SUBSCRIBER_CHANGES, _winners(batch), _winners)
+        if transaction.read(SUBSCRIBER_CHANGES).count() > merge_share * transaction.marks[_BASE_ROWS_MARK]:
+            store_base(transaction, _merged(transaction))
 
-    identified = updates.where(is_filled("subscriber_id"))
-    return start_job("subscriber_upsert", identified, store, upsert, interval)
+    if _BASE_ROWS_MARK not in store.snapshot().marks:
+        with store.transaction() as transaction:
+            store_base(transaction, masters.members("subscribers", *SUBSCRIBERS.columns[1:]))
+    return start_job("subscriber_upsert", updates.where(is_filled("subscriber_id")), store, upsert, interval)
 
 
 def current_subscribers(snapshot: Snapshot) -> DataFrame:
-    """The stored subscribers, each with the update_id that it last took over, if any."""
-    return snapshot.read(LIVE_SUBSCRIBERS).select("subscriber_id", "update_id", *SUBSCRIBERS.columns[1:])
+    """One row per subscriber, with the update_id that it last took over, if any."""
+    return _merged(snapshot).select("subscriber_id", "update_id", *SUBSCRIBERS.columns[1:])
 
 
 def _winners(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["subscriber_id"], ["delivered_on", "update_id"])
 
 
-def _with_bucket(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
-    buckets = snapshot.marks[_BUCKETS_MARK]
-    return rows.withColumn("bucket", F.expr(f"int(pmod(xxhash64(subscriber_id), {buckets}))"))
+def _merged(snapshot: Snapshot) -> DataFrame:
+    base, changes = snapshot.read(SUBSCRIBER_BASE), snapshot.read(SUBSCRIBER_CHANGES)
+    codes = changes.select("subscriber_id")
+    contested = base.join(codes, "subscriber_id", "left_semi").unionByName(changes)
+    return base.join(codes, "subscriber_id", "left_anti").unionByName(_winners(contested))

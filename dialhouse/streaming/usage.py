@@ -10,26 +10,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialhouse.functions.calendar import day_of, month_key, month_start
 from dialhouse.functions.decimals import TOTAL, total
-from dialhouse.operators.lookup import prefilter
-from dialhouse.plans.event_deliveries import append_records
+from dialhouse.operators.lookup import lookup, prefilter
+from dialhouse.operators.ordered import running_totals
+from dialhouse.plans.event_deliveries import append_deliveries
 from dialhouse.plans.stored_marts import add_usage_to_mart, months_of
 from dialhouse.schema import FACT_USAGE, Fact
 from dialhouse.session import run_together
 from dialhouse.sources.feeds import Feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Snapshot, Store, StoredTable, Transaction
-from dialhouse.streaming.runner import replace_rows, start_job
+from dialhouse.streaming.runner import remember, replace_rows, start_job
 from dialhouse.warehouse.accepted import dated_usage, lookup_known
 from dialhouse.warehouse.facts import with_business_codes
 from dialhouse.warehouse.layout import Star, stored
 
 WARNING_LEVELS_MB = (1024, 5120, 10240)
 
+_SUBSCRIBER_MONTH = ["subscriber_id", "month_key"]
+_SUBSCRIBER_DAY = ["day", *_SUBSCRIBER_MONTH]
+
 DATA_TRAFFIC = StoredTable(
     "data_traffic",
-    f"subscriber_id string, event_ts timestamp_ntz, traffic_mb {TOTAL}, month_key int",
+    f"subscriber_id string, event_ts timestamp_ntz, traffic_mb {TOTAL}, day date, month_key int",
+    partition_by="month_key",
+    sort_by=("day", "subscriber_id"),
+)
+DAILY_TRAFFIC = StoredTable(
+    "daily_data_traffic",
+    f"subscriber_id string, traffic_mb {TOTAL}, day date, month_key int",
     partition_by="month_key",
-    sort_by=("subscriber_id", "event_ts"),
+    sort_by=("subscriber_id",),
 )
 DATA_CAP_ALERTS = StoredTable(
     "data_cap_alerts",
@@ -44,15 +54,15 @@ def start_fact_append(
 ) -> StreamingQuery:
     """Parse arriving CSV records and append them to a fact of a store that has its dimensions.
 
-    Invalid records and rejected events are quarantined with a reason, in the same transaction. This
-    job replaces `append_deliveries` for its feed: neither knows what the other has appended.
+    Invalid records and rejected events are quarantined with a reason, in the same transaction. The
+    daily update may be offered the same records: whichever job comes second skips them.
     """
     own_records = records.where(F.col("feed") == fact.feed.name)
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
-        append_records(transaction, fact, batch)
+        append_deliveries(transaction, fact, batch)
 
-    return start_job(fact.name, own_records, store, append, interval)
+    return start_job(fact.name, own_records, store, append, interval, changes_warehouse=True)
 
 
 def appended_facts(snapshot: Snapshot, fact: Fact = FACT_USAGE) -> DataFrame:
@@ -82,27 +92,27 @@ def start_data_cap_alerts(
 ) -> StreamingQuery:
     """Keep a table of the moments at which subscribers' monthly data use reached each level.
 
-    A late row can move a crossing earlier, so the data traffic is stored, and the crossings of each
-    subscriber-month that a batch touches are worked out again.
+    A late row can move a crossing earlier, so the data traffic is stored, and also its daily totals.
+    Those tell the day of each crossing that a batch can have moved, and only such days' events are read.
     """
     data = usage.where("service_code = 'DATA' AND traffic_mb > 0")
-    subscriber_month = ["subscriber_id", "month_key"]
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        traffic = (
-            lookup_known(dated_usage(masters.replace(usage_events=batch)), masters, "subscribers")
-            .groupBy("subscriber_id", "event_ts", month_key("event_ts").alias("month_key"))
-            .agg(total("traffic_mb").alias("traffic_mb"))
-        )
-        arrived = materialize(traffic, "traffic")
-        months, touched = months_of(arrived), arrived.select(subscriber_month).distinct()
-        earlier = prefilter(transaction.read(DATA_TRAFFIC, months), touched, subscriber_month)
-        found = level_crossings(earlier.unionByName(arrived), touched, levels_mb)
+        known = lookup_known(dated_usage(masters.replace(usage_events=batch)), masters, "subscribers")
+        dated = known.withColumns({"day": day_of("event_ts"), "month_key": month_key("event_ts")})
+        arrived = materialize(_add_up(dated, "event_ts"), "traffic")
+        months = months_of(arrived)
+        daily = prefilter(transaction.read(DAILY_TRAFFIC, months), arrived, _SUBSCRIBER_MONTH)
+        days = materialize(_crossing_days(daily, arrived, levels_mb), "crossing-days")
+        earlier = prefilter(transaction.read(DATA_TRAFFIC, months), days, _SUBSCRIBER_DAY)
+        found = materialize(_crossings(earlier.unionByName(arrived), days, levels_mb), "crossings")
+        moved = found.select(*_SUBSCRIBER_MONTH, "level_mb")
         run_together(
             transaction.spark,
             [
                 lambda: transaction.append(DATA_TRAFFIC, arrived),
-                lambda: replace_rows(transaction, DATA_CAP_ALERTS, months, touched, found),
+                lambda: remember(transaction, DAILY_TRAFFIC, _add_up(arrived), _add_up),
+                lambda: replace_rows(transaction, DATA_CAP_ALERTS, moved, found),
             ],
         )
 
@@ -110,34 +120,38 @@ def start_data_cap_alerts(
     return start_job("data_cap_alerts", needed, store, update, interval)
 
 
-def level_crossings(traffic: DataFrame, wanted: DataFrame, levels_mb: Sequence[int]) -> DataFrame:
-    """When the running total of positive traffic reaches each level, in `wanted` subscriber-months.
+def _add_up(traffic: DataFrame, *also_by: str) -> DataFrame:
+    return traffic.groupBy(*_SUBSCRIBER_DAY, *also_by).agg(total("traffic_mb").alias("traffic_mb"))
 
-    Daily totals tell the day of each crossing, and only those days' events are put in order. A
-    gateway's month thus costs a sum, not a sort.
-    """
-    dated = traffic.withColumn("day", day_of("event_ts"))
-    by_day = Window.partitionBy("subscriber_id", "month_key").orderBy("day")
+
+def _levels_reached(levels_mb: Sequence[int]) -> str:
+    """SQL for the levels that a row's traffic_mb takes the running total used_mb up to."""
     levels = f"array({', '.join(map(str, levels_mb))})"
-    reached = "level -> level > used_mb - traffic_mb AND level <= used_mb"
-    crossing_days = (
-        dated.groupBy("subscriber_id", "month_key", "day")
-        .agg(total("traffic_mb").alias("traffic_mb"))
-        .join(wanted, ["subscriber_id", "month_key"])
-        .withColumn("used_mb", F.sum("traffic_mb").over(by_day))
-        .where(f"exists({levels}, {reached})")
-        .selectExpr("subscriber_id", "day", "used_mb - traffic_mb AS used_before")
+    return f"filter({levels}, level -> level > used_mb - traffic_mb AND level <= used_mb)"
+
+
+def _crossing_days(daily: DataFrame, arrived: DataFrame, levels_mb: Sequence[int]) -> DataFrame:
+    """The days with a crossing since each subscriber-month's first new row, and what was used_before."""
+    first_days = arrived.groupBy(_SUBSCRIBER_MONTH).agg(F.expr("min(day) AS first_day"))
+    return (
+        _add_up(daily.unionByName(arrived.drop("event_ts")))
+        .join(first_days, _SUBSCRIBER_MONTH)
+        .withColumn("used_mb", F.sum("traffic_mb").over(Window.partitionBy(_SUBSCRIBER_MONTH).orderBy("day")))
+        .where(f"day >= first_day AND size({_levels_reached(levels_mb)}) > 0")
+        .selectExpr(*_SUBSCRIBER_DAY, "used_mb - traffic_mb AS used_before")
     )
-    by_moment = Window.partitionBy("subscriber_id", "day").orderBy("event_ts")
+
+
+def _crossings(traffic: DataFrame, days: DataFrame, levels_mb: Sequence[int]) -> DataFrame:
+    """The moment of each crossing on the `_crossing_days`. A gateway's day is put in order hour by hour."""
+    moments = _add_up(lookup(traffic, days, _SUBSCRIBER_DAY), "used_before", "event_ts")
     return (
-        dated.join(crossing_days, ["subscriber_id", "day"])
-        .groupBy("subscriber_id", "month_key", "day", "used_before", "event_ts")
-        .agg(total("traffic_mb").alias("traffic_mb"))
-        .withColumn("used_mb", (F.col("used_before") + F.sum("traffic_mb").over(by_moment)).cast(TOTAL))
+        running_totals(moments, _SUBSCRIBER_DAY, F.hour("event_ts"), ["event_ts"], {"today": "traffic_mb"})
+        .withColumn("used_mb", F.expr(f"CAST(used_before + today AS {TOTAL})"))
         .select(
             "subscriber_id",
             month_start("day").alias("month_start"),
-            F.expr(f"explode(filter({levels}, {reached})) AS level_mb"),
+            F.expr(f"explode({_levels_reached(levels_mb)}) AS level_mb"),
             F.expr("event_ts AS crossed_at"),
             "used_mb",
             "month_key",

@@ -85,6 +85,7 @@ def build_dim_time(times: DataFrame) -> DataFrame:
     """One row for each distinct time_key, so at most 1,440."""
     return (
         times.select("time_key")
+        .dropna()
         .distinct()
         .selectExpr(
             "time_key",

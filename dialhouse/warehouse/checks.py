@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.decimals import count_total, percentage
@@ -19,6 +19,7 @@ from dialhouse.operators.integrity import (
     null_counts,
     orphans,
     repeated_keys,
+    tables_with_repeats,
 )
 from dialhouse.schema import (
     DIM_DATE,
@@ -70,10 +71,17 @@ def audit_warehouse(spark: SparkSession, star: Tables) -> list[Violation]:
     def by_column(rule: str, values: DataFrame) -> DataFrame:
         return values.groupBy(F.lit(rule), "table_name", "column_name").agg(F.sum("row_count"))
 
+    def count_repeats() -> list[Row]:
+        # A fact's keys are only grouped one by one once it is known to have a repeat.
+        fact_keys = {fact.name: fact.key for fact in FACTS}
+        sound = set(fact_keys) - {name for (name,) in tables_with_repeats(star, fact_keys).collect()}
+        doubtful = {name: columns for name, columns in UNIQUE_COLUMNS.items() if name not in sound}
+        return by_column("unique", repeated_keys(star, doubtful)).collect()
+
     findings = run_together(
         spark,
         [
-            lambda: by_column("unique", repeated_keys(star, UNIQUE_COLUMNS)).collect(),
+            count_repeats,
             lambda: by_column("foreign_key", orphans(star, STAR, PARENT_TABLES)).collect(),
             lambda: broken_values(star, STAR).collect(),
         ],

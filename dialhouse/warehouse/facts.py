@@ -6,18 +6,17 @@ than joined, because the calendar is built to cover every event.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import date_key, month_key, time_key
-from dialhouse.functions.decimals import counter_percentage, total
-from dialhouse.operators.frames import union_all
+from dialhouse.functions.decimals import counter_percentage
 from dialhouse.operators.integrity import Tables
-from dialhouse.operators.lookup import lookup, mark_matching
-from dialhouse.schema import FACT_NETWORK_KPI, FACTS, Fact
-from dialhouse.sources.feeds import Feeds, read_feeds
+from dialhouse.operators.lookup import ROW_COUNT, lookup, mark_matching
+from dialhouse.schema import FACT_NETWORK_KPI, Fact
+from dialhouse.sources.feeds import Feeds
 
 # The percentages of call attempts that the network fact derives, and the counter behind each.
 CALL_RATIOS = {"success_ratio": "call_successes", "drop_ratio": "call_drops"}
@@ -34,11 +33,33 @@ def with_call_ratios(measurements: DataFrame) -> DataFrame:
     )
 
 
-def build_fact(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
+def tally_events(fact: Fact, events: DataFrame, codes: Sequence[str] = ()) -> DataFrame:
+    """What the calendar and the lookups need to know of a feed, from one pass over it.
+
+    Events are counted by time_key and, apart, by each of the code columns; `counted_by` says which. Every
+    row also has the first_day and last_day of its events.
+    """
+    time, columns = fact.feed.time, ["time_key", *codes]
+    counted_by = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
+    return (
+        events.withColumn("time_key", time_key(time, fact.feed.time_grain))
+        .groupingSets([[name] for name in columns], *columns)
+        .agg(
+            F.expr(f"CASE {counted_by} END AS counted_by"),
+            F.expr(f"count(*) AS {ROW_COUNT}"),
+            F.expr(f"date(min({time})) AS first_day"),
+            F.expr(f"date(max({time})) AS last_day"),
+        )
+    )
+
+
+def build_fact(
+    fact: Fact, events: DataFrame, dimensions: Tables, tally: DataFrame | None = None
+) -> DataFrame:
     """The accepted events with their calendar and dimension keys, and null measures as 0.
 
     An unknown code gives a null key where the fact allows one. The fact's own key is drawn when
-    the rows are stored.
+    the rows are stored. A stored `tally_events` spares the lookups their own passes over the events.
     """
     time = fact.feed.time
     derived = {"date_key": date_key(time), "month_key": month_key(time)}
@@ -52,24 +73,29 @@ def build_fact(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
     keyed = events
     for dimension in fact.dimensions:
         members = dimensions[dimension.name].select(dimension.code, dimension.key)
-        keyed = lookup(keyed, members, dimension.code, "left", keys_from=events)
+        keyed = lookup(keyed, members, dimension.code, "left", _codes(dimension.code, events, tally))
     return _with_reason(fact, keyed).where("reason IS NULL").drop("reason").withColumns(derived)
 
 
-def screen_events(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
+def screen_events(
+    fact: Fact, events: DataFrame, dimensions: Tables, tally: DataFrame | None = None
+) -> DataFrame:
     """Add to every event the first `reason` that keeps it out of the fact, or null.
 
     This needs only the dimensions' codes: a mark that a code is known stands in for its key.
     """
     marked = events
     for dimension in fact.required_dimensions:
-        marked = mark_matching(marked, dimensions[dimension.name], dimension.code, dimension.key)
+        codes = _codes(dimension.code, events, tally)
+        marked = mark_matching(marked, dimensions[dimension.name], dimension.code, dimension.key, codes)
     return _with_reason(fact, marked).select(*events.columns, "reason")
 
 
-def rejected_events(fact: Fact, events: DataFrame, dimensions: Tables) -> DataFrame:
+def rejected_events(
+    fact: Fact, events: DataFrame, dimensions: Tables, tally: DataFrame | None = None
+) -> DataFrame:
     """The events that `build_fact` leaves out, whole, each with its `reason`."""
-    return screen_events(fact, events, dimensions).where("reason IS NOT NULL")
+    return screen_events(fact, events, dimensions, tally).where("reason IS NOT NULL")
 
 
 def with_business_codes(fact: Fact, rows: DataFrame, dimensions: Tables) -> DataFrame:
@@ -90,27 +116,8 @@ def stand_in_dimensions(fact: Fact, feeds: Feeds) -> Tables:
     return {dimension.name: feeds.codes(dimension.feed.name) for dimension in fact.required_dimensions}
 
 
-def reconcile(feeds: Feeds, facts: Iterable[Fact] = FACTS) -> DataFrame:
-    """Count and sum each fact's staged, loaded and rejected rows, in one pass over its feed."""
-
-    def balance(fact: Fact) -> DataFrame:
-        screened = screen_events(fact, feeds[fact.feed.name], stand_in_dimensions(fact, feeds))
-        return screened.select(
-            F.lit(fact.name).alias("table_name"),
-            F.expr("count(*) AS staged_rows"),
-            F.expr("count_if(reason IS NULL) AS loaded_rows"),
-            F.expr("count(reason) AS rejected_rows"),
-            total(fact.measure).alias("staged_total"),
-            total(fact.measure, where="reason IS NULL").alias("loaded_total"),
-            total(fact.measure, where="reason IS NOT NULL").alias("rejected_total"),
-        )
-
-    return union_all(balance(fact) for fact in facts)
-
-
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove for each fact that loaded plus rejected rows and amounts equal what was staged."""
-    return reconcile(read_feeds(spark, data_dir))
+def _codes(code: str, events: DataFrame, tally: DataFrame | None) -> DataFrame:
+    return events if tally is None or code not in tally.columns else tally.where(F.col("counted_by") == code)
 
 
 def _with_reason(fact: Fact, rows: DataFrame) -> DataFrame:

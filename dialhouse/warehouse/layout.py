@@ -7,7 +7,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from dialhouse.schema import FEED_RECORDS, STAR, Dimension, Fact, Table
-from dialhouse.sources.store import Snapshot, StoredTable
+from dialhouse.sources.store import MissingTableError, Snapshot, StoredTable
+from dialhouse.warehouse.view_sql import table_sql
 
 # Delivered records that aren't valid CSV for their feed, as they came.
 INVALID_RECORDS_DDL = f"{FEED_RECORDS.ddl}, reason string, column_name string"
@@ -42,9 +43,15 @@ def released_rows(fact: Fact) -> StoredTable:
     return StoredTable(f"released_{fact.feed.name}", f"{fact.feed.ddl}, record_id bigint")
 
 
-def applied_days_mark(fact: Fact) -> str:
-    """The store's mark that lists the deliveries appended to a fact."""
-    return f"deliveries/{fact.feed.name}"
+def applied_records(fact: Fact) -> StoredTable:
+    """The ids of the delivered records that any job has loaded into a fact or quarantined."""
+    ddl = "record_id bigint, delivered_on date"
+    return StoredTable(f"applied_{fact.feed.name}", ddl, partition_by="delivered_on", sort_by=("record_id",))
+
+
+def deliveries_mark(dimension: Dimension) -> str:
+    """The store's mark with a fingerprint of each delivery that was applied to a dimension."""
+    return f"deliveries/{dimension.feed.name}"
 
 
 def invalid_records_of(feed: Table) -> StoredTable:
@@ -63,6 +70,11 @@ def holds_star(snapshot: Snapshot) -> bool:
     return {table.name for table in STAR} <= set(snapshot.table_names)
 
 
+def require_star(snapshot: Snapshot) -> None:
+    if not holds_star(snapshot):
+        raise MissingTableError(f"There is no warehouse in {snapshot.root.path}; load one first")
+
+
 class Star:
     """The twelve tables of a snapshot by name, with their declared columns only.
 
@@ -70,11 +82,17 @@ class Star:
     """
 
     def __init__(self, snapshot: Snapshot):
+        self.snapshot = snapshot
         self._open = cache(snapshot.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.with_storage_columns(name).drop(*STORAGE_COLUMNS)
 
+    def published(self, table: Table) -> DataFrame:
+        """The same rows in the form that readers get, in which filters on dates skip a fact's months."""
+        query = table_sql(table, "{rows}", self.snapshot.partitions(stored(table)))
+        return self.snapshot.spark.sql(query, rows=self.with_storage_columns(table.name))
+
     def with_storage_columns(self, name: str) -> DataFrame:
         """The table as stored. Filters on a fact's month_key skip whole partitions."""
         return self._open(name)

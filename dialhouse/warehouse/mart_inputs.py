@@ -6,14 +6,15 @@ surrogate keys and a report needs no load. Both ways give the same rows.
 
 from __future__ import annotations
 
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.functions.calendar import date_from_key, day_of, month_key
+from dialhouse.functions.calendar import date_from_key, day_of, midnight, month_key
 from dialhouse.functions.labels import clean_place
-from dialhouse.schema import PERCENT
+from dialhouse.schema import FACT_NETWORK_KPI, PERCENT
 from dialhouse.sources.feeds import Feeds
 from dialhouse.warehouse.accepted import dated_measurements, dated_usage
 from dialhouse.warehouse.calendar import column_spans, overall_span, span_of_calendar
@@ -25,11 +26,14 @@ from dialhouse.warehouse.layout import Star
 class MartInputs(Protocol):
     """Usage and measurements may have unknown owners; the marts' joins leave those out."""
 
-    def usage(self) -> DataFrame:
-        """month_key, subscriber_key, tariff_key and revenue_amount of each usage event."""
+    def usage(self, years: range | None = None) -> DataFrame:
+        """month_key, subscriber_key, tariff_key and revenue_amount of each usage event in some years."""
 
-    def measurements(self) -> DataFrame:
-        """date, cell_key, traffic_mb, success_ratio and drop_ratio of each measurement."""
+    def measurements(self, since: date | None = None) -> DataFrame:
+        """date, cell_key, traffic_mb, success_ratio and drop_ratio of each measurement from a day on."""
+
+    def measured_days(self) -> DataFrame:
+        """Each date with measurements, accepted or not, from a scan of one column."""
 
     def subscribers(self, *attributes: str) -> DataFrame:
         """subscriber_key and some attributes of each subscriber."""
@@ -50,14 +54,20 @@ class FromStar:
     def __init__(self, star: Star):
         self._star = star
 
-    def usage(self) -> DataFrame:
+    def usage(self, years: range | None = None) -> DataFrame:
         usage = self._star.with_storage_columns("fact_usage")
+        if years is not None:
+            usage = usage.where(F.col("month_key").between(100 * years.start, 100 * years.stop))
         return usage.select("month_key", "subscriber_key", "tariff_key", "revenue_amount")
 
-    def measurements(self) -> DataFrame:
-        return self._star["fact_network_kpi"].select(
+    def measurements(self, since: date | None = None) -> DataFrame:
+        measured = self._star.published(FACT_NETWORK_KPI).select(
             date_from_key("date_key").alias("date"), "cell_key", "traffic_mb", *CALL_RATIOS
         )
+        return measured.where(F.col("date") >= since) if since else measured
+
+    def measured_days(self) -> DataFrame:
+        return self._star["fact_network_kpi"].select(date_from_key("date_key").alias("date")).distinct()
 
     def subscribers(self, *attributes: str) -> DataFrame:
         return self._star["dim_subscriber"].select("subscriber_key", *attributes)
@@ -79,17 +89,22 @@ class FromFeeds:
     def __init__(self, feeds: Feeds):
         self._feeds = feeds
 
-    def usage(self) -> DataFrame:
-        return dated_usage(self._feeds).select(
+    def usage(self, years: range | None = None) -> DataFrame:
+        usage = dated_usage(self._feeds)
+        if years is not None:
+            begins, ends = (midnight(date(year, 1, 1)) for year in (years.start, years.stop))
+            usage = usage.where((F.col("event_ts") >= begins) & (F.col("event_ts") < ends))
+        return usage.select(
             month_key("event_ts").alias("month_key"),
             F.expr("subscriber_id AS subscriber_key"),
             F.expr("tariff_code AS tariff_key"),
             "revenue_amount",
         )
 
-    def measurements(self) -> DataFrame:
+    def measurements(self, since: date | None = None) -> DataFrame:
+        measured = dated_measurements(self._feeds)
         return (
-            with_call_ratios(dated_measurements(self._feeds))
+            with_call_ratios(measured.where(F.col("kpi_ts") >= midnight(since)) if since else measured)
             .where(f"({RATIO_OVERFLOWS}) IS NOT TRUE")
             .select(
                 day_of("kpi_ts").alias("date"),
@@ -99,6 +114,9 @@ class FromFeeds:
             )
         )
 
+    def measured_days(self) -> DataFrame:
+        return self._feeds["network_kpi"].select(day_of("kpi_ts").alias("date")).dropna().distinct()
+
     def subscribers(self, *attributes: str) -> DataFrame:
         members = self._feeds.members("subscribers", *attributes)
         return members.withColumnRenamed("subscriber_id", "subscriber_key")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dialhouse.functions.labels import or_unknown
 from dialhouse.operators.lookup import lookup
 from dialhouse.rules.lifetime import monthly_movements
 from dialhouse.sources.feeds import read_feeds
+from dialhouse.sources.scratch import materialize
 from dialhouse.warehouse.mart_inputs import FromFeeds, MartInputs
 
 REVENUE_GROUP = ["month_key", "tariff_name", "segment"]
@@ -26,7 +29,9 @@ NETWORK_SUMS = {
 }
 
 
-def revenue_per_subscriber(inputs: MartInputs, label_nulls: bool = True) -> DataFrame:
+def revenue_per_subscriber(
+    inputs: MartInputs, label_nulls: bool = True, years: range | None = None
+) -> DataFrame:
     """The usage revenue of each subscriber_key in each `REVENUE_GROUP`.
 
     Usage is summed before it meets the subscribers. That shrinks a hot subscriber ahead of the
@@ -34,7 +39,7 @@ def revenue_per_subscriber(inputs: MartInputs, label_nulls: bool = True) -> Data
     """
     label = or_unknown if label_nulls else F.col
     return (
-        lookup(inputs.usage(), inputs.tariffs(), "tariff_key", "left")
+        lookup(inputs.usage(years), inputs.tariffs(), "tariff_key", "left")
         .groupBy("month_key", label("tariff_name").alias("tariff_name"), "subscriber_key")
         .agg(total("revenue_amount").alias("revenue"))
         .join(inputs.subscribers("segment"), "subscriber_key")
@@ -79,8 +84,7 @@ def sorted_revenue_report(
 ) -> DataFrame:
     """Like `revenue_mart` for some years, but sorted, with null labels and ARPU to two places."""
     return (
-        revenue_per_subscriber(inputs, label_nulls=False)
-        .where(f"month_key BETWEEN {first_year * 100 + 1} AND {last_year * 100 + 12}")
+        revenue_per_subscriber(inputs, label_nulls=False, years=range(first_year, last_year + 1))
         .groupBy(REVENUE_GROUP)
         .agg(total("revenue").alias("revenue_total"), F.expr("count(*) AS active_subscribers"))
         .select(
@@ -116,10 +120,10 @@ def churn_mart(inputs: MartInputs) -> DataFrame:
     )
 
 
-def network_sums(inputs: MartInputs) -> DataFrame:
+def network_sums(inputs: MartInputs, since: date | None = None) -> DataFrame:
     """The `NETWORK_SUMS` of each known cell and day, with the cell's technology and region."""
     return (
-        inputs.measurements()
+        inputs.measurements(since)
         .groupBy("date", "cell_key")
         .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in NETWORK_SUMS.items()))
         .join(inputs.cells(), "cell_key")
@@ -146,9 +150,9 @@ def finish_network_mart(totals: DataFrame) -> DataFrame:
     return totals.select(*NETWORK_GROUP, "traffic_mb", "avg_success_ratio", "avg_drop_ratio")
 
 
-def network_mart(inputs: MartInputs) -> DataFrame:
+def network_mart(inputs: MartInputs, since: date | None = None) -> DataFrame:
     """Traffic and the unweighted mean success and drop percentages by day, technology and region."""
-    return finish_network_mart(add_up_network_sums(network_sums(inputs)))
+    return finish_network_mart(add_up_network_sums(network_sums(inputs, since)))
 
 
 def earliest_churn(inputs: MartInputs, months: int = 12) -> DataFrame:
@@ -157,8 +161,18 @@ def earliest_churn(inputs: MartInputs, months: int = 12) -> DataFrame:
 
 
 def latest_network(inputs: MartInputs, rows: int = 20) -> DataFrame:
-    """The newest rows of the network mart. Ties within a day go by technology and region."""
+    """The newest rows of the network mart. Ties within a day go by technology and region.
+
+    A day with an accepted measurement has a row, so only the last `rows` measured days are aggregated.
+    If rejected measurements leave those short of rows, the search reaches further back.
+    """
     order = (F.desc("date"), F.asc_nulls_last("technology"), F.asc_nulls_last("region"))
+    days, reach = sorted(day for (day,) in inputs.measured_days().collect()), max(rows, 1)
+    while reach < len(days):
+        latest = materialize(network_mart(inputs, days[-reach]).orderBy(*order).limit(rows), "latest")
+        if latest.count() == rows:
+            return latest.orderBy(*order).limit(rows)
+        reach *= 8
     return network_mart(inputs).orderBy(*order).limit(rows)
 
 

@@ -102,6 +102,23 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans(frame, table):
+    """Run a frame and return the metrics of each scan that it made of a stored table."""
+    frame.collect()
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec" and f"/{table}/" in str(node.relation().location().rootPaths()):
+            found.append({name: node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows")})
+        nodes += map(node.children().apply, range(node.children().size()))
+    return found
+
+
 def subscriber(code, **values):
     return {"subscriber_id": code, "msisdn": "000", "activation_date": "2023-01-01", **values}
 

@@ -1,6 +1,7 @@
 """Maintaining a loaded warehouse: upserts, appends, replays and restatements."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -104,6 +105,19 @@ def test_a_delivery_is_appended_once_and_extends_the_calendar(spark, make_feeds,
     assert text_rows(tables["invalid_usage_events"], "raw_text", "reason") == ["oops,field_count"]
 
 
+def test_a_second_file_for_an_applied_day_loads_exactly_once(make_feeds, store):
+    line = "U1,2027-01-04 08:00:00,S1,,DATA,,,,,1"
+    first, second = (records("usage_events", "2027-01-04", line, "oops", first_id=n) for n in (1, 11))
+    with store.transaction() as transaction:
+        load_star(transaction, make_feeds(subscribers=[subscriber("S1")], services=SERVICES), [FACT_USAGE])
+    for offered in (first, first + second + second, second):
+        with store.transaction() as transaction:
+            append_deliveries(transaction, FACT_USAGE, make_feeds(feed_records=offered)["feed_records"])
+    tables = store.snapshot()
+    assert rows_of(tables["fact_usage"], "record_id") == bag([(2,), (12,)]) and tables.version == 3
+    assert rows_of(tables["invalid_usage_events"], "record_id") == bag([(3,), (13,)])
+
+
 def test_quarantined_usage_is_released_once(make_feeds, store):
     feeds = make_feeds(
         subscribers=[subscriber("S1")],
@@ -157,10 +171,13 @@ def test_the_daily_update_leaves_a_sound_warehouse_and_can_be_repeated(spark, ma
     load_warehouse(spark, write_feed_folder(tmp_path / "feeds"), store.root.path)
     added = {"dim_date": 2, "dim_tariff": 0, "dim_channel": 0}
     added |= {"fact_usage": 2, "fact_payment": 0, "fact_network_kpi": 2}
+    files = []
     for _ in range(2):
         apply_all_deliveries(store, deliveries)
+        files.append(set(Path(store.root.path).rglob("*")))
         counts = dict(count_rows(Star(store.snapshot())).collect())
         assert counts == {name: count + added.get(name, 1) for name, count in ROW_COUNTS.items()}
+    assert files[0] == files[1]
     assert audit_warehouse(spark, Star(store.snapshot())) == []
     assert spark.table("fact_usage").count() == counts["fact_usage"]
 

@@ -2,14 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialhouse.operators.integrity import foreign_keys
+from dialhouse.plans import star_load
 from dialhouse.plans.full_load import (
     IntegrityError,
     count_rows,
+    load_reconciliation,
     load_warehouse,
     reconcile_load,
+    refresh_warehouse,
     warehouse_audit,
     yearly_fact_totals,
 )
+from dialhouse.plans.retention import unused_folders
 from dialhouse.plans.staging import export_feed_folder, stage_feed_folder
 from dialhouse.plans.views import publish_views
 from dialhouse.schema import FACT_USAGE, FACTS, FEEDS, STAR
@@ -23,7 +27,7 @@ from dialhouse.warehouse.checks import (
     check_not_null,
     profile_feeds,
 )
-from dialhouse.warehouse.facts import reconcile
+from dialhouse.warehouse.facts import build_fact
 from dialhouse.warehouse.layout import Star, rejected_rows
 from dialhouse.warehouse.mart_inputs import FromStar
 from dialhouse.warehouse.marts import earliest_churn, latest_network, sorted_revenue_report
@@ -99,11 +103,41 @@ def test_rejected_events_are_quarantined_whole(example):
     ]
 
 
-def test_the_stored_load_reconciles_as_the_feeds_predict(example):
+def test_the_stored_load_reconciles_with_its_feeds(example):
     staged = Feeds(lambda name: example.spark.table(f"staged_{name}"))
-    predicted = reconcile(staged)
-    assert rows_of(reconcile_load(example, staged), *predicted.columns) == rows_of(predicted)
-    assert "fact_usage,6,4,2,20.0101,2.0101,18.0000" in text_rows(predicted)
+    assert sorted(text_rows(reconcile_load(example, staged))) == [
+        "fact_billing,3,2,1,450.0000,450.0000,0.0000",
+        "fact_network_kpi,5,4,1,158.5000,157.5000,1.0000",
+        "fact_payment,2,2,0,550.0000,550.0000,0.0000",
+        "fact_usage,6,4,2,20.0101,2.0101,18.0000",
+    ]
+
+
+def test_rows_lost_in_a_fact_write_unbalance_the_load_and_stop_it(spark, awkward_dir, store, monkeypatch):
+    def losing(fact, *arguments):
+        rows = build_fact(fact, *arguments)
+        return rows.where("date_key % 2 = 0") if fact is FACT_USAGE else rows
+
+    monkeypatch.setattr(star_load, "build_fact", losing)
+    unbalanced = load_reconciliation(spark, awkward_dir).where("staged_rows > loaded_rows + rejected_rows")
+    assert text_rows(unbalanced, "table_name") == ["fact_usage"]
+    with pytest.raises(IntegrityError, match="fact_usage.revenue_amount breaks balance"):
+        refresh_warehouse(store, read_feeds(spark, awkward_dir))
+    assert store.snapshot().version == 0
+
+
+def test_a_load_without_broadcasts_reads_usage_at_most_four_times(shuffling_spark, awkward_dir, tmp_path):
+    feeds, rows_read = read_feeds(shuffling_spark, awkward_dir), shuffling_spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    usage = feeds["usage_events"]
+    counted = feeds.replace(usage_events=usage.mapInArrow(counting, usage.schema))
+    refresh_warehouse(Store(shuffling_spark, str(tmp_path)), counted)
+    assert 0 < rows_read.value <= 4 * usage.count()
 
 
 def test_the_audit_query_agrees_with_the_check_of_the_feeds(spark, awkward_dir):
@@ -117,6 +151,7 @@ def test_audit_covers_all_declared_keys_and_finds_each_planted_fault(example):
     assert sum(map(len, foreign_keys(STAR, PARENT_TABLES).values())) == 17
     star = {table.name: Star(example)[table.name] for table in STAR}
     star["dim_channel"] = star["dim_channel"].union(star["dim_channel"])
+    star["fact_usage"] = star["fact_usage"].union(star["fact_usage"].limit(1))
     star["dim_geo"] = star["dim_geo"].where("city IS NOT NULL")
     star["fact_billing"] = star["fact_billing"].withColumn("amount", F.lit(None))
     star["fact_payment"] = star["fact_payment"].withColumn("status", F.lit("x" * 31))
@@ -124,6 +159,7 @@ def test_audit_covers_all_declared_keys_and_finds_each_planted_fault(example):
         [
             ("unique", "dim_channel", "channel_key", 2),
             ("unique", "dim_channel", "channel_code", 2),
+            ("unique", "fact_usage", "usage_key", 2),
             ("foreign_key", "dim_subscriber", "geo_key", 1),
             ("not_null", "fact_billing", "amount", 2),
             ("max_length", "fact_payment", "status", 2),
@@ -159,10 +195,10 @@ def test_failed_loads_leave_the_warehouse_as_it_was_and_a_rerun_replaces_it(spar
         load(dirty, strict=True)
     with pytest.raises(IntegrityError, match="tariff_code"):
         load(write_feed_folder(tmp_path / "ambiguous", tariffs=["T1,Other,voice,True,,"]))
-    written_before = len([path for path in store.unused_writes() if "/fact_" in path])
+    written_before = sum(folder.startswith("fact_") for folder in unused_folders(store))
     with pytest.raises(InterruptedError):
         load(clean, progress=stop_before_payments)
-    assert len([path for path in store.unused_writes() if "/fact_" in path]) == written_before + 3
+    assert sum(folder.startswith("fact_") for folder in unused_folders(store)) == written_before + 3
     assert dict(count_rows(Star(store.snapshot())).collect()) == first.row_counts
     assert spark.table("v_kpi_monthly").count() == 3
 

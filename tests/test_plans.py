@@ -8,6 +8,7 @@ from dialhouse.analytics import accounts, network, outages, retention, revenue,
 from dialhouse.rules import outages as outage_rules
 from dialhouse.rules import pricing
 from dialhouse.warehouse import marts
+from dialhouse.warehouse.mart_inputs import FromFeeds
 from tests.support import executed_plan
 
 # The queries that a direct translation to SQL would turn into nested loops or a single task.
@@ -45,3 +46,30 @@ def test_the_revenue_mart_reads_five_columns_and_shuffles_usage_once_summed(spar
 
 def test_the_latest_rows_are_found_without_a_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=20" in executed_plan(marts.network_latest(spark, sample_dir))
+
+
+def test_the_revenue_report_pushes_its_years_into_the_scan(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = executed_plan(marts.revenue_report(session, sample_dir))
+    assert "GreaterThanOrEqual(event_ts,2024-01-01T00:00)" in plan
+    assert "LessThan(event_ts,2027-01-01T00:00)" in plan
+
+
+@pytest.mark.parametrize("last_known_day, first_days_read", [(30, [29]), (25, [29, 15]), (3, [29, 15, None])])
+def test_the_latest_rows_aggregate_only_the_days_that_they_need(make_feeds, last_known_day, first_days_read):
+    measurements = [
+        {"kpi_ts": f"2026-12-{day:02d} 10:00:00", "cell_id": "C1" if day <= last_known_day else "C9"}
+        for day in range(1, 31)
+    ]
+    asked = []
+
+    class Recording(FromFeeds):
+        def measurements(self, since=None):
+            asked.append(since and since.day)
+            return super().measurements(since)
+
+    inputs = Recording(make_feeds(cell_sites=[{"cell_id": "C1"}], network_kpi=measurements))
+    latest = marts.latest_network(inputs, rows=2).collect()
+    assert [row.date.day for row in latest] == [last_known_day, last_known_day - 1]
+    assert asked == first_days_read

@@ -1,11 +1,16 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from dialhouse.plans.retention import clean_up, unused_folders
 from dialhouse.session import run_together
+from dialhouse.sources import lease
+from dialhouse.sources.lease import ConcurrentWriteError
 from dialhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from dialhouse.sources.store import ConcurrentWriteError, MissingTableError, Store, StoredTable
+from dialhouse.sources.store import MissingTableError, Store, StoredTable
 from tests.support import bag, rows_of
 
 PLAIN = StoredTable("plain", "id bigint, note string")
@@ -46,7 +51,7 @@ def test_a_failed_transaction_publishes_nothing(spark, store):
         raise ZeroDivisionError
     assert ids(store.snapshot().read(PLAIN)) == [0, 1]
     assert store.snapshot().marks == {}
-    assert len(store.unused_writes()) == 1
+    assert len(unused_folders(store)) == 1
 
 
 def test_a_snapshot_outlives_the_replacement_of_its_tables(spark, store):
@@ -58,14 +63,68 @@ def test_a_snapshot_outlives_the_replacement_of_its_tables(spark, store):
     assert (ids(earlier.read(PLAIN)), ids(store.snapshot().read(PLAIN))) == ([0, 1, 2], [2])
 
 
-def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(ConcurrentWriteError), store.transaction() as slower:
+def test_a_second_writer_is_refused_before_it_starts_or_waits_its_turn(spark, store):
+    def append_patiently():
+        with Store(spark, store.root.path, wait_seconds=60).transaction() as second:
+            second.append(PLAIN, spark.range(1, 2))
+
+    with ThreadPoolExecutor(1) as pool, store.transaction() as first:
+        with pytest.raises(ConcurrentWriteError), Store(spark, store.root.path).transaction():
+            pytest.fail("The second writer started")
+        waiting = pool.submit(append_patiently)
+        first.append(PLAIN, spark.range(1))
+    waiting.result()
+    assert ids(store.snapshot().read(PLAIN)) == [0, 1]
+
+
+def test_another_process_holds_the_store_only_while_it_renews_its_lease(spark, store, monkeypatch):
+    monkeypatch.setattr(lease, "LEASE_SECONDS", 3)
+    foreign = Path(store.root.child("_leases/lease-of-another-process"))
+    foreign.parent.mkdir(parents=True)
+
+    def create():
+        with store.transaction() as transaction:
+            transaction.create(PLAIN)
+
+    foreign.touch()
+    with ThreadPoolExecutor(1) as pool:
+        attempt = pool.submit(create)
+        while not attempt.done():
+            foreign.touch()
+            time.sleep(0.1)
+    assert isinstance(attempt.exception(), ConcurrentWriteError)
+    create()
+    assert store.snapshot().table_names == ["plain"] and foreign.exists()
+
+
+def test_the_slower_of_two_writers_fails_if_its_lease_has_run_out(spark, store, monkeypatch):
+    with pytest.raises(ConcurrentWriteError, match="changed during"), store.transaction() as slower:
         slower.replace(PLAIN, spark.range(5))
-        with store.transaction() as faster:
+        monkeypatch.setattr(lease, "LEASE_SECONDS", 0.05)
+        with Store(spark, store.root.path, wait_seconds=60).transaction() as faster:
             faster.replace(PLAIN, spark.range(1))
     assert ids(store.snapshot().read(PLAIN)) == [0]
 
 
+def test_clean_up_frees_only_what_this_run_wrote_and_no_kept_version_uses(spark, store):
+    for start, stop in ((0, 30), (10, 12), (10, 11)):
+        with store.transaction() as transaction:
+            transaction.replace_partitions(EVENTS, events(spark, start, stop))
+    with pytest.raises(ConcurrentWriteError), store.transaction() as running:
+        running.replace(PLAIN, spark.range(3))
+        clean_up(store)
+    strangers = [Path(store.root.child(name)) for name in ("events/notes", "events/write=of-an-earlier-run")]
+    for folder in strangers:
+        folder.mkdir()
+    report = clean_up(store, keep_versions=1)
+    assert set(report.freed_bytes) == {"events", "plain"} and report.left == [str(strangers[1])]
+    assert ids(store.snapshot(2).read(EVENTS)) == [*range(12), *range(20, 30)]
+    assert clean_up(store, keep_versions=0).freed_bytes["events"] > 0
+    assert not clean_up(store, keep_versions=0).freed_bytes and all(map(Path.exists, strangers))
+    in_files = spark.read.parquet(store.root.child("events"), recursiveFileLookup=True)
+    assert ids(in_files) == ids(store.snapshot().read(EVENTS)) == [*range(11), *range(20, 30)]
+
+
 def test_replacing_partitions_leaves_the_others_files_alone(spark, store):
     with store.transaction() as transaction:
         transaction.replace(EVENTS, events(spark, 0, 30))

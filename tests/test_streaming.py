@@ -1,19 +1,23 @@
 """Streaming jobs, fed batch by batch and restarted from their checkpoints in between."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dialhouse.operators.lookup import prefilter
+from dialhouse.plans.event_deliveries import append_deliveries
 from dialhouse.plans.star_load import load_dimensions
 from dialhouse.plans.stored_marts import stored_network_mart, stored_revenue_mart
 from dialhouse.schema import FACT_USAGE
-from dialhouse.sources.store import StoredTable
+from dialhouse.sources.store import Store, StoredTable
+from dialhouse.streaming import runner
 from dialhouse.streaming.jobs import STREAM_JOBS, follow_landing_folder
 from dialhouse.streaming.network import start_cell_alerts, start_network_mart
 from dialhouse.streaming.payments import start_fee_payment_match, start_payment_dedup
-from dialhouse.streaming.runner import read_arrivals, start_job
+from dialhouse.streaming.runner import CheckpointMismatchError, read_arrivals, start_job
 from dialhouse.streaming.subscribers import current_subscribers, start_subscriber_upsert
 from dialhouse.streaming.usage import (
     appended_facts,
@@ -21,7 +25,7 @@ from dialhouse.streaming.usage import (
     start_fact_append,
     start_revenue_mart,
 )
-from tests.support import SERVICES, records, subscriber, text_rows, usage, write_table
+from tests.support import SERVICES, records, scans, subscriber, text_rows, usage, write_table
 
 
 @pytest.fixture
@@ -78,6 +82,100 @@ def test_a_batch_is_applied_once_whether_the_job_dies_before_or_after_publishing
     assert lines(arrive(start, payments=[{"payment_id": "P3"}])["seen"]) == ["P1", "P2", "P3"]
 
 
+@pytest.mark.parametrize("lost, complaint", [("_streams", "doesn't know batch 0"), ("_manifests", "lacks")])
+def test_a_store_restored_without_a_part_refuses_to_resume(spark, arrive, store, tmp_path, lost, complaint):
+    arrive(start_payment_dedup, payments=[{"payment_id": "P1"}])
+    restored = shutil.copytree(store.root.path, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    stream = read_arrivals(spark, str(tmp_path / "payments"), "payments")
+    with pytest.raises(CheckpointMismatchError, match=complaint):
+        start_payment_dedup(stream, Store(spark, str(restored)))
+
+
+def test_the_stream_and_the_daily_job_load_each_record_once(arrive, make_feeds, masters, store):
+    line = "U1,2027-01-04 10:15:30,S1,,DATA,,,,,2"
+    files = [records("usage_events", "2027-01-04", line, first_id=first) for first in (1, 11, 21)]
+
+    def run_daily_job(offered):
+        with store.transaction() as transaction:
+            append_deliveries(transaction, FACT_USAGE, make_feeds(feed_records=offered)["feed_records"])
+
+    with store.transaction() as transaction:
+        load_dimensions(transaction, masters, FACT_USAGE.dimensions)
+    run_daily_job(files[0])
+    arrive(start_fact_append, feed_records=files[0] + files[1])
+    run_daily_job(sum(files, []))
+    assert lines(store.snapshot()["fact_usage"].select("record_id")) == ["12", "2", "22"]
+
+
+def test_two_jobs_share_a_store(spark, masters, store, tmp_path):
+    landed = {"payments": {"payment_id": "P1"}, "network_kpi": measurement("2024-01-05 10:00:00", 10, 9)}
+    for table, row in landed.items():
+        (tmp_path / table).mkdir()
+        write_table(tmp_path / table / "1.parquet", table, [row])
+    start = partial(follow_landing_folder, landing_dir=str(tmp_path), masters=masters, store=store)
+    for query in [start("payment_dedup"), start("network_daily")]:
+        query.awaitTermination()
+    assert store.snapshot().table_names == ["distinct_payments", "network_daily"]
+
+
+@pytest.mark.parametrize(
+    "job, memory, days_read",
+    [
+        ("payment_dedup", "distinct_payments", 2),
+        ("fee_payment_match", "fees_and_payments", 2 * 15),
+        ("cell_alerts", "cell_windows", 2),
+        ("data_cap_alerts", "data_traffic", 1),
+    ],
+)
+def test_a_small_late_batch_reads_only_the_days_that_it_touches(
+    spark, arrive, masters, monkeypatch, job, memory, days_read
+):
+    start, tables, needs_masters = STREAM_JOBS[job]
+    reads = []
+
+    def land(days):
+        values = {"status": "SUCCESS", "amount": 1, "traffic_mb": 50}
+        moments = [f"2024-{day} 10:00:00" for day in days]
+        rows = [usage("S1", at, payment_ts=at, **values) | measurement(at, 9, 9) for at in moments]
+        started = partial(start, masters=masters) if needs_masters else start
+        return arrive(started, **dict.fromkeys(tables, rows))
+
+    def recording(*arguments):
+        narrowed = prefilter(*arguments)
+        reads.extend(scans(narrowed, memory))
+        return narrowed
+
+    # At full scale a day fills many row groups; here each row gets its own.
+    spark.conf.set("parquet.block.row.count.limit", "1")
+    try:
+        history = land(f"{month:02d}-{day:02d}" for month in (1, 2, 3) for day in range(1, 29))
+    finally:
+        spark.conf.unset("parquet.block.row.count.limit")
+    monkeypatch.setattr(f"{start.__module__}.prefilter", recording)
+    land(["01-20", "03-28"])
+    assert [read["numOutputRows"] for read in reads] == [history[memory].count() * days_read // 84]
+
+
+def test_subscriber_changes_are_appended_until_a_merge_is_worthwhile(arrive, make_feeds):
+    masters = make_feeds(subscribers=[subscriber(f"S{number}") for number in range(30)])
+    start, bases = partial(start_subscriber_upsert, masters=masters), []
+    for batch, numbers in enumerate([[1], [1, 2], [3, 40]]):
+        updates = [subscriber(f"S{number}", update_id=batch, delivered_on="2027-01-04") for number in numbers]
+        tables = arrive(start, subscriber_updates=updates)
+        bases.append(tables["subscriber_base"].inputFiles())
+        assert current_subscribers(tables).where(f"update_id = {batch}").count() == len(numbers)
+    assert bases[0] == bases[1] != bases[2] and current_subscribers(tables).count() == 31
+
+
+def test_window_sums_are_folded_once_they_pile_up(arrive, masters, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_WRITES", 1)
+    start = partial(start_cell_alerts, masters=masters)
+    for _ in range(2):
+        tables = arrive(start, network_kpi=[measurement("2024-01-05 10:00:00", 60, 1)])
+    for table in ("cell_windows", "cell_alerts"):
+        assert lines(tables[table].select("attempts", "successes")) == ["120,2"] * 3
+
+
 def test_a_running_job_takes_files_as_they_land_and_leaves_no_scratch(spark, store, tmp_path):
     landing, shared = tmp_path / "landing", Path(spark.conf.get("spark.checkpoint.dir"))
     landing.mkdir()
