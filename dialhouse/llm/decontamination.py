@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.llm.documents import join_stored, row_key, select_documents
-from dialhouse.operators.lookup import lookup
+from dialhouse.operators.lookup import bitmap_filter, fits_broadcast, lookup
 from dialhouse.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -81,11 +81,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     The columns are row_key, doc_id, item_id, matched_tokens, coverage (their share of the item),
     changed_slots (0 for a literal copy) and first_token (in the document, from 0).
 
-    Hashes of all template windows are joined with the benchmark's, by broadcast if those are few
-    enough. Only the documents that hit are read again, to compare what fills their slots. Copies in
-    all lower or upper case are found too. Null and empty texts match nothing on either side, long ones
-    are searched whole, repeated rows count once, null ids are reported as null, and other columns are
-    ignored.
+    Hashes of all template windows are joined with the benchmark's: by broadcast if those are few enough,
+    and otherwise after a bitmap of them has spared most windows the shuffle. Only the documents that hit
+    are split again, to compare what fills their slots. Copies in all lower or upper case are found too.
+
+    Null and empty texts match nothing on either side, long ones are searched whole, repeated rows count
+    once, null ids are reported as null, an empty table gives no rows, and other columns are ignored.
     """
     items = materialize(_prepare_items(benchmark, matching), "benchmark-items")
     texts = docs.select(row_key(), "doc_id", "text")
@@ -179,7 +180,10 @@ def _align(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     hashes = [_window_hash("position", width) for width in widths]
     each_hash = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
-    hits = lookup(positions.select("row_key", "position", each_hash.alias("hash")), index, "hash")
+    windows = positions.select("row_key", "position", each_hash.alias("hash"))
+    if not fits_broadcast(index):
+        windows = materialize(bitmap_filter(windows, index, ["hash"]), "likely-windows")
+    hits = lookup(windows, index, "hash")
     diagonals = hits.groupBy("row_key", "item_key", F.expr("position - start AS shift")).agg(
         F.expr("collect_set(start) AS starts"), F.expr("max(start + width) AS reach")
     )

@@ -101,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
-    """Every link between distinct texts as a, b and similarity, and each doc_id's `set_id` in them.
+    """Every link between distinct texts (a, b, similarity), and each row's doc_id, set_id and n_shingles.
 
     The links of a group of near copies grow with the square of its size, so prefer
     `group_near_duplicates` if components are enough. Odd rows are treated as they are there.
@@ -111,7 +111,18 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         "*", "set_id AS component", "blocks AS open_blocks", "0 AS settled_blocks", "false AS settled"
     )
     links = _compare(_exhaustive_tiles(members), sets, similarity, spanning=False).distinct()
-    return links, lookup(rows, sets.select("digest", "set_id"), "digest").select("doc_id", "set_id")
+    membership = lookup(rows, sets.selectExpr("digest", "set_id", "size AS n_shingles"), "digest")
+    return materialize(links, "links"), membership.select("doc_id", "set_id", "n_shingles")
+
+
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Return doc_id and n_links, the number of other rows that it links with, from `similar_pairs`."""
+    links, members = similar_pairs(docs, similarity)
+    copies = materialize(members.where("n_shingles > 0").groupBy("set_id").count(), "copies")
+    partners = lookup(links.selectExpr("stack(2, a, b, b, a) AS (own, set_id)"), copies, "set_id")
+    counts = partners.selectExpr("own AS set_id", "count").union(copies.selectExpr("set_id", "count - 1"))
+    totals = materialize(counts.groupBy("set_id").agg(F.expr("sum(count) AS n_links")), "link-counts")
+    return lookup(members, totals, "set_id", "left").selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
 
 
 def _shingle(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

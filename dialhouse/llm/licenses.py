@@ -51,7 +51,7 @@ def scan_licenses(
     A match has the `template`'s position in `notices`, its `label`, the `word` (from 0) at which its
     first key phrase starts, and the weight share as `score`. Matches are sorted by word, then by
     template. Null and empty texts have no words or matches, long texts are scanned whole, repeated
-    rows and null ids get a row each, and other columns are ignored.
+    rows and null ids get a row each, an empty table gives none, and other columns are ignored.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")

@@ -36,7 +36,7 @@ def nearest_neighbours(
     Distances are in double precision, and ties go to the smaller vec_id. A query never finds its own
     id, and finds only vectors of its own length; with fewer than `k` of those it gets them all. Rows
     with a null id, and vectors that are null, empty, zero or not finite throughout, take no part. Of
-    rows with one id, the least vector counts. Other columns are ignored.
+    rows with one id, the least vector counts. An empty table gives no rows, and other columns are ignored.
     """
     if relaxation < 1:
         raise ValueError("relaxation must be at least 1")

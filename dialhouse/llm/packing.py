@@ -108,7 +108,8 @@ def pack_documents(
     A queue keeps the order of the input's partitions and rows, so shuffle beforehand for another one.
     Only token counts per partition and source are summed across tasks, and no source meets in one task.
     A null text is empty and yields just the end id, a null source is the source '', long texts span many
-    sequences, repeated rows and null ids are packed like any other, and other columns are ignored.
+    sequences, repeated rows and null ids are packed like any other, an empty table gives no pieces, and
+    other columns are ignored.
     """
     if mixture and min(mixture.values()) <= 0:
         raise ValueError("Mixture weights must be positive, since every token is packed")

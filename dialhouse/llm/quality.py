@@ -75,8 +75,8 @@ class QualityModel:
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Return `doc_id` and the `statistics` of the whole text, as named in `STATISTICS`, for each row.
 
-    Null, empty and blank texts measure zero throughout. Repeated rows and null ids get a row each, and
-    other columns are ignored. Store the result if it is both trained on and scored.
+    Null, empty and blank texts measure zero throughout. Repeated rows and null ids get a row each, an
+    empty table gives none, and other columns are ignored. Store the result to both train on and score it.
     """
 
     def measure(batches: Batches) -> Iterator[Columns]:

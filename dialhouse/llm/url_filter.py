@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.operators.frames import union_all
-from dialhouse.operators.lookup import lookup
+from dialhouse.operators.lookup import lookup, repeated_lookup
 from dialhouse.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -88,16 +88,17 @@ def propagate_trust(
     reversed links, so it falls on who links to a bad host, not on whom that host links to. Each seed
     brings a mass of 1, which keeps thresholds independent of the graph's size; mass at a dead end
     lapses. Walks longer than `max_hops` are left out, which loses under `damping ** max_hops` of it.
-    Each hop joins only the mass that is still moving, and is stored in the shared folder.
+    Links are salted and partitioned once. Each hop joins only the mass that still moves, and is stored.
     """
     edges = links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)")
     node = ["trusted", "host"]
     degrees = materialize(edges.groupBy(*node).agg(F.expr("count(*) AS degree")), "degrees")
     transitions = materialize(lookup(edges, degrees, node), "transitions")
     hops = [materialize(seeds.select(*node, F.lit(1 - damping).alias("mass")), "hop")]
-    while len(hops) <= max_hops and not hops[-1].isEmpty():
-        moved = lookup(transitions, hops[-1], node).groupBy("trusted", F.col("next").alias("host"))
-        hops.append(materialize(moved.agg((damping * F.expr("sum(mass / degree)")).alias("mass")), "hop"))
+    with repeated_lookup(transitions, *node) as along_links:
+        while len(hops) <= max_hops and not hops[-1].isEmpty():
+            moved = along_links(hops[-1]).groupBy("trusted", F.col("next").alias("host"))
+            hops.append(materialize(moved.agg(F.expr(f"{damping}D * sum(mass / degree) AS mass")), "hop"))
     return union_all(hops).groupBy("host").agg(
         F.expr("sum(IF(trusted, mass, 0)) AS trust"), F.expr("sum(IF(trusted, 0, mass)) AS distrust")
     )

@@ -27,7 +27,7 @@ RESPONSE, REVISIT = "response", "revisit"
 # The standard's name for a revisit whose payload equals an earlier record's.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
-_BYTES_PER_READER = 4 << 20
+_BYTES_PER_READER = 1 << 20
 _PLACE = "struct<file: string, offset: bigint, length: bigint>"
 _CAPTURE = f"page_id bigint, url string, record {_PLACE}, original {_PLACE}"
 _WRITTEN = pa.schema(
@@ -128,7 +128,9 @@ def read_captures(ranges: DataFrame, folder: str) -> DataFrame:
         return in_batches(read_records(batches), _RECORDS, weigh=lambda row: len(row[-1]))
 
     captures = look_up(ranges, f"{folder}/index", _CAPTURE).select("url", "record", "original")
-    dealt = captures.repartition("record.file", F.expr(f"record.offset DIV {_BYTES_PER_READER}"))
+    # A stated number of partitions keeps Spark from merging them by the size of these small pointers.
+    readers = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = captures.repartition(readers, "record.file", F.expr(f"record.offset DIV {_BYTES_PER_READER}"))
     return map_batches(dealt.sortWithinPartitions("record"), read, _RECORDS)
 
 
