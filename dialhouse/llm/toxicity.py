@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialhouse.llm.batches import Batches, Columns, map_batches, owners, sliced, struct_lists
@@ -21,11 +21,15 @@ _STEM_LETTERS = 4
 _BIAS = -6.0
 # The likelihood-ratio statistic that chance exceeds once in a hundred times.
 _MIN_EVIDENCE = 6.63
+# With many examples even common words pass that test, so a term must also multiply the odds by this.
+_MIN_LIFT = 3
 # A term with this much evidence is doubted as if one more clean document had it; stronger ones far less.
 _DOUBTED_EVIDENCE = 35.0
 _MIN_BACKGROUND = 1e-4
 _STEPS = 400
-_TERM_COUNTS = pa.schema({"term": pa.string(), "toxic": pa.float64(), "docs": pa.int64()})
+_TERM_COUNTS = pa.schema(
+    {"term": pa.string(), "toxic": pa.float64(), "docs": pa.int64(), "occurrences": pa.int64()}
+)
 _HIT = pa.struct({"sentence": pa.int32(), "term": pa.int32()})
 _BAGS = pa.schema({"label": pa.float64(), "hits": pa.list_(_HIT)})
 _VERDICT = "score double, offending array<struct<start bigint, length bigint, score double>>"
@@ -51,15 +55,17 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_terms: int = 5_000,
+    max_occurrences: int = 1_000_000,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Learn from `labels.toxic`, which says of a document only whether any sentence in it is toxic.
 
     At most `max_examples` labelled documents are used, picked by a hash of their id, and copies of a
     text count once. Spark finds the `max_terms` terms most associated with toxic documents and reduces
-    each example to their occurrences. Only those reach the optimiser, which maximises the noisy-or
-    likelihood. Its `penalty` on each term's squared hazard makes terms that occur together share the
-    blame, so that each is still recognised alone.
+    each example to their occurrences, thinning the examples further if need be to leave about
+    `max_occurrences`. Only those reach the optimiser, which maximises the noisy-or likelihood. Its
+    `penalty` on each term's squared hazard makes terms that occur together share the blame, so that each
+    is still recognised alone.
 
     Labels other than 0 and 1 and null ids are ignored, and several labels for one id or text are
     averaged. Without both toxic and clean examples the model has no terms, and scores by its background.
@@ -69,10 +75,13 @@ def fit_toxicity(
         sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "sample")
         texts = join_stored(docs.select(doc_id(), "text"), sample, "doc_id").select(whole_text(), "label")
         examples = materialize(texts.groupBy("text").agg(F.expr("avg(label) AS label")), "toxicity-examples")
-        evidence = _select_terms(examples, max_terms)
-        bags = _reduce_to_hits(examples, list(evidence)).toArrow()
-    doubts = np.square(_DOUBTED_EVIDENCE / np.fromiter(evidence.values(), float))
-    return ToxicityModel(list(evidence), *_maximise_likelihood(bags, doubts, penalty))
+        selected = _select_terms(examples, max_terms)
+        terms = [row.term for row in selected]
+        if (occurrences := sum(row.occurrences for row in selected)) > max_occurrences:
+            examples = examples.where(f"pmod(xxhash64(text), {occurrences}) < {max_occurrences}")
+        bags = _reduce_to_hits(examples, terms).toArrow()
+    doubts = np.square([_DOUBTED_EVIDENCE / row.evidence for row in selected])
+    return ToxicityModel(terms, *_maximise_likelihood(bags, doubts, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.3) -> DataFrame:
@@ -81,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     Sentences end at line breaks, and at `.`, `!` or `?` before white space. Those that reach
     `min_sentence_score` are listed in order, with their start (in characters, from 0), length and score.
     Null and empty texts get the background's score, long ones are scored whole, repeated rows and null
-    ids get a row each, and other columns are ignored.
+    ids get a row each, an empty table gives none, and other columns are ignored.
     """
     verdict = _verdict(model, min_sentence_score).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -140,7 +149,7 @@ def _hazards(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits) - np.logaddexp(0, _BIAS)
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _select_terms(examples: DataFrame, max_terms: int) -> list[Row]:
     """The terms that are commoner in toxic examples, by the likelihood ratio of their document counts."""
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -148,8 +157,12 @@ def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
             words = Words(batch["text"], SPLIT_AT_PUNCTUATION)
             terms = _Terms(words)
             rows, numbers = _distinct_pairs(owners(words.bounds), terms.numbers)
-            toxic = np.bincount(numbers, batch["label"].to_numpy()[rows])
-            yield {"term": terms.distinct, "toxic": toxic, "docs": np.bincount(numbers)}
+            yield {
+                "term": terms.distinct,
+                "toxic": np.bincount(numbers, batch["label"].to_numpy()[rows]),
+                "docs": np.bincount(numbers),
+                "occurrences": np.bincount(terms.numbers.ravel()),
+            }
 
     def log_likelihood(toxic: Column, docs: Column) -> Column:
         parts = (toxic, docs - toxic)
@@ -161,13 +174,13 @@ def _select_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     best = (
         map_batches(examples, count, _TERM_COUNTS)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-        .where((toxic > 1) & (toxic * all_docs > all_toxic * docs))
+        .agg(*(F.sum(name).alias(name) for name in _TERM_COUNTS.names[1:]))
+        .where((toxic > 1) & (toxic * (all_docs - all_toxic) > _MIN_LIFT * all_toxic * (docs - toxic)))
         .withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_docs)))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
     )
-    return dict(best.select("term", "evidence").limit(max_terms).collect())
+    return best.limit(max_terms).collect()
 
 
 def _reduce_to_hits(examples: DataFrame, terms: list[str]) -> DataFrame:
