@@ -232,7 +232,10 @@ CELL_OUTAGES = Table(
     ),
 )
 
-# Tables that only the models are measured with: confirmed fraud, and the promotion's control group.
+# Tables that only the models use: cell coordinates, confirmed fraud and the promotion's control group.
+CELL_LOCATIONS = Table(
+    "cell_locations", (Field("cell_id", "string"), Field("latitude", AMOUNT), Field("longitude", AMOUNT))
+)
 FRAUD_CASES = Table(
     "fraud_cases",
     (
@@ -246,9 +249,10 @@ HOLDOUT = (
     Table("holdout_subscribers", SUBSCRIBERS.fields),
     Table("holdout_usage", (Field("usage_id", "bigint"), *USAGE_EVENTS.fields[1:])),
 )
+MODEL_TABLES = (CELL_LOCATIONS, FRAUD_CASES, *HOLDOUT)
 INPUT_TABLES = FEEDS | {
     table.name: table
-    for table in (PRICED_TARIFFS, SUBSCRIBER_UPDATES, FEED_RECORDS, CELL_OUTAGES, FRAUD_CASES, *HOLDOUT)
+    for table in (PRICED_TARIFFS, SUBSCRIBER_UPDATES, FEED_RECORDS, CELL_OUTAGES, *MODEL_TABLES)
 }
 
 # The star schema: eight dimensions and four facts.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import shift_months
 from dialhouse.models.churn import churn_prediction, predict_churn
-from dialhouse.models.fraud import review_alarms, score_days, usage_fraud_scoring
+from dialhouse.models.fraud import score_days, usage_fraud_scoring
+from dialhouse.models.fraud_cases import count_impossible_trips, fraud_case_prediction, review_alarms
 from dialhouse.models.outages import detect_outages, outage_detection
 from dialhouse.models.payments import payment_failure_risk, score_payments
 from dialhouse.models.revenue import forecast_revenue, revenue_forecast
@@ -47,7 +48,7 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="module")
 def held_out(spark, large_dir):
-    results = run_all(spark, [query for query in MODELS if query is not usage_fraud_scoring], large_dir)
+    results = run_all(spark, {*MODELS, fraud_case_prediction} - {usage_fraud_scoring}, large_dir)
     return lambda query: results[query].result().to_pandas()
 
 
@@ -78,6 +79,7 @@ def test_uplift_adds_up_on_odd_input(on_odd_input):
         (churn_prediction, "churned", 0.72),
         (payment_failure_risk, "failed", 0.70),
         (outage_detection, "in_outage", 0.85),
+        (fraud_case_prediction, "confirmed", 0.85),
     ],
 )
 def test_classifiers_rank_held_out_cases_well(held_out, query, label, least_area):
@@ -185,17 +187,8 @@ def test_fraud_scores_single_out_planted_days_but_not_a_steady_gateway(make_feed
         services=SERVICES,
         cell_sites=[{"cell_id": f"C{n}", "country": "A", "region": f"R{n % 2}"} for n in range(10)],
         usage_events=events,
-        fraud_cases=[
-            {"subscriber_id": code, "fraud_date": day, "kind": "volume_abuse"}
-            for code, day in [("S1", "2026-01-10")] * 2 + [("S4", "2026-01-10"), ("S4", "2025-01-01")]
-        ],
     )
-    scored = score_days(feeds)
-    assert [row[:5] for row in review_alarms(feeds, scored).orderBy("confirmed").collect()] == [
-        (False, None, 21 * 40 - 2, 21 * 40 - 2, 2),
-        (True, "volume_abuse", 3, 2, 1),
-    ]
-    alarms = scored.where("suspicious").orderBy("subscriber_id").collect()
+    alarms = score_days(feeds).where("suspicious").orderBy("subscriber_id").collect()
     assert [(row.subscriber_id, row.date.day, row.main_signal) for row in alarms] == [
         ("S1", 10, "volume"),
         ("S2", 20, "timing"),
@@ -203,6 +196,28 @@ def test_fraud_scores_single_out_planted_days_but_not_a_steady_gateway(make_feed
     ]
 
 
+def test_a_trip_is_impossible_only_if_far_and_fast_and_cases_are_reviewed_by_kind(make_feeds):
+    # A degree of latitude is 111 km, which takes an aircraft seven and a half minutes.
+    latitudes = {"home": 50, "near": 50.4, "far": 51, "invalid": 91}
+    trips = {"S1": ("far", 7), "S2": ("far", 8), "S3": ("near", 0), "S4": ("invalid", 1)}
+    feeds = make_feeds(
+        subscribers=[subscriber(code) for code in trips],
+        services=SERVICES,
+        cell_locations=[{"cell_id": cell, "latitude": at, "longitude": 9} for cell, at in latitudes.items()],
+        usage_events=[
+            usage(code, f"2026-03-08 02:0{minute}:00", cell_id=cell)
+            for code, trip in trips.items()
+            for cell, minute in (("home", 0), trip)
+        ],
+        fraud_cases=[{"subscriber_id": "S1", "fraud_date": "2026-03-08", "kind": "cloned_card"}] * 2,
+    )
+    assert count_impossible_trips(feeds).collect() == [("S1", date(2026, 3, 8), 1)]
+    assert [row[:5] for row in review_alarms(feeds).orderBy("confirmed").collect()] == [
+        (False, None, 3, 0, 3),
+        (True, "cloned_card", 1, 0, 1),
+    ]
+
+
 def test_uplift_recovers_planted_effects_despite_trend_season_and_targeting(make_feeds):
     codes, discount_month = [f"S{number}" for number in range(40)], date(2025, 9, 1)
     heavy_users, events = codes[30:], []
