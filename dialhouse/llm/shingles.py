@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,9 @@ from xxhash import xxh3_64_intdigest
 from dialhouse.llm.batches import Batches, as_columns, binary_array, offsets, sliced
 from dialhouse.llm.words import SPLIT_AT_WHITE_SPACE, Words
 
-_SHARD_BYTES = 2 << 20
+# Shards grow with the root of the corpus, which keeps their arrays to the counters long, up to a limit.
+_SHARD_GROWTH = 64
+_MAX_SHARD_BYTES = 32 << 20
 _SHARDS_PER_COUNTER = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS_PER_DOUBLING = 6
@@ -51,11 +53,12 @@ def ranked_sets(docs: DataFrame, text_bytes: int, width: int, threshold: Fractio
     shingle that is everywhere thus costs one entry per shard. Counters tell shingles apart by 32 bits; a
     clash only makes two shingles look commoner, to all their holders alike, and loses no link.
     """
-    shard_count = max(ceil(text_bytes / _SHARD_BYTES), 1)
+    shard_count = ceil(max(sqrt(text_bytes) / _SHARD_GROWTH, text_bytes / _MAX_SHARD_BYTES, 1))
     counter_count = ceil(shard_count / _SHARDS_PER_COUNTER)
     texts = docs.select(text_digest(), F.expr("binary(coalesce(string(text), '')) AS text"))
     texts = texts.mapInArrow(_skip_copies, texts.schema)
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shard_count))).groupBy("shard")
+    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shard_count))).repartition("shard")
+    shards = dealt.dropDuplicates(["shard", "digest"]).groupBy("shard")
 
     def count(shard: pa.Table) -> pa.Table:
         return _count_shard(shard, width, counter_count)
@@ -69,7 +72,7 @@ def ranked_sets(docs: DataFrame, text_bytes: int, width: int, threshold: Fractio
 
 
 def _skip_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Pass on each text once per partition, so that a text with many copies doesn't swell its shard."""
+    """Pass on each text once per partition, so that a text with many copies doesn't swell the shuffle."""
     seen: set[bytes] = set()
     for batch in sliced(batches):
         rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
@@ -78,9 +81,9 @@ def _skip_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_shard(shard: pa.Table, width: int) -> tuple[list[bytes], list[np.ndarray]]:
-    """The shard's distinct digests in order, and the sorted shingle hashes of each."""
-    rows = dict(sorted(zip(shard["digest"].to_pylist(), range(shard.num_rows))))
-    words = Words(shard["text"].take(list(rows.values())), SPLIT_AT_WHITE_SPACE)
+    """The shard's digests in order, and the sorted shingle hashes of each."""
+    shard = shard.sort_by("digest")
+    words = Words(shard["text"], SPLIT_AT_WHITE_SPACE)
     distinct = words.values.dictionary_encode()
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct.dictionary.to_pylist()), np.uint64)
     hashes = hashes[distinct.indices.to_numpy()]
@@ -92,7 +95,7 @@ def _shingle_shard(shard: pa.Table, width: int) -> tuple[list[bytes], list[np.nd
         length = max(min(stop - start, width), 1)
         shingles = np.sort(runs[length - 1][start : stop - length + 1])
         sets.append(np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
-    return list(rows), sets
+    return shard["digest"].to_pylist(), sets
 
 
 def _count_shard(shard: pa.Table, width: int, counter_count: int) -> pa.Table:

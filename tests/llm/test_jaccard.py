@@ -51,7 +51,7 @@ def edited_families():
 
 
 def test_components_equal_brute_force_across_shards(either_spark, make_table, monkeypatch):
-    monkeypatch.setattr(shingles, "_SHARD_BYTES", 10_000)
+    monkeypatch.setattr(shingles, "_MAX_SHARD_BYTES", 10_000)
     texts = edited_families()
     found = group_near_duplicates(make_table("documents", enumerate(texts), either_spark))
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == brute_force_groups(texts)
