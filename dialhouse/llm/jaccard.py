@@ -4,6 +4,9 @@ Sets can only be similar if they share one of their rarest shingles. Those that
 named after its most central set. A neighbourhood is cut into cells by size band, and a cell into tiles
 of bounded weight. Within a tile, hashed bitmaps bound each overlap from above, and only the pairs that
 pass are intersected.
+
+Tables with a row per text or per shingle are stored before they are joined. Neither side of such a join
+then ends in an aggregation, which lets adaptive execution split a hot text or shingle over tasks.
 """
 
 from __future__ import annotations
@@ -77,8 +80,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     texts = materialize(texts, "texts")
     leaders = texts.where("component IS NOT NULL").groupBy("component").agg(F.expr("min(first) AS leader"))
     texts = lookup(texts, materialize(leaders, "leaders"), "component", "left")
-    texts = texts.selectExpr("digest", "size", "coalesce(leader, first) AS first")
-    return lookup(rows, texts, "digest").selectExpr(
+    texts = materialize(texts.selectExpr("digest", "size", "coalesce(leader, first) AS first"), "texts")
+    return rows.join(texts, "digest").selectExpr(
         "row_key",
         "doc_id",
         "size AS n_shingles",
@@ -111,7 +114,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         "*", "set_id AS component", "blocks AS open_blocks", "0 AS settled_blocks", "false AS settled"
     )
     links = _compare(_exhaustive_tiles(members), sets, similarity, spanning=False).distinct()
-    membership = lookup(rows, sets.selectExpr("digest", "set_id", "size AS n_shingles"), "digest")
+    membership = rows.join(sets.selectExpr("digest", "set_id", "size AS n_shingles"), "digest")
     return materialize(links, "links"), membership.select("doc_id", "set_id", "n_shingles")
 
 
@@ -163,7 +166,7 @@ def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # Bands are a little wider than similar sets can differ, so rounding can't put those two bands apart.
     band = f"floor(log({1.01 * denominator / numerator}D, size))"
     members = (
-        lookup(postings, materialize(holders, "holders"), "shingle")
+        postings.join(materialize(holders, "holders"), "shingle")
         .where("reach >= least_size AND size <= most_reach")
         .select("centre", "set_id", "size")
         .distinct()
