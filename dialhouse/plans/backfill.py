@@ -64,7 +64,7 @@ def reload_days(
 
         steps = (partial(step, fact) for step in (reload_fact, reload_quarantine) for fact in FACTS)
         run_together(store.spark, [*steps, cover_events])
-    publish_changes(store)
+    publish_changes(Star(store.snapshot()))
 
 
 def compare_days(before: Snapshot, after: Snapshot) -> DataFrame:

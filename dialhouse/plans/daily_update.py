@@ -48,7 +48,7 @@ def apply_all_deliveries(store: Store, deliveries: Feeds) -> None:
         run_together(store.spark, (partial(replay_quarantine, transaction, fact) for fact in waiting))
         for fact in FACTS:
             append_deliveries(transaction, fact, records)
-    publish_changes(store)
+    publish_changes(Star(store.snapshot()))
 
 
 def warehouse_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.functions.decimals import total
 from dialhouse.operators.frames import literal_rows, no_rows, union_all
-from dialhouse.plans.staging import stage_feed_folder
+from dialhouse.plans.staging import staging
 from dialhouse.plans.star_load import Progress, load_dimensions, load_star
 from dialhouse.plans.views import daily_totals, publish_changes, publish_views, summarize_views
 from dialhouse.schema import CHANNELS, DIM_CHANNEL, DIMENSIONS, FACTS, STAR, TARIFFS, Table
@@ -81,7 +82,8 @@ def load_warehouse(
     progress: Progress | None = None,
 ) -> LoadReport:
     """Load a folder of the nine CSV feeds into the warehouse at `target`; see `refresh_warehouse`."""
-    return refresh_warehouse(Store(spark, target), stage_feed_folder(spark, feed_dir), strict, progress)
+    with staging(spark, feed_dir) as feeds:
+        return refresh_warehouse(Store(spark, target), feeds, strict, progress)
 
 
 def refresh_warehouse(
@@ -100,12 +102,13 @@ def refresh_warehouse(
         _forget_deliveries(transaction)
         load_star(transaction, feeds, progress=progress)
         star = Star(transaction)
+        run_together(store.spark, (partial(star.with_storage_columns, table.name) for table in STAR))
         in_tables, in_quarantine, unbalanced, counts = run_together(
             store.spark,
             [
                 lambda: audit_warehouse(store.spark, star),
                 lambda: _quarantined_violations(transaction),
-                lambda: _unbalanced_facts(transaction, feeds),
+                lambda: _unbalanced_facts(star, feeds),
                 lambda: count_rows(star).collect(),
             ],
         )
@@ -113,14 +116,14 @@ def refresh_warehouse(
         if fatal := [found for found in report.violations if strict or found.rule in _FATAL_RULES]:
             raise IntegrityError(fatal)
         transaction.marks["last_load"] = asdict(report)
-    publish_changes(store)
+    publish_changes(star)
     for violation in report.violations:
         log.warning("%s", violation)
     log.info("Loaded %s", ", ".join(f"{fact.name}: {report.row_counts[fact.name]}" for fact in FACTS))
     return report
 
 
-def reconcile_load(snapshot: Snapshot, feeds: Feeds) -> DataFrame:
+def reconcile_load(star: Star, feeds: Feeds) -> DataFrame:
     """Each feed's rows and total beside those of the stored fact and its quarantine."""
     parts = union_all(
         rows.select(
@@ -131,8 +134,8 @@ def reconcile_load(snapshot: Snapshot, feeds: Feeds) -> DataFrame:
         for fact in FACTS
         for part, rows in (
             ("staged", feeds[fact.feed.name]),
-            ("loaded", snapshot[fact.name]),
-            ("rejected", snapshot.read(rejected_rows(fact))),
+            ("loaded", star[fact.name]),
+            ("rejected", star.snapshot.read(rejected_rows(fact))),
         )
     )
     figures = [f"{part}_{kind}" for kind in ("rows", "total") for part in ("staged", "loaded", "rejected")]
@@ -197,7 +200,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     unneeded = {feed.name: no_rows(spark, feed.ddl) for feed in (TARIFFS, CHANNELS)}
     with store.transaction() as transaction:
         load_star(transaction, feeds.replace(**unneeded))
-    return reconcile_load(store.snapshot(), feeds)
+    return reconcile_load(Star(store.snapshot()), feeds)
 
 
 def warehouse_period_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +231,8 @@ def _forget_deliveries(transaction: Transaction) -> None:
         transaction.drop(applied_records(fact))
 
 
-def _unbalanced_facts(snapshot: Snapshot, feeds: Feeds) -> list[Violation]:
-    gaps = reconcile_load(snapshot, feeds).selectExpr(
+def _unbalanced_facts(star: Star, feeds: Feeds) -> list[Violation]:
+    gaps = reconcile_load(star, feeds).selectExpr(
         "table_name", *(f"abs(staged_{kind} - loaded_{kind} - rejected_{kind})" for kind in ("rows", "total"))
     )
     measures = {fact.name: fact.measure for fact in FACTS}

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.schema import BILLING, FEEDS, USAGE_EVENTS, Table
-from dialhouse.session import run_together
+from dialhouse.session import run_together, start
 from dialhouse.sources.csv_files import locate_feed, read_feed, write_feed
 from dialhouse.sources.csv_records import (
     diagnose_records,
@@ -36,15 +40,33 @@ def stage_feed_folder(spark: SparkSession, feed_dir: str) -> Feeds:
     A missing feed is reported before any work starts. Each feed is parsed once and kept as Parquet,
     from which the later steps read only the columns that they need.
     """
+    with staging(spark, feed_dir) as feeds:
+        return Feeds.of({name: feeds[name] for name in FEEDS})
+
+
+@contextmanager
+def staging(spark: SparkSession, feed_dir: str) -> Iterator[Feeds]:
+    """`stage_feed_folder` for a job that can begin on the small feeds while the large ones are parsed.
+
+    All feeds start when the first is asked for. Asking for one waits for it, and raises its faults.
+    """
     paths = {name: locate_feed(spark, feed_dir, feed) for name, feed in FEEDS.items()}
+    started: dict[str, Future[DataFrame]] = {}
+    starting = Lock()
 
     def stage(name: str) -> DataFrame:
         staged = read_feed(spark, paths[name], FEEDS[name])
         staged.createOrReplaceTempView(f"staged_{name}")
         return staged
 
-    tables = run_together(spark, (partial(stage, name) for name in FEEDS))
-    return Feeds.of(dict(zip(FEEDS, tables)))
+    def wait_for(name: str) -> DataFrame:
+        with starting:
+            if not started:
+                started.update({feed: start(pool, spark, partial(stage, feed)) for feed in FEEDS})
+        return started[name].result()
+
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
+        yield Feeds(wait_for)
 
 
 def export_feed_folder(spark: SparkSession, feeds: Feeds, feed_dir: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from dialhouse.functions.decimals import total
 from dialhouse.operators.frames import union_all
 from dialhouse.plans.catalog import update_catalog
 from dialhouse.schema import FACTS, STAR
-from dialhouse.sources.store import Snapshot, Store
+from dialhouse.session import run_together
+from dialhouse.sources.store import Snapshot
 from dialhouse.warehouse.layout import Star, holds_star
 from dialhouse.warehouse.mart_inputs import FromStar
 from dialhouse.warehouse.marts import churn_mart, network_mart, revenue_mart
@@ -31,20 +33,19 @@ def publish_views(star: Star, all_sessions: bool = False) -> None:
     The views show one snapshot, so they stay consistent with each other while a load runs. With
     `all_sessions` they go to the `global_temp` database, which the application's sessions share.
     """
-    views = {table.name: star.published(table) for table in STAR}
-    views |= {name: mart(FromStar(star)) for name, mart, _ in MART_VIEWS}
-    for name, rows in views.items():
+    views = {table.name: partial(star.published, table) for table in STAR}
+    views |= {name: partial(mart, FromStar(star)) for name, mart, _ in MART_VIEWS}
+    for name, rows in zip(views, run_together(star.snapshot.spark, views.values())):
         if all_sessions:
             rows.createOrReplaceGlobalTempView(name)
         else:
             rows.createOrReplaceTempView(name)
 
 
-def publish_changes(store: Store) -> None:
+def publish_changes(star: Star) -> None:
     """After a job has changed the warehouse, point this session's views and the catalog's at it."""
-    snapshot = store.snapshot()
-    update_catalog(snapshot)
-    publish_views(Star(snapshot))
+    update_catalog(star.snapshot)
+    publish_views(star)
 
 
 def publish_store(snapshot: Snapshot) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -39,6 +39,11 @@ def work_pieces(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def start(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable[[], Result]) -> Future[Result]:
+    """Run a Spark action in a pool, with this thread's job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 
@@ -46,5 +51,5 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """
     jobs = list(jobs)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [start(pool, spark, job) for job in jobs]
     return [future.result() for future in futures]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -71,17 +72,17 @@ def audit_warehouse(spark: SparkSession, star: Tables) -> list[Violation]:
     def by_column(rule: str, values: DataFrame) -> DataFrame:
         return values.groupBy(F.lit(rule), "table_name", "column_name").agg(F.sum("row_count"))
 
-    def count_repeats() -> list[Row]:
-        # A fact's keys are only grouped one by one once it is known to have a repeat.
-        fact_keys = {fact.name: fact.key for fact in FACTS}
-        sound = set(fact_keys) - {name for (name,) in tables_with_repeats(star, fact_keys).collect()}
-        doubtful = {name: columns for name, columns in UNIQUE_COLUMNS.items() if name not in sound}
-        return by_column("unique", repeated_keys(star, doubtful)).collect()
+    def count_repeats(names: Iterable[str]) -> list[Row]:
+        keys = {name: UNIQUE_COLUMNS[name] for name in names}
+        return by_column("unique", repeated_keys(star, keys)).collect() if keys else []
 
+    # A fact's keys are only grouped one by one once it is known to have a repeat.
+    fact_keys = {fact.name: fact.key for fact in FACTS}
     findings = run_together(
         spark,
         [
-            count_repeats,
+            lambda: count_repeats(name for (name,) in tables_with_repeats(star, fact_keys).collect()),
+            lambda: count_repeats(table.name for table in PARENT_TABLES),
             lambda: by_column("foreign_key", orphans(star, STAR, PARENT_TABLES)).collect(),
             lambda: broken_values(star, STAR).collect(),
         ],

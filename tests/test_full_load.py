@@ -105,7 +105,7 @@ def test_rejected_events_are_quarantined_whole(example):
 
 def test_the_stored_load_reconciles_with_its_feeds(example):
     staged = Feeds(lambda name: example.spark.table(f"staged_{name}"))
-    assert sorted(text_rows(reconcile_load(example, staged))) == [
+    assert sorted(text_rows(reconcile_load(Star(example), staged))) == [
         "fact_billing,3,2,1,450.0000,450.0000,0.0000",
         "fact_network_kpi,5,4,1,158.5000,157.5000,1.0000",
         "fact_payment,2,2,0,550.0000,550.0000,0.0000",
