@@ -37,6 +37,7 @@ _WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 _PIECE = ["file", "piece"]
+_LINE = ["file", "line_no"]
 _WITHOUT_LINE_END = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
@@ -78,7 +79,6 @@ def read_feed(spark: SparkSession, path: str, feed: Table) -> DataFrame:
     parsed = materialize(parsed, f"staged-{feed.name}")
     pieces = parsed.groupBy(_PIECE).agg(
         F.expr("min(line_id) AS first_id"),
-        F.expr("count(*) AS lines"),
         F.expr("count(reason) AS irregular"),
         F.expr("min(line_id) <=> min(IF(reason IS NULL, line_id, NULL)) AS starts_regular"),
     )
@@ -89,10 +89,15 @@ def read_feed(spark: SparkSession, path: str, feed: Table) -> DataFrame:
     if regular_headers:
         no_records.append(pieces.where("piece = 0").selectExpr("first_id AS line_id"))
     if irregular_lines:
-        parts = _lines_of_long_records(_number_lines(parsed, pieces), lines, feed)
-        no_records.append(parts.where("reason IS NULL").select("line_id"))
+        numbered = _number_lines(parsed.drop(*feed.columns))
+        parts, with_gaps = _check_long_records(numbered, feed)
+        if not with_gaps.isEmpty():
+            lookalikes = _find_lookalikes(numbered, with_gaps)
+            no_records.append(lookalikes.select("line_id"))
+            parts = union_all([parts, _read_again(lookalikes, lines)])
         stitched.append(_stitch(parts, feed))
-    if no_records and not (skipped := materialize(union_all(no_records), "no-records")).isEmpty():
+    if no_records:
+        skipped = materialize(union_all(no_records), "no-records")
         rows = lookup(rows, skipped, "line_id", "left_anti", keys_from=skipped)
     return union_all(part.select(feed.columns) for part in [rows, *stitched])
 
@@ -124,20 +129,19 @@ def _parse(lines: DataFrame, feed: Table) -> DataFrame:
     return parse_text(records, feed, lines.columns, check_lengths=False)
 
 
-def _number_lines(parsed: DataFrame, pieces: DataFrame) -> DataFrame:
+def _number_lines(stored_lines: DataFrame) -> DataFrame:
     """The lines after each header, with their `line_no` in the file."""
+    pieces = stored_lines.groupBy(_PIECE).agg(F.expr("min(line_id) AS first_id"), F.expr("count(*) AS lines"))
     so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("piece"))
     shifts = pieces.select(*_PIECE, (so_far - F.expr("lines + first_id - 1")).alias("shift"))
-    numbered = lookup(parsed, materialize(shifts, "pieces"), _PIECE, keys_from=pieces).selectExpr(
-        *_PIECE, "line_id", "line_id + shift AS line_no", "line", "reason", "column_name"
-    )
-    return numbered.where("line_no > 1")
+    shifted = lookup(stored_lines, materialize(shifts, "pieces"), _PIECE, keys_from=pieces)
+    return shifted.selectExpr(*stored_lines.columns, "line_id + shift AS line_no").where("line_no > 1")
 
 
-def _lines_of_long_records(numbered: DataFrame, lines: DataFrame, feed: Table) -> DataFrame:
-    """The lines of the records that have several, each with the `record` that it is part of.
+def _check_long_records(numbered: DataFrame, feed: Table) -> tuple[DataFrame, DataFrame]:
+    """The irregular lines with the `record` that each is part of, and the records that have other lines too.
 
-    Such a record runs from one line with an unpaired quote to the next. Knowing whether a line starts
+    A long record runs from one line with an unpaired quote to the next. Knowing whether a line starts
     and ends inside quotes is enough to check it, so a stray quote fails before any text is gathered.
     """
     unpaired = """(octet_length(line) - octet_length(replace(line, '"', ''))) & 1"""
@@ -161,15 +165,25 @@ def _lines_of_long_records(numbered: DataFrame, lines: DataFrame, feed: Table) -
         )
     )
     _refuse_faults(union_all([records, parts.where(f"NOT ({starts_inside} OR {ends_inside})")]), feed)
-    with_gaps = records.where("lines <= last_line - line_no")
-    if with_gaps.isEmpty():
-        return parts
-    # Some quoted text looks like a whole record. Such lines weren't kept as text, so they are read again.
+    return parts, records.where("lines <= last_line - line_no")
+
+
+def _find_lookalikes(numbered: DataFrame, with_gaps: DataFrame) -> DataFrame:
+    """The lines inside quotes that look like whole records, and whose text therefore wasn't kept."""
     spanned = with_gaps.selectExpr("file", "record", "explode(sequence(line_no, last_line)) AS line_no")
-    lookalikes = lookup(numbered.where("reason IS NULL"), materialize(spanned, "spans"), ["file", "line_no"])
-    lookalikes = materialize(lookalikes.drop("line"), "lookalikes")
-    recovered = lookup(lines.select("line_id", "line"), lookalikes, "line_id", keys_from=lookalikes)
-    return materialize(union_all([parts, recovered]), "irregular-lines")
+    lookalikes = lookup(numbered.where("reason IS NULL"), materialize(spanned, "spans"), _LINE)
+    return materialize(lookalikes.drop("line"), "lookalikes")
+
+
+def _read_again(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the text of some lines.
+
+    Spark cuts files into pieces by the cores that it has at the time, so once an executor has come or
+    gone, a second scan gives other ids. The lines of the files concerned are therefore numbered anew.
+    """
+    of_files = lookup(lines, wanted.select("file").distinct(), "file", "left_semi")
+    texts = _number_lines(materialize(of_files, "lines")).select(*_LINE, "line")
+    return lookup(texts, wanted, _LINE, keys_from=wanted)
 
 
 def _stitch(parts: DataFrame, feed: Table) -> DataFrame:

@@ -145,6 +145,22 @@ def test_quoted_text_that_looks_like_records_stays_text(spark, tmp_path):
     assert rows_of(rows) == bag([("P1", name.replace('""', '"'), "x"), ("P2", "a", "b")])
 
 
+def test_quoted_text_survives_a_second_scan_that_cuts_the_file_differently(spark, tmp_path, monkeypatch):
+    name = "\n".join(["first", *(f"P{number},a,b" for number in range(300)), "last"])
+    (tmp_path / "channels.csv").write_text(f'header\nP1,"{name}",x\nP2,a,b\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+
+    def with_fewer_cores_afterwards(rows, label):
+        stored = materialize(rows, label)
+        session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        return stored
+
+    monkeypatch.setattr(csv_files, "materialize", with_fewer_cores_afterwards)
+    rows = read_feed(session, str(tmp_path / "channels.csv"), CHANNELS)
+    assert rows_of(rows) == bag([("P1", name, "x"), ("P2", "a", "b")])
+
+
 def test_one_scan_sets_only_irregular_lines_aside_and_a_stray_quote_fails_early(spark, tmp_path, monkeypatch):
     file, steps = tmp_path / "channels.csv", {}
 
