@@ -43,12 +43,13 @@ def repeated_keys(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFram
 def tables_with_repeats(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
     """The table_name of each table in whose whole-number key column a value stands twice.
 
-    This is exact, but keys travel as bitmaps, so dense ones shrink a thousandfold before the shuffle.
+    This is exact, but keys travel as bits, 64 neighbours to a row. Unlike Spark's wider bitmaps, such
+    words are combined before the shuffle without sorting the keys.
     """
     values = union_all(column_values(tables[name], name, [key], "bigint") for name, key in keys.items())
-    repeats = "count(value) > bitmap_count(bitmap_construct_agg(bitmap_bit_position(value)))"
-    buckets = values.groupBy("table_name", F.bitmap_bucket_number("value"))
-    return buckets.agg(F.expr(repeats).alias("repeats")).where("repeats").select("table_name").distinct()
+    repeats = "count(value) > bit_count(bit_or(1L << int(value & 63)))"
+    words = values.groupBy("table_name", F.expr("value >> 6"))
+    return words.agg(F.expr(repeats).alias("repeats")).where("repeats").select("table_name").distinct()
 
 
 def compare_repeats(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
