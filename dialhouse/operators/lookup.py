@@ -35,13 +35,25 @@ def lookup(
 ) -> DataFrame:
     """Equi-join `rows` to `table`; `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    A table whose files are within the broadcast limit is broadcast. Otherwise both sides are
-    shuffled, and the hot keys of `rows` are spread over several tasks. Finding them takes a count
-    by the key columns; `keys_from` may offer a cheaper source of the same keys.
+    A table whose files are within the broadcast limit is broadcast. Any other takes a `salted_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, keys_from)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` that shuffles both sides, and spreads the hot keys of `rows` over several tasks.
+
+    Finding them takes a count by the key columns; `keys_from` may offer a cheaper source of the same keys.
+    """
     if how in ("left_semi", "left_anti"):
         table = table.select(keys).distinct()
     hot = materialize(hot_keys(rows if keys_from is None else keys_from, keys), "hot-keys")
