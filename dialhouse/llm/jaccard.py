@@ -5,8 +5,8 @@ named after its most central set. A neighbourhood is cut into cells by size band
 of bounded weight. Within a tile, hashed bitmaps bound each overlap from above, and only the pairs that
 pass are intersected.
 
-Tables with a row per text or per shingle are stored before they are joined. Neither side of such a join
-then ends in an aggregation, which lets adaptive execution split a hot text or shingle over tasks.
+Tables with a row per text or per shingle grow with the corpus, so joins to them shuffle. They are salted,
+which spreads the copies of a hot text and the holders of a hot shingle over tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from dialhouse.llm.batches import as_columns
 from dialhouse.llm.documents import row_key, select_documents
 from dialhouse.llm.shingles import ranked_sets, text_digest
 from dialhouse.operators.graph import connected_components
-from dialhouse.operators.lookup import lookup
+from dialhouse.operators.lookup import ROW_COUNT, lookup, salted_join
 from dialhouse.sources.scratch import materialize
 
 _CELL = ["centre", "band"]
@@ -81,7 +81,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     leaders = texts.where("component IS NOT NULL").groupBy("component").agg(F.expr("min(first) AS leader"))
     texts = lookup(texts, materialize(leaders, "leaders"), "component", "left")
     texts = materialize(texts.selectExpr("digest", "size", "coalesce(leader, first) AS first"), "texts")
-    return rows.join(texts, "digest").selectExpr(
+    return salted_join(rows, texts, ["digest"]).selectExpr(
         "row_key",
         "doc_id",
         "size AS n_shingles",
@@ -114,7 +114,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         "*", "set_id AS component", "blocks AS open_blocks", "0 AS settled_blocks", "false AS settled"
     )
     links = _compare(_exhaustive_tiles(members), sets, similarity, spanning=False).distinct()
-    membership = rows.join(sets.selectExpr("digest", "set_id", "size AS n_shingles"), "digest")
+    membership = salted_join(rows, sets.selectExpr("digest", "set_id", "size AS n_shingles"), ["digest"])
     return materialize(links, "links"), membership.select("doc_id", "set_id", "n_shingles")
 
 
@@ -157,16 +157,16 @@ def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     postings = sets.selectExpr("set_id", "size", "n_shared", "posexplode(prefix) AS (rank, shingle)")
     postings = postings.withColumn("reach", F.expr(reach))
     holders = postings.groupBy("shingle").agg(
-        F.expr("count(*) AS holders"),
+        F.expr(f"count(*) AS {ROW_COUNT}"),
         F.expr("min(size) AS least_size"),
         F.expr("max(reach) AS most_reach"),
         F.expr("min(struct(size - n_shared, set_id)).set_id AS centre"),
     )
-    holders = holders.where("holders > 1 AND least_size <= most_reach").drop("holders")
+    holders = materialize(holders.where(f"{ROW_COUNT} > 1 AND least_size <= most_reach"), "holders")
     # Bands are a little wider than similar sets can differ, so rounding can't put those two bands apart.
     band = f"floor(log({1.01 * denominator / numerator}D, size))"
     members = (
-        postings.join(materialize(holders, "holders"), "shingle")
+        salted_join(postings, holders.drop(ROW_COUNT), ["shingle"], keys_from=holders)
         .where("reach >= least_size AND size <= most_reach")
         .select("centre", "set_id", "size")
         .distinct()
