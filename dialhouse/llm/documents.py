@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.operators.lookup import fits_broadcast
+from dialhouse.operators.lookup import bitmap_filter, fits_broadcast
 
 
 def doc_id() -> Column:
@@ -28,8 +28,16 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def join_stored(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a key that identifies a row, and so isn't hot. Broadcasts a table that is small enough."""
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, key, how)
+    """Join on a key that identifies a row, and so isn't hot. It must have the same type on both sides.
+
+    A table that is small enough is broadcast. Of a larger one a bitmap is, if only matching rows are
+    wanted, so that fetching a few documents doesn't shuffle the texts of all.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    if how in ("inner", "left_semi"):
+        rows = bitmap_filter(rows, table, [key])
+    return rows.join(table, key, how)
 
 
 def select_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
