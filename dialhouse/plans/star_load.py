@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from dialhouse.schema import (
     Fact,
     Table,
 )
-from dialhouse.session import run_together
+from dialhouse.session import run_together, start
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.sources.store import Transaction, open_store
@@ -81,36 +82,42 @@ def load_star(
 ) -> None:
     """Write facts with the dimensions that they refer to, and quarantine the events left out.
 
-    Facts look their keys up in the written dimensions. Independent tables are written side by side.
-    However large the dimensions, each feed is read three times: to tally, to load and to quarantine.
+    Facts look their keys up in the written dimensions. Independent tables are written side by side, and
+    no fact waits for another's feed. However large the dimensions, each feed is read three times: to
+    tally, to load and to quarantine.
     """
-    write = partial(_write, transaction, progress)
+    spark, star, write = transaction.spark, Star(transaction), partial(_write, transaction, progress)
     dimensions = [d for d in DIMENSIONS if any(d in fact.dimensions for fact in facts)]
     large = [d for d in dimensions if not fits_broadcast(feeds[d.feed.name])]
-    star, tallies = Star(transaction), {}
 
-    def tally(fact: Fact) -> None:
+    def tally(fact: Fact) -> DataFrame:
         codes = [dimension.code for dimension in fact.dimensions if dimension in large]
-        tallies[fact] = materialize(tally_events(fact, feeds[fact.feed.name], codes), "tally")
+        return materialize(tally_events(fact, feeds[fact.feed.name], codes), "tally")
+
+    def all_tallies() -> list[DataFrame]:
+        return [tallies[fact].result() for fact in facts]
 
     def load_dates() -> None:
         lifetimes = [column_spans(feeds, [d.feed.name]) for d in dimensions if d.feed.name in DATED_COLUMNS]
-        write(DIM_DATE, build_dim_date(overall_span(union_all([*tallies.values(), *lifetimes]))))
+        write(DIM_DATE, build_dim_date(overall_span(union_all([*all_tallies(), *lifetimes]))))
 
     def load_times() -> None:
-        write(DIM_TIME, build_dim_time(union_all(tallies.values())))
+        write(DIM_TIME, build_dim_time(union_all(all_tallies())))
 
     def load_fact(fact: Fact) -> None:
-        write(fact, build_fact(fact, feeds[fact.feed.name], star, tallies[fact]))
+        members.result()
+        write(fact, build_fact(fact, feeds[fact.feed.name], star, tallies[fact].result()))
 
     def quarantine(fact: Fact) -> None:
-        rejected = rejected_events(fact, feeds[fact.feed.name], star, tallies[fact])
+        members.result()
+        rejected = rejected_events(fact, feeds[fact.feed.name], star, tallies[fact].result())
         transaction.replace(rejected_rows(fact), rejected)
 
-    load_members = partial(load_dimensions, transaction, feeds, dimensions, progress)
-    run_together(transaction.spark, [load_members, *(partial(tally, fact) for fact in facts)])
-    per_fact = (partial(step, fact) for step in (load_fact, quarantine) for fact in facts)
-    run_together(transaction.spark, [*per_fact, load_dates, load_times])
+    with ThreadPoolExecutor(len(facts) + 1) as pool:
+        members = start(pool, spark, partial(load_dimensions, transaction, feeds, dimensions, progress))
+        tallies = {fact: start(pool, spark, partial(tally, fact)) for fact in facts}
+        per_fact = (partial(step, fact) for step in (load_fact, quarantine) for fact in facts)
+        run_together(spark, [*per_fact, load_dates, load_times])
 
 
 def extend_calendar(transaction: Transaction, tally: DataFrame) -> None:

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Five years of monthly folders are listed directly, rather than by a job that queues behind others.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
 
 
