@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SLICE_BYTES = 2 << 20
 _ROW_BYTES = 256
 _STRIPE_VALUES = 4096
@@ -27,12 +32,39 @@ def map_batches(
     """Run a function over each partition's batches. It yields columns by name."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        release_freed_memory()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a `with` block send Python about a slice at a time.
+
+    An executor holds several copies of each batch outside its heap, where no limit of Spark's applies.
+    """
+    earlier = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, str(_SLICE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, earlier)
+
+
+def release_freed_memory() -> None:
+    """Hand the pages that Arrow's and the C library's allocators no longer use back to the system.
+
+    A worker outlives its tasks, and one allocator can't use what the other has freed. Without this, the
+    peaks of successive jobs would add up in an executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def as_columns(rows: Iterable[tuple], schema: pa.Schema) -> Columns:
     """Rows given as tuples, turned into the columns of a schema."""
     return dict(zip(schema.names, list(zip(*rows)) or [()] * len(schema)))

@@ -12,7 +12,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.llm.batches import Batches, Columns, binary_array, map_batches, offsets, owners, sliced
+from dialhouse.llm.batches import (
+    Batches,
+    Columns,
+    binary_array,
+    map_batches,
+    offsets,
+    owners,
+    sliced,
+    small_batches,
+)
 from dialhouse.llm.documents import doc_id, whole_text
 from dialhouse.llm.tokenizing import TextEncoder
 from dialhouse.operators.lookup import lookup
@@ -114,7 +123,8 @@ def pack_documents(
     if mixture and min(mixture.values()) <= 0:
         raise ValueError("Mixture weights must be positive, since every token is packed")
     encoder = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
-    tokenised = materialize(_tokenise(docs, encoder), "tokens")
+    with small_batches(docs.sparkSession):
+        tokenised = materialize(_tokenise(docs, encoder), "tokens")
     runs = tokenised.groupBy(*_RUN).agg(F.expr("sum(doc_tokens) AS tokens"))
     runs = materialize(runs, "token-runs")
     queue, schedule = _plan_queues(runs, mixture, min_share)

@@ -6,7 +6,7 @@ import os
 import re
 import string
 from array import array
-from itertools import islice
+from itertools import zip_longest
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_000_000
+_CACHE_SLOTS = 1 << 22
+_CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " It's  a\tb\r\n\nnaïve, \x0b12 3\x0c... ! New York "
 # A plain word is letters of Latin-1, which no normalisation combines, and perhaps some punctuation.
@@ -50,14 +51,47 @@ class TextEncoder:
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.flatten().dictionary_encode()
-            word_ids = worker["vocabulary"].encode_words(distinct.dictionary.to_numpy(False).tolist())
-            in_order = pa.array(word_ids, pa.binary()).take(distinct.indices)
+            in_order = worker["vocabulary"].encode_words(distinct.dictionary).take(distinct.indices)
             ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, in_order), b"")
         else:
             ids = pa.array(worker["vocabulary"].encode_texts(texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, np.array(self._end_id, self.id_type).tobytes(), b"")
 
 
+class _WordCache:
+    """The ids of words in two Arrow arrays, which take a fraction of a dictionary's memory.
+
+    A word's hash names a slot, which points at one entry, and the word is compared with that entry's.
+    Common words come early, so a taken slot and a full cache simply stay as they are.
+    """
+
+    def __init__(self):
+        # Free slots point at the first entry: the empty word, which has no ids.
+        self._entries = np.zeros(_CACHE_SLOTS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null if they aren't cached."""
+        entries = self._entries[self._slots(words)]
+        missing = pc.not_equal(self._words.take(entries), words).to_numpy(False)
+        return self._ids.take(pa.array(entries, mask=missing))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if self._words.nbytes + self._ids.nbytes + words.nbytes + ids.nbytes > _CACHE_BYTES:
+            return
+        slots = self._slots(words)
+        free = np.flatnonzero(self._entries[slots] == 0)
+        entries = len(self._words) + np.arange(len(free))
+        self._words = pa.concat_arrays([self._words, words.take(free).cast(pa.string())])
+        self._ids = pa.concat_arrays([self._ids, ids.take(free)])
+        self._entries[slots[free]] = entries
+        # The outgrown arrays are too small to be used again.
+        pa.default_memory_pool().release_unused()
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        return np.fromiter(map(hash, words.to_numpy(False)), np.int64, len(words)) % len(self._entries)
+
+
 class _Vocabulary:
     """A tokenizer that gives ids as bytes, with a cache of words.
 
@@ -73,7 +107,8 @@ class _Vocabulary:
         self._tokenizer.no_padding()
         self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size() - 1, end_id))
         self._model, self._type_code = self._tokenizer.model, self.id_type.char
-        self._cache: dict[str, bytes] = {"": b""}
+        self._cache = _WordCache()
+        self._mark_ids = {"": b""}
         self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
         probes = [_LETTERS, _LETTERS[::-1], *(f"Word{mark}" for mark in [*_PUNCTUATION, "...", "?!"])]
         self._takes_plain_words = list(map(self._encode_plain, probes)) == self.encode_texts(probes)
@@ -82,32 +117,34 @@ class _Vocabulary:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        missing = [position for position, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            positions = missing[first : first + _WORDS_PER_CALL]
-            new = dict.fromkeys(words[position] for position in positions)
-            if self._takes_plain_words:
-                new = dict(zip(new, map(self._encode_plain, new)))
-            others = [word for word, ids in new.items() if ids is None]
-            new.update(zip(others, self.encode_texts(others)))
-            for position in positions:
-                encoded[position] = new[words[position]]
-            # Common words come early, so a full cache simply stays as it is.
-            self._cache.update(islice(new.items(), max(_CACHED_WORDS - len(self._cache), 0)))
-        return encoded
-
-    def _encode_plain(self, word: str) -> bytes | None:
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        cached = self._cache.get(words)
+        if not cached.null_count:
+            return cached
+        new = words.filter(cached.is_null())
+        parts = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._encode_new(part) for part in parts])
+        self._cache.add(new, ids)
+        return pc.replace_with_mask(cached, cached.is_null(), ids)
+
+    def _encode_new(self, new: pa.Array) -> pa.Array:
+        words = new.to_numpy(False)
+        unpunctuated = self._cache.get(pc.ascii_rtrim(new, _PUNCTUATION)).to_numpy(False)
+        plain = list(map(self._encode_plain, words, unpunctuated)) if self._takes_plain_words else []
+        encoded = list(zip_longest(words, plain))
+        others = iter(self.encode_texts([word for word, ids in encoded if ids is None]))
+        return pa.array([next(others) if ids is None else ids for _, ids in encoded], pa.binary())
+
+    def _encode_plain(self, word: str, letter_ids: bytes | None = None) -> bytes | None:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return None
         letters, marks = plain.groups()
-        if marks not in self._cache:
-            (self._cache[marks],) = self.encode_texts([marks])
-        if (ids := self._cache.get(letters)) is None:
+        if marks not in self._mark_ids:
+            (self._mark_ids[marks],) = self.encode_texts([marks])
+        if letter_ids is None:
             tokens = self._model.tokenize(letters.translate(self._spelling))
-            ids = array(self._type_code, [token.id for token in tokens]).tobytes()
-        return ids + self._cache[marks]
+            letter_ids = array(self._type_code, [token.id for token in tokens]).tobytes()
+        return letter_ids + self._mark_ids[marks]
 
     def _spell(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

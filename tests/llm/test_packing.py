@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from dialhouse.llm import tokenizing
+from dialhouse.llm.batches import BATCH_BYTES_SETTING, map_batches, small_batches
 from dialhouse.llm.packing import PIECE_ID_TYPE, DeficitRoundRobin, assemble_sequences, pack_documents
 from dialhouse.llm.tokenizing import TextEncoder
 from tests.llm.support import prose, with_clashing_columns
@@ -98,3 +100,29 @@ def test_odd_rows_and_many_sources_assemble_into_padded_sequences(make_table, ex
     assert [len(ids_of(row.ids)) for row in sequences] == [1000] * 30 + [last_length]
     counts = Counter(token for row in sequences for token in ids_of(row.ids))
     assert (counts[1], counts[7]) == (len(rows), last_length - 8 - extra_tokens)
+
+
+@pytest.mark.parametrize("slots, size", [(1, 1 << 20), (16, 1 << 20), (1 << 16, 0), (1 << 16, 2000)])
+def test_a_crowded_or_full_word_cache_changes_no_ids(spark, monkeypatch, slots, size):
+    monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", slots)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", size)
+    path = vocabulary("word_bpe_49k.json")
+    encoder, tokenizer = TextEncoder(spark, path, 1), Tokenizer.from_file(path)
+    for seed, text_type in enumerate([pa.string(), pa.large_string()] * 3):
+        texts = [prose(30, seed), prose(30, seed - 1).replace(" ", "?! "), "", " ... 12. x.... ", "é" * 99]
+        encoded = encoder.encode(pa.array(texts, text_type)).to_pylist()
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == expected
+
+
+def test_small_batches_bound_what_python_is_sent_and_leave_the_session_as_it_was(spark):
+    def weigh(batches):
+        return ({"rows": [len(batch)], "bytes": [batch.nbytes]} for batch in batches)
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat('word ', 1000) || id AS text")
+    earlier = spark.conf.get(BATCH_BYTES_SETTING)
+    with small_batches(spark):
+        sent = map_batches(texts, weigh, pa.schema({"rows": pa.int64(), "bytes": pa.int64()})).collect()
+    assert sum(batch.rows for batch in sent) == 3000
+    assert max(batch.bytes for batch in sent) < 3 << 20
+    assert spark.conf.get(BATCH_BYTES_SETTING) == earlier
