@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,6 +65,29 @@ class Chunking:
             chunks.append((pending[0], pending[-1] + 1))
         return chunks
 
+    def passages(self, lines: list[bytes]) -> set[tuple[int, int]]:
+        """The shortest runs of more than `paragraph_words` words that start, and that end, at each line.
+
+        Those inside a longer run cover all its words and don't depend on the lines around it, so a
+        repeated passage is found whole wherever `split` cuts its copies.
+        """
+        counts = (len(line.split(None, self.paragraph_words)) for line in lines)
+        runs: set[tuple[int, int]] = set()
+        pending: deque[tuple[int, int]] = deque()
+        start, pending_words = None, 0
+        for number, words in enumerate(counts):
+            if not words:
+                continue
+            pending.append((number, words))
+            pending_words += words
+            while pending_words > self.paragraph_words:
+                start, first_words = pending.popleft()
+                pending_words -= first_words
+                runs.add((start, number + 1))
+            if start is not None:
+                runs.add((start, number + 1))
+        return runs
+
 
 def remove_repeated_chunks(
     docs: DataFrame,
@@ -76,7 +100,8 @@ def remove_repeated_chunks(
     Chunks are counted by hash over the whole corpus, and only those with a repeated hash are then
     compared byte for byte. Of equal chunks the first stays: by doc_id, null first, then by line.
     Repeats within one document count too. Both counts are combined before their shuffle, so a chunk
-    that is everywhere overloads no task.
+    that is everywhere overloads no task. The overlapping `Chunking.passages` count as chunks too, so no
+    word is left of a repeated run of whole lines with more than `paragraph_words` words.
 
     `spans_column` lists the removed runs of lines as start and stop, from 0, and replaces any column of
     that name. `n_chars`, if there is one, follows a changed text; other columns pass through. With
@@ -139,7 +164,7 @@ def _hash_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     def chunks_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         for key, text in as_tuples(batch):
             lines = text.split(b"\n")
-            for start, stop in chunking.split(lines):
+            for start, stop in sorted(chunking.passages(lines).union(chunking.split(lines))):
                 content = b"\n".join(lines[start:stop])
                 if len(content) >= chunking.min_bytes:
                     yield key, start, stop, _chunk_hash(content)

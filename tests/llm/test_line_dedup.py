@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from dialhouse.llm import line_dedup
 from dialhouse.llm.line_dedup import Chunking, remove_repeated_chunks
@@ -10,11 +11,20 @@ def lines(count, seed):
     return [prose(6, f"{seed}/{number}") for number in range(count)]
 
 
+def long_runs(split):
+    """Every run of over 50 words between two lines that aren't blank, and its words by line."""
+    counts = [len(line.split()) for line in split]
+    runs = {(start, stop): counts[start:stop] for start, stop in combinations(range(len(split) + 1), 2)}
+    return {span: words for span, words in runs.items() if words[0] and words[-1] and sum(words) > 50}
+
+
 def brute_force(rows):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(rows):
         split, dropped = text.encode().split(b"\n"), set()
-        for start, stop in sorted(Chunking().split(split)):
+        runs = long_runs(split).items()
+        shortest = [span for span, words in runs if sum(words) - max(words[0], words[-1]) <= 50]
+        for start, stop in sorted({*Chunking().split(split), *shortest}):
             content = b"\n".join(split[start:stop])
             if content in seen:
                 dropped.update(range(start, stop))
@@ -47,6 +57,20 @@ def test_removal_equals_a_sequential_pass_that_keeps_first_copies(either_spark,
     assert sum(map(len, expected.values())) < 0.6 * sum(len(text) for _, text in rows)
 
 
+def test_a_passage_of_a_few_lines_goes_whole_whatever_surrounds_it(either_spark, make_table):
+    draw, rows, expected = random.Random(6), [], {}
+    shapes = [[30, 30, 1], [1, 30, 30], [2, 60, 2], [25, 0, 26], [1, 50], [50, 1]]
+    shapes += [[draw.randint(50 // count + 1, 35) for _ in range(count)] for count in [2, 3, 4, 5, 6] * 8]
+    for number, shape in enumerate(shapes):
+        passage = [prose(words, f"passage{number}/{at}") for at, words in enumerate(shape)]
+        for doc_id, kept in ((number, passage), (100 + number, [])):
+            before, after = (lines(draw.randrange(5), f"{side}{doc_id}") for side in ("before", "after"))
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            expected[doc_id] = "\n".join(before + kept + after)
+    cleaned = remove_repeated_chunks(make_table("documents", rows, either_spark))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_chunks_that_only_share_a_hash_stay(make_table, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_hash", lambda content: 7)
     rows = [(1, prose(60, 1)), (2, prose(60, 2)), (3, prose(60, 2))]
