@@ -18,7 +18,6 @@ from dialhouse.llm.batches import (
     binary_array,
     map_batches,
     offsets,
-    owners,
     sliced,
     small_batches,
 )
@@ -32,6 +31,9 @@ PIECE_ID_TYPE = np.dtype("<u4")
 
 _RUN = ["partition", "source"]
 _PARTITIONS_PER_BLOCK = 256
+_SOURCE_BLOCKS = 1024
+# Each id of a rare source can be a piece of its own, so few are cut at a time.
+_CUT_BYTES = 1 << 19
 _TOKENISED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -66,10 +68,10 @@ class DeficitRoundRobin:
     """
 
     def __init__(self, lengths: Sequence[int], weights: Sequence[float]):
-        self._lengths = np.array(lengths, np.int64)
+        self.lengths = np.array(lengths, np.int64)
         self._quanta = np.array(weights, np.float64) / max(weights, default=1)
-        self._emptying_rounds = np.sort(np.append(0, self._lengths / self._quanta))
-        self._tokens_by_then = np.minimum(np.outer(self._emptying_rounds, self._quanta), self._lengths).sum(1)
+        self._emptying_rounds = np.sort(np.append(0, self.lengths / self._quanta))
+        self._tokens_by_then = np.minimum(np.outer(self._emptying_rounds, self._quanta), self.lengths).sum(1)
 
     def served(self, totals: np.ndarray) -> np.ndarray:
         """For each of some totals of tokens handed out, how many of them each queue gave."""
@@ -85,14 +87,8 @@ class DeficitRoundRobin:
         still_wanted = (totals - given.sum(axis=1))[:, None] - (next_round.cumsum(axis=1) - next_round)
         return given + still_wanted.clip(0, next_round)
 
-    def span(self, queues: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Totals handed out between which each of some ranges of a queue's tokens has its turn."""
-        quanta = self._quanta[queues]
-        before, after = np.maximum(np.floor(starts / quanta) - 1, 0), np.ceil(stops / quanta) + 1
-        return self._after(before).sum(axis=1), self._after(after).sum(axis=1)
-
     def _after(self, rounds: np.ndarray) -> np.ndarray:
-        return np.minimum(np.outer(rounds, self._quanta), self._lengths).astype(np.int64)
+        return np.minimum(np.outer(rounds, self._quanta), self.lengths).astype(np.int64)
 
 
 def pack_documents(
@@ -113,8 +109,10 @@ def pack_documents(
     of the target proportions. By default those are the corpus's own, and sources under `min_share` of
     it share a queue. A `mixture` gives positive weights to the sources that it names; the others share
     a queue and keep their part of the corpus. When a queue runs dry, the rest take up its share.
+    The sources of a shared queue are interleaved in proportion to their tokens, so they too have their
+    part of every window. The rarer a source is, the shorter its pieces are, down to single tokens.
 
-    A queue keeps the order of the input's partitions and rows, so shuffle beforehand for another one.
+    A source keeps the order of the input's partitions and rows, so shuffle beforehand for another one.
     Only token counts per partition and source are summed across tasks, and no source meets in one task.
     A null text is empty and yields just the end id, a null source is the source '', long texts span many
     sequences, repeated rows and null ids are packed like any other, an empty table gives no pieces, and
@@ -127,14 +125,14 @@ def pack_documents(
         tokenised = materialize(_tokenise(docs, encoder), "tokens")
     runs = tokenised.groupBy(*_RUN).agg(F.expr("sum(doc_tokens) AS tokens"))
     runs = materialize(runs, "token-runs")
-    queue, schedule = _plan_queues(runs, mixture, min_share)
-    block = F.expr(f"partition DIV {_PARTITIONS_PER_BLOCK}")
-    ends = running_totals(runs.withColumn("queue", queue), ["queue"], block, _RUN, {"run_end": "tokens"})
-    starts = materialize(ends.selectExpr(*_RUN, "queue", "run_end - tokens AS run_start"), "run-starts")
+    sources = materialize(runs.groupBy("source").agg(F.expr("sum(tokens) AS tokens")), "sources")
+    queue, schedule = _plan_queues(sources, mixture, min_share)
+    starts = materialize(_place_runs(runs, sources.withColumn("queue", queue)), "run-starts")
     id_type = encoder.id_type
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        return (_cut_pieces(batch, id_type, schedule, window) for batch in sliced(batches, "ids"))
+        for batch in sliced(batches, "ids", _CUT_BYTES):
+            yield _cut_pieces(batch, id_type, schedule, window)
 
     return map_batches(lookup(tokenised, starts, _RUN), cut, _PIECES)
 
@@ -181,11 +179,10 @@ def _tokenise(docs: DataFrame, encoder: TextEncoder) -> DataFrame:
 
 
 def _plan_queues(
-    runs: DataFrame, mixture: Mapping[str, float] | None, min_share: float
+    sources: DataFrame, mixture: Mapping[str, float] | None, min_share: float
 ) -> tuple[Column, DeficitRoundRobin]:
     """The number of a source's queue, and the schedule. The mixture or the share bounds the queues."""
-    total = runs.selectExpr("coalesce(sum(tokens), 0)").first()[0]
-    sources = runs.groupBy("source").agg(F.expr("sum(tokens) AS tokens"))
+    total = sources.selectExpr("coalesce(sum(tokens), 0)").first()[0]
     has_queue = F.col("source").isin(*mixture) if mixture else F.col("tokens") >= min_share * total
     lengths = dict(sorted(map(tuple, sources.where(has_queue).collect())))
     wanted = np.array([mixture[source] if mixture else tokens for source, tokens in lengths.items()], float)
@@ -196,30 +193,62 @@ def _plan_queues(
     return queue, DeficitRoundRobin([*lengths.values(), *pooled], [*weights, *pooled])
 
 
+def _place_runs(runs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Where each run starts in its source, and the places of that source among those of its queue."""
+    source_block = F.expr(f"pmod(xxhash64(source), {_SOURCE_BLOCKS})")
+    places = running_totals(sources, ["queue"], source_block, ["source"], {"source_stop": "tokens"})
+    places = places.selectExpr("source", "queue", "source_stop - tokens AS source_start", "source_stop")
+    run_block = F.expr(f"partition DIV {_PARTITIONS_PER_BLOCK}")
+    ends = running_totals(runs, ["source"], run_block, ["partition"], {"run_end": "tokens"})
+    return ends.selectExpr(*_RUN, "run_end - tokens AS run_start").join(places, "source")
+
+
+def _served_below(places: np.ndarray, turns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many of a queue's first `turns` go to its first `places`.
+
+    The halves of a queue take turns, as do the halves of each half, and so on. Any range of places thus
+    gets its share of any run of turns, and a task needn't know how the rest is divided among sources.
+    """
+    served = np.zeros_like(places)
+    while places.any():
+        half = (lengths + 1) >> 1
+        in_first = places < half
+        served += np.where(in_first, 0, (turns + 1) >> 1)
+        places = np.where(in_first, places, places - half)
+        turns, lengths = (turns + in_first) >> 1, (lengths + in_first) >> 1
+    return served
+
+
 def _cut_pieces(
     batch: pa.RecordBatch, id_type: np.dtype, schedule: DeficitRoundRobin, window: int
 ) -> Columns:
-    """Intersect each document's range in its queue with what the windows near it take from that queue."""
+    """Cut each document's range in its source by halving the sequences, skipping halves without a part."""
     queues = batch["queue"].to_numpy()
+    places = np.stack([batch["source_start"].to_numpy(), batch["source_stop"].to_numpy()])
     starts = batch["run_start"].to_numpy() + batch["tokens_before"].to_numpy()
-    stops = starts + batch["doc_tokens"].to_numpy()
-    first, last = (total // window for total in schedule.span(queues, starts, stops))
-    bounds = offsets(last - first + 1)
-    rows = owners(bounds)
-    sequences = first[rows] + np.arange(len(rows)) - bounds[rows]
-    distinct, numbers = np.unique(sequences, return_inverse=True)
-    before, after = schedule.served(distinct * window), schedule.served((distinct + 1) * window)
-    ahead = (after - before).cumsum(axis=1) - (after - before)
-    cell = numbers, queues[rows]
-    piece_starts = np.maximum(before[cell], starts[rows])
-    lengths = np.minimum(after[cell], stops[rows]) - piece_starts
-    real = lengths > 0
+
+    def served(rows: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that earlier sequences took from the sources ahead of each row's, and from its own."""
+        distinct, numbers = np.unique(sequences, return_inverse=True)
+        by_queue, cell = schedule.served(distinct * window), (numbers, queues[rows])
+        low, high = _served_below(places[:, rows], by_queue[cell], schedule.lengths[queues[rows]])
+        return (by_queue.cumsum(axis=1) - by_queue)[cell] + low, high - low
+
+    rows, sequences = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+    piece_starts, piece_stops = starts, starts + batch["doc_tokens"].to_numpy()
+    for level in reversed(range(int(schedule.lengths.sum() // window).bit_length())):
+        middles = sequences + (1 << level)
+        cuts = served(rows, middles)[1].clip(piece_starts, piece_stops)
+        halves = np.stack([[rows, sequences, piece_starts, cuts], [rows, middles, cuts, piece_stops]], axis=2)
+        rows, sequences, piece_starts, piece_stops = halves[:, halves[2] < halves[3]]
+    (ahead_before, own_before), (ahead_after, _) = served(rows, sequences), served(rows, sequences + 1)
+    lengths = piece_stops - piece_starts
     ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type).astype(PIECE_ID_TYPE)
     return {
-        **{name: batch[name].take(rows[real]) for name in ("doc_id", "source", "doc_tokens")},
-        "start": (piece_starts - starts[rows])[real],
-        "length": lengths[real],
-        "sequence_id": sequences[real],
-        "offset": (ahead[cell] + piece_starts - before[cell])[real],
-        "ids": binary_array(ids, offsets(lengths[real]) * PIECE_ID_TYPE.itemsize),
+        **{name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")},
+        "start": piece_starts - starts[rows],
+        "length": lengths,
+        "sequence_id": sequences,
+        "offset": ahead_after - ahead_before + piece_starts - own_before,
+        "ids": binary_array(ids, offsets(lengths) * PIECE_ID_TYPE.itemsize),
     }

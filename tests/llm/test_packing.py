@@ -83,6 +83,23 @@ def test_every_id_is_packed_once_and_every_window_has_the_corpus_mixture(either_
             assert abs(counts[source] - 128 * share) < 2 and abs(so_far[source] - so_far.total() * share) < 2
 
 
+@pytest.mark.parametrize("large_docs, mixture", [(0, None), (70, None), (70, {"large": 1})])
+def test_sources_that_share_a_queue_have_their_part_of_every_window(make_table, large_docs, mixture):
+    tokenizer = Tokenizer.from_file(vocabulary())
+    rows = [(n, prose(40, n), f"small {n % 80}" if n < 160 else "large") for n in range(160 + large_docs)]
+    rows.append((999, prose(2, 999), "tiny"))
+    pieces = pack_documents(make_table("documents", rows), vocabulary(), 1, 1000, mixture).collect()
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.sequence_id):
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += ids_of(piece.ids)
+    assert rebuilt == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text, _ in rows}
+    windows = windows_of(pieces, 1000)
+    totals = sum(windows, Counter())
+    targets = {source: 1000 * tokens / totals.total() for source, tokens in totals.items()}
+    assert max(abs(counts[source] - targets[source]) for counts in windows[:-1] for source in targets) < 4
+
+
 def test_a_given_mixture_holds_until_a_source_runs_dry(make_table):
     rows = [(n, "a " * 99, "books" if n < 6 else "web") for n in range(20)]
     mixture = {"books": 3, "web": 1, "absent": 5}
