@@ -42,9 +42,10 @@ class Matching:
     """When a document counts as containing a benchmark item.
 
     Templates are compared in windows of `window` tokens, or whole if an item is shorter. Items under
-    `min_item_tokens`, and windows with fewer than `min_literals` tokens that aren't placeholders, say
-    too little and are left out. Matching windows must cover `min_matched_tokens` of an item, or all
-    that they can. Changed values count only if `min_consistency` of the slots are filled one to one:
+    `min_item_tokens` say too little and are left out. Any window matches word for word, in any case;
+    one with `min_literals` tokens that aren't placeholders is flexible, and matches other values too.
+    Matching windows must cover `min_matched_tokens` of an item, all of it, or all that its flexible
+    windows can. Changed values count only if `min_consistency` of the slots are filled one to one:
     the same value wherever the item repeats one, and different values where the item's differ.
     """
 
@@ -81,9 +82,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     The columns are row_key, doc_id, item_id, matched_tokens, coverage (their share of the item),
     changed_slots (0 for a literal copy) and first_token (in the document, from 0).
 
-    Hashes of all template windows are joined with the benchmark's: by broadcast if those are few enough,
-    and otherwise after a bitmap of them has spared most windows the shuffle. Only the documents that hit
-    are split again, to compare what fills their slots. Copies in all lower or upper case are found too.
+    Hashes of all windows, as templates and as lower-cased words, are joined with the benchmark's: by
+    broadcast if those are few enough, and otherwise after a bitmap of them has spared most windows the
+    shuffle. Only the documents that hit are split again, to compare what fills their slots.
 
     Null and empty texts match nothing on either side, long ones are searched whole, repeated rows count
     once, null ids are reported as null, an empty table gives no rows, and other columns are ignored.
@@ -102,11 +103,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     checked = _check_slots(lookup(aligned, items, "item_key", keys_from=item_keys), matching)
     per_variant = checked.groupBy("row_key", "doc_id", "item_id", "item_key", "needed", "item_tokens").agg(
         F.expr("size(array_distinct(flatten(collect_set(covered)))) AS matched_tokens"),
-        F.expr("min(changed_slots) AS changed_slots"),
+        F.expr("size(array_distinct(flatten(collect_set(flexibly_covered)))) AS flexible_tokens"),
+        F.expr("coalesce(min(changed_slots) FILTER (WHERE size(flexibly_covered) > 0), 0) AS changed_slots"),
         F.expr("min(shift + array_min(covered)) AS first_token"),
     )
     outcome = "struct(matched_tokens, matched_tokens / item_tokens AS coverage, changed_slots, first_token)"
-    per_item = per_variant.where("matched_tokens >= needed").groupBy("row_key", "doc_id", "item_id")
+    enough = f"matched_tokens >= least({matching.min_matched_tokens}, item_tokens)"
+    enough_flexible = "needed > 0 AND flexible_tokens >= needed"
+    per_item = per_variant.where(f"{enough} OR ({enough_flexible})").groupBy("row_key", "doc_id", "item_id")
     return per_item.agg(F.expr(f"max({outcome}) AS best")).select("row_key", "doc_id", "item_id", "best.*")
 
 
@@ -141,7 +145,7 @@ def _covered(starts: str) -> str:
 
 
 def _prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item as written and in lower case, with its template and the starts of its usable windows."""
+    """Each item as written and in lower case, with its template and the starts of its flexible windows."""
     text = F.col("text").cast("string")
     variants = benchmark.select("item_id", F.explode(F.array(text, F.lower(text))).alias("text")).distinct()
     tokenised = variants.select(
@@ -156,31 +160,36 @@ def _prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.least(F.size("tokens"), F.lit(matching.window)).alias("width"),
     )
     literals = f"size(filter(slice(template, start + 1, width), token -> token NOT {_IS_SLOT}))"
-    usable = f"filter(sequence(0, item_tokens - width), start -> {literals} >= {matching.min_literals})"
-    needed = f"least({matching.min_matched_tokens}, size({_covered('usable')}))"
-    return items.withColumn("usable", F.expr(usable)).withColumn("needed", F.expr(needed))
+    flexible = f"filter(sequence(0, item_tokens - width), start -> {literals} >= {matching.min_literals})"
+    needed = f"least({matching.min_matched_tokens}, size({_covered('flexible')}))"
+    return items.withColumn("flexible", F.expr(flexible)).withColumn("needed", F.expr(needed))
 
 
-def _window_hash(start: str, width: int) -> Column:
-    return F.xxhash64(*(F.get("template", F.col(start) + step) for step in range(width)))
+def _window_hash(tokens: str, start: str, width: int) -> Column:
+    return F.xxhash64(*(F.get(tokens, F.col(start) + step) for step in range(width)))
 
 
 def _align(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The `alignments` of each row_key that hits: an item, a shift and the item's windows that match."""
     # No more widths exist than a window has tokens.
     widths = [row.width for row in items.select("width").distinct().collect()] or [1]
-    by_width = (F.when(F.col("width") == width, _window_hash("start", width)) for width in widths)
-    index = items.withColumn("start", F.explode("usable")).withColumn("hash", F.coalesce(*by_width))
-    index = materialize(index.select("hash", "item_key", "start", "width"), "windows")
+
+    def item_windows(tokens: str, starts: str) -> DataFrame:
+        by_width = (F.when(F.col("width") == width, _window_hash(tokens, "start", width)) for width in widths)
+        each_start = items.withColumn("start", F.explode(F.expr(starts)))
+        return each_start.select(F.coalesce(*by_width).alias("hash"), "item_key", "start", "width")
+
+    literal = item_windows("expected", "sequence(0, item_tokens - width)")
+    index = materialize(literal.union(item_windows("template", "flexible")).distinct(), "windows")
+    tokens, forms = F.col("tokens"), ["template", "words"]
     positions = (
         docs.select("row_key", tokens_of(F.col("text")).alias("tokens"))
-        .select("row_key", template_of(F.col("tokens")).alias("template"))
+        .select("row_key", template_of(tokens).alias("template"), _lowered(tokens).alias("words"))
         # The outer form keeps Spark from building each template twice, to test it for emptiness first.
-        .select("row_key", "template", F.posexplode_outer("template").alias("position", "token"))
+        .select("row_key", *forms, F.posexplode_outer("template").alias("position", "token"))
     )
-    hashes = [_window_hash("position", width) for width in widths]
-    each_hash = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
-    windows = positions.select("row_key", "position", each_hash.alias("hash"))
+    hashes = [_window_hash(form, "position", width) for form in forms for width in widths]
+    windows = positions.select("row_key", "position", F.explode(F.array(*hashes)).alias("hash"))
     if not fits_broadcast(index):
         windows = materialize(bitmap_filter(windows, index, ["hash"]), "likely-windows")
     hits = lookup(windows, index, "hash")
@@ -194,7 +203,8 @@ def _align(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _check_slots(aligned: DataFrame, matching: Matching) -> DataFrame:
     """Add the item positions that each alignment `covered`: only literal windows, if it's inconsistent."""
-    slots = f"filter({_covered('starts')}, at -> template[at] {_IS_SLOT})"
+    flexibly_covered = _covered("array_intersect(starts, flexible)")
+    slots = f"filter({flexibly_covered}, at -> template[at] {_IS_SLOT})"
     fillings = f"array_distinct(transform({slots}, at -> struct(expected[at] AS old, found[at] AS new)))"
     one_to_one = "least(size(array_distinct(fillings.old)), size(array_distinct(fillings.new)))"
     literal = "filter(starts, start -> slice(found, start + 1, width) = slice(expected, start + 1, width))"
@@ -202,7 +212,8 @@ def _check_slots(aligned: DataFrame, matching: Matching) -> DataFrame:
     return (
         aligned.withColumn("fillings", F.expr(fillings))
         .withColumn("consistent", F.expr(f"{one_to_one} >= {matching.min_consistency} * size(fillings)"))
-        .withColumn("covered", F.expr(_covered(f"IF(consistent, starts, {literal})")))
+        .withColumn("starts", F.expr(f"IF(consistent, starts, {literal})"))
+        .withColumns({"covered": F.expr(_covered("starts")), "flexibly_covered": F.expr(flexibly_covered)})
         .withColumn("changed_slots", F.expr(f"IF(consistent, {changed}, 0)"))
-        .where("size(covered) > 0")
+        .where("size(starts) > 0")
     )

@@ -44,6 +44,22 @@ def test_new_values_are_caught_only_if_they_fill_the_slots_consistently(either_s
     assert [row.changed_slots for row in flagged[:4]] == [0, 0, 0, 5]
 
 
+def test_items_of_numbers_and_names_match_word_for_word_but_not_with_other_values(either_spark, make_table):
+    # Made-up exam questions.
+    sums = "What is 12 + 7 * 3 - 4 / 2 + 18 - 5?"
+    title = "Which Northern River Flows Through Old Zembla Before Reaching Lake Orlo?"
+    series = "find the next term: " + " ".join(map(str, range(100, 130)))
+    mixed_case = title.replace("Flows Through", "flows through")
+    copies = [sums, title, title.upper(), mixed_case, series, series[-52:]]
+    others = [sums.replace("7", "9"), title.replace("Zembla", "Narva"), series[-48:]]
+    rows = [(number, f"{prose(20, 1)}. {text} {prose(20, 2)}") for number, text in enumerate(copies + others)]
+    items = make_table("benchmark", enumerate([sums, title, series]), either_spark)
+    found = find_contamination(make_table("documents", rows, either_spark), items)
+    assert rows_of(found, "doc_id", "item_id", "matched_tokens", "changed_slots", "first_token") == bag(
+        (*match, 0, 20) for match in [(0, 0, 9), (1, 1, 11), (2, 1, 11), (3, 1, 11), (4, 2, 34), (5, 2, 13)]
+    )
+
+
 def test_matches_equal_a_brute_force_comparison_of_windows(make_table):
     draw = random.Random(5)
     items = [prose(length, length).split() for length in (3, 5, 7, 8, 12, 13, 30, 60)]
@@ -71,13 +87,14 @@ def test_matches_equal_a_brute_force_comparison_of_windows(make_table):
 
 
 def test_odd_rows_on_both_sides(make_table):
-    clean = [(1, None), (2, ""), (3, "1 2 3 4 5 6 7 8 9 " * 9), (4, "x"), (4, "x"), (None, "1," * 50_000)]
+    clean = [(1, None), (2, ""), (3, "9 8 7 6 5 4 3 2 1 " * 9), (4, "x"), (4, "x"), (None, "1," * 50_000)]
     dirty = [(None, ITEM), (4, ITEM), (5, prose(1000, 1) * 300 + ". " + ITEM)]
+    dirty.append((3, "1 2 3 4 5 6 7 8 9 " * 9))
     docs = with_clashing_columns(make_table("documents", clean + dirty))
     items = [(1, None), (2, ""), (3, "1 2 3 4 5 6 7 8 9"), (8, ITEM), (7, ITEM), (7, ITEM), (None, "x " * 9)]
     benchmark = with_clashing_columns(make_table("benchmark", items))
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == bag(clean)
     assert rows_of(flag_contaminated(docs, benchmark), "n_items", "item_id") == bag(
-        [(0, None)] * 6 + [(2, 7)] * 3
+        [(0, None)] * 6 + [(2, 7)] * 3 + [(1, 3)]
     )
