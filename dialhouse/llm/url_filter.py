@@ -18,6 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 # Words that mark a host as adult, gambling, pharmacy or link spam when they stand between dots or dashes.
 BLOCKED_HOST_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_SCORES = ["trust", "distrust", "exposure"]
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?![^<>]*nofollow)\s[^<>]*?(?<=\s)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -48,12 +49,13 @@ def judge_urls(
     damping: float = 0.85,
     max_hops: int = 20,
 ) -> DataFrame:
-    """Return page_id, host, path, rule, verdict, trust and distrust for each page (page_id, url, html).
+    """Return page_id, host, path, rule, verdict and the scores of `propagate_trust` for each page.
 
-    The longest rule that fits a URL decides; of two equally long, blocking wins. Any other URL is
-    blocked if its host has at least `min_distrust` and `distrust_ratio` times its trust. Hosts whose
-    pages the rules mostly allow are the trusted seeds. Those mostly blocked, and those named with one
-    of `blocked_words`, are the blocked seeds. A host known only from links counts as its front page.
+    Pages have page_id, url and html. The longest rule that fits a URL decides; of two equally long,
+    blocking wins. Any other URL is blocked if its host's distrust or exposure is at least `min_distrust`
+    and `distrust_ratio` times its trust. Hosts whose pages the rules mostly allow are the trusted seeds.
+    Those mostly blocked, and those named with one of `blocked_words`, are the blocked seeds. A host
+    known only from links counts as its front page.
 
     The host follows the first `://`, with A-Z lower-cased. A null URL or one without `://` has an
     empty host and path, and is allowed. Null html has no links, and long html is read whole. Repeated
@@ -65,10 +67,11 @@ def judge_urls(
     front_pages = _apply_rules(links.selectExpr("target AS host", "'/' AS path"), rules)
     seeds = _choose_seeds(ruled, front_pages, blocked_words)
     scores = materialize(propagate_trust(links, seeds, damping, max_hops), "host-scores")
-    distrusted = F.col("distrust") >= F.greatest(F.lit(min_distrust), distrust_ratio * F.col("trust"))
+    threshold = F.greatest(F.lit(min_distrust), distrust_ratio * F.col("trust"))
+    distrusted = F.greatest("distrust", "exposure") >= threshold
     verdict = F.coalesce("verdict", F.when(distrusted, BLOCK).otherwise(ALLOW)).alias("verdict")
-    judged = lookup(ruled, scores, "host", "left").fillna(0.0, ["trust", "distrust"])
-    return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
+    judged = lookup(ruled, scores, "host", "left").fillna(0.0, _SCORES)
+    return judged.select("page_id", "host", "path", "rule", verdict, *_SCORES)
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -82,26 +85,34 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate_trust(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, max_hops: int = 20
 ) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that a seed (host, trusted) reaches over stored links.
+    """The `trust`, `distrust` and `exposure` of each `host` that a seed (host, trusted) reaches.
 
     Trust is PageRank personalised to the trusted seeds. Distrust is the same from the other seeds over
     reversed links, so it falls on who links to a bad host, not on whom that host links to. Each seed
-    brings a mass of 1, which keeps thresholds independent of the graph's size; mass at a dead end
-    lapses. Walks longer than `max_hops` are left out, which loses under `damping ** max_hops` of it.
-    Links are salted and partitioned once. Each hop joins only the mass that still moves, and is stored.
+    brings a mass of 1; mass at a dead end lapses.
+
+    Distrust is divided among all who link to a host, so a link farm dilutes it. Exposure isn't: a host
+    gets from each blocked seed that it links to what a sole linker would, plus `damping` times the mean
+    of what the hosts that it links to got. How many others link to the same hosts doesn't matter.
+
+    Walks longer than `max_hops` are left out, which loses under `damping ** max_hops` a seed. The stored
+    links are salted and partitioned once. Each hop joins only the mass that still moves, and is stored.
     """
-    edges = links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)")
-    node = ["trusted", "host"]
-    degrees = materialize(edges.groupBy(*node).agg(F.expr("count(*) AS degree")), "degrees")
-    transitions = materialize(lookup(edges, degrees, node), "transitions")
-    hops = [materialize(seeds.select(*node, F.lit(1 - damping).alias("mass")), "hop")]
-    with repeated_lookup(transitions, *node) as along_links:
-        while len(hops) <= max_hops and not hops[-1].isEmpty():
-            moved = along_links(hops[-1]).groupBy("trusted", F.col("next").alias("host"))
-            hops.append(materialize(moved.agg(F.expr(f"{damping}D * sum(mass / degree) AS mass")), "hop"))
-    return union_all(hops).groupBy("host").agg(
-        F.expr("sum(IF(trusted, mass, 0)) AS trust"), F.expr("sum(IF(trusted, 0, mass)) AS distrust")
+    edges = links.selectExpr(
+        "stack(3, 'trust', source, target, source, 'distrust', target, source, target,"
+        " 'exposure', target, source, source) AS (score, host, next, divider)"
     )
+    degrees = materialize(edges.groupBy("score", "divider").agg(F.expr("count(*) AS degree")), "degrees")
+    transitions = materialize(lookup(edges, degrees, ["score", "divider"]).drop("divider"), "transitions")
+    seeded = F.expr("explode(IF(trusted, array('trust'), array('distrust', 'exposure'))) AS score")
+    hops = [materialize(seeds.select(seeded, "host", F.lit(1 - damping).alias("mass")), "hop")]
+    with repeated_lookup(transitions, "score", "host") as along_links:
+        while len(hops) <= max_hops and not hops[-1].isEmpty():
+            degree = "IF(score = 'exposure', 1, degree)" if len(hops) == 1 else "degree"
+            moved = along_links(hops[-1]).groupBy("score", F.col("next").alias("host"))
+            hops.append(materialize(moved.agg(F.expr(f"{damping}D * sum(mass / {degree}) AS mass")), "hop"))
+    totals = (F.expr(f"sum(IF(score = '{score}', mass, 0)) AS {score}") for score in _SCORES)
+    return union_all(hops).groupBy("host").agg(*totals)
 
 
 def _url_part(url: str, group: int) -> Column:

@@ -67,3 +67,18 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(either_spark
     assert {row.host for row in blocked.collect()} == {
         "bad.test", "feeder.test", "behind.test", "promoter.test"
     }
+
+
+def test_a_link_farm_is_blocked_however_many_hosts_it_has(make_table):
+    harmless = [f"harmless{n}.test" for n in range(50)]
+    guilty = {f"farm{n}.test": ["bad.test"] for n in range(1000)}
+    guilty |= {f"behind{n}.test": ["farm0.test"] for n in range(1000)}
+    guilty["padded.test"] = ["bad.test", *harmless]
+    innocent = {"good.test": ["vouched.test"], "vouched.test": ["bad.test"]}
+    innocent["directory.test"] = ["farm0.test", *harmless]
+    rows = [(1, f"http://{host}/", linking_to(*targets)) for host, targets in (guilty | innocent).items()]
+    judged = judge_urls(make_table("pages", rows), [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")])
+    blocked = {row.host: row for row in judged.where("verdict = 'block'").collect()}
+    assert len(blocked) == len(guilty) and blocked.keys() == guilty.keys()
+    exposures = [blocked[host].exposure for host in ("farm1.test", "padded.test", "behind1.test")]
+    assert exposures == pytest.approx([0.15 * 0.85, 0.15 * 0.85, 0.15 * 0.85**2])
