@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialhouse.operators.sizing import source_sizes, task_count
 from dialhouse.session import work_pieces
 from dialhouse.sources.scratch import materialize
 
@@ -69,19 +70,19 @@ def salted_join(
 def repeated_lookup(rows: DataFrame, *keys: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup` of stored, distinct rows in one table after another, as a loop needs it.
 
-    The rows are salted, partitioned and sorted once, so each join moves only the other table.
+    The rows are partitioned and sorted once, so each join moves only the other table. They are salted too,
+    unless they are too few to overload a task. Neither side is broadcast, however small: a broadcast
+    lasts for one query, so it would be collected and sent out again in every turn of the loop.
     """
     if fits_broadcast(rows):
-        yield lambda table: table.join(F.broadcast(rows), list(keys))
+        with _held_in_place(rows, list(keys), task_count(rows)) as join:
+            yield join
         return
     hot, on = materialize(hot_keys(rows, keys), "hot-keys"), [*keys, "_salt"]
     salted = _with_salt(rows, hot, keys, f"pmod(hash({', '.join(rows.columns)}), _pieces)")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = salted.repartition(partitions, *on).sortWithinPartitions(on).persist()
-    try:
-        yield lambda table: salted.join(_with_salt(table, hot, keys, _EVERY_SALT), on).drop("_salt")
-    finally:
-        salted.unpersist()
+    with _held_in_place(salted, on, partitions) as join:
+        yield lambda table: join(_with_salt(table, hot, keys, _EVERY_SALT)).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -147,12 +148,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     never fit. Materialize a table first if it multiplies its input.
     """
     setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    leaves, width = table._jdf.queryExecution().analyzed().collectLeaves(), len(table.columns)
-    sizes = (
-        int(str(leaf.stats().sizeInBytes())) * width / max(leaf.output().size(), width)
-        for leaf in map(leaves.apply, range(leaves.size()))
-    )
-    return sum(sizes) <= int(setting)
+    width = len(table.columns)
+    return sum(size * width / max(columns, width) for size, columns in source_sizes(table)) <= int(setting)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +164,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1").hint("rebalance")
 
 
+@contextmanager
+def _held_in_place(
+    rows: DataFrame, on: list[str], partitions: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    held = rows.repartition(partitions, *on).sortWithinPartitions(on).persist()
+    try:
+        yield lambda table: held.join(table.hint("merge"), on)
+    finally:
+        held.unpersist()
+
+
 def _absent_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     used, present = rows.select(key).distinct(), table.select(key).distinct()
     return materialize(used.join(present, key, "left_anti").hint("rebalance"), "absent-keys")

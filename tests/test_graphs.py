@@ -71,6 +71,16 @@ def test_a_hubs_edges_are_spread_once_and_stay_in_place_for_each_step(shuffling_
     assert sum(row[1] for row in tasks) == 3000 and max(row[1] for row in tasks) < 800
 
 
+def test_a_small_graph_stays_in_place_too_and_no_step_broadcasts(spark):
+    edges = spark.range(300).selectExpr("id % 100 AS source", "id AS target")
+    with repeated_lookup(edges, "source") as along_edges:
+        for reached in (100, 10):
+            joined = along_edges(spark.range(reached).selectExpr("id AS source"))
+            plan = executed_plan(joined)
+            assert "Broadcast" not in plan and "InMemoryTableScan" in plan
+            assert rows_of(joined) == bag((n % 100, n) for n in range(300) if n % 100 < reached)
+
+
 def test_components_of_a_long_chain_a_star_and_stray_links(spark):
     draw = random.Random(5)
     links = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2001, 2700)]
