@@ -45,7 +45,7 @@ def split_sessions(feeds: Feeds, idle_seconds: int = 1800) -> DataFrame:
     in_order = Window.partitionBy("subscriber_id").orderBy("slot")
     gap = F.col("first_ts") - F.lag("last_ts").over(in_order)
     return (
-        join_known(slots, feeds, "subscribers")
+        join_known(slots, feeds, "subscribers", spread=True)
         .withColumn("after_break", gap > F.expr(f"INTERVAL {idle_seconds} SECONDS"))
         .withColumn("session", F.count_if("after_break").over(in_order))
         .groupBy("subscriber_id", "session")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dialhouse.operators.lookup import keep_matching, lookup
+from dialhouse.operators.sizing import task_count
 from dialhouse.schema import FEEDS
 from dialhouse.sources.feeds import Feeds
 
@@ -22,9 +23,22 @@ def lookup_known(rows: DataFrame, feeds: Feeds, master: str, *attributes: str) -
     return keep_matching(rows, feeds.codes(master), code)
 
 
-def join_known(summary: DataFrame, feeds: Feeds, master: str, *attributes: str) -> DataFrame:
-    """Like `lookup_known`, for rows already aggregated by the code, so that none is hot."""
-    return summary.join(feeds.members(master, *attributes), FEEDS[master].key)
+def join_known(
+    summary: DataFrame, feeds: Feeds, master: str, *attributes: str, spread: bool = False
+) -> DataFrame:
+    """Like `lookup_known`, for rows already aggregated by the code, so that none is hot.
+
+    `spread` is for summaries nearly as long as their events. The join, and the windows and aggregations
+    by the code that follow it, then run in more tasks as the input grows, rather than in larger ones.
+    """
+    code, members = FEEDS[master].key, feeds.members(master, *attributes)
+    if spread:
+        tasks = task_count(summary, members)
+        summary = summary.repartition(tasks, code)
+        # Copies are dropped after the shuffle: a join of two bare shuffles may change their partitions.
+        dealt = feeds.replace(**{master: feeds[master].repartition(tasks, code)})
+        members = dealt.members(master, *attributes)
+    return summary.join(members, code)
 
 
 def dated_usage(feeds: Feeds, *service_attributes: str) -> DataFrame:
