@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialhouse.functions.calendar import day_of
 from dialhouse.functions.decimals import count_total, total
 from dialhouse.operators.lookup import lookup
+from dialhouse.operators.sizing import task_count
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.sources.scratch import materialize
 from dialhouse.warehouse.accepted import dated_usage, join_known
@@ -58,7 +59,7 @@ def daily_behaviour(feeds: Feeds) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     days = (
-        on_cells.repartition("subscriber_id", "date")
+        on_cells.repartition(task_count(on_cells), "subscriber_id", "date")
         .groupBy("subscriber_id", "date", "region")
         .agg(*sums, F.expr("bit_or(hours) AS hours"), F.expr("count(known_cell) AS cells"))
         .withColumn("located_hours", F.expr("IF(region IS NULL, 0, hours)"))

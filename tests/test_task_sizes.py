@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialhouse.analytics.usage import split_sessions
+from dialhouse.models import fraud
+from dialhouse.models.fraud_cases import review_alarms
 from dialhouse.operators.sizing import TASK_INPUT_SETTING, task_count
 from dialhouse.sources.feeds import read_feeds
+from dialhouse.sources.scratch import materialize
 from tests.support import SERVICES, bag, rows_of, subscriber, usage, write_tables
 
 CODES = [f"S{number}" for number in range(1000)]
@@ -51,3 +54,23 @@ def test_sessions_are_split_in_as_many_tasks_as_the_usage_needs(feeds):
     assert most_subscribers(sessions.withColumn("task", F.spark_partition_id()), "task") < TASK_LIMIT
     each = [(MOMENTS[0], MOMENTS[1], 2, 4, 0), (MOMENTS[2], MOMENTS[2], 1, 2, 0)]
     assert rows_of(sessions) == bag((code, *session) for code in CODES for session in each)
+
+
+@pytest.fixture
+def daily_task_sizes(monkeypatch):
+    """The most subscribers that one task wrote, for each table of daily behaviour that gets stored."""
+    sizes = []
+
+    def store_and_measure(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(most_subscribers(stored.withColumn("file", F.input_file_name()), "file"))
+        return stored
+
+    monkeypatch.setattr(fraud, "materialize", store_and_measure)
+    return sizes
+
+
+def test_the_alarm_review_sums_days_in_as_many_tasks_as_the_usage_needs(feeds, daily_task_sizes):
+    # With no earlier days to learn from, every chance is one half, and so an alarm of the model.
+    assert [row[:5] for row in review_alarms(feeds).collect()] == [(False, None, len(CODES), 0, len(CODES))]
+    assert max(daily_task_sizes) < TASK_LIMIT
