@@ -1,6 +1,6 @@
 """Steps that keep a row for nearly every event take more tasks for more input, not larger ones."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialhouse.analytics.usage import split_sessions
 from dialhouse.models import fraud
-from dialhouse.models.fraud_cases import review_alarms
+from dialhouse.models.fraud_cases import predict_cases, review_alarms
 from dialhouse.operators.sizing import TASK_INPUT_SETTING, task_count
 from dialhouse.sources.feeds import read_feeds
 from dialhouse.sources.scratch import materialize
@@ -74,3 +74,9 @@ def test_the_alarm_review_sums_days_in_as_many_tasks_as_the_usage_needs(feeds, d
     # With no earlier days to learn from, every chance is one half, and so an alarm of the model.
     assert [row[:5] for row in review_alarms(feeds).collect()] == [(False, None, len(CODES), 0, len(CODES))]
     assert max(daily_task_sizes) < TASK_LIMIT
+
+
+def test_case_prediction_sums_days_in_as_many_tasks_as_the_usage_needs(feeds, daily_task_sizes):
+    scored = rows_of(predict_cases(feeds), "subscriber_id", "date", "impossible_trips", "confirmed")
+    assert scored == bag((code, date(2026, 5, 4), 0, False) for code in CODES)
+    assert max(daily_task_sizes) < TASK_LIMIT
