@@ -72,7 +72,7 @@ def daily_behaviour(feeds: Feeds) -> DataFrame:
             F.expr("coalesce(bit_count(bit_or(located_hours & hours_elsewhere)), 0) AS split_hours"),
         )
     )
-    return join_known(days, feeds, "subscribers")
+    return join_known(days, feeds, "subscribers", spread=True)
 
 
 def score_days(feeds: Feeds, alarm_score: float = 6.0) -> DataFrame:

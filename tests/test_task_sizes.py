@@ -80,3 +80,9 @@ def test_case_prediction_sums_days_in_as_many_tasks_as_the_usage_needs(feeds, da
     scored = rows_of(predict_cases(feeds), "subscriber_id", "date", "impossible_trips", "confirmed")
     assert scored == bag((code, date(2026, 5, 4), 0, False) for code in CODES)
     assert max(daily_task_sizes) < TASK_LIMIT
+
+
+def test_fraud_scoring_sums_days_in_as_many_tasks_as_the_usage_needs(feeds, daily_task_sizes):
+    days = rows_of(fraud.score_days(feeds), "subscriber_id", "events", "traffic_mb", "active_hours", "score")
+    assert days == bag((code, 3, 6, 2, 0.0) for code in CODES)
+    assert max(daily_task_sizes) < TASK_LIMIT
