@@ -22,9 +22,9 @@ def count_moves(feeds: Feeds, within_seconds: int = 1800) -> DataFrame:
     """
     located = lookup_known(dated_usage(feeds), feeds, "cell_sites")
     known = lookup_known(located, feeds, "subscribers")
-    visits = known.select("subscriber_id", "event_ts", "cell_id").distinct()
+    visits = known.select("subscriber_id", "event_ts", "cell_id")
     return (
-        with_previous(visits, "subscriber_id", "event_ts", ["cell_id"], within_seconds)
+        with_previous(visits, "subscriber_id", "event_ts", ["cell_id"], within_seconds, distinct=True)
         .where("previous.cell_id <> cell_id")
         .groupBy(F.expr("previous.cell_id AS source"), F.expr("cell_id AS target"))
         .agg(F.expr("count(*) AS moves"))

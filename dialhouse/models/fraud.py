@@ -36,9 +36,11 @@ def daily_behaviour(feeds: Feeds) -> DataFrame:
         "cell_id AS known_cell",
         "IF(country <> '' AND region <> '', xxhash64(country, region), NULL) AS region",
     )
+    events = lookup(dated_usage(feeds), regions, "cell_id", "left").withColumn("date", day_of("event_ts"))
+    # Most groups are tiny, so summing ahead of the shuffle would hold much of a file split in memory.
     on_cells = (
-        lookup(dated_usage(feeds), regions, "cell_id", "left")
-        .groupBy("subscriber_id", day_of("event_ts").alias("date"), "region", "known_cell")
+        events.repartition(task_count(events), "subscriber_id", "date")
+        .groupBy("subscriber_id", "date", "region", "known_cell")
         .agg(
             F.expr("count(*) AS events"),
             F.expr("sum(call_duration_sec) AS call_seconds"),
@@ -59,8 +61,7 @@ def daily_behaviour(feeds: Feeds) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     days = (
-        on_cells.repartition(task_count(on_cells), "subscriber_id", "date")
-        .groupBy("subscriber_id", "date", "region")
+        on_cells.groupBy("subscriber_id", "date", "region")
         .agg(*sums, F.expr("bit_or(hours) AS hours"), F.expr("count(known_cell) AS cells"))
         .withColumn("located_hours", F.expr("IF(region IS NULL, 0, hours)"))
         .withColumn("hours_elsewhere", F.bit_or("located_hours").over(other_regions))
@@ -91,7 +92,7 @@ def score_days(feeds: Feeds, alarm_score: float = 6.0) -> DataFrame:
     combined = " + ".join(f"{signal}_score * {signal}_score" for signal in SIGNALS)
     strongest = ", ".join(f"struct({signal}_score AS score, '{signal}' AS signal)" for signal in SIGNALS)
     return (
-        _with_norms(days)
+        _with_norms(days, task_count(feeds["usage_events"]))
         .selectExpr(*days.columns, *scores)
         .selectExpr("*", f"sqrt({combined}) AS score")
         .selectExpr(
@@ -107,15 +108,20 @@ def usage_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_days(read_feeds(spark, data_dir))
 
 
-def _with_norms(days: DataFrame) -> DataFrame:
+def _with_norms(days: DataFrame, tasks: int) -> DataFrame:
     """Add each figure's logarithm, and its mean and mean square on the subscriber's other days."""
-    logs = days.selectExpr("*", *(f"log1p(greatest({f}, 0)) AS log_{f}" for f in _FIGURES))
+    logs = {f"log_{f}": F.expr(f"log1p(greatest({f}, 0))") for f in _FIGURES}
     moments = {f"mean_{f}": f"log_{f}" for f in _FIGURES}
     moments |= {f"square_{f}": f"log_{f} * log_{f}" for f in _FIGURES}
-    everybody = logs.selectExpr(*(f"nvl(avg({value}), 0)" for value in moments.values())).first()
+    averages = (f"nvl(avg({value}), 0)" for value in moments.values())
+    everybody = days.withColumns(logs).selectExpr(*averages).first()
     own = "OVER (PARTITION BY subscriber_id)"
     norms = (
         f"(sum({value}) {own} - {value} + {_PRIOR_DAYS * prior}D) / (count(*) {own} - 1 + {_PRIOR_DAYS})"
         for value, prior in zip(moments.values(), everybody)
     )
-    return logs.selectExpr("*", *(f"{norm} AS {name}" for name, norm in zip(moments, norms)))
+    return (
+        days.repartition(tasks, "subscriber_id")
+        .withColumns(logs)
+        .selectExpr("*", *(f"{norm} AS {name}" for name, norm in zip(moments, norms)))
+    )

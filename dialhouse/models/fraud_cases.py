@@ -13,6 +13,7 @@ from dialhouse.models.fraud import SIGNALS, score_days
 from dialhouse.models.learning import learn_probability
 from dialhouse.operators.lookup import lookup
 from dialhouse.operators.ordered import with_previous
+from dialhouse.operators.sizing import task_count
 from dialhouse.sources.feeds import Feeds, read_feeds
 from dialhouse.warehouse.accepted import dated_usage
 
@@ -41,17 +42,18 @@ def count_impossible_trips(
         "cell_id", "radians(latitude) AS north", "radians(longitude) AS east"
     )
     located = lookup(dated_usage(feeds), places, "cell_id")
-    visits = located.select("subscriber_id", "event_ts", "north", "east").distinct()
+    visits = located.select("subscriber_id", "event_ts", "north", "east")
     haversine = """pow(sin((north - previous.north) / 2), 2)
         + cos(north) * cos(previous.north) * pow(sin((east - previous.east) / 2), 2)"""
     km = f"{_EARTH_DIAMETER_KM} * asin(sqrt(least({haversine}, 1)))"
     hours = f"bigint(event_ts - previous.event_ts) / {SECONDS_PER_HOUR}"
-    return (
-        with_previous(visits, "subscriber_id", "event_ts", ["north", "east"], within_hours * SECONDS_PER_HOUR)
+    reach = within_hours * SECONDS_PER_HOUR
+    trips = (
+        with_previous(visits, "subscriber_id", "event_ts", ["north", "east"], reach, distinct=True)
         .where(f"previous IS NOT NULL AND {km} > greatest({min_km}, {max_km_per_hour} * {hours})")
-        .groupBy("subscriber_id", day_of("event_ts").alias("date"))
-        .agg(F.expr("count(*) AS impossible_trips"))
+        .select("subscriber_id", day_of("event_ts").alias("date"))
     )
+    return _spread_days(trips, feeds).groupBy(*_SUBSCRIBER_DAY).agg(F.expr("count(*) AS impossible_trips"))
 
 
 def predict_cases(feeds: Feeds, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
@@ -60,9 +62,9 @@ def predict_cases(feeds: Feeds, first_scored_day: date = FIRST_SCORED_DAY) -> Da
     The model is trained on the days before. `confirmed` is the actual outcome, and `suspicious` is the
     alarm of `score_days`, which needs no cases.
     """
-    cases = _cases(feeds).selectExpr(*_SUBSCRIBER_DAY, "true AS confirmed").distinct()
+    cases = _spread_days(_cases(feeds), feeds).selectExpr(*_SUBSCRIBER_DAY, "true AS confirmed").distinct()
     examples = (
-        score_days(feeds)
+        _spread_days(score_days(feeds), feeds)
         .join(count_impossible_trips(feeds), _SUBSCRIBER_DAY, "left")
         .join(cases, _SUBSCRIBER_DAY, "left")
         .fillna({"impossible_trips": 0, "confirmed": False})
@@ -104,5 +106,10 @@ def fraud_alarm_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_alarms(read_feeds(spark, data_dir))
 
 
+def _spread_days(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Deal subscriber-days to as many tasks as the usage needs. Tables dealt alike join in those tasks."""
+    return rows.repartition(task_count(feeds["usage_events"]), *_SUBSCRIBER_DAY)
+
+
 def _cases(feeds: Feeds) -> DataFrame:
     return feeds["fraud_cases"].selectExpr("subscriber_id", "fraud_date AS date", "kind")

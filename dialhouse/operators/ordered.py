@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialhouse.functions.calendar import second_number
 from dialhouse.operators.lookup import lookup
+from dialhouse.operators.sizing import task_count
 
 # A time block is this many times as long as the reach, so this share of rows is copied.
 _REACHES_PER_BLOCK = 8
@@ -63,14 +64,18 @@ def top_per_group(
 
 
 def with_previous(
-    rows: DataFrame, key: str, time: str, values: Sequence[str], reach_seconds: int
+    rows: DataFrame, key: str, time: str, values: Sequence[str], reach_seconds: int, distinct: bool = False
 ) -> DataFrame:
     """Add `previous`: the time and `values` of the key's row before, if that is within reach.
 
     Rows are ordered by time and then by the values. They are cut into blocks of time, each with a
-    copy of the rows just before it, so a busy key is shared between many tasks.
+    copy of the rows just before it, so a busy key is shared between many tasks. More input takes more
+    tasks, not larger ones. With `distinct`, these tasks also reduce equal rows to one.
     """
     blocked = _into_time_blocks(rows, time, reach_seconds, look_ahead=False)
+    blocked = blocked.repartition(task_count(rows), key, "_block")
+    if distinct:
+        blocked = blocked.distinct()
     in_order = Window.partitionBy(key, "_block").orderBy(time, *values)
     return (
         blocked.withColumn("previous", F.lag(F.struct(time, *values)).over(in_order))

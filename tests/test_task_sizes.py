@@ -1,18 +1,21 @@
 """Steps that keep a row for nearly every event take more tasks for more input, not larger ones."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from dialhouse.analytics.mobility import count_moves
 from dialhouse.analytics.usage import split_sessions
-from dialhouse.models import fraud
-from dialhouse.models.fraud_cases import predict_cases, review_alarms
+from dialhouse.models import fraud, learning
+from dialhouse.models.fraud_cases import count_impossible_trips, predict_cases, review_alarms
+from dialhouse.operators.ordered import with_previous
 from dialhouse.operators.sizing import TASK_INPUT_SETTING, task_count
 from dialhouse.sources.feeds import read_feeds
 from dialhouse.sources.scratch import materialize
-from tests.support import SERVICES, bag, rows_of, subscriber, usage, write_tables
+from tests.support import SERVICES, bag, executed_plan, rows_of, subscriber, usage, write_tables
 
 CODES = [f"S{number}" for number in range(1000)]
 MOMENTS = [datetime(2026, 5, 4, hour, minute) for hour, minute in ((9, 20), (9, 50), (10, 21))]
@@ -86,3 +89,57 @@ def test_fraud_scoring_sums_days_in_as_many_tasks_as_the_usage_needs(feeds, dail
     days = rows_of(fraud.score_days(feeds), "subscriber_id", "events", "traffic_mb", "active_hours", "score")
     assert days == bag((code, 3, 6, 2, 0.0) for code in CODES)
     assert max(daily_task_sizes) < TASK_LIMIT
+
+
+@pytest.fixture(scope="module")
+def travel_feeds(feeds, tmp_path_factory):
+    """The same subscribers, who each leave home for a cell 1,100 km away. Every event is sent twice."""
+    visits = list(zip(MOMENTS, ("home", "far", "far"))) * 2
+    cells = [{"cell_id": cell, "latitude": at, "longitude": 9} for cell, at in (("home", 50), ("far", 60))]
+    folder = write_tables(
+        tmp_path_factory.mktemp("travel"),
+        subscribers=[subscriber(code) for code in CODES],
+        services=SERVICES,
+        cell_sites=cells,
+        cell_locations=cells,
+        usage_events=[usage(code, moment, cell_id=cell) for code in CODES for moment, cell in visits],
+        fraud_cases=[{"subscriber_id": "S1", "fraud_date": "2026-05-04"}] * 2,
+    )
+    return read_feeds(feeds["usage_events"].sparkSession, folder)
+
+
+@pytest.mark.parametrize("step", [fraud.daily_behaviour, count_impossible_trips, count_moves])
+def test_no_task_gathers_the_events_of_a_whole_file_split(travel_feeds, step):
+    above_scan, _ = re.split(r"FileScan parquet \[event_ts", executed_plan(step(travel_feeds)))
+    assert "REPARTITION_BY_NUM" in re.findall(r"(?:Exchange |Aggregate\(|Sort ).*", above_scan)[-1]
+
+
+@pytest.mark.parametrize("distinct, copies", [(False, 2), (True, 1)])
+def test_previous_rows_are_found_in_as_many_tasks_as_the_usage_needs(travel_feeds, distinct, copies):
+    visits = travel_feeds["usage_events"].select("subscriber_id", "event_ts", "cell_id")
+    paired = with_previous(visits, "subscriber_id", "event_ts", ["cell_id"], 3600, distinct=distinct)
+    assert most_subscribers(paired.withColumn("task", F.spark_partition_id()), "task") < TASK_LIMIT
+    assert paired.count() == copies * len(MOMENTS) * len(CODES)
+
+
+def test_moves_between_events_that_were_sent_twice_count_once(travel_feeds):
+    assert count_moves(travel_feeds).collect() == [("home", "far", len(CODES))]
+
+
+def test_norms_are_taken_in_as_many_tasks_as_the_usage_needs(feeds):
+    scored = materialize(fraud.score_days(feeds).withColumn("task", F.spark_partition_id()), "scored")
+    assert most_subscribers(scored, "task") < TASK_LIMIT
+
+
+def test_days_meet_their_trips_and_cases_in_as_many_tasks_as_the_usage_needs(travel_feeds, monkeypatch):
+    stored = []
+
+    def store_and_keep(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(learning, "materialize", store_and_keep)
+    scored = rows_of(predict_cases(travel_feeds), "subscriber_id", "impossible_trips", "confirmed")
+    assert scored == bag((code, 1, code == "S1") for code in CODES)
+    (examples,) = stored
+    assert most_subscribers(examples.withColumn("file", F.input_file_name()), "file") < TASK_LIMIT
